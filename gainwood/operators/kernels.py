@@ -1,0 +1,78 @@
+"""The only Python that runs on executors: adding rows up into dense contingency tables.
+
+In SQL this step takes a hash lookup for every row, tree and attribute. Adding into an array is
+several times faster, and a task then sends one row per node to the shuffle, whatever it has read.
+"""
+
+import sys
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Sends this module's code along with the tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class FlatTrees(NamedTuple):
+    """Trees as arrays over node positions, and the shape of the tables to count."""
+
+    roots: np.ndarray  # the position of each tree's root
+    attribute: np.ndarray  # the attribute that a node splits on, or -1 where rows stop
+    first_branch: np.ndarray  # where a node's branches begin in ``branches``
+    branches: np.ndarray  # the position that each branch leads to
+    slot: np.ndarray  # which of the counted nodes a node is, or -1
+    offsets: np.ndarray  # where each attribute's values begin in a table, and at the end their number
+    n_classes: int
+
+
+def count_partition(trees: FlatTrees, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walk encoded rows down every tree that weighs them, and yield ``slot`` and flat ``counts`` per node."""
+    counts = _no_counts(trees)
+    for batch in batches:
+        codes, weights = _matrix(batch["codes"]), _matrix(batch["weights"])
+        row, tree = np.nonzero(weights)
+        slot = trees.slot[_walk(trees, codes, row, trees.roots[tree])]
+        row, tree, slot = row[slot >= 0], tree[slot >= 0], slot[slot >= 0]
+        entry = (trees.offsets[:-1] + codes) * trees.n_classes + batch["label"].to_numpy()[:, None]
+        index = slot[:, None] * counts.shape[1] + entry[row]
+        np.add.at(counts.reshape(-1), index.ravel(), weights[row, tree].astype(np.int64).repeat(codes.shape[1]))
+    (slots,) = np.nonzero(counts.any(axis=1))
+    yield pa.record_batch({"slot": slots, "counts": _lists(pa.array(counts[slots].ravel()), counts.shape[1])})
+
+
+def merge_partition(trees: FlatTrees, nodes: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up what ``count_partition`` yields, and yield each ``node`` with its ``tables``."""
+    counts = _no_counts(trees)
+    for batch in batches:
+        for slot, partial in zip(batch["slot"].to_numpy(), _matrix(batch["counts"])):
+            counts[slot] += partial
+    (slots,) = np.nonzero(counts.any(axis=1))
+    values = _lists(pa.array(counts[slots].ravel()), trees.n_classes)
+    ends = np.tile(np.diff(trees.offsets), len(slots)).cumsum()
+    tables = pa.ListArray.from_arrays(np.append(0, ends), values)
+    yield pa.record_batch({"node": nodes.take(slots), "tables": _lists(tables, len(trees.offsets) - 1)})
+
+
+def _walk(trees: FlatTrees, codes: np.ndarray, row: np.ndarray, position: np.ndarray) -> np.ndarray:
+    (moving,) = np.nonzero(trees.attribute[position] >= 0)
+    while len(moving):
+        here = position[moving]
+        there = trees.branches[trees.first_branch[here] + codes[row[moving], trees.attribute[here]]]
+        position[moving] = there
+        moving = moving[trees.attribute[there] >= 0]
+    return position
+
+
+def _no_counts(trees: FlatTrees) -> np.ndarray:
+    return np.zeros((trees.slot.max() + 1, trees.offsets[-1] * trees.n_classes), np.int64)
+
+
+def _matrix(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _lists(values: pa.Array, length: int) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, length), values)

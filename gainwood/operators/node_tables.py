@@ -1,0 +1,79 @@
+"""The contingency tables of many tree nodes, counted in one pass over the rows.
+
+These are the AVC-sets of Gehrke, Ramakrishnan and Ganti, "RainForest", VLDB 1998. Rows stay where
+they are and only counts are shuffled, so a node that holds most of the rows is no hot key.
+"""
+
+from collections.abc import Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
+
+from gainwood.functions.nodes import NODE_SCHEMA
+from gainwood.functions.sql import array
+from gainwood.operators.kernels import FlatTrees, count_partition, merge_partition
+from gainwood.task import Task
+
+# The most counters that a task holds in one pass: 128 MB.
+MAX_COUNTERS = 2**24
+
+
+def encode_rows(rows: DataFrame, task: Task, weights: Sequence[str] = ("1",)) -> DataFrame:
+    """Clean rows as attribute ``codes``, a ``label`` code and ``weights``: how often each tree counts the row."""
+    return rows.selectExpr(
+        f"{task.codes_sql()} AS codes", f"{task.target.code_sql()} AS label", f"{array(weights)} AS weights"
+    )
+
+
+def count_node_tables(
+    encoded: DataFrame, task: Task, nodes: Sequence[dict], wanted: Sequence[dict], max_counters: int = MAX_COUNTERS
+) -> list[DataFrame]:
+    """The ``node`` struct and the ``tables`` of every wanted node that a row reaches.
+
+    ``nodes`` must hold all roots, the wanted nodes and their ancestors; the roots, by id, go with
+    the rows' weights. There is one frame for each pass over the rows: just one, unless the tables
+    of all wanted nodes would not fit in a task.
+    """
+    counters_per_node = sum(len(attribute.values) for attribute in task.attributes) * len(task.target.values)
+    if not counters_per_node:
+        return []
+    per_pass = max(1, max_counters // counters_per_node)
+    starts = range(0, len(wanted), per_pass)
+    return [_count_pass(encoded, task, nodes, wanted[start : start + per_pass]) for start in starts]
+
+
+def _count_pass(encoded: DataFrame, task: Task, nodes: Sequence[dict], wanted: Sequence[dict]) -> DataFrame:
+    trees = _flatten(task, nodes, wanted)
+    structs = pa.array(wanted, to_arrow_type(StructType.fromDDL(NODE_SCHEMA)))
+    partial_counts = encoded.mapInArrow(partial(count_partition, trees), "slot BIGINT, counts ARRAY<BIGINT>")
+    return partial_counts.repartition("slot").mapInArrow(
+        partial(merge_partition, trees, structs), f"node STRUCT<{NODE_SCHEMA}>, tables ARRAY<ARRAY<ARRAY<BIGINT>>>"
+    )
+
+
+def _flatten(task: Task, nodes: Sequence[dict], wanted: Sequence[dict]) -> FlatTrees:
+    """Lay nodes out as arrays. Position 0 stands for every node that is left out."""
+    position = {node["node_id"]: place for place, node in enumerate(nodes, start=1)}
+    attribute_of = {name: index for index, name in enumerate(task.names)}
+    code_of = [{text: code for code, text in enumerate(attribute.texts)} for attribute in task.attributes]
+    sizes = np.array([len(codes) for codes in code_of])
+
+    attribute = np.array([-1, *(attribute_of.get(node["split_attribute"], -1) for node in nodes)])
+    fan_out = np.where(attribute >= 0, sizes[attribute], 0)
+    first_branch = fan_out.cumsum() - fan_out
+    branches = np.zeros(fan_out.sum(), np.int64)
+    for place, node in enumerate(nodes, start=1):
+        if node["parent_id"] is not None:
+            parent = position[node["parent_id"]]
+            branches[first_branch[parent] + code_of[attribute[parent]][node["branch_value"]]] = place
+
+    slot = np.full(len(attribute), -1)
+    slot[[position[node["node_id"]] for node in wanted]] = np.arange(len(wanted))
+    root_ids = sorted(node["node_id"] for node in nodes if node["parent_id"] is None)
+    roots = np.array([position[root_id] for root_id in root_ids])
+    offsets = np.append(0, sizes.cumsum())
+    return FlatTrees(roots, attribute, first_branch, branches, slot, offsets, len(task.target.values))
