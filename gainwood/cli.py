@@ -32,7 +32,7 @@ def _helpfulness(args: argparse.Namespace) -> None:
     result = evaluate_folder(spark, args.folder, [args.threshold], args.on_malformed, args.header, args.seed).first()
     print(f"Records: {result.n_train} for training, {result.n_test} for testing, {result.n_malformed} malformed")
     print(f"Nodes: {result.n_nodes}")
-    print("Accuracy: none, as there are no test records" if not result.n_test else f"Accuracy: {result.accuracy_pct:.4f}%")
+    print(f"Accuracy: {result.accuracy_pct:.4f}%" if result.n_test else "Accuracy: unknown without test records")
     print(f"Elapsed: {time.perf_counter() - started:.1f} s")
 
 

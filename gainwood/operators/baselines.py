@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from gainwood.functions.draws import DEFAULT_SEED
 from gainwood.functions.information import first_best
 from gainwood.functions.sql import array, constant, literal, literal_array, quote
-from gainwood.operators.counts import count_column_values
+from gainwood.operators.counts import count_classes
+from gainwood.operators.domains import encode_rows, encoded_target
 from gainwood.operators.frames import extend, summarize
 from gainwood.sources.workspace import materialize
 from gainwood.task import Task
@@ -20,39 +22,34 @@ from gainwood.task import Task
 _WEIGHT_TIE = 1e-9
 
 
-def naive_bayes(training: DataFrame, rows: DataFrame, task: Task) -> DataFrame:
-    """Add to clean rows the ``prediction`` and ``probability`` of naive Bayes with add-one smoothing.
+def naive_bayes(training: DataFrame, rows: DataFrame, task: Task, keep: Sequence[str]) -> DataFrame:
+    """For every clean row the columns in ``keep``, and the ``prediction`` and ``probability`` of naive Bayes.
 
-    The model is one count for each declared value and class, so scoring is a projection. Only classes
-    with training rows compete, and a tie goes to the one that sorts first.
+    It learns from the clean training rows, with add-one smoothing. The model is one count for each
+    declared value and class, so scoring is a projection. Only classes with training rows compete,
+    and a tie goes to the one that sorts first.
     """
-    counted = count_column_values(training, task.names, task.target).collect()
-    seen = {(row.attribute, row.value): dict(zip(task.target.values, row.class_counts)) for row in counted}
-    first = task.attributes[0]
+    values = encode_rows(training, task).selectExpr("label", "posexplode(codes) AS (position, code)")
+    tables = [np.zeros((len(attribute.values), len(task.target.values))) for attribute in task.attributes]
+    for position, code, class_counts in count_classes(values, encoded_target(task), ["position", "code"]).collect():
+        tables[position][code] = class_counts
+    sizes = tables[0].sum(axis=0)
+    log_factors = [np.log((table + 1) / (sizes + len(table))) for table in tables]
 
-    def n_seen(name: str, text: str, label: bool | int | str) -> int:
-        return seen.get((name, text), {}).get(label, 0)
+    def log_weight(label: int) -> str:
+        factors = (
+            f"{constant(factors[:, label].tolist(), 'ARRAY<DOUBLE>')}[codes[{position}]]"
+            for position, factors in enumerate(log_factors)
+        )
+        return f"aggregate({array(factors)}, {literal(math.log(sizes[label]))}, (_sum, _log) -> _sum + _log)"
 
-    sizes = {label: sum(n_seen(first.name, text, label) for text in first.texts) for label in task.target.values}
-    labels = sorted(label for label, size in sizes.items() if size)
-
-    def log_weight(label: bool | int | str) -> str:
-        factors = [
-            [
-                math.log((n_seen(attribute.name, text, label) + 1) / (sizes[label] + len(attribute.values)))
-                for text in attribute.texts
-            ]
-            for attribute in task.attributes
-        ]
-        chosen = f"zip_with({constant(factors, 'ARRAY<ARRAY<DOUBLE>>')}, _codes, (_logs, _code) -> _logs[_code])"
-        return f"aggregate({chosen}, {literal(math.log(sizes[label]))}, (_sum, _log) -> _sum + _log)"
-
-    coded = extend(rows, _codes=task.codes_sql())
-    weighed = extend(coded, _weights=f"CAST({array(map(log_weight, labels))} AS ARRAY<DOUBLE>)")
-    decided = extend(weighed, _best=first_best("_weights", _WEIGHT_TIE))
-    return decided.selectExpr(
-        "* EXCEPT (_codes, _weights, _best)",
-        f"get({literal_array(labels, task.target.data_type)}, _best) AS prediction",
+    labels = sorted(np.flatnonzero(sizes), key=lambda label: task.target.values[label])
+    classes = literal_array([task.target.values[label] for label in labels], task.target.data_type)
+    kept = [quote(name) for name in keep]
+    weighed = extend(encode_rows(rows, task, kept), _weights=f"CAST({array(map(log_weight, labels))} AS ARRAY<DOUBLE>)")
+    return extend(weighed, _best=first_best("_weights", _WEIGHT_TIE)).selectExpr(
+        *kept,
+        f"get({classes}, _best) AS prediction",
         "try_divide(1D, aggregate(_weights, 0D, (_sum, _log) -> _sum + exp(_log - _weights[_best]))) AS probability",
     )
 

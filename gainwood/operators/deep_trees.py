@@ -14,8 +14,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from gainwood.functions.nodes import NODE_SCHEMA, root_node, split_node
-from gainwood.operators.frames import local_frame, summarize
-from gainwood.operators.node_tables import count_node_tables, encode_rows
+from gainwood.operators.encoded import count_node_tables
+from gainwood.operators.frames import local_frame, spread, summarize
 from gainwood.sources.folders import Folder
 from gainwood.task import Task
 
@@ -27,22 +27,24 @@ Threshold = int | Callable[[int], int]
 
 
 def grow_deep_trees(
-    rows: DataFrame,
+    encoded: DataFrame,
     task: Task,
     threshold: Threshold,
-    weights: Sequence[str] = ("1",),
+    n_trees: int = 1,
+    weight: str = "1",
     progress_dir: str | None = None,
 ) -> DataFrame:
-    """Grow one tree from clean rows for each expression in ``weights``, which says how often a row counts.
+    """Grow trees from encoded rows, and return their nodes with the number of their ``tree``.
 
-    ``threshold`` may be a function of the number of rows. With a ``progress_dir``, every level is
-    saved there, and a run that was stopped goes on after its last saved level. The result has the
-    node columns and ``tree``, the position of the tree's weight.
+    ``weight`` says how often a row counts, and may depend on ``tree``. ``threshold`` may be a
+    function of the number of rows. With a ``progress_dir``, every level is saved there, and a run
+    that was stopped goes on after its last saved level.
     """
-    spark = rows.sparkSession
-    encoded = encode_rows(rows, task, weights).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = encoded.sparkSession
+    weights = f"transform(sequence(0, {n_trees - 1}), tree -> {weight}) AS weights"
+    encoded = spread(encoded).selectExpr("codes", "label", weights).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        threshold, roots = _plant_roots(encoded, task, threshold, len(weights))
+        threshold, roots = _plant_roots(encoded, task, threshold, n_trees)
         progress = _Progress(Folder(spark, progress_dir), task, threshold, roots) if progress_dir else None
         nodes = {root["node_id"]: root | {"tree": root["node_id"]} for root in roots}
         for depth in count():

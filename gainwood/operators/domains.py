@@ -1,16 +1,22 @@
 """Declared and observed domains of categorical columns, and the validation of rows against them."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, ByteType, IntegerType, ShortType
 
-from gainwood.operators.frames import collect_small, stack_as_text, summarize
+from gainwood.functions.sql import literal_array, quote
+from gainwood.operators.frames import collect_small, extend, stack_as_text, summarize
 from gainwood.task import Attribute, Task
 
 # Every value becomes a branch, so columns with more values than this in all are no use to a tree.
 MAX_DOMAIN_VALUES = 10_000
 
+OnInvalid = Literal["drop", "fail"]
+
+_IS_CLEAN = "least(array_min(_codes), _label) >= 0"
+
 
 def declared_task(domains: DataFrame, attributes: Sequence[str], target: str) -> Task:
     """A task with the domains listed in a table of ``attribute``, ``value`` and ``ordinal``."""
@@ -42,20 +48,25 @@ def observed_task(rows: DataFrame, attributes: Sequence[str], target: str) -> Ta
     return Task(tuple(columns), classes)
 
 
-def clean_rows(rows: DataFrame, task: Task) -> DataFrame:
-    """The rows whose attributes and target all hold declared values."""
-    return rows.where(task.is_clean_sql())
+def clean_rows(rows: DataFrame, task: Task, on_invalid: OnInvalid = "drop") -> DataFrame:
+    """The rows whose attributes and target all hold declared values. Any other is dropped or fails the job."""
+    return _select_clean(rows, task, [quote(name) for name in rows.columns], on_invalid)
 
 
 def invalid_rows(rows: DataFrame, task: Task) -> DataFrame:
-    """The rows that are not clean, with the names of their ``invalid_columns``."""
-    return rows.where(f"NOT {task.is_clean_sql()}").selectExpr("*", f"{task.invalid_columns_sql()} AS invalid_columns")
+    """The rows that are not clean, with the names of their ``invalid_columns`` joined by commas."""
+    columns = [*map(quote, rows.columns), f"{_invalid_columns(task)} AS invalid_columns"]
+    return _select_if(rows, task, f"NOT {_IS_CLEAN}", columns)
+
 
+def encode_rows(rows: DataFrame, task: Task, keep: Sequence[str] = (), on_invalid: OnInvalid = "drop") -> DataFrame:
+    """The clean rows as the expressions in ``keep``, the array ``codes`` of their attributes and a ``label`` code."""
+    return _select_clean(rows, task, [*keep, "_codes AS codes", "_label AS label"], on_invalid)
 
-def require_clean(rows: DataFrame, task: Task) -> DataFrame:
-    """The same rows, but the job that reads them fails at one that is not clean."""
-    message = f"concat('null or undeclared value in ', {task.invalid_columns_sql()})"
-    return rows.where(f"assert_true({task.is_clean_sql()}, {message}) IS NULL")
+
+def encoded_target(task: Task) -> Attribute:
+    """The target of a task as encoded rows hold it."""
+    return Attribute("label", tuple(range(len(task.target.values))))
 
 
 def audit_domains(rows: DataFrame, domains: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -71,3 +82,24 @@ def audit_domains(rows: DataFrame, domains: DataFrame, names: Sequence[str]) ->
         """CASE WHEN value IS NULL THEN 'missing' WHEN ordinal IS NULL THEN 'undeclared'
                 WHEN n_rows > 0 THEN 'used' ELSE 'unused' END AS status""",
     )
+
+
+def _select_clean(rows: DataFrame, task: Task, columns: Sequence[str], on_invalid: OnInvalid) -> DataFrame:
+    error = f"raise_error(concat('null or undeclared value in ', {_invalid_columns(task)}))"
+    return _select_if(rows, task, _IS_CLEAN, columns, otherwise={"drop": "NULL", "fail": error}[on_invalid])
+
+
+def _select_if(rows: DataFrame, task: Task, test: str, columns: Sequence[str], otherwise: str = "NULL") -> DataFrame:
+    """Select columns from the rows whose ``_codes`` and ``_label`` pass a test.
+
+    A filter would be pushed below the codes and compute them all again, in a generated method too
+    large for the JVM to compile. A generator stays where it is and starts a method of its own.
+    """
+    coded = extend(rows, _codes=task.codes_sql(), _label=task.target.code_sql())
+    return coded.selectExpr(f"inline(IF({test}, array(struct({', '.join(columns)})), {otherwise}))")
+
+
+def _invalid_columns(task: Task) -> str:
+    names = literal_array([*task.names, task.target.name], "STRING")
+    invalid = f"zip_with({names}, array_append(_codes, _label), (_name, _code) -> IF(_code < 0, _name, NULL))"
+    return f"array_join({invalid}, ',')"

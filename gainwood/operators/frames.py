@@ -38,10 +38,10 @@ def stack_as_text(frame: DataFrame, names: Sequence[str], keep: Sequence[str] =
     return texts.unpivot(kept, None, "attribute", "value")
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal rows out to all cores before heavy work per row, if they come from fewer files than that."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if 0 < len(frame.inputFiles()) < cores else frame
+def spread(scanned: DataFrame) -> DataFrame:
+    """Deal the rows of a scan out to all cores before heavy work, if they would leave most cores idle."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() < cores else scanned
 
 
 def local_frame(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gainwood.functions.draws import DEFAULT_SEED
-from gainwood.functions.sql import as_text, literal_array, quote
+from gainwood.functions.information import percentage
+from gainwood.functions.sql import literal_array, quote
 from gainwood.operators.counts import class_counts_sql, count_classes, summed_counts_sql
-from gainwood.operators.evaluation import accuracy
-from gainwood.operators.frames import extend, for_each, local_frame, summarize
+from gainwood.operators.domains import encode_rows
+from gainwood.operators.encoded import count_hits_when_swapped
+from gainwood.operators.frames import extend, local_frame, spread, summarize
 from gainwood.operators.model import TreeModel
-from gainwood.operators.sampling import permute_columns
+from gainwood.operators.sampling import shuffle_codes
 from gainwood.task import Attribute, Task
 
 _PRUNED_SCHEMA = (
@@ -104,27 +106,17 @@ def prune_tree(rows: DataFrame, model: TreeModel, target: Attribute) -> DataFram
 def permutation_importance(
     rows: DataFrame, model: TreeModel, task: Task, key: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """For every ``attribute``, the ``accuracy_pct`` on clean rows, the ``shuffled_pct`` once its values are
-    permuted over all of them, and the difference ``importance_pct``. One pass scores all variants.
+    """How much a tree's accuracy on the clean rows falls when an ``attribute`` is permuted over all of them.
+
+    Returns ``accuracy_pct``, ``shuffled_pct`` and their difference ``importance_pct``. One pass
+    scores the variants of all attributes. The keys must differ.
     """
-    as_it_is = -1
-    permuted = permute_columns(rows, task.attributes, key, seed)
-    variants = extend(
-        for_each(permuted, "_variant", range(as_it_is, len(task.attributes))),
-        **{
-            name: f"IF(_variant = {position}, {quote(f'shuffled_{name}')}, {as_text(name)})"
-            for position, name in enumerate(task.names)
-        },
-    )
-    scores = accuracy(model.predict(variants, task.target), ["_variant"])
-    scores = extend(
-        scores.withColumnRenamed("accuracy_pct", "shuffled_pct"),
-        accuracy_pct=f"max(IF(_variant = {as_it_is}, shuffled_pct, NULL)) OVER ()",
-    )
-    return scores.where(f"_variant != {as_it_is}").selectExpr(
-        f"{literal_array(task.names, 'STRING')}[_variant] AS attribute",
-        "accuracy_pct",
-        "shuffled_pct",
+    shuffled = shuffle_codes(spread(encode_rows(rows, task, [f"{quote(key)} AS key"])), task, "key", seed)
+    hits = count_hits_when_swapped(shuffled, task, [lineage[-1] for lineage in model.tree.lineages()])
+    return hits.selectExpr(
+        f"{literal_array(task.names, 'STRING')}[position] AS attribute",
+        f"{percentage('n_correct', 'n_rows')} AS accuracy_pct",
+        f"{percentage('n_correct_swapped', 'n_rows')} AS shuffled_pct",
         "accuracy_pct - shuffled_pct AS importance_pct",
     )
 

@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gainwood.functions.sql import quote, struct
 from gainwood.operators.frames import extend
 
+MAX_BROADCAST_ROWS = 200_000
 DEFAULT_SALTS = 256
 
 
@@ -15,6 +17,15 @@ def group_key(names: Sequence[str]) -> str:
     return struct(**{name: quote(name) for name in names})
 
 
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Left-join rows to a materialized table of one narrow row per key: broadcast if it is small, else salted."""
+    if table.count() <= max_broadcast_rows:
+        return rows.join(F.broadcast(table), key, "left")
+    return salted_lookup(rows, table, key, spread_by)
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, salts: int = DEFAULT_SALTS) -> DataFrame:
     """Left-join rows to a table that has one row per key and may be too large to broadcast.
 

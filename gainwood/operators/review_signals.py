@@ -4,11 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gainwood.functions.information import total
 from gainwood.functions.reviews import vote_share
 from gainwood.functions.sql import constant, literal
-from gainwood.operators.counts import count_cells, count_classes, merge_counts
-from gainwood.operators.features import FEATURES, HELPFUL, HELPFULNESS, N_HELPFUL, featurize_unvoted
+from gainwood.operators.counts import count_cells, merge_counts
+from gainwood.operators.features import FEATURES, HELPFUL, HELPFULNESS, featurize_unvoted
 from gainwood.operators.frames import extend, summarize
 from gainwood.operators.gain import gain_from_cells, with_attribute_gain
 
@@ -50,11 +49,13 @@ def rate_history(reviews: DataFrame) -> DataFrame:
         .distinct()
     )
     owned = distinct.unpivot(["review_date", "helpful"], ["author_record", "product_position"], "attribute", "owner")
-    days = count_classes(owned, HELPFUL, ["attribute", "owner", "review_date"])
-    earlier = "OVER (PARTITION BY attribute, owner ORDER BY review_date ROWS UNBOUNDED PRECEDING)"
-    days = extend(days, n_day=total("class_counts"), n_helpful_day=N_HELPFUL)
+    days = summarize(owned, ["owner", "attribute", "review_date"], n_day="count(*)", n_helpful="count_if(helpful)")
+    so_far = "OVER (PARTITION BY owner, attribute ORDER BY review_date ROWS UNBOUNDED PRECEDING)"
     days = extend(
-        days, n_before=f"sum(n_day) {earlier} - n_day", n_helpful_before=f"sum(n_helpful_day) {earlier} - n_helpful_day"
+        days,
+        n_before=f"sum(n_day) {so_far} - n_day",
+        n_helpful_before=f"sum(n_helpful) {so_far} - n_helpful",
+        class_counts="array(n_helpful, n_day - n_helpful)",
     )
     record = "CASE WHEN n_before = 0 THEN 'none' WHEN 2 * n_helpful_before > n_before THEN 'good' ELSE 'poor' END"
     position = f"CASE WHEN n_before = 0 THEN 'first' WHEN n_before < {EARLY_REVIEWS} THEN 'early' ELSE 'late' END"

@@ -1,19 +1,22 @@
 """Splitting rows into training and test sides, and shuffling columns."""
 
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, chain
 
 from pyspark.sql import DataFrame
 
 from gainwood.functions.draws import DEFAULT_SEED, draw, draw_below, uniform
-from gainwood.functions.sql import literal, quote
-from gainwood.operators.frames import extend, stack_as_text, summarize
-from gainwood.operators.joins import group_key
-from gainwood.task import Attribute
+from gainwood.functions.sql import array, literal, literal_array, quote
+from gainwood.operators.frames import extend, summarize
+from gainwood.operators.joins import group_key, lookup
+from gainwood.sources.workspace import materialize, materialize_rows
+from gainwood.task import Task
 
 # The share of the rows that is used for training.
 TRAIN_SHARE = 0.7
-RANK_BUCKETS = 4096
+# The rows that ``select_ranks`` expects to sort for each rank, unless that would take too many slices.
+_ROWS_PER_SLICE = 20_000
+_MAX_SLICES = 2**14
 
 
 def keyed_split(rows: DataFrame, key: str, share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -30,50 +33,56 @@ def random_split(rows: DataFrame, share: float = TRAIN_SHARE, seed: int = DEFAUL
     return extend(rows, is_train=f"rand({seed}L) < {literal(share)}")
 
 
-def rank_by_draw(
-    rows: DataFrame, chance: str, tiebreak: str, by: Sequence[str] = (), buckets: int = RANK_BUCKETS
-) -> DataFrame:
-    """Add each row's exact ``rank``, from 1, in its group ordered by ``chance``, and the group's ``n_group``.
-
-    ``chance`` is an expression spread evenly over [0, 1). A window over a group would sort it in one
-    task. Here the range is cut into buckets, which are ranked side by side and then shifted by the
-    sizes of the buckets before them. ``rows`` is read twice.
-    """
-    bucketed = extend(rows, _chance=chance, _slice=f"floor({chance} * {buckets})")
-    bucketed = extend(bucketed, _bucket=group_key([*by, "_slice"]))
-    group = "PARTITION BY " + ", ".join(f"_bucket.{quote(name)}" for name in by) if by else ""
-    offsets = summarize(bucketed, ["_bucket"], size="count(*)").selectExpr(
-        "_bucket",
-        f"sum(size) OVER ({group} ORDER BY _bucket._slice) - size AS _before",
-        f"sum(size) OVER ({group}) AS n_group",
-    )
-    return bucketed.join(offsets, "_bucket").selectExpr(
-        *map(quote, rows.columns),
-        f"_before + row_number() OVER (PARTITION BY _bucket ORDER BY _chance, {quote(tiebreak)}) AS rank",
-        "n_group",
-    )
-
-
 def stratified_split(
     rows: DataFrame, key: str, strata: Sequence[str], train_pct: int = 70, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Add ``is_train`` to rows with distinct keys: true for the lowest draws of each stratum, rounded up."""
-    ranked = rank_by_draw(rows, draw(quote(key), seed), key, strata)
-    return ranked.selectExpr("* EXCEPT (rank, n_group)", f"100 * (rank - 1) < {train_pct} * n_group AS is_train")
+    """Add ``is_train`` to rows with distinct keys: true for the lowest draws of each stratum, rounded up.
+
+    No stratum is sorted. The last training row of each is selected, and the others compare with it.
+    """
+    drawn = materialize_rows(extend(rows, chance=draw(quote(key), seed)))
+    place = f"struct(chance, {quote(key)})"
+    last_rows = select_ranks(drawn, key, f"array(({train_pct} * n_group + 99) DIV 100)", strata)
+    last_places = materialize(last_rows.selectExpr(f"{group_key(strata)} AS _stratum", f"{place} AS _last"))
+    compared = lookup(extend(drawn, _stratum=group_key(strata)), last_places, "_stratum", spread_by=quote(key))
+    return compared.selectExpr(*map(quote, rows.columns), f"coalesce({place} <= _last, false) AS is_train")
 
 
-def permute_columns(rows: DataFrame, attributes: Sequence[Attribute], key: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``shuffled_<name>``, as text, for every attribute: its values randomly permuted over all rows.
+def shuffle_codes(encoded: DataFrame, task: Task, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add to encoded rows with distinct keys the codes ``shuffled``, each attribute permuted over all rows.
 
-    The rows, which must be clean and have distinct keys, are put in a random order, and each value
-    is dealt to as many consecutive rows as held it before. One order serves all attributes, since
-    it is independent of every one of them. ``rows`` is read three times.
+    The rows get a random order, and each value is dealt to as many consecutive rows as held it
+    before. One order serves all attributes, since it is independent of every one of them.
     """
-    stacked = stack_as_text(rows, [attribute.name for attribute in attributes])
-    held_by = {(name, value): n_rows for name, value, n_rows in stacked.groupBy("attribute", "value").count().collect()}
-    dealt = {}
-    for attribute in attributes:
-        last_ranks = accumulate(held_by.get((attribute.name, text), 0) for text in attribute.texts)
-        cases = " ".join(f"WHEN rank <= {last} THEN {literal(text)}" for last, text in zip(last_ranks, attribute.texts))
-        dealt[f"shuffled_{attribute.name}"] = f"CASE {cases} END" if cases else "CAST(NULL AS STRING)"
-    return extend(rank_by_draw(rows, uniform(seed, quote(key)), key), **dealt).drop("rank", "n_group")
+    drawn = materialize_rows(extend(encoded, chance=uniform(seed, quote(key))))
+    held_by = [[0] * len(attribute.values) for attribute in task.attributes]
+    for position, code, n_rows in drawn.selectExpr("posexplode(codes)").groupBy("pos", "col").count().collect():
+        held_by[position][code] = n_rows
+    last_ranks = [list(accumulate(counts[:-1])) for counts in held_by]
+    ranks = literal_array(sorted(set(chain.from_iterable(last_ranks))), "BIGINT")
+    chance_at = {0: 0.0} | dict(select_ranks(drawn, key, ranks).select("rank", "chance").collect())
+    codes = (" + ".join(["0", *(f"int(chance > {literal(chance_at[rank])})" for rank in ends)]) for ends in last_ranks)
+    return extend(drawn, shuffled=array(codes)).drop("chance")
+
+
+def select_ranks(rows: DataFrame, key: str, ranks: str, by: Sequence[str] = ()) -> DataFrame:
+    """The rows that have some exact ranks in their group by ``chance`` and then key, each with its ``rank``.
+
+    ``ranks`` is an array of a few ranks from 1 and may use ``n_group``. The column ``chance`` must
+    be spread evenly over [0, 1). That range is cut into slices whose counts show where each rank
+    falls, so only those slices are sorted, and not whole groups. The rows are read several times.
+    """
+    slices = min(_MAX_SLICES, 64 + rows.count() // _ROWS_PER_SLICE)
+    sliced = extend(rows, _slice=f"floor(chance * {slices})")
+    bucket = group_key([*by, "_slice"])
+    group = f"PARTITION BY {', '.join(map(quote, by))}" if by else ""
+    sizes = extend(
+        summarize(sliced, [*by, "_slice"], _size="count(*)"),
+        _before=f"sum(_size) OVER ({group} ORDER BY _slice) - _size",
+        n_group=f"sum(_size) OVER ({group})",
+    )
+    inside = f"filter({ranks}, _rank -> _rank > _before AND _rank <= _before + _size) AS _ranks"
+    wanted = materialize(sizes.selectExpr(f"{bucket} AS _bucket", "_before", inside).where("size(_ranks) > 0"))
+    near = lookup(extend(sliced, _bucket=bucket), wanted, "_bucket", spread_by=quote(key)).where("_before IS NOT NULL")
+    ranked = extend(near, rank=f"_before + row_number() OVER (PARTITION BY _bucket ORDER BY chance, {quote(key)})")
+    return ranked.where("array_contains(_ranks, rank)").select(*map(quote, rows.columns), "rank")

@@ -1,29 +1,28 @@
 """Looking for better attributes: other bucket bounds, words, pairs and sets of attributes, and drift."""
 
-import string
 from collections.abc import Sequence
+from functools import partial
 from itertools import combinations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from gainwood.functions.information import GAIN_TIE, denoised, entropy, minus, split_gain, total
-from gainwood.functions.sql import array, constant, literal, literal_array, quote
+from gainwood.functions.sql import array, constant, literal, literal_array, quote, struct
+from gainwood.kernels.words import count_words
 from gainwood.operators.counts import (
     count_cells,
     count_classes,
     count_column_values,
-    count_values,
     merge_counts,
+    no_counts_sql,
     summed_counts_sql,
-    with_empty_cells,
 )
+from gainwood.operators.domains import encode_rows, encoded_target
 from gainwood.operators.frames import extend, local_frame, spread
 from gainwood.operators.gain import rate_attributes
 from gainwood.task import Attribute, Task
 
-# A word is a longest run of Unicode letters and combining marks.
-_WORD = literal(r"[\p{L}\p{M}]+")
 # The entropy of an attribute's own values, as a measure for ``rate_attributes``.
 _VALUE_ENTROPY = "IF(count(*) = 1, 0D, log2(sum(n_value)) - sum(n_value * log2(n_value)) / sum(n_value))"
 
@@ -50,7 +49,8 @@ def rate_bounds(rows: DataFrame, number: str, target: Attribute, step: int, high
     The rows are counted once, into bins between the candidate bounds. ``is_best`` marks the pair of
     highest gain, the lowest on a tie.
     """
-    bins = count_classes(extend(rows, _from=f"least({quote(number)} DIV {step} * {step}, {highest})"), target, ["_from"])
+    binned = extend(rows, _from=f"least({quote(number)} DIV {step} * {step}, {highest})")
+    bins = count_classes(binned, target, ["_from"])
     pairs = [{"low_bound": low, "high_bound": high} for low, high in combinations(range(step, highest + 1, step), 2)]
     cut = bins.selectExpr("*", f"inline({constant(pairs, 'ARRAY<STRUCT<low_bound INT, high_bound INT>>')})")
     cut = extend(cut, bucket="int(_from >= low_bound) + int(_from >= high_bound)")
@@ -73,12 +73,12 @@ def rate_words(rows: DataFrame, text: str, target: Attribute) -> DataFrame:
     Only A to Z are put in lower case. The class totals take a pass of their own, which reads no text.
     """
     all_rows = literal_array(count_classes(rows, target).first().class_counts, "BIGINT")
-    lowered = f"translate({quote(text)}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-    words = spread(rows.select(quote(target.name), quote(text))).selectExpr(
-        quote(target.name), f"explode(array_distinct(regexp_extract_all({lowered}, {_WORD}, 0))) AS word"
+    texts = rows.selectExpr(f"{quote(text)} AS text", f"{target.code_sql()} AS label")
+    by_batch = spread(texts.where("text IS NOT NULL AND label >= 0")).mapInArrow(
+        partial(count_words, len(target.values)), "word STRING, class_counts ARRAY<BIGINT>"
     )
     table = array(["class_counts", minus(all_rows, "class_counts")])
-    return extend(count_classes(words, target, ["word"]), gain=denoised(split_gain(all_rows, table)))
+    return extend(merge_counts(by_batch, target, ["word"]), gain=denoised(split_gain(all_rows, table)))
 
 
 def monthly_drift(rows: DataFrame, task: Task, date: str, months_back: int = 12) -> DataFrame:
@@ -88,7 +88,17 @@ def monthly_drift(rows: DataFrame, task: Task, date: str, months_back: int = 12)
     months before it, pooled; it is null if those have no rows.
     """
     cells = count_cells(extend(rows, month=f"trunc({quote(date)}, 'month')"), task, ["month"])
-    values = count_values(with_empty_cells(cells, task, ["month"]), task, ["month"])
+    # Every cell adds to every declared value, if only zeros, so that a value absent from a month has a row.
+    declared = array(
+        struct(attribute=literal(attribute.name), value=literal(text), _held=f"{attribute.code_sql()} = {code}")
+        for attribute in task.attributes
+        for code, text in enumerate(attribute.texts)
+    )
+    dealt = extend(
+        cells.selectExpr("*", f"inline({declared})"),
+        class_counts=f"IF(_held, class_counts, {no_counts_sql(task.target)})",
+    )
+    values = merge_counts(dealt, task.target, ["month", "attribute", "value"])
     values = extend(values, _n=total("class_counts"), _month_number="12 * year(month) + month(month)")
     # The windows see one row for each month and value.
     earlier = f"ORDER BY _month_number RANGE BETWEEN {months_back} PRECEDING AND 1 PRECEDING"
@@ -99,22 +109,20 @@ def monthly_drift(rows: DataFrame, task: Task, date: str, months_back: int = 12)
 
 
 def rate_pairs(rows: DataFrame, task: Task) -> DataFrame:
-    """Rate every two attributes of clean rows, ``attribute_a`` and a later ``attribute_b``, in one pass.
+    """Rate every two attributes on the clean rows, ``attribute_a`` and a later ``attribute_b``, in one pass.
 
     ``joint_gain`` is their gain as one attribute, ``interaction`` what that adds to their own gains,
     and ``mutual_information`` what they say about each other.
     """
-    pairs = list(combinations(task.names, 2))
-    radix = max(1, *(len(attribute.values) for attribute in task.attributes))
+    pairs = list(combinations(range(len(task.attributes)), 2))
+    positions = constant([{"first": a, "second": b} for a, b in pairs], "ARRAY<STRUCT<first INT, second INT>>")
+    paired = spread(encode_rows(rows, task)).selectExpr("*", f"posexplode({positions}) AS (_pair, _of)")
     # One number stands for a pair and its two values, as a single long is the cheapest grouping key.
-    keys = array(f"({pair * radix}L + {quote(a)}) * {radix} + {quote(b)}" for pair, (a, b) in enumerate(pairs))
-    keyed = _as_codes(spread(rows), task).selectExpr(quote(task.target.name), f"explode({keys}) AS _key")
-    target = _coded_target(task)
+    radix = max(1, *(len(attribute.values) for attribute in task.attributes))
+    keyed = extend(paired, _key=f"(_pair * {radix}L + codes[_of.first]) * {radix} + codes[_of.second]")
+    target = encoded_target(task)
     cells = count_classes(keyed, target, ["_key"]).selectExpr(
-        f"int(_key DIV {radix**2}) AS _pair",
-        f"_key DIV {radix} AS _a",
-        f"pmod(_key, {radix}) AS _b",
-        "class_counts",
+        f"int(_key DIV {radix**2}) AS _pair", f"_key DIV {radix} AS _a", f"pmod(_key, {radix}) AS _b", "class_counts"
     )
     # The windows see one row for each combination of two declared values.
     margins = extend(
@@ -130,7 +138,7 @@ def rate_pairs(rows: DataFrame, task: Task) -> DataFrame:
         _left_by_b=f"sum(n_value * {entropy('_of_b')}) / sum(n_value)",
         _overlap=f"sum(n_value * log2(n_value / {total('_of_a')} / {total('_of_b')})) / sum(n_value)",
     )
-    names = constant(pairs, "ARRAY<ARRAY<STRING>>")
+    names = constant(list(combinations(task.names, 2)), "ARRAY<ARRAY<STRING>>")
     return rated.selectExpr(
         f"{names}[_pair][0] AS attribute_a",
         f"{names}[_pair][1] AS attribute_b",
@@ -141,41 +149,33 @@ def rate_pairs(rows: DataFrame, task: Task) -> DataFrame:
 
 
 def select_forward(rows: DataFrame, task: Task, n_steps: int) -> DataFrame:
-    """Choose attributes of clean rows one at a time, each the one that raises their ``joint_gain`` most.
+    """Choose attributes one at a time, each the one that raises their ``joint_gain`` on the clean rows most.
 
     A ``step`` rates all remaining candidates in one pass over the cached rows. ``n_combinations``
     counts the value combinations of the chosen attributes that occur.
     """
-    coded = _as_codes(spread(rows), task).persist(StorageLevel.MEMORY_AND_DISK)
+    encoded = spread(encode_rows(rows, task)).persist(StorageLevel.MEMORY_AND_DISK)
     steps = []
     try:
         for step in range(1, min(n_steps, len(task.attributes)) + 1):
-            best = _best_addition(coded, task, [earlier["attribute"] for earlier in steps])
+            best = _best_addition(encoded, task, [earlier["attribute"] for earlier in steps])
             if best is None:
                 break
             steps.append({"step": step, **best})
     finally:
-        coded.unpersist()
+        encoded.unpersist()
     return local_frame(rows.sparkSession, steps, "step INT, attribute STRING, joint_gain DOUBLE, n_combinations BIGINT")
 
 
-def _best_addition(coded: DataFrame, task: Task, chosen: Sequence[str]) -> dict | None:
-    candidates = [name for name in task.names if name not in chosen]
-    target = _coded_target(task)
-    stacked = coded.selectExpr("*", f"posexplode({array(map(quote, candidates))}) AS (_candidate, _code)")
-    combined = count_classes(stacked, target, [*chosen, "_candidate", "_code"])
-    rated = rate_attributes(combined, target, ["_candidate"], n_combinations="count(*)").collect()
+def _best_addition(encoded: DataFrame, task: Task, chosen: Sequence[str]) -> dict | None:
+    taken = {f"code_{position}": f"codes[{position}]" for position in map(task.names.index, chosen)}
+    stacked = extend(encoded, **taken).selectExpr("label", *taken, "posexplode(codes) AS (position, code)")
+    candidates = stacked.where(~stacked.position.isin([task.names.index(name) for name in chosen]))
+    target = encoded_target(task)
+    combined = count_classes(candidates, target, [*taken, "position", "code"])
+    rated = rate_attributes(combined, target, ["position"], n_combinations="count(*)").collect()
     if not rated:
         return None
     lowest = min(row.conditional_entropy for row in rated)
-    best = min((row for row in rated if row.conditional_entropy <= lowest + GAIN_TIE), key=lambda row: row._candidate)
-    return {"attribute": candidates[best._candidate], "joint_gain": best.gain, "n_combinations": best.n_combinations}
-
-
-def _as_codes(rows: DataFrame, task: Task) -> DataFrame:
-    columns = (*task.attributes, task.target)
-    return rows.selectExpr(*(f"{column.code_sql()} AS {quote(column.name)}" for column in columns))
-
-
-def _coded_target(task: Task) -> Attribute:
-    return Attribute(task.target.name, tuple(range(len(task.target.values))))
+    best = min((row for row in rated if row.conditional_entropy <= lowest + GAIN_TIE), key=lambda row: row.position)
+    return {"attribute": task.names[best.position], "joint_gain": best.gain, "n_combinations": best.n_combinations}

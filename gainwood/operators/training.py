@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame
 from gainwood.functions.draws import DEFAULT_SEED, poisson
 from gainwood.functions.information import majority
 from gainwood.functions.nodes import DEFAULT_THRESHOLD
-from gainwood.functions.sql import quote
-from gainwood.operators.counts import MAX_CELLS, count_cells, count_classes
-from gainwood.operators.deep_trees import Threshold, grow_deep_trees
-from gainwood.operators.domains import clean_rows, invalid_rows, require_clean
+from gainwood.functions.sql import array, literal_array, quote
+from gainwood.operators.counts import MAX_CELLS, count_cells
+from gainwood.operators.deep_trees import MAX_NODES, Threshold, grow_deep_trees
+from gainwood.operators.domains import clean_rows, encode_rows, invalid_rows
+from gainwood.operators.encoded import cast_votes
 from gainwood.operators.evaluation import confusion_matrix
-from gainwood.operators.frames import for_each
-from gainwood.operators.model import TreeModel
+from gainwood.operators.frames import collect_small, spread, summarize
+from gainwood.operators.model import STRUCTURE, TreeModel
 from gainwood.operators.sampling import keyed_split
 from gainwood.operators.small_trees import grow_trees
 from gainwood.sources.versioned import VersionedTable
-from gainwood.sources.workspace import materialize
-from gainwood.task import Attribute, Task
+from gainwood.sources.workspace import materialize_rows
+from gainwood.task import Task
 
 
 def train_tree(rows: DataFrame, task: Task, threshold: int = DEFAULT_THRESHOLD, weight: str = "1L") -> DataFrame:
@@ -27,10 +28,12 @@ def train_tree(rows: DataFrame, task: Task, threshold: int = DEFAULT_THRESHOLD,
     The method follows from the number of cells of the task; both give the same tree. A row with a
     null or undeclared value fails the job.
     """
-    rows = require_clean(rows, task)
     if task.n_cells <= MAX_CELLS:
-        return grow_trees(count_cells(rows, task, weight=weight), task, threshold).drop("cells")
-    return grow_deep_trees(rows, task, threshold, [weight]).drop("tree")
+        distinct = summarize(rows, [*task.names, task.target.name], _weight=f"sum({weight})")
+        cells = count_cells(clean_rows(distinct, task, on_invalid="fail"), task, weight="_weight")
+        return grow_trees(cells, task, threshold).drop("cells")
+    encoded = encode_rows(rows, task, [f"{weight} AS weight"], on_invalid="fail")
+    return grow_deep_trees(encoded, task, threshold, weight="weight").drop("tree")
 
 
 def relative_threshold(n_rows: int) -> int:
@@ -45,7 +48,7 @@ def predict_holdout(
 
     The rows are materialized, so that making them, which usually reads far more, happens once.
     """
-    rows = materialize(rows)
+    rows = materialize_rows(rows)
     model = TreeModel(train_tree(rows.where("is_train"), task, threshold), columns=columns)
     return model.predict(rows.where("NOT is_train"), task.target)
 
@@ -62,7 +65,7 @@ def classify_table(
     sides = keyed_split(rows, key, seed=seed)
     training = sides.where("is_train").drop("is_train")
     VersionedTable(spark, f"{work_dir}/quarantine").publish(invalid_rows(training, task))
-    nodes = grow_deep_trees(clean_rows(training, task), task, threshold).drop("tree")
+    nodes = grow_deep_trees(encode_rows(training, task), task, threshold).drop("tree")
     model = TreeModel(VersionedTable(spark, f"{work_dir}/nodes").publish(nodes))
     test = sides.where(f"NOT is_train AND {task.target.is_declared_sql()}")
     test = test.select(*map(quote, [*task.names, task.target.name]))
@@ -72,23 +75,25 @@ def classify_table(
 def train_bagged_trees(
     rows: DataFrame, task: Task, key: str, threshold: Threshold, n_trees: int, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The nodes, by ``tree``, of trees grown on resamples with replacement of clean rows with distinct keys.
+    """The nodes, by ``tree``, of trees grown on resamples with replacement of the clean rows, whose keys must differ.
 
     A resample is a Poisson(1) weight for every row, so no row is copied and all trees share their passes.
     """
-    weights = [poisson(seed, str(tree), quote(key)) for tree in range(n_trees)]
-    return grow_deep_trees(rows, task, threshold, weights)
+    encoded = encode_rows(rows, task, [f"{quote(key)} AS key"])
+    return grow_deep_trees(encoded, task, threshold, n_trees, weight=poisson(seed, "tree", "key"))
 
 
-def predict_by_vote(rows: DataFrame, nodes: DataFrame, task: Task, n_trees: int, keys: Sequence[str]) -> DataFrame:
-    """For every row, named by ``keys``, the ``prediction`` with the most votes of the trees and its ``n_votes``.
+def predict_by_vote(rows: DataFrame, nodes: DataFrame, task: Task, keep: Sequence[str]) -> DataFrame:
+    """For every clean row the columns in ``keep``, the ``prediction`` that most trees make, and its ``n_votes``.
 
-    A tree abstains where it has no answer. A tie goes to the class that sorts first.
+    A tree abstains at an empty node. A tie goes to the class that sorts first.
     """
-    ballot = Attribute("prediction", tuple(sorted(task.target.values)))
-    votes = TreeModel(nodes, by=["tree"]).predict(for_each(rows, "tree", range(n_trees)), task.target)
-    return count_classes(votes, ballot, keys).selectExpr(
-        *map(quote, keys),
-        f"IF(array_max(class_counts) > 0, {majority('class_counts', ballot.domain_sql())}, NULL) AS prediction",
-        "CAST(array_max(class_counts) AS INT) AS n_votes",
+    forest = [row.asDict() for row in collect_small(nodes.select(*STRUCTURE, "prediction"), MAX_NODES, "nodes")]
+    kept = [quote(name) for name in keep]
+    voted = cast_votes(spread(encode_rows(rows, task, kept)), task, forest)
+    classes = sorted(task.target.values)
+    votes = array(f"votes[{task.target.values.index(label)}]" for label in classes)
+    winner = majority(f"CAST({votes} AS ARRAY<BIGINT>)", literal_array(classes, task.target.data_type))
+    return voted.selectExpr(
+        *kept, f"IF(array_max(votes) > 0, {winner}, NULL) AS prediction", "int(array_max(votes)) AS n_votes"
     )

@@ -19,7 +19,9 @@ from gainwood.plans import (
     validation,
 )
 
-_MODULES = (files, preparation, statistics, screening, training, validation, scoring, traits, upkeep, estimates, streams)
+_MODULES = (
+    files, preparation, statistics, screening, training, validation, scoring, traits, upkeep, estimates, streams,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function

@@ -7,8 +7,6 @@ A row's attributes travel as ``facts``, a list of ``position``, ``attribute`` an
 
 from collections.abc import Sequence
 
-from gainwood.sources.tables import TRAITS
-
 ATTRIBUTES = ("verified_purchase", "vine", "body_bucket", "star_bucket")
 
 
@@ -174,7 +172,8 @@ ROUTED_INPUTS = f"""
         JOIN saved_trees AS child ON child.parent_id = here.node_id AND child.model_name = here.model_name
             AND child.branch_value = {fact("here.split_attribute")}
         WHERE here.kind = 'split'),
-    stops AS (SELECT model_name, facts, arg_max(node_id, depth) AS node_id, max(depth) AS depth FROM moves GROUP BY ALL),
+    stops AS (
+        SELECT model_name, facts, arg_max(node_id, depth) AS node_id, max(depth) AS depth FROM moves GROUP BY ALL),
     routed AS (
         SELECT inputs.*, node_id, depth, kind, CASE WHEN kind = 'leaf' THEN prediction END AS prediction
         FROM inputs LEFT JOIN stops

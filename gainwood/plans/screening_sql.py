@@ -11,7 +11,9 @@ WITH {features()},
         SELECT bounds.*, helpful AS label, (body_length >= low_bound)::INT + (body_length >= high_bound)::INT AS value
         FROM features, bounds),
     rated AS ({gains("SELECT * FROM cut", "low_bound, high_bound")}),
-    best AS (SELECT low_bound, high_bound, true AS is_best FROM ({winners("FROM rated", "n_rows", "low_bound, high_bound")}))
+    best AS (
+        SELECT low_bound, high_bound, true AS is_best
+        FROM ({winners("FROM rated", "n_rows", "low_bound, high_bound")}))
 SELECT low_bound, high_bound, n_short, n_medium, n_long, {shown("gain")} AS gain, coalesce(is_best, false) AS is_best
 FROM (SELECT low_bound, high_bound, count(*) FILTER (value = 0) AS n_short, count(*) FILTER (value = 1) AS n_medium,
           count(*) FILTER (value = 2) AS n_long FROM cut GROUP BY ALL)

@@ -77,11 +77,15 @@ def stream_feedback_accuracy(
     return job.read()
 
 
-def stream_online_tree(spark: SparkSession, data_dir: str, work_dir: str | None = None, n_batches: int = 6) -> DataFrame:
-    """Grow a verdict tree in a single pass over the traits, and return its nodes with the batch of each split."""
+def stream_online_tree(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, n_batches: int = 6
+) -> DataFrame:
+    """Grow a verdict tree in a single pass over the traits, and return its nodes with the grounds for each split."""
     job = OnlineTree(spark, work_folder(spark, "stream_online_tree", work_dir), verdict_task(spark, data_dir))
     job.start(replay_table(spark, data_dir, "review_traits", job.folder, n_batches)).awaitTermination()
-    return job.read().select("path", "depth", "kind", "split_attribute", "gain", "prediction", "n_rows", "split_batch")
+    return job.read().select(
+        "path", "depth", "kind", "split_attribute", "gain", "prediction", "n_rows", "n_seen", "decision.*"
+    )
 
 
 def _last_report(monitor: Monitor, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from gainwood.plans.common import (
 )
 from gainwood.sources.tables import read_table
 from gainwood.sources.versioned import VersionedTable
-from gainwood.sources.workspace import materialize, work_folder
+from gainwood.sources.workspace import materialize_rows, work_folder
 
 
 def id3_train(
@@ -114,7 +114,7 @@ def numeric_tree_baseline(spark: SparkSession, data_dir: str, seed: int = DEFAUL
     """Predict the held-out reviews with a binary tree on exact ratings and lengths, to see what buckets cost."""
     inputs = ["stars", "body_length", "vine", "verified_purchase"]
     numbers = ["review_id", f"{stars('star_rating')} AS stars", f"{text_length('review_body')} AS body_length"]
-    rows = materialize(split_features(spark, data_dir, numbers).select("review_id", "is_train", "helpful", *inputs))
+    rows = materialize_rows(split_features(spark, data_dir, numbers).drop("star_bucket", "body_bucket"))
     scored = binary_tree(rows.where("is_train"), rows.where("NOT is_train").distinct(), inputs, "helpful", seed=seed)
     return scored.select("review_id", "helpful", "probability", "prediction")
 

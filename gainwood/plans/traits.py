@@ -7,7 +7,7 @@ from gainwood.functions.sql import literal
 from gainwood.operators import inspection
 from gainwood.operators.baselines import naive_bayes
 from gainwood.operators.deep_trees import grow_deep_trees
-from gainwood.operators.domains import audit_domains, clean_rows
+from gainwood.operators.domains import audit_domains, clean_rows, encode_rows
 from gainwood.operators.frames import extend
 from gainwood.operators.sampling import keyed_split
 from gainwood.operators.screening import rate_pairs, select_forward
@@ -27,30 +27,30 @@ def attribute_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trait_pair_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find traits that repeat each other, or that predict the verdict only as a pair."""
-    task, rows = _clean_traits(spark, data_dir)
+    task, rows = _traits(spark, data_dir)
     return rate_pairs(rows, task).withColumnsRenamed({"attribute_a": "trait_a", "attribute_b": "trait_b"})
 
 
 def forward_trait_selection(spark: SparkSession, data_dir: str, n_steps: int = 5) -> DataFrame:
     """Choose, one after another, the traits that together say most about the verdict."""
-    task, rows = _clean_traits(spark, data_dir)
+    task, rows = _traits(spark, data_dir)
     return select_forward(rows, task, n_steps).withColumnRenamed("attribute", "trait")
 
 
 def id3_train_traits(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Grow and store the verdict tree. Each level is saved, so a stopped run goes on where it was."""
+    """Grow and store the verdict tree of the clean training rows. Each level is saved, so a stopped run can resume."""
     work_dir = work_folder(spark, "id3_train_traits", work_dir)
     task, training, _ = _split_traits(spark, data_dir)
-    nodes = grow_deep_trees(training, task, relative_threshold, progress_dir=f"{work_dir}/progress").drop("tree")
-    stored = VersionedTable(spark, f"{work_dir}/nodes").publish(nodes)
+    nodes = grow_deep_trees(encode_rows(training, task), task, relative_threshold, progress_dir=f"{work_dir}/progress")
+    stored = VersionedTable(spark, f"{work_dir}/nodes").publish(nodes.drop("tree"))
     return stored.select("path", "depth", "kind", "split_attribute", "gain", "prediction", "n_rows")
 
 
 def classify_traits(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The whole job on the traits: split, quarantine invalid training rows, train, and give the confusion matrix."""
-    traits, task = read_table(spark, data_dir, "review_traits"), verdict_task(spark, data_dir)
+    task, rows = _traits(spark, data_dir)
     work_dir = work_folder(spark, "classify_traits", work_dir)
-    return classify_table(traits, task, "review_id", relative_threshold, work_dir)
+    return classify_table(rows, task, "review_id", relative_threshold, work_dir)
 
 
 def bagged_trait_forest(
@@ -60,13 +60,13 @@ def bagged_trait_forest(
     task, training, test = _split_traits(spark, data_dir)
     nodes = train_bagged_trees(training, task, "review_id", relative_threshold, n_trees, seed)
     stored = VersionedTable(spark, f"{work_folder(spark, 'bagged_trait_forest', work_dir)}/nodes").publish(nodes)
-    return predict_by_vote(test, stored, task, n_trees, keys=["review_id", "verdict"])
+    return predict_by_vote(test, stored, task, keep=["review_id", "verdict"])
 
 
 def naive_bayes_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the held-out verdicts by naive Bayes, the mark that the verdict tree has to beat."""
     task, training, test = _split_traits(spark, data_dir)
-    return naive_bayes(training, test, task).select("review_id", "verdict", "prediction", "probability")
+    return naive_bayes(training, test, task, keep=["review_id", "verdict"])
 
 
 def score_traits(spark: SparkSession, data_dir: str, model_name: str = VERDICT_MODEL) -> DataFrame:
@@ -92,8 +92,8 @@ def prune_saved_tree(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, model_name: str = VERDICT_MODEL
 ) -> DataFrame:
     """Prune a stored tree on the clean rows, store the result as a model, and return its nodes that rows reach."""
-    task, rows = _clean_traits(spark, data_dir)
-    pruned = inspection.prune_tree(rows, saved_model(spark, data_dir, model_name), task.target)
+    task, rows = _traits(spark, data_dir)
+    pruned = inspection.prune_tree(clean_rows(rows, task), saved_model(spark, data_dir, model_name), task.target)
     nodes = VersionedTable(spark, f"{work_folder(spark, 'prune_saved_tree', work_dir)}/nodes")
     stored = nodes.publish(extend(pruned, model_name=literal(f"{model_name}_pruned")))
     return stored.where("n_rows > 0").select("node_id", "kind", "prediction", "n_rows", "n_errors", "was_pruned")
@@ -103,18 +103,17 @@ def permutation_importance(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, model_name: str = VERDICT_MODEL
 ) -> DataFrame:
     """Measure how much accuracy a stored tree loses when each trait is shuffled over the clean rows."""
-    task, rows = _clean_traits(spark, data_dir)
+    task, rows = _traits(spark, data_dir)
     model = saved_model(spark, data_dir, model_name)
     importance = inspection.permutation_importance(rows, model, task, "review_id", seed)
     return importance.withColumnRenamed("attribute", "trait")
 
 
-def _clean_traits(spark: SparkSession, data_dir: str) -> tuple[Task, DataFrame]:
-    task = verdict_task(spark, data_dir)
-    return task, clean_rows(read_table(spark, data_dir, "review_traits"), task)
+def _traits(spark: SparkSession, data_dir: str) -> tuple[Task, DataFrame]:
+    return verdict_task(spark, data_dir), read_table(spark, data_dir, "review_traits")
 
 
 def _split_traits(spark: SparkSession, data_dir: str) -> tuple[Task, DataFrame, DataFrame]:
-    task, rows = _clean_traits(spark, data_dir)
+    task, rows = _traits(spark, data_dir)
     sides = keyed_split(rows, "review_id")
     return task, sides.where("is_train"), sides.where("NOT is_train")

@@ -84,7 +84,8 @@ WITH RECURSIVE {_VERDICT_TRAINING},
     {TESTED_TREES},
     pairs AS (
         SELECT label AS verdict, prediction, count(*) AS n_rows
-        FROM testing LEFT JOIN (SELECT facts, prediction FROM steps JOIN nodes USING (path) WHERE kind = 'leaf') AS ends
+        FROM testing
+        LEFT JOIN (SELECT facts, prediction FROM steps JOIN nodes USING (path) WHERE kind = 'leaf') AS ends
             ON testing.facts IS NOT DISTINCT FROM ends.facts
         GROUP BY ALL)
 SELECT *, n_rows / sum(n_rows) OVER (PARTITION BY verdict) AS share,

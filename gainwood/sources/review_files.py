@@ -54,7 +54,8 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
         *_LINE_COLUMNS, "_metadata.file_block_start AS block", "monotonically_increasing_id() AS serial"
     )
     blocks = lines.groupBy(block).agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
-    shifts = blocks.selectExpr(*block, "sum(n_lines) OVER (PARTITION BY file_name ORDER BY block) - last_serial AS shift")
+    last_line_no = "sum(n_lines) OVER (PARTITION BY file_name ORDER BY block)"
+    shifts = blocks.selectExpr(*block, f"{last_line_no} - last_serial AS shift")
     return lines.join(shifts, block).selectExpr("file_name", "serial + shift AS line_no", "line")
 
 

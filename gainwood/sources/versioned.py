@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections import deque
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -61,7 +61,11 @@ class VersionedTable:
         return self._spark.read.parquet(version.path)
 
     def publish(
-        self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = (), rows_per_file: int = 0
+        self,
+        rows: DataFrame,
+        number: int | None = None,
+        partition_by: Sequence[str] = (),
+        options: Mapping[str, str | int] | None = None,
     ) -> DataFrame:
         """Write a version, by default the next, and return it as read back.
 
@@ -74,9 +78,7 @@ class VersionedTable:
         name = f"v{number:012d}-{uuid.uuid4().hex}"
         path = f"{self._folder.path}/{name}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        if rows_per_file:
-            writer = writer.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(path, partitionBy=list(partition_by) or None)
+        writer.options(**options or {}).parquet(path, partitionBy=list(partition_by) or None)
         self._schema = rows.schema
         self._written.append(name)
         if self._keep and len(self._written) > self._keep:

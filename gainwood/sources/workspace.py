@@ -29,3 +29,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return frame.checkpoint()
+
+
+def materialize_rows(frame: DataFrame) -> DataFrame:
+    """``materialize`` for a frame that grows with the data. As Parquet it is smaller and faster to read again."""
+    path = work_folder(frame.sparkSession, "rows")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -17,16 +17,19 @@ from gainwood.functions.nodes import NODE_FIELDS, NODE_SCHEMA, attribute_gains,
 from gainwood.functions.sql import literal
 from gainwood.operators.counts import no_counts_sql
 from gainwood.operators.deep_trees import MAX_NODES
-from gainwood.operators.domains import clean_rows
+from gainwood.operators.domains import encode_rows
+from gainwood.operators.encoded import count_node_tables
 from gainwood.operators.frames import collect_small, extend
-from gainwood.operators.node_tables import count_node_tables, encode_rows
 from gainwood.sources.versioned import VersionedTable
 from gainwood.streaming.job import KEPT_BATCHES, StreamJob
 from gainwood.task import Task
 
 # As the size threshold of the stopping rule, this leaves all splitting to the evidence.
 _NEVER = f"{2**63 - 1}L"
-_STATE_SCHEMA = f"{NODE_SCHEMA}, split_batch BIGINT, evidence ARRAY<ARRAY<ARRAY<BIGINT>>>"
+_STATE_SCHEMA = (
+    f"{NODE_SCHEMA}, n_seen BIGINT, decision STRUCT<batch_id BIGINT, lead DOUBLE, bound DOUBLE>, "
+    "evidence ARRAY<ARRAY<ARRAY<BIGINT>>>"
+)
 
 
 @dataclass(frozen=True)
@@ -44,15 +47,16 @@ class SplitTest:
     # The least share of all rows so far that a leaf must hold, which bounds the size of the tree.
     min_share: float = 0.001
 
-    def passed_sql(self, n_classes: int) -> str:
-        """The test, over ``ranked`` gains from the highest down, ``n_seen``, ``n_leaf`` and ``n_all``."""
+    def bound_sql(self, n_classes: int) -> str:
+        """The Hoeffding bound: how far, in bits, a lead measured on ``n_seen`` rows may be from the true one."""
         gain_range = math.log2(max(2, n_classes))
-        bound = f"sqrt({literal(gain_range**2 * math.log(1 / self.error_chance) / 2)} / greatest(n_seen, 1L))"
-        lead = "get(ranked, 0) - coalesce(get(ranked, 1), 0D)"
+        return f"sqrt({literal(gain_range**2 * math.log(1 / self.error_chance) / 2)} / greatest(n_seen, 1L))"
+
+    def passed_sql(self) -> str:
+        """The test, over a leaf's ``node``, ``n_seen``, ``best_gain``, ``lead`` and ``bound``, and ``n_all``."""
         return (
-            f"n_seen >= {self.min_rows} AND n_leaf >= {literal(self.min_share)} * n_all "
-            f"AND get(ranked, 0) >= {literal(self.min_gain)} "
-            f"AND ({lead} > {bound} OR {bound} < {literal(self.tie_bits)})"
+            f"n_seen >= {self.min_rows} AND node.n_rows >= {literal(self.min_share)} * n_all "
+            f"AND best_gain >= {literal(self.min_gain)} AND (lead > bound OR bound < {literal(self.tie_bits)})"
         )
 
 
@@ -69,18 +73,23 @@ class OnlineTree(StreamJob):
 
     def start(self, rows: DataFrame) -> StreamingQuery:
         """Start on a stream of rows that hold the task's attributes and target."""
-        encoded = encode_rows(clean_rows(rows, self._task), self._task)
+        encoded = encode_rows(rows, self._task, ["array(1) AS weights"])
         return self._start(encoded.writeStream.foreachBatch(self._learn))
 
     def read(self) -> DataFrame:
-        """The current node table. A split has the ``split_batch`` that made it, and keeps its counts from then."""
+        """The current node table.
+
+        ``n_seen`` counts the rows that ended at a node, so it sums to all rows learnt from. ``n_rows``
+        and a leaf's prediction also cover the node's part of the rows that ended at its parent. A
+        split has the ``decision`` that made it: the batch, the best attribute's lead, and the bound.
+        """
         return self._state().drop("evidence")
 
     def _state(self, before: int | None = None) -> DataFrame:
         if version := self.versions.latest(before):
             return self.versions.read(version)
         root = root_node(self._task, _NEVER, no_counts_sql(self._task.target))
-        first = self.spark.sql(f"SELECT inline(array({root}))")
+        first = self.spark.sql(f"SELECT inline(array({root})), 0L AS n_seen")
         return self.spark.read.schema(_STATE_SCHEMA).parquet().unionByName(first, allowMissingColumns=True)
 
     def _learn(self, encoded: DataFrame, batch_id: int) -> None:
@@ -95,30 +104,29 @@ class OnlineTree(StreamJob):
     def _add_evidence(self, nodes: DataFrame) -> DataFrame:
         """Add the ``tables`` of a batch to the counts and the evidence of the leaves that its rows reached."""
         added_table = f"zip_with(_old, _new, (_before, _now) -> {plus('_before', '_now')})"
-        added = f"zip_with(evidence, tables, (_old, _new) -> {added_table})"
-        nodes = extend(
-            nodes,
-            node=f"struct({', '.join(NODE_FIELDS)})",
-            new_counts=plus("class_counts", self._classes_of("tables")),
-            evidence=f"coalesce({added}, tables, evidence)",
+        nodes = extend(nodes, node=f"struct({', '.join(NODE_FIELDS)})", arrived=self._classes_of("tables"))
+        recounted = recounted_node(self._task, _NEVER, "node", plus("class_counts", "arrived"))
+        return nodes.selectExpr(
+            f"IF(tables IS NULL, node, {recounted}) AS node",
+            f"n_seen + coalesce({total('arrived')}, 0L) AS n_seen",
+            "decision",
+            f"coalesce(zip_with(evidence, tables, (_old, _new) -> {added_table}), tables, evidence) AS evidence",
         )
-        recounted = recounted_node(self._task, _NEVER, "node", "new_counts")
-        return nodes.selectExpr(f"IF(tables IS NULL, node, {recounted}) AS node", "split_batch", "evidence")
 
     def _split_ripe_leaves(self, nodes: DataFrame, batch_id: int) -> DataFrame:
-        nodes = extend(
-            nodes,
-            seen=self._classes_of("evidence"),
-            n_leaf="node.n_rows",
-            n_all="sum(IF(node.kind = 'split', 0L, node.n_rows)) OVER ()",
+        nodes = extend(nodes, seen=self._classes_of("evidence"), n_all="sum(n_seen) OVER ()")
+        judged = extend(nodes, gains=attribute_gains("seen", "evidence", "node.unused")).selectExpr(
+            "*",
+            "array_max(gains) AS best_gain",
+            "best_gain - coalesce(get(sort_array(gains, false), 1), 0D) AS lead",
+            f"{self._test.bound_sql(len(self._task.target.values))} AS bound",
+            f"{self._test.passed_sql()} AS is_ripe",
         )
-        nodes = extend(nodes, n_seen=total("seen"), gains=attribute_gains("seen", "evidence", "node.unused"))
-        nodes = extend(nodes, ranked="sort_array(gains, false)")
-        nodes = extend(nodes, is_ripe=self._test.passed_sql(len(self._task.target.values)))
         family = f"IF(is_ripe, {split_node(self._task, _NEVER, 'node', 'evidence', 'gains')}, array(node))"
-        return nodes.selectExpr("is_ripe", "split_batch", "evidence", f"inline({family})").selectExpr(
+        return judged.selectExpr("*", f"inline({family})").selectExpr(
             *NODE_FIELDS,
-            f"IF(is_ripe AND kind = 'split', {batch_id}L, split_batch) AS split_batch",
+            "IF(node_id = node.node_id, n_seen, 0L) AS n_seen",
+            f"IF(is_ripe AND kind = 'split', struct({batch_id}L AS batch_id, lead, bound), decision) AS decision",
             "IF(is_ripe, NULL, evidence) AS evidence",
         )
 

@@ -12,6 +12,9 @@ from gainwood.sources.versioned import VersionedTable
 
 DEFAULT_BATCHES = 3
 
+# Small row groups let all cores read a batch that consists of a single file.
+_COPY_OPTIONS = {"parquet.block.size": 2**22, "compression": "zstd", "parquet.compression.codec.zstd.level": 1}
+
 
 def files_per_batch(files: DataFrame, n_batches: int) -> int:
     """How many of the files behind a frame a batch has to take for all to be read in so many batches."""
@@ -33,7 +36,7 @@ def replay_table(
     if len(table.inputFiles()) < max(2, n_batches):
         copy = VersionedTable(spark, f"{work_dir}/replay/{name}", SCHEMAS[name])
         if copy.latest() is None:
-            copy.publish(table, rows_per_file=math.ceil(table.count() / n_batches))
+            copy.publish(table, options=_COPY_OPTIONS | {"maxRecordsPerFile": math.ceil(table.count() / n_batches)})
         table, path = copy.read(), copy.latest().path
     reader = spark.readStream.schema(SCHEMAS[name])
     return reader.option("maxFilesPerTrigger", files_per_batch(table, n_batches)).parquet(path)

@@ -41,13 +41,15 @@ class Attribute:
         """The declared values as an array."""
         return literal_array(self.values, self.data_type)
 
+    def code_sql(self) -> str:
+        """The position, from 0, of a row's value in the domain; -1 for null or an undeclared value."""
+        # Unlike array_position this generates no loop, and the JVM is slow to compile a method of many loops.
+        cases = " ".join(f"WHEN {literal(value)} THEN {code}" for code, value in enumerate(self.values))
+        return f"CASE {self.value_sql()} {cases} ELSE -1 END" if cases else "-1"
+
     def is_declared_sql(self) -> str:
         """Whether a row holds a declared value; never null."""
-        return f"coalesce(array_contains({self.domain_sql()}, {self.value_sql()}), false)"
-
-    def code_sql(self) -> str:
-        """The position, from 0, of a declared value in the domain."""
-        return f"(CAST(array_position({self.domain_sql()}, {self.value_sql()}) AS INT) - 1)"
+        return f"({self.code_sql()} >= 0)"
 
 
 @dataclass(frozen=True)
@@ -73,15 +75,5 @@ class Task:
         return math.prod(len(attribute.values) for attribute in self.attributes)
 
     def codes_sql(self) -> str:
-        """The codes of a clean row's attribute values, as an array."""
+        """The codes of a row's attribute values, as an array."""
         return array(attribute.code_sql() for attribute in self.attributes)
-
-    def is_clean_sql(self) -> str:
-        """Whether all attributes and the target of a row hold declared values; never null."""
-        return "(" + " AND ".join(column.is_declared_sql() for column in (*self.attributes, self.target)) + ")"
-
-    def invalid_columns_sql(self) -> str:
-        """The names of a row's columns that hold null or an undeclared value, joined by commas."""
-        columns = (*self.attributes, self.target)
-        names = ", ".join(f"IF({column.is_declared_sql()}, NULL, {literal(column.name)})" for column in columns)
-        return f"concat_ws(',', {names})"

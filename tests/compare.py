@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from gainwood.sources.tables import SCHEMAS, table_path
 
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
+
 
 def query(statement: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     """A DuckDB statement over the tables of a folder."""
@@ -19,7 +21,7 @@ def query(statement: str, data_dir: str) -> duckdb.DuckDBPyRelation:
 
 def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     expected = query(statement, data_dir)
-    types = [str(data_type).lower().replace("varchar", "string").replace("integer", "int") for data_type in expected.types]
+    types = [_SPARK_TYPES.get(str(data_type), str(data_type).lower()) for data_type in expected.types]
     assert frame.dtypes == list(zip(expected.columns, types))
     assert_rows(frame, expected.fetchall())
 

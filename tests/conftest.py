@@ -26,9 +26,24 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
-    """Folders of all input tables: the sample, a small one full of awkward rows, and one without reviews."""
+    """Folders of all input tables: two samples, a small one full of awkward rows, and one without reviews."""
     return {
         "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
+        "large": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"),
         "awkward": made_up_tables.write(tmp_path_factory.mktemp("awkward"), made_up_tables.awkward()),
         "empty": made_up_tables.write(tmp_path_factory.mktemp("empty"), made_up_tables.without_reviews()),
     }
+
+
+@pytest.fixture
+def session_setting(spark):
+    """A function that sets a Spark option, otherwise unset, for the length of one test."""
+    keys = []
+
+    def set_option(key: str, value: str) -> None:
+        keys.append(key)
+        spark.conf.set(key, value)
+
+    yield set_option
+    for key in keys:
+        spark.conf.unset(key)

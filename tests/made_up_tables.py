@@ -23,6 +23,7 @@ _TYPES = {
 _RATINGS = [*"1234555551", "", None, " 1", "+1", "01", "1.0", "-5", "５", "2147483648", "1\n", "+", " "]
 _VOTES = [*"0112234", "10", "5", "", None, "-3", "-4", "x", "2147483647", "3 ", "+2"]
 _FLAGS = [*"YYNNNy", "yes", " Y", "", None]
+_CATEGORIES = ["Café & Tea"] * 30 + ["A/V", "a/v ", "", None] * 5
 _BODIES = [
     None, "", "x" * 99, "x" * 100, "é" * 99, "é" * 299, "😀" * 49, "😀" * 50, "😀" * 150, "語" * 299, "语 " * 150,
     "Élan ÉLAN élan élan", "Good<br />GOOD good2good", 'it\'s "fine" \\ İstanbul 𝒜bc', "word " * 400 + "last",
@@ -105,7 +106,7 @@ def _review(chance: random.Random, review_id: int) -> dict:
         "marketplace": chance.choice(["XA", "XA", "xa", "", None]),
         "customer_id": chance.choice([None, 1, chance.randrange(150), chance.randrange(150)]),
         "product_id": chance.choice([None, 1, 1, chance.randrange(8), chance.randrange(200)]),
-        "product_category": chance.choice(["Café & Tea"] * 30 + ["A/V", "a/v ", "", None] * 5 + [f"rare{review_id % 4}"]),
+        "product_category": chance.choice([*_CATEGORIES, f"rare{review_id % 4}"]),
         "star_rating": chance.choice(_RATINGS),
         "helpful_votes": chance.choice(_VOTES),
         "total_votes": chance.choice(_VOTES),
@@ -194,8 +195,8 @@ def _saved_trees(chance: random.Random) -> list[dict]:
             "prediction": chance.choice(labels),
         }
         is_broken = parent_id is not None and chance.random() < 0.1
-        lost = {chance.choice(["parent_id", "branch_value", "split_attribute", "prediction"]): None} if is_broken else {}
-        nodes.append(node | lost)
+        nullable = ["parent_id", "branch_value", "split_attribute", "prediction"]
+        nodes.append(node | {chance.choice(nullable): None} if is_broken else node)
         others = {name: values for name, values in domains.items() if name != node["split_attribute"]}
         for value in domains.get(node["split_attribute"], []):
             grow(model, others, labels, depth - 1, node["node_id"], value)
