@@ -11,10 +11,11 @@ from gainwood.functions.draws import DEFAULT_SEED
 from gainwood.functions.nodes import DEFAULT_THRESHOLD
 from gainwood.operators.domains import declared_task, observed_task
 from gainwood.operators.ingestion import count_by_file, validate_lines
+from gainwood.operators.model import TreeModel
 from gainwood.operators.training import classify_table, relative_threshold
 from gainwood.plans.catalog import JOBS
-from gainwood.plans.files import evaluate_folder, ingest_folder
-from gainwood.sources.review_files import find_header, read_numbered_lines
+from gainwood.plans.files import evaluate_files, ingest_files
+from gainwood.sources.review_files import ReviewFiles
 from gainwood.sources.versioned import VersionedTable
 from gainwood.sources.workspace import materialize, work_folder
 
@@ -27,9 +28,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _helpfulness(args: argparse.Namespace) -> None:
     """Train the helpfulness tree on a folder of review files and print its hold-out accuracy."""
-    spark = _session()
+    files = ReviewFiles(_session(), args.folder)
     started = time.perf_counter()
-    result = evaluate_folder(spark, args.folder, [args.threshold], args.on_malformed, args.header, args.seed).first()
+    result = evaluate_files(files, [args.threshold], args.on_malformed, args.header, args.seed).first()
     print(f"Records: {result.n_train} for training, {result.n_test} for testing, {result.n_malformed} malformed")
     print(f"Nodes: {result.n_nodes}")
     print(f"Accuracy: {result.accuracy_pct:.4f}%" if result.n_test else "Accuracy: unknown without test records")
@@ -38,9 +39,9 @@ def _helpfulness(args: argparse.Namespace) -> None:
 
 def _validate(args: argparse.Namespace) -> None:
     """Report on every file of a folder, and exit with an error if one has a malformed line."""
-    spark = _session()
-    header = find_header(spark, args.folder) if args.header is None else args.header
-    report = materialize(validate_lines(read_numbered_lines(spark, args.folder), header))
+    files = ReviewFiles(_session(), args.folder)
+    header = files.header() if args.header is None else args.header
+    report = materialize(validate_lines(files.numbered_lines(), header))
     _deliver(report.orderBy("passes_strict", "file_name"), args)
     if n_failing := report.where("NOT passes_strict").count():
         raise SystemExit(f"Files with malformed lines: {n_failing}")
@@ -48,7 +49,7 @@ def _validate(args: argparse.Namespace) -> None:
 
 def _ingest(args: argparse.Namespace) -> None:
     """Store a folder of review files as feature rows and a quarantine, and count both by file."""
-    _deliver(count_by_file(ingest_folder(_session(), args.folder, args.table, args.header)), args)
+    _deliver(count_by_file(ingest_files(ReviewFiles(_session(), args.folder), args.table, args.header)), args)
 
 
 def _classify(args: argparse.Namespace) -> None:
@@ -65,6 +66,13 @@ def _classify(args: argparse.Namespace) -> None:
     print(f"The tree and the quarantine are in {work_dir}")
 
 
+def _score(args: argparse.Namespace) -> None:
+    """Add to the rows of a Parquet table the node and the prediction of a tree that a job has stored."""
+    spark = _session()
+    model = TreeModel(VersionedTable(spark, args.nodes).read(), by=args.by)
+    _deliver(model.route(spark.read.parquet(args.table)), args)
+
+
 def _run(args: argparse.Namespace) -> None:
     """Run a ready-made job on a folder of review tables."""
     job = JOBS[args.job]
@@ -81,7 +89,7 @@ def _jobs(_: argparse.Namespace) -> None:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("gainwood").getOrCreate()
+    return SparkSession.getActiveSession() or SparkSession.builder.appName("gainwood").getOrCreate()
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -127,6 +135,11 @@ def _parser() -> argparse.ArgumentParser:
     classify.add_argument("--seed", type=int, default=DEFAULT_SEED)
     classify.add_argument("--work-dir", help="where to store the tree and the quarantine")
 
+    score = add("score", _score, result)
+    score.add_argument("table", help="Parquet file or folder")
+    score.add_argument("nodes", help="the table 'nodes' in the work folder of a training job")
+    score.add_argument("--by", nargs="+", default=[], help="the columns that choose among several stored trees")
+
     run = add("run", _run, result)
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from the command 'jobs'")
     run.add_argument("data_dir", help="folder of the input tables")

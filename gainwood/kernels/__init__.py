@@ -1,8 +1,8 @@
 """The only Python that runs on executors: a few NumPy and Arrow loops for ``mapInArrow``.
 
-Each replaces a step that in SQL multiplies every row by its trees, attributes or words before it can
-be aggregated, and measured several times slower that way. Spark partitions the rows before these
-loops, and shuffles and combines what they yield.
+They reduce rows on the map side where SQL cannot, or where it would first multiply every row by its
+trees, attributes or words, which measured several times slower. Spark partitions the rows before
+these loops, and shuffles and combines what they yield.
 """
 
 import sys

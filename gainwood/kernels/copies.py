@@ -1,0 +1,13 @@
+"""Thinning out repeated rows before a shuffle that cannot combine them."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+
+def drop_nearby_copies(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep, of each batch, the first row for every value of a non-null numeric key."""
+    for batch in batches:
+        _, first_rows = np.unique(batch[key].to_numpy(), return_index=True)
+        yield batch.take(first_rows)

@@ -53,16 +53,18 @@ def count_cells(rows: DataFrame, task: Task, by: Sequence[str] = (), weight: str
     return count_classes(rows, task.target, [*by, *task.names], weight)
 
 
-def count_holdout_cells(rows: DataFrame, task: Task, by: Sequence[str] = ()) -> DataFrame:
+def count_holdout_cells(rows: DataFrame, task: Task, by: Sequence[str] = (), **measures: str) -> DataFrame:
     """Cells of rows that have an ``is_train`` column: ``class_counts`` to learn from, and ``test_counts``.
 
     One pass counts both sides, so training and evaluation cannot disagree about the side of a row.
+    Where ``is_train`` is null, a row counts only in the further ``measures``.
     """
     return summarize(
         rows,
         [*by, *task.names],
         class_counts=class_counts_sql(task.target, "IF(is_train, 1L, 0L)"),
-        test_counts=class_counts_sql(task.target, "IF(is_train, 0L, 1L)"),
+        test_counts=class_counts_sql(task.target, "IF(NOT is_train, 1L, 0L)"),
+        **measures,
     )
 
 

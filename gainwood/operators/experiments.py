@@ -20,9 +20,10 @@ from gainwood.operators.small_trees import evaluate_trees, grow_trees
 from gainwood.task import Task
 
 
-def sweep_thresholds(cells: DataFrame, task: Task, thresholds: Sequence[int]) -> DataFrame:
-    """One tree for every ``threshold``, from hold-out cells."""
-    return _evaluate_thresholds(with_empty_cells(cells, task), task, thresholds)
+def evaluate_thresholds(cells: DataFrame, task: Task, thresholds: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
+    """One tree for every ``threshold`` and group of hold-out cells."""
+    by = ["threshold", *by]
+    return evaluate_trees(grow_trees(for_each(cells, "threshold", thresholds), task, "threshold", by), task, by)
 
 
 def ablate_attributes(cells: DataFrame, task: Task, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
@@ -51,7 +52,7 @@ def cross_validate(
     cells = count_cells(extend(rows, _fold=draw_band(quote(key), fold_starts, seed)), task, ["_fold"])
     folds = for_each(with_empty_cells(cells, task), "fold", range(n_folds))
     dealt = _deal(folds, task, ["fold"], trains="_fold != fold", tests="_fold = fold")
-    return _evaluate_thresholds(dealt, task, thresholds, ["fold"])
+    return evaluate_thresholds(dealt, task, thresholds, ["fold"])
 
 
 def learning_curve(
@@ -73,7 +74,7 @@ def learning_curve(
     steps = with_empty_cells(cells, task).selectExpr("*", sizes)
     steps = extend(steps, class_counts=f"IF(_band <= _last_band, class_counts, {no_counts_sql(task.target)})")
     dealt = merge_counts(steps, task.target, ["train_pct", *task.names])
-    return _evaluate_thresholds(dealt, task, thresholds, ["train_pct"])
+    return evaluate_thresholds(dealt, task, thresholds, ["train_pct"])
 
 
 def backtest_by_year(
@@ -101,8 +102,3 @@ def _deal(cells: DataFrame, task: Task, by: Sequence[str], trains: str, tests: s
         test_counts=f"IF({tests}, class_counts, {nothing})",
     )
     return merge_counts(sides, task.target, [*by, *task.names])
-
-
-def _evaluate_thresholds(cells: DataFrame, task: Task, thresholds: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
-    by = ["threshold", *by]
-    return evaluate_trees(grow_trees(for_each(cells, "threshold", thresholds), task, "threshold", by), task, by)

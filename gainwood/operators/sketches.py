@@ -1,7 +1,7 @@
-"""Estimates from fixed-size sketches, for sizing up columns before they are made attributes.
+"""Small summaries that size up columns before they are made attributes.
 
-Every task sketches its own rows. Counting sketches are merged in two steps, first by shard of tasks,
-so that no task has to merge one from every input partition.
+Every task summarizes its own rows. Sketches are merged in two steps, first by shard of tasks, so
+that no task has to merge one from every input partition.
 """
 
 import math
@@ -17,12 +17,21 @@ _SHARD = "pmod(spark_partition_id(), 256)"
 _LOG_REGISTERS = 15
 
 
-def quantiles(rows: DataFrame, number: str, by: Sequence[str], pcts: Sequence[int], accuracy: int = 1000) -> DataFrame:
-    """For every group and ``pct``, a value of a column whose rank is off by at most ``n_rows / accuracy``."""
-    shares = literal_array([pct / 100 for pct in pcts], "DOUBLE")
-    found = summarize(rows, by, n_rows="count(*)", _found=f"percentile_approx({quote(number)}, {shares}, {accuracy})")
-    each = f"inline(arrays_zip({literal_array(pcts, 'INT')}, _found)) AS (pct, {quote(number)})"
-    return found.selectExpr("* EXCEPT (_found)", each)
+def quantiles(rows: DataFrame, number: str, by: Sequence[str], pcts: Sequence[int]) -> DataFrame:
+    """For every group its ``n_rows``, and for every ``pct`` the lowest value that so many rows do not exceed.
+
+    The summary is a histogram, so the column should be a small whole number such as a length. The
+    result is then exact, and the window sees one row per value however many rows a group has.
+    """
+    group = f"PARTITION BY {', '.join(map(quote, by))}" if by else ""
+    histogram = extend(
+        summarize(rows, [*by, number], _n="count(*)"),
+        _up_to=f"sum(_n) OVER ({group} ORDER BY {quote(number)})",
+        n_rows=f"sum(_n) OVER ({group})",
+    )
+    reached_here = "100 * (_up_to - _n) < _pct * n_rows AND _pct * n_rows <= 100 * _up_to"
+    reached = f"explode(filter({literal_array(pcts, 'INT')}, _pct -> {reached_here})) AS pct"
+    return histogram.selectExpr("* EXCEPT (_n, _up_to)", reached)
 
 
 def distinct_counts(rows: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

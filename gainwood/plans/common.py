@@ -10,7 +10,10 @@ from gainwood.operators.domains import declared_task
 from gainwood.operators.features import HELPFULNESS, N_HELPFUL, featurize
 from gainwood.operators.model import TreeModel
 from gainwood.operators.sampling import keyed_split
+from gainwood.sources.line_archive import restore_files
+from gainwood.sources.review_files import ReviewFiles
 from gainwood.sources.tables import TRAITS, read_table
+from gainwood.sources.workspace import work_folder
 from gainwood.task import Task
 
 # The threshold for small segments, and for a look at the fully grown tree beside the default one.
@@ -21,6 +24,11 @@ HELPFULNESS_MODEL = "helpful_v6"
 VERDICT_MODEL = "verdict_v1"
 
 
+def restored_files(spark: SparkSession, data_dir: str, work_dir: str | None) -> ReviewFiles:
+    """The table ``review_lines`` laid out as the folder of text files that it was made from."""
+    return restore_files(read_table(spark, data_dir, "review_lines"), work_folder(spark, "review_files", work_dir))
+
+
 def review_features(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """The attributes and the label of every row of the review archive."""
     return featurize(read_table(spark, data_dir, "reviews"), keep)

@@ -1,4 +1,4 @@
-"""Jobs that trade exactness for a quick look at the review archive."""
+"""Jobs that take a quick look at the review archive, through summaries or a sample."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +16,7 @@ WIDE_COLUMNS = ("product_id", "customer_id", "review_headline")
 
 
 def approx_body_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of the body length in every category, as a guide to bucket bounds."""
+    """Give percentiles of the body length in every category, as a guide to bucket bounds."""
     lengths = extend(read_table(spark, data_dir, "reviews"), body_length=text_length("review_body"))
     found = sketches.quantiles(lengths, "body_length", ["product_category"], pcts=(10, 25, 50, 75, 90, 99))
     return found.select("product_category", "pct", "n_rows", "body_length")

@@ -1,6 +1,6 @@
 """Jobs on folders of raw review files.
 
-``evaluate_folder`` and ``ingest_folder`` take such a folder. The others first restore it from the
+``evaluate_files`` and ``ingest_files`` take such a folder. The others first restore it from the
 table ``review_lines``.
 """
 
@@ -10,25 +10,24 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from gainwood.functions.draws import DEFAULT_SEED
-from gainwood.functions.information import plus, total
 from gainwood.functions.nodes import DEFAULT_THRESHOLD
-from gainwood.operators.counts import count_holdout_cells
-from gainwood.operators.experiments import sweep_thresholds
+from gainwood.operators.counts import count_holdout_cells, with_empty_cells
+from gainwood.operators.experiments import evaluate_thresholds
 from gainwood.operators.features import HELPFULNESS, featurize
-from gainwood.operators.frames import summarize
+from gainwood.operators.frames import extend
 from gainwood.operators.ingestion import DESTINATION, feature_rows, sort_lines, validate_lines
 from gainwood.operators.sampling import keyed_split
-from gainwood.plans.common import THRESHOLDS
+from gainwood.plans.common import THRESHOLDS, restored_files
 from gainwood.sources import review_files
-from gainwood.sources.line_archive import archived_header, restore_files
+from gainwood.sources.line_archive import archived_header
+from gainwood.sources.review_files import ReviewFiles
 from gainwood.sources.tables import read_table
 from gainwood.sources.versioned import VersionedTable
-from gainwood.sources.workspace import materialize, work_folder
+from gainwood.sources.workspace import work_folder
 
 
-def evaluate_folder(
-    spark: SparkSession,
-    folder: str,
+def evaluate_files(
+    files: ReviewFiles,
     thresholds: Sequence[int] = (DEFAULT_THRESHOLD,),
     on_malformed: Literal["fail", "drop"] = "fail",
     header: str | None = None,
@@ -38,31 +37,30 @@ def evaluate_folder(
 
     The files are read once: malformed lines are counted in the same pass as the records.
     """
-    lines = review_files.read_data_lines(spark, folder, header)
+    lines = files.data_lines(header)
     records = review_files.extract_fields(lines, on_malformed="keep" if on_malformed == "drop" else on_malformed)
-    features = featurize(keyed_split(records, "review_id", seed=seed), ["is_record", "is_train"])
-    cells = materialize(count_holdout_cells(features, HELPFULNESS, ["is_record"]))
-    n_lines = f"coalesce(sum({total(plus('class_counts', 'test_counts'))}), 0L)"
-    n_malformed = summarize(cells.where("NOT is_record"), [], n_lines=n_lines).scalar().alias("n_malformed")
-    trees = sweep_thresholds(cells.where("is_record"), HELPFULNESS, thresholds)
-    return trees.select("threshold", n_malformed, "n_train", "n_test", "n_nodes", "n_correct", "accuracy_pct")
+    features = featurize(keyed_split(records, "review_id", seed=seed), ["IF(is_record, is_train, NULL) AS is_train"])
+    cells = count_holdout_cells(features, HELPFULNESS, n_malformed="count_if(is_train IS NULL)")
+    cells = extend(with_empty_cells(cells, HELPFULNESS), n_malformed="coalesce(sum(n_malformed) OVER (), 0L)")
+    trees = evaluate_thresholds(cells, HELPFULNESS, thresholds, by=["n_malformed"])
+    return trees.select("threshold", "n_malformed", "n_train", "n_test", "n_nodes", "n_correct", "accuracy_pct")
 
 
-def ingest_folder(spark: SparkSession, folder: str, table_path: str, header: str | None = None) -> DataFrame:
+def ingest_files(files: ReviewFiles, table_path: str, header: str | None = None) -> DataFrame:
     """Store a folder's feature rows and its malformed lines as the next version of a table, and return that."""
-    sorted_lines = sort_lines(review_files.read_data_lines(spark, folder, header))
-    return VersionedTable(spark, table_path).publish(sorted_lines, partition_by=[DESTINATION])
+    table = VersionedTable(files.spark, table_path)
+    return table.publish(sort_lines(files.data_lines(header)), partition_by=[DESTINATION])
 
 
 def helpfulness_from_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The whole job, from raw files to hold-out accuracy, at the default and at a fine threshold."""
-    return evaluate_folder(spark, _restored_folder(spark, data_dir, work_dir), THRESHOLDS, on_malformed="drop")
+    return evaluate_files(restored_files(spark, data_dir, work_dir), THRESHOLDS, on_malformed="drop")
 
 
 def ingest_review_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the raw files into a typed feature table, with malformed lines in a quarantine beside it."""
     work_dir = work_folder(spark, "ingest_review_files", work_dir)
-    return feature_rows(ingest_folder(spark, _restored_folder(spark, data_dir, work_dir), f"{work_dir}/ingested"))
+    return feature_rows(ingest_files(restored_files(spark, data_dir, work_dir), f"{work_dir}/ingested"))
 
 
 def validate_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,19 +71,15 @@ def validate_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_text(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Read every line of the raw files, compressed or not, with the name of its file."""
-    return review_files.read_lines(spark, _restored_folder(spark, data_dir, work_dir))
+    return restored_files(spark, data_dir, work_dir).lines()
 
 
 def drop_header(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Read the lines of the raw files without any copy of the header."""
-    return review_files.read_data_lines(spark, _restored_folder(spark, data_dir, work_dir))
+    return restored_files(spark, data_dir, work_dir).data_lines()
 
 
 def extract_fields(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Pick the fields that the model needs from every well-formed line of the raw files."""
     records = review_files.extract_fields(drop_header(spark, data_dir, work_dir), on_malformed="drop")
     return records.select(*review_files.MODEL_FIELDS)
-
-
-def _restored_folder(spark: SparkSession, data_dir: str, work_dir: str | None) -> str:
-    return restore_files(read_table(spark, data_dir, "review_lines"), work_folder(spark, "review_files", work_dir))

@@ -7,6 +7,7 @@ from gainwood.functions.reviews import text_length
 from gainwood.functions.sql import literal
 from gainwood.operators import sampling
 from gainwood.operators.features import FEATURES, HELPFULNESS, audit_mappings
+from gainwood.operators.subsets import store_subsets
 from gainwood.plans.common import review_features
 from gainwood.sources.tables import read_table
 from gainwood.sources.versioned import VersionedTable
@@ -69,9 +70,9 @@ def partition_by_attribute(
 ) -> DataFrame:
     """Store the feature rows in one folder per value of an attribute, which the rows then no longer hold."""
     others = [name for name in HELPFULNESS.names if name != attribute]
-    rows = featurize_reviews(spark, data_dir).withColumnRenamed(attribute, "branch_value")
-    subsets = VersionedTable(spark, f"{work_folder(spark, 'partition_by_attribute', work_dir)}/by_{attribute}")
-    return subsets.publish(rows, partition_by=["branch_value"]).select("branch_value", "review_id", *others, "helpful")
+    table = VersionedTable(spark, f"{work_folder(spark, 'partition_by_attribute', work_dir)}/by_{attribute}")
+    subsets = store_subsets(featurize_reviews(spark, data_dir), attribute, table)
+    return subsets.select("branch_value", "review_id", *others, "helpful")
 
 
 def _feature(name: str) -> str:

@@ -1,7 +1,5 @@
 """Jobs that apply and compare the stored helpfulness trees."""
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from gainwood.functions.sql import constant
@@ -15,6 +13,7 @@ from gainwood.sources.tables import read_table
 from gainwood.sources.versioned import VersionedTable
 from gainwood.sources.workspace import work_folder
 
+# The register is read into memory, and models are compared two by two.
 MAX_MODELS = 1000
 
 
@@ -51,17 +50,17 @@ def evaluate_saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for every two registered helpfulness models where they disagree on the archive, and which is right."""
-    names = sorted(release.model_name for release in _register(spark, data_dir))
+    names = [release.model_name for release in _register(spark, data_dir)]
     answers = summarize(
         _score_archive(spark, data_dir, names),
         [*HELPFULNESS.names, "helpful", "n_rows"],
-        by_model="map_from_entries(collect_set(struct(model_name, prediction)))",
+        answers="sort_array(collect_set(struct(model_name, prediction)))",
     )
-    pairs = [{"model_a": first, "model_b": second} for first, second in combinations(names, 2)]
-    paired = extend(
-        answers.selectExpr("*", f"inline({constant(pairs, 'ARRAY<STRUCT<model_a STRING, model_b STRING>>')})"),
-        prediction_a="by_model[model_a]",
-        prediction_b="by_model[model_b]",
+    paired = answers.selectExpr("*", "posexplode(answers) AS (n_earlier, answer)").selectExpr(
+        "*",
+        "answer.model_name AS model_a",
+        "answer.prediction AS prediction_a",
+        "inline(slice(answers, n_earlier + 2, size(answers))) AS (model_b, prediction_b)",
     )
     return compare_predictions(paired, HELPFUL, ["model_a", "model_b"], weight="n_rows")
 

@@ -7,10 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gainwood.functions.nodes import DEFAULT_THRESHOLD
 from gainwood.operators.ingestion import count_by_file
-from gainwood.plans.common import HELPFULNESS_MODEL, helpfulness_nodes, saved_model, verdict_task
-from gainwood.sources.line_archive import restore_files
-from gainwood.sources.review_files import find_header, read_lines, watch_lines
-from gainwood.sources.tables import read_table
+from gainwood.plans.common import HELPFULNESS_MODEL, helpfulness_nodes, restored_files, saved_model, verdict_task
 from gainwood.sources.workspace import work_folder
 from gainwood.streaming.labels import FeedbackAccuracy, LatestLabels
 from gainwood.streaming.monitors import AccuracyMonitor, GainMonitor, Monitor, TreeRefresh
@@ -22,9 +19,8 @@ from gainwood.streaming.sinks import FileIngestion, LiveScoring
 def stream_ingest_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Ingest the raw files wave by wave, and count every file's stored rows and quarantined lines."""
     job = FileIngestion(spark, work_folder(spark, "stream_ingest_files", work_dir))
-    folder = restore_files(read_table(spark, data_dir, "review_lines"), job.folder)
-    lines = watch_lines(spark, folder, files_per_batch(read_lines(spark, folder), DEFAULT_BATCHES))
-    job.start(lines, find_header(spark, folder)).awaitTermination()
+    files = restored_files(spark, data_dir, job.folder)
+    job.start(files.watch(files_per_batch(files.lines(), DEFAULT_BATCHES)), files.header()).awaitTermination()
     return count_by_file(job.read())
 
 

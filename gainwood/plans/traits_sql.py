@@ -131,7 +131,8 @@ WITH RECURSIVE {_routed("traits WHERE verdict IS NOT NULL")},
         SELECT min(node_id) AS node_id, '' AS rule FROM saved_trees WHERE model_name = 'verdict_v1'
         UNION ALL
         SELECT child.node_id, concat_ws(' AND ', nullif(rule, ''), here.split_attribute || '=' || child.branch_value)
-        FROM rules JOIN saved_trees AS here USING (node_id) JOIN saved_trees AS child ON child.parent_id = here.node_id),
+        FROM rules JOIN saved_trees AS here USING (node_id)
+        JOIN saved_trees AS child ON child.parent_id = here.node_id),
     shares AS (SELECT label AS prediction, count(*) / sum(count(*)) OVER () AS share FROM inputs GROUP BY label)
 SELECT node_id, prediction, rule, depth AS n_conditions, count(*) AS n_rows,
     count(*) FILTER (label = prediction) AS n_correct, n_correct / n_rows AS confidence, confidence / share AS lift

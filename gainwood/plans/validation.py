@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gainwood.functions.draws import DEFAULT_SEED
 from gainwood.functions.nodes import DEFAULT_THRESHOLD
 from gainwood.operators import evaluation, experiments
+from gainwood.operators.counts import with_empty_cells
 from gainwood.operators.features import HELPFULNESS, LEAF_SCORE
 from gainwood.operators.segments import segment_accuracy
 from gainwood.operators.small_trees import evaluate_trees, grow_trees, with_test_counts
@@ -65,7 +66,8 @@ def threshold_sweep(
     spark: SparkSession, data_dir: str, thresholds: Sequence[int] = (10, 100, 1000, 10_000, 100_000, 1_000_000)
 ) -> DataFrame:
     """Set tree size against training and hold-out accuracy over a range of stopping thresholds."""
-    return experiments.sweep_thresholds(holdout_cells(spark, data_dir), HELPFULNESS, thresholds).selectExpr(
+    cells = with_empty_cells(holdout_cells(spark, data_dir), HELPFULNESS)
+    return experiments.evaluate_thresholds(cells, HELPFULNESS, thresholds).selectExpr(
         "threshold",
         "n_splits",
         "n_leaves",

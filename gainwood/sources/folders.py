@@ -15,11 +15,12 @@ class Folder:
         """Whether the folder, or something in it, exists."""
         return self._files.exists(self._locate(name))
 
-    def names(self, subfolder: str = "") -> list[str]:
-        """The sorted names of the entries of the folder or of a subfolder; none if it is missing."""
-        if not self.exists(subfolder):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._locate(subfolder)))
+    def names(self, subfolder: str = "", prefix: str = "") -> list[str]:
+        """The sorted names in the folder or a subfolder that begin with a prefix; none if it is missing."""
+        location = self._locate(subfolder)
+        entries = self._files.listStatus(location) if self._files.exists(location) else []
+        names = (entries[index].getPath().getName() for index in range(len(entries)))
+        return sorted(name for name in names if name.startswith(prefix))
 
     def create(self, subfolder: str) -> None:
         """Make a subfolder and any missing parents."""

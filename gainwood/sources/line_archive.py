@@ -1,51 +1,99 @@
-"""Export files kept as a table of ``file_name``, ``line_no`` and ``line``."""
+"""Review files that are kept as a table of ``file_name``, ``line_no`` and ``line``."""
 
+import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 
 from gainwood.sources.folders import Folder
+from gainwood.sources.review_files import WILDCARD, ReviewFiles
+
+# About 170 MB of review lines.
+LINES_PER_PART = 500_000
 
 _CODECS = {"gzip": "endswith(file_name, '.gz')", "none": "NOT endswith(file_name, '.gz')"}
+# Spark skips or misreads a file with such a name.
+_UNREADABLE_NAME = re.compile(rf"^[_.]|[/:]|{WILDCARD}")
 
 
-def archived_header(lines: DataFrame) -> str | None:
+def archived_header(archive: DataFrame) -> str | None:
     """The first line of the file whose name sorts first; ``None`` for an empty archive."""
-    first = lines.orderBy("file_name", "line_no").first()
+    first = archive.orderBy("file_name", "line_no").first()
     return None if first is None else first.line
 
 
-def restore_files(lines: DataFrame, work_dir: str) -> str:
-    """Write the archived files to the folder ``files`` of ``work_dir`` and return its path.
+def restore_files(archive: DataFrame, work_dir: str, lines_per_part: int = LINES_PER_PART) -> ReviewFiles:
+    """Write the archived files into ``work_dir``, gzipped where the name ends in ``.gz``.
 
-    Names that end in ``.gz`` are compressed. The folder appears only when it is complete, and is
-    reused if it is already there. Files are written in parallel, each by a sort that spills to disk.
+    They normally become a folder with one file for each name. If one is too long for a single task,
+    or has a name that Spark cannot read, all stay in parts, in a folder for each name. Either
+    layout appears only when it is complete, and is reused if it is already there.
     """
-    work = Folder(lines.sparkSession, work_dir)
-    if not work.exists("files"):
+    work = Folder(archive.sparkSession, work_dir)
+    if not work.exists("files") and not work.exists("parts"):
         attempt = f"restore-{uuid.uuid4().hex}"
-        work.create(f"{attempt}/files")
-        for codec, has_codec in _CODECS.items():
-            _write_by_file(lines.where(has_codec), f"{work.path}/{attempt}/{codec}", codec)
-            _name_files(work, f"{attempt}/{codec}", f"{attempt}/files")
-        work.move(f"{attempt}/files", "files")
-    return f"{work.path}/files"
-
-
-def _write_by_file(lines: DataFrame, path: str, codec: str) -> None:
-    ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no").select("file_name", "line")
-    ordered.write.partitionBy("file_name").option("maxRecordsPerFile", 0).text(path, compression=codec)
-
-
-def _name_files(work: Folder, written: str, destination: str) -> None:
-    """Give the single part file of each ``file_name=...`` folder the name that it was archived under."""
-    for partition in work.names(written):
-        column, _, escaped_name = partition.partition("=")
-        if column != "file_name":
-            continue
-        name = unquote(escaped_name)
-        if name.startswith(("_", ".")) or "/" in name:
-            raise ValueError(f"Spark would not read a file named {name!r}")
-        (part,) = (entry for entry in work.names(f"{written}/{partition}") if entry.startswith("part-"))
-        work.move(f"{written}/{partition}/{part}", f"{destination}/{name}")
+        _write_parts(archive, f"{work.path}/{attempt}", lines_per_part)
+        whole_files = _whole_files(work, attempt)
+        if whole_files is None:
+            work.move(attempt, "parts")
+        else:
+            work.create(f"{attempt}/files")
+            for name, written_as in whole_files.items():
+                work.move(written_as, f"{attempt}/files/{name}")
+            work.move(f"{attempt}/files", "files")
+            work.remove(attempt)
+    if work.exists("parts"):
+        return _FilesInParts(archive, f"{work.path}/parts")
+    return ReviewFiles(archive.sparkSession, f"{work.path}/files")
+
+
+class _FilesInParts(ReviewFiles):
+    """Restored files as Spark wrote them, in folders ``codec=.../file_name=.../part=...`` with escaped names."""
+
+    def __init__(self, archive: DataFrame, folder: str):
+        super().__init__(archive.sparkSession, folder)
+        self._archive = archive
+
+    def header(self) -> str | None:
+        return archived_header(self._archive)
+
+    def watch(self, files_per_batch: int | None = None) -> DataFrame:
+        return self._stream(files_per_batch)
+
+    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        parts = reader.schema("value STRING, codec STRING, file_name STRING, part BIGINT").text(self.folder)
+        return parts.selectExpr("file_name", "struct(part, _metadata.file_block_start) AS block", "value AS line")
+
+
+def _write_parts(archive: DataFrame, path: str, lines_per_part: int) -> None:
+    numbered = archive.selectExpr("*", f"(line_no - 1) DIV {lines_per_part} AS part")
+
+    def write(codec: str) -> None:
+        parts = numbered.where(_CODECS[codec]).repartition("file_name", "part")
+        ordered = parts.sortWithinPartitions("file_name", "part", "line_no").select("file_name", "part", "line")
+        writer = ordered.write.partitionBy("file_name", "part").option("maxRecordsPerFile", 0)
+        writer.text(f"{path}/codec={codec}", compression=codec)
+
+    # A write takes a single codec, so there are two, which can run side by side.
+    with ThreadPoolExecutor() as threads:
+        writes = [threads.submit(inheritable_thread_target(archive.sparkSession)(write), codec) for codec in _CODECS]
+    for finished in writes:
+        finished.result()
+
+
+def _whole_files(work: Folder, attempt: str) -> dict[str, str] | None:
+    """Where each file lies, by name, if all were written in one part and can be given their names."""
+    found = {}
+    for by_codec in (f"{attempt}/codec={codec}" for codec in _CODECS):
+        for by_file in work.names(by_codec, prefix="file_name="):
+            name = unquote(by_file.removeprefix("file_name="))
+            first_part, *further_parts = work.names(f"{by_codec}/{by_file}")
+            if further_parts or _UNREADABLE_NAME.search(name):
+                return None
+            (written_as,) = work.names(f"{by_codec}/{by_file}/{first_part}", prefix="part-")
+            found[name] = f"{by_codec}/{by_file}/{first_part}/{written_as}"
+    return found

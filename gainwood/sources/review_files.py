@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from typing import Literal
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from gainwood.functions.sql import literal
 
@@ -23,64 +24,71 @@ FIELDS = (
 MODEL_FIELDS = ("review_id", "star_rating", "helpful_votes", "total_votes", "vine", "verified_purchase", "review_body")
 # A record reaches at least to the body, not counting empty fields at its end.
 MIN_FIELDS = FIELDS.index("review_body") + 1
-
-_TRIMMED = r"trim(TRAILING '\t' FROM line)"
-# Looks for the tab before the body instead of splitting, as filters and projections share no work.
-IS_RECORD = rf"(octet_length(substring_index(line, '\t', {MIN_FIELDS - 1})) < octet_length({_TRIMMED}))"
-
 # If a file's name holds one of these characters, Spark's file stream reads the other files of its batch twice.
 WILDCARD = r"[*?{}\[\]\\]"
 
+_TRIMMED = r"trim(TRAILING '\t' FROM line)"
+# Looks for the tab before the body instead of splitting, as filters and projections share no work.
+_IS_RECORD = rf"(octet_length(substring_index(line, '\t', {MIN_FIELDS - 1})) < octet_length({_TRIMMED}))"
 # Spark reports file names percent-encoded, but leaves "+" as it is.
 _FILE_NAME = (
     "IF(contains(_metadata.file_name, '%'), url_decode(replace(_metadata.file_name, '+', '%2B')), _metadata.file_name)"
 )
-_LINE_COLUMNS = (f"{_FILE_NAME} AS file_name", "value AS line")
-
-
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file in a folder, as ``file_name`` and ``line``."""
-    return spark.read.text(folder).selectExpr(*_LINE_COLUMNS)
 
 
-def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``read_lines`` with ``line_no``, from 1 in each file.
-
-    Spark reads a large file in blocks. A first pass counts the lines of every block, so that the
-    second can number them without sorting a file in one task.
-    """
-    block = ["file_name", "block"]
-    lines = spark.read.text(folder).selectExpr(
-        *_LINE_COLUMNS, "_metadata.file_block_start AS block", "monotonically_increasing_id() AS serial"
-    )
-    blocks = lines.groupBy(block).agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
-    last_line_no = "sum(n_lines) OVER (PARTITION BY file_name ORDER BY block)"
-    shifts = blocks.selectExpr(*block, f"{last_line_no} - last_serial AS shift")
-    return lines.join(shifts, block).selectExpr("file_name", "serial + shift AS line_no", "line")
-
-
-def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """``read_lines`` as a stream that takes up files as they arrive.
-
-    A name with a wildcard character stops the stream, unless every file is a batch of its own.
-    """
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    # By default Spark skips a file whose modification time lies a week behind that of the newest one.
-    lines = spark.readStream.options(maxFileAge="36500d", **options).text(folder).selectExpr(*_LINE_COLUMNS)
-    if files_per_batch == 1:
-        return lines
-    message = "concat('rename ', file_name, ' without wildcard characters, or read one file per batch')"
-    return lines.where(f"assert_true(file_name NOT RLIKE {literal(WILDCARD)}, {message}) IS NULL")
-
-
-def find_header(spark: SparkSession, folder: str) -> str | None:
-    """The first line of the first file, by name, that has one; ``None`` if the folder holds no line."""
-    text = spark.read.text(folder)
-    for name in sorted(unquote(uri.rpartition("/")[2]) for uri in text.inputFiles()):
-        first = text.where(f"{_FILE_NAME} = {literal(name)} AND _metadata.file_block_start = 0").first()
-        if first is not None:
-            return first.value
-    return None
+class ReviewFiles:
+    """A folder of review files, read as rows of ``file_name`` and ``line``. Lines may end in LF or CRLF."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = str(folder)
+
+    def lines(self) -> DataFrame:
+        """Every line of every file."""
+        return self._scan(self.spark.read).drop("block")
+
+    def data_lines(self, header: str | None = None) -> DataFrame:
+        """The lines without the header, which is looked up unless it is given."""
+        return drop_header(self.lines(), self.header() if header is None else header)
+
+    def header(self) -> str | None:
+        """The first line of the first file, by name, that has one; ``None`` if the folder holds no line."""
+        scanned = self._scan(self.spark.read)
+        for name in sorted(unquote(uri.rpartition("/")[2]) for uri in scanned.inputFiles()):
+            first = scanned.where(f"file_name = {literal(name)} AND block = 0").first()
+            if first is not None:
+                return first.line
+        return None
+
+    def numbered_lines(self) -> DataFrame:
+        """The lines with ``line_no``, from 1 in each file.
+
+        Spark reads a large file in blocks. A first pass counts the lines of every block, so that the
+        second can number them without sorting a file in one task.
+        """
+        block = ["file_name", "block"]
+        lines = self._scan(self.spark.read).withColumn("serial", F.monotonically_increasing_id())
+        blocks = lines.groupBy(block).agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
+        last_line_no = "sum(n_lines) OVER (PARTITION BY file_name ORDER BY block)"
+        shifts = blocks.selectExpr(*block, f"{last_line_no} - last_serial AS shift")
+        return lines.join(shifts, block).selectExpr("file_name", "serial + shift AS line_no", "line")
+
+    def watch(self, files_per_batch: int | None = None) -> DataFrame:
+        """The lines as a stream that takes up files as they arrive. A name with a wildcard character stops it."""
+        message = "concat('rename ', file_name, ' without wildcard characters')"
+        lines = self._stream(files_per_batch)
+        return lines.where(f"assert_true(file_name NOT RLIKE {literal(WILDCARD)}, {message}) IS NULL")
+
+    def _stream(self, files_per_batch: int | None) -> DataFrame:
+        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        # By default Spark skips a file whose modification time lies a week behind that of the newest one.
+        return self._scan(self.spark.readStream.options(maxFileAge="36500d", **options)).drop("block")
+
+    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """The lines with their ``block``, which orders the pieces that a file is read in."""
+        return reader.text(self.folder).selectExpr(
+            f"{_FILE_NAME} AS file_name", "_metadata.file_block_start AS block", "value AS line"
+        )
 
 
 def drop_header(lines: DataFrame, header: str | None) -> DataFrame:
@@ -88,11 +96,6 @@ def drop_header(lines: DataFrame, header: str | None) -> DataFrame:
     return lines if header is None else lines.where(f"line != {literal(header)}")
 
 
-def read_data_lines(spark: SparkSession, folder: str, header: str | None = None) -> DataFrame:
-    """The lines of a folder without its header, which is looked up unless it is given."""
-    return drop_header(read_lines(spark, folder), find_header(spark, folder) if header is None else header)
-
-
 def extract_fields(
     lines: DataFrame,
     fields: Sequence[str] = MODEL_FIELDS,
@@ -106,13 +109,13 @@ def extract_fields(
     if on_malformed == "fail":
         message = f"concat('malformed line with fewer than {MIN_FIELDS} fields in ', file_name, ': ', line)"
         # A filter runs even when the columns that it guards are pruned.
-        lines = lines.where(f"assert_true({IS_RECORD}, {message}) IS NULL")
+        lines = lines.where(f"assert_true({_IS_RECORD}, {message}) IS NULL")
     elif on_malformed == "drop":
-        lines = lines.where(IS_RECORD)
+        lines = lines.where(_IS_RECORD)
     elif on_malformed != "keep":
         raise ValueError(f"on_malformed must be 'fail', 'drop' or 'keep', not {on_malformed!r}")
     return lines.selectExpr("*", rf"split(line, '\t', {len(FIELDS) + 1}) AS _fields").selectExpr(
         "* EXCEPT (_fields)",
-        f"{IS_RECORD} AS is_record",
+        f"{_IS_RECORD} AS is_record",
         *(f"get(_fields, {FIELDS.index(name)}) AS {name}" for name in fields),
     )

@@ -58,7 +58,7 @@ class FeedbackAccuracy(StreamJob):
         self._reviews = MergedTable(
             spark,
             f"{self.folder}/reviews",
-            f"review_id BIGINT, submitted_at TIMESTAMP_NTZ, scored STRUCT<batch_id BIGINT, prediction BOOLEAN>, "
+            "review_id BIGINT, submitted_at TIMESTAMP_NTZ, scored STRUCT<batch_id BIGINT, prediction BOOLEAN>, "
             f"vote {VOTE_TYPE}",
             merge=self._one_per_review,
         )
@@ -88,8 +88,9 @@ class FeedbackAccuracy(StreamJob):
         votes = events.where("vote IS NOT NULL").select("review_id", "vote")
         if waiting := self._waiting.latest(before=batch_id):
             votes = votes.unionByName(self._waiting.read(waiting))
-        known = self._reviews.unmerged(before=batch_id).unionByName(arrived).where("scored IS NOT NULL")
-        known = known.select("review_id", "submitted_at").distinct()
+        # A review that several batches stored matches its votes more than once, which changes no maximum.
+        known = self._reviews.unmerged(before=batch_id).where("scored IS NOT NULL").select("review_id", "submitted_at")
+        known = known.unionByName(arrived.select("review_id", "submitted_at").distinct())
         matched = salted_lookup(votes.distinct(), known, "review_id", spread_by="vote.update_id").persist()
         try:
             self._waiting.publish(matched.where("submitted_at IS NULL").select("review_id", "vote"), batch_id)

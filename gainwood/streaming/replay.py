@@ -1,12 +1,9 @@
 """Reading a stored table as a stream, to backfill a streaming job from history."""
 
 import math
-import re
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gainwood.sources.review_files import WILDCARD
 from gainwood.sources.tables import SCHEMAS, read_table, table_path
 from gainwood.sources.versioned import VersionedTable
 
@@ -18,10 +15,7 @@ _COPY_OPTIONS = {"parquet.block.size": 2**22, "compression": "zstd", "parquet.co
 
 def files_per_batch(files: DataFrame, n_batches: int) -> int:
     """How many of the files behind a frame a batch has to take for all to be read in so many batches."""
-    uris = files.inputFiles()
-    if any(re.search(WILDCARD, unquote(uri)) for uri in uris):
-        return 1
-    return max(1, math.ceil(len(uris) / n_batches))
+    return max(1, math.ceil(len(files.inputFiles()) / n_batches))
 
 
 def replay_table(

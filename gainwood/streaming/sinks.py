@@ -1,8 +1,11 @@
 """Streams that append rows to a table. Spark's file sink commits each batch exactly once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from gainwood.kernels.copies import drop_nearby_copies
 from gainwood.operators.features import HELPFUL, featurize_unvoted
 from gainwood.operators.ingestion import DESTINATION, sort_lines
 from gainwood.operators.model import TreeModel
@@ -36,7 +39,9 @@ class LiveScoring(StreamJob):
     def start(self, new_reviews: DataFrame, model: TreeModel) -> StreamingQuery:
         """Start on a stream of submitted reviews."""
         features = featurize_unvoted(new_reviews, ["review_id", "to_date(submitted_at) AS submitted_day"])
-        scored = model.predict(features.dropDuplicates(["review_id"]), HELPFUL)
+        # A streaming dropDuplicates would shuffle every copy of a review to the same task.
+        thinned = features.mapInArrow(partial(drop_nearby_copies, "review_id"), features.schema)
+        scored = model.predict(thinned.dropDuplicates(["review_id"]), HELPFUL)
         writer = scored.select("review_id", "submitted_day", "node_id", "prediction").writeStream
         return self._start(writer.format("parquet").option("path", f"{self.folder}/predictions"), LARGE_STATE)
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from gainwood.cli import main
+from gainwood.operators.sampling import keyed_split
 from gainwood.plans import statistics_sql, traits_sql
 from gainwood.plans.catalog import JOBS
 from gainwood.sources.tables import TRAITS, table_path
@@ -43,12 +44,18 @@ def test_ingest_stores_the_rows(spark, folder, tmp_path):
     assert VersionedTable(spark, f"{tmp_path}/table").read().count() == 41
 
 
-def test_classify_takes_any_table(spark, data_dirs, tmp_path):
+def test_classify_takes_any_table_and_score_applies_its_tree(spark, data_dirs, tmp_path):
     data_dir = data_dirs["awkward"]
     table = ["classify", table_path(data_dir, "review_traits"), "--domains", table_path(data_dir, "trait_domains")]
     task = ["--attributes", *TRAITS, "--target", "verdict", "--key", "review_id", "--threshold", "100"]
-    main([*table, *task, "--output", str(tmp_path)])
-    assert_matches_sql(VersionedTable(spark, tmp_path).read(), traits_sql.CLASSIFY_TRAITS, data_dir)
+    main([*table, *task, "--work-dir", str(tmp_path), "--output", f"{tmp_path}/matrix"])
+    matrix = VersionedTable(spark, f"{tmp_path}/matrix").read()
+    assert_matches_sql(matrix, traits_sql.CLASSIFY_TRAITS, data_dir)
+
+    main(["score", table_path(data_dir, "review_traits"), f"{tmp_path}/nodes", "--output", f"{tmp_path}/scored"])
+    scored = keyed_split(VersionedTable(spark, f"{tmp_path}/scored").read(), "review_id")
+    n_correct = sum(row.n_rows for row in matrix.where("verdict = prediction").collect())
+    assert scored.where("NOT is_train AND verdict = prediction").count() == n_correct
 
 
 def test_run_starts_a_job_by_name(spark, data_dirs, tmp_path):

@@ -9,9 +9,9 @@ from pyspark.errors import PySparkException
 from gainwood.operators.frames import local_frame
 from gainwood.operators.ingestion import feature_rows, quarantined_lines
 from gainwood.plans.common_sql import PARSED_LINES
-from gainwood.plans.files import evaluate_folder, ingest_review_files
+from gainwood.plans.files import evaluate_files, ingest_review_files
 from gainwood.sources.line_archive import restore_files
-from gainwood.sources.review_files import extract_fields, find_header, read_data_lines, read_numbered_lines
+from gainwood.sources.review_files import ReviewFiles, extract_fields
 from gainwood.sources.tables import SCHEMAS, read_table
 from gainwood.sources.versioned import VersionedTable
 from tests.compare import assert_matches_sql, assert_rows
@@ -21,23 +21,24 @@ FIRST, SECOND = export_line(review_id="1"), export_line(review_id="2")
 MALFORMED = ["", "\t" * 20, "\t".join("-" * 13), export_line(review_body="", review_date="")]
 
 
-def folder_of(tmp_path: Path, files: dict[str, list[str]], line_end: str = "\n") -> str:
+def written(spark, folder: Path, files: dict[str, list[str]], line_end: str = "\n") -> ReviewFiles:
     for name, lines in files.items():
         content = "".join(line + line_end for line in lines).encode()
-        (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
-    return str(tmp_path)
+        (folder / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    return ReviewFiles(spark, folder)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_every_copy_of_the_header_is_dropped(spark, tmp_path, line_end):
-    folder = folder_of(tmp_path, {"a.tsv": [HEADER, FIRST, HEADER], "b.tsv.gz": [HEADER, SECOND]}, line_end)
-    assert_rows(read_data_lines(spark, folder), [("a.tsv", FIRST), ("b.tsv.gz", SECOND)])
+    files = {"a.tsv": [HEADER, FIRST, HEADER], "b+ 100%=[x].tsv.gz": [HEADER, SECOND]}
+    folder = written(spark, tmp_path, files, line_end)
+    assert_rows(folder.data_lines(), [("a.tsv", FIRST), ("b+ 100%=[x].tsv.gz", SECOND)])
 
 
 def test_without_a_header_the_first_record_is_taken_for_one_unless_the_header_is_given(spark, tmp_path):
-    folder = folder_of(tmp_path, {"a.tsv": [FIRST, SECOND, FIRST]})
-    assert_rows(read_data_lines(spark, folder), [("a.tsv", SECOND)])
-    assert read_data_lines(spark, folder, HEADER).count() == 3
+    folder = written(spark, tmp_path, {"a.tsv": [FIRST, SECOND, FIRST]})
+    assert_rows(folder.data_lines(), [("a.tsv", SECOND)])
+    assert folder.data_lines(HEADER).count() == 3
 
 
 def test_header_and_line_numbers_survive_splitting_files_into_blocks(spark, tmp_path, session_setting):
@@ -45,10 +46,10 @@ def test_header_and_line_numbers_survive_splitting_files_into_blocks(spark, tmp_
     session_setting("spark.sql.files.openCostInBytes", "1")
     sizes = {"0": 0, "a": 180, "b": 270, "c": 360}
     files = {f"{name}.tsv": [f"{name} {n}" for n in range(size)] for name, size in sizes.items()}
-    folder = folder_of(tmp_path, files)
-    assert find_header(spark, folder) == "a 0"
+    folder = written(spark, tmp_path, files)
+    assert folder.header() == "a 0"
     numbered = [(name, line_no, line) for name, lines in files.items() for line_no, line in enumerate(lines, start=1)]
-    assert_rows(read_numbered_lines(spark, folder), numbered)
+    assert_rows(folder.numbered_lines(), numbered)
 
 
 def test_fields_are_taken_by_position_alone(spark, tmp_path):
@@ -58,38 +59,46 @@ def test_fields_are_taken_by_position_alone(spark, tmp_path):
         export_line(review_id="tab", review_body="cut\tshort"),
         export_line(review_id="no date", review_body="last").removesuffix("\t-"),
     ]
-    records = extract_fields(read_data_lines(spark, folder_of(tmp_path, {"a.tsv": lines}), HEADER))
+    records = extract_fields(written(spark, tmp_path, {"a.tsv": lines}).data_lines(HEADER))
     expected = [("quote", ' "kept" '), ("", ""), ("tab", "cut"), ("no date", "last")]
     assert_rows(records.select("review_id", "review_body"), expected)
 
 
 @pytest.mark.parametrize("line", MALFORMED)
 def test_a_malformed_line_fails_even_a_count_unless_it_may_be_dropped(spark, tmp_path, line):
-    lines = read_data_lines(spark, folder_of(tmp_path, {"a.tsv": [HEADER, FIRST, line]}))
+    lines = written(spark, tmp_path, {"a.tsv": [HEADER, FIRST, line]}).data_lines()
     with pytest.raises(PySparkException, match="malformed line .* in a.tsv"):
         extract_fields(lines).count()
     assert extract_fields(lines, on_malformed="drop").count() == 1
 
 
 def test_a_short_header_is_not_a_malformed_line(spark, tmp_path):
-    result = evaluate_folder(spark, folder_of(tmp_path, {"a.tsv": ["title", FIRST, SECOND]})).first()
+    result = evaluate_files(written(spark, tmp_path, {"a.tsv": ["title", FIRST, SECOND]})).first()
     assert (result.n_malformed, result.n_train + result.n_test) == (0, 2)
 
 
 def test_restored_files_hold_the_archived_lines_in_order(spark, data_dirs, tmp_path):
-    archive = read_table(spark, data_dirs["awkward"], "review_lines")
+    archive = read_table(spark, data_dirs["sample"], "review_lines").orderBy("line")
     restored = []
-    for path in Path(restore_files(archive, str(tmp_path))).iterdir():
+    for path in Path(restore_files(archive, str(tmp_path)).folder).iterdir():
         if not path.name.startswith("."):
             content = gzip.decompress(path.read_bytes()) if path.suffix == ".gz" else path.read_bytes()
             restored += [(path.name, *numbered) for numbered in enumerate(content.decode().split("\n")[:-1], start=1)]
     assert_rows(archive, restored)
 
 
-def test_a_name_that_spark_would_skip_is_refused(spark, tmp_path):
-    archive = local_frame(spark, [{"file_name": "_a.tsv", "line_no": 1, "line": FIRST}], SCHEMAS["review_lines"])
-    with pytest.raises(ValueError, match="_a.tsv"):
-        restore_files(archive, str(tmp_path))
+def test_files_too_long_for_one_task_are_restored_in_parts(spark, data_dirs, tmp_path):
+    archive = read_table(spark, data_dirs["sample"], "review_lines")
+    files = restore_files(archive, str(tmp_path), lines_per_part=200)
+    assert len(files.lines().inputFiles()) >= archive.count() / 200
+    assert files.header() == HEADER
+    assert_rows(files.numbered_lines(), archive.collect())
+
+
+@pytest.mark.parametrize("name", ["_a.tsv", ".a.tsv.gz", "10:30.tsv", "a*.tsv", "007", "a b%20+=.tsv"])
+def test_any_file_name_is_restored(spark, tmp_path, name):
+    archive = local_frame(spark, [{"file_name": name, "line_no": 1, "line": FIRST}], SCHEMAS["review_lines"])
+    assert_rows(restore_files(archive, str(tmp_path)).lines(), [(name, FIRST)])
 
 
 def test_ingesting_twice_leaves_the_same_rows_and_quarantine(spark, data_dirs, tmp_path):

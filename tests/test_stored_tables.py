@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 
 from gainwood.operators.features import FEATURES, HELPFULNESS
 from gainwood.operators.frames import extend, summarize
+from gainwood.operators.subsets import read_subset
 from gainwood.operators.training import train_tree
 from gainwood.operators.upkeep import CountTable, FeatureTable
 from gainwood.plans import preparation, scoring, scoring_sql, streams_sql, upkeep, upkeep_sql
@@ -64,9 +65,12 @@ def test_scoring_again_adds_no_rows(spark, data_dirs, tmp_path):
 
 def test_a_subset_can_be_read_alone_and_lacks_its_attribute(spark, data_dirs, tmp_path):
     subsets = preparation.partition_by_attribute(spark, data_dirs["awkward"], tmp_path)
-    alone = spark.read.parquet(f"{VersionedTable(spark, tmp_path / 'by_star_bucket').latest().path}/branch_value=2")
+    table = VersionedTable(spark, tmp_path / "by_star_bucket")
+    alone = spark.read.parquet(f"{table.latest().path}/branch_value=2")
     assert sorted(alone.columns) == sorted(subsets.columns[1:])
     assert_rows(alone, subsets.where("branch_value = 2").select(alone.columns).collect())
+    assert_rows(read_subset(table, 2), alone.collect())
+    assert read_subset(table, 9).isEmpty()
 
 
 def test_merging_votes_in_any_order_and_again_or_after_a_stop_gives_one_table(spark, data_dirs, tmp_path):

@@ -12,7 +12,7 @@ from gainwood.operators.model import TreeModel
 from gainwood.operators.sampling import keyed_split
 from gainwood.plans import streams, streams_sql
 from gainwood.plans.common import verdict_task
-from gainwood.sources.review_files import watch_lines
+from gainwood.sources.review_files import ReviewFiles
 from gainwood.sources.tables import read_table, table_path
 from gainwood.streaming.monitors import TreeRefresh
 from gainwood.streaming.online_tree import OnlineTree
@@ -68,13 +68,13 @@ def test_files_that_arrive_in_waves_are_ingested_once(spark, tmp_path):
     inbox.mkdir()
     for wave in range(3):
         (inbox / f"wave {wave}.tsv").write_text(f"{HEADER}\n{export_line()}\n{export_line()}\ncut off\n")
-        job.start(watch_lines(spark, str(inbox)), HEADER).awaitTermination()
+        job.start(ReviewFiles(spark, inbox).watch(), HEADER).awaitTermination()
         assert_rows(count_by_file(job.read()), [(f"wave {arrived}.tsv", 2, 0, 1) for arrived in range(wave + 1)])
         lose_last_commit(tmp_path / "work")
 
     (inbox / "wave [3].tsv").write_text(f"{export_line()}\n")
     with pytest.raises(StreamingQueryException, match="wildcard"):
-        job.start(watch_lines(spark, str(inbox)), HEADER).awaitTermination()
+        job.start(ReviewFiles(spark, inbox).watch(), HEADER).awaitTermination()
 
 
 def test_a_whole_tree_is_published_after_every_batch(spark, data_dirs, tmp_path):
