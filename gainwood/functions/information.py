@@ -28,13 +28,16 @@ def minus(counts: str, others: str) -> str:
 
 
 def entropy(counts: str) -> str:
-    """Shannon entropy in bits: exactly 0 for one class, and 0 without rows."""
-    return f"({weighted_entropy(counts)} / greatest({total(counts)}, 1L))"
+    """Shannon entropy in bits: exactly 0 for one class or no rows, and exactly 1 for two even classes."""
+    shares = f"transform(filter({counts}, _n -> _n > 0L), _n -> _n / {total(counts)})"
+    return f"aggregate({shares}, 0D, (_bits, _share) -> _bits - _share * log2(_share))"
 
 
 def weighted_entropy(counts: str) -> str:
     """Entropy times the number of rows, the form that adds up over the values of an attribute."""
-    return f"aggregate({counts}, 0D, (_bits, _n) -> IF(_n > 0L, _bits + _n * log2({total(counts)} / _n), _bits))"
+    n_log_n = "IF(_n > 1L, double(_n) * log2(double(_n)), 0D)"
+    of_total = f"aggregate({counts}, 0L, (_sum, _n) -> _sum + _n, _n -> {n_log_n})"
+    return f"({of_total} - aggregate({counts}, 0D, (_sum, _n) -> _sum + {n_log_n}))"
 
 
 def split_gain(counts: str, table: str) -> str:

@@ -92,13 +92,14 @@ def split_node(task: Task, threshold: int | str, node: str, tables: str, gains:
 def _new_node(task: Task, threshold: int | str, counts: str, unused: str, **place: str) -> str:
     """A node that the stopping rule has made empty, a leaf or an open split."""
     classes = literal_array(task.target.texts, "STRING")
+    kind = node_kind(counts, "_n_rows", threshold, f"size({unused})")
     fields = {name: f"CAST(NULL AS {data_type})" for name, data_type in NODE_FIELDS.items()}
     fields.update(
         place,
-        kind="_kind",
-        prediction=f"IF(_kind = 'leaf', {majority(counts, classes)}, NULL)",
-        n_rows=total(counts),
+        kind=kind,
+        prediction=f"IF({kind} = 'leaf', {majority(counts, classes)}, NULL)",
+        n_rows="_n_rows",
         class_counts=counts,
         unused=unused,
     )
-    return let(struct(**fields), _kind=node_kind(counts, total(counts), threshold, f"size({unused})"))
+    return let(struct(**fields), _n_rows=total(counts))

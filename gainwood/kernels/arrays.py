@@ -1,4 +1,6 @@
-"""Arrow columns of equally long lists as NumPy matrices, and back."""
+"""Conversions between NumPy arrays, Arrow list columns and bytes."""
+
+import io
 
 import numpy as np
 import pyarrow as pa
@@ -17,3 +19,15 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
 def nest(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """The values cut into consecutive lists of these lengths."""
     return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), values)
+
+
+def to_bytes(*arrays: np.ndarray) -> bytes:
+    """Arrays of non-negative integers, each in the narrowest type that holds it."""
+    buffer = io.BytesIO()
+    np.savez(buffer, *(array.astype(np.min_scalar_type(array.max())) for array in arrays))
+    return buffer.getvalue()
+
+
+def from_bytes(content: bytes) -> list[np.ndarray]:
+    """The arrays that went into ``to_bytes``."""
+    return list(np.load(io.BytesIO(content)).values())

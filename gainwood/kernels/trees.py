@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from gainwood.kernels.arrays import nest, to_lists, to_matrix
+from gainwood.kernels.arrays import from_bytes, nest, to_bytes, to_lists, to_matrix
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -35,16 +35,26 @@ def walk(trees: FlatTrees, codes: np.ndarray, row: np.ndarray, tree: np.ndarray)
     return trees.outcome[position]
 
 
+def pack_blocks(n_classes: int, batches: Batches) -> Batches:
+    """Turn each batch of ``codes``, ``label`` and ``weights`` into one row: a compact ``block`` of them,
+    its ``n_rows``, and the weighted ``class_counts`` of every tree.
+    """
+    for batch in batches:
+        codes, label, weights = to_matrix(batch["codes"]), batch["label"].to_numpy(), to_matrix(batch["weights"])
+        class_counts = weights.T @ np.eye(n_classes, dtype=np.int64)[label]
+        block = to_bytes(codes, label, weights)
+        yield pa.record_batch({"block": [block], "n_rows": [len(batch)], "class_counts": [class_counts.tolist()]})
+
+
 def count_tables(trees: FlatTrees, batches: Batches) -> Batches:
-    """Add weighted rows up by outcome, value and class, and yield flat ``counts`` for each outcome ``slot``."""
+    """Add the rows of blocks up by outcome, value and class, and yield flat ``counts`` for each outcome ``slot``."""
     counts = _no_counts(trees)
     first_value = trees.n_values.cumsum() - trees.n_values
-    for batch in batches:
-        codes, weights = to_matrix(batch["codes"]), to_matrix(batch["weights"])
+    for codes, label, weights in (from_bytes(block.as_py()) for batch in batches for block in batch["block"]):
         row, tree = np.nonzero(weights)
         slot = walk(trees, codes, row, tree)
         row, tree, slot = row[slot >= 0], tree[slot >= 0], slot[slot >= 0]
-        entry = (first_value + codes) * trees.n_classes + batch["label"].to_numpy()[:, None]
+        entry = (first_value + codes) * trees.n_classes + label[:, None]
         index = slot[:, None] * counts.shape[1] + entry[row]
         np.add.at(counts.reshape(-1), index.ravel(), weights[row, tree].astype(np.int64).repeat(codes.shape[1]))
     (slots,) = np.nonzero(counts.any(axis=1))

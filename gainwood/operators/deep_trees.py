@@ -14,7 +14,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from gainwood.functions.nodes import NODE_SCHEMA, root_node, split_node
-from gainwood.operators.encoded import count_node_tables
+from gainwood.operators.counts import summed_counts_sql
+from gainwood.operators.encoded import count_node_tables, to_blocks
 from gainwood.operators.frames import local_frame, spread, summarize
 from gainwood.sources.folders import Folder
 from gainwood.task import Task
@@ -41,10 +42,9 @@ def grow_deep_trees(
     that was stopped goes on after its last saved level.
     """
     spark = encoded.sparkSession
-    weights = f"transform(sequence(0, {n_trees - 1}), tree -> {weight}) AS weights"
-    encoded = spread(encoded).selectExpr("codes", "label", weights).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = to_blocks(spread(encoded), task, n_trees, weight).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        threshold, roots = _plant_roots(encoded, task, threshold, n_trees)
+        threshold, roots = _plant_roots(blocks, task, threshold, n_trees)
         progress = _Progress(Folder(spark, progress_dir), task, threshold, roots) if progress_dir else None
         nodes = {root["node_id"]: root | {"tree": root["node_id"]} for root in roots}
         for depth in count():
@@ -55,36 +55,34 @@ def grow_deep_trees(
             level = progress.load(depth) if progress else None
             if level is None:
                 _require_room(task, len(nodes), len(open_nodes))
-                level = list(_split_level(encoded, task, threshold, splits, open_nodes))
+                level = list(_split_level(blocks, task, threshold, splits, open_nodes))
                 if progress:
                     progress.save(depth, level)
             for node in level:
                 known = nodes.get(node["node_id"]) or nodes[node["parent_id"]]
                 nodes[node["node_id"]] = node | {"tree": known["tree"]}
     finally:
-        encoded.unpersist()
+        blocks.unpersist()
 
 
-def _plant_roots(encoded: DataFrame, task: Task, threshold: Threshold, n_trees: int) -> tuple[int, list[dict]]:
+def _plant_roots(blocks: DataFrame, task: Task, threshold: Threshold, n_trees: int) -> tuple[int, list[dict]]:
     """Count the classes of every tree, settle the threshold and make the roots, whose ids number the trees."""
-    sums = ", ".join(f"sum(weights[{tree}])" for tree in range(n_trees))
-    classes = summarize(encoded, ["label"], n_rows="count(*)", weights=f"array({sums})").collect()
+    by_tree = blocks.selectExpr("n_rows", "posexplode(class_counts) AS (tree, class_counts)")
+    totals = summarize(by_tree, ["tree"], n_rows="sum(n_rows)", counts=summed_counts_sql(task.target)).collect()
     if callable(threshold):
-        threshold = threshold(sum(row.n_rows for row in classes))
-    trees = [{"tree": tree, "counts": [0] * len(task.target.values)} for tree in range(n_trees)]
-    for row in classes:
-        for tree, weight in zip(trees, row.weights):
-            tree["counts"][row.label] = weight
-    counted = local_frame(encoded.sparkSession, trees, "tree BIGINT, counts ARRAY<BIGINT>")
+        threshold = threshold(totals[0].n_rows if totals else 0)
+    without_rows = [{"tree": tree, "counts": [0] * len(task.target.values)} for tree in range(n_trees)]
+    trees = [row.asDict() for row in sorted(totals)] or without_rows
+    counted = local_frame(blocks.sparkSession, trees, "tree BIGINT, counts ARRAY<BIGINT>")
     roots = counted.selectExpr(f"{root_node(task, threshold, 'counts', node_id='tree')} AS node").collect()
     return threshold, [root.node.asDict() for root in roots]
 
 
 def _split_level(
-    encoded: DataFrame, task: Task, threshold: int, splits: Sequence[dict], open_nodes: Sequence[dict]
+    blocks: DataFrame, task: Task, threshold: int, splits: Sequence[dict], open_nodes: Sequence[dict]
 ) -> Iterator[dict]:
     """Each open node with its split, followed by its children."""
-    for tables in count_node_tables(encoded, task, splits, open_nodes):
+    for tables in count_node_tables(blocks, task, splits, open_nodes):
         yield from tables.selectExpr(f"inline({split_node(task, threshold, 'node', 'tables')})").toArrow().to_pylist()
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from gainwood.functions.nodes import NODE_SCHEMA
-from gainwood.kernels.trees import FlatTrees, count_swapped_hits, count_tables, count_votes, merge_tables
+from gainwood.kernels.trees import FlatTrees, count_swapped_hits, count_tables, count_votes, merge_tables, pack_blocks
 from gainwood.operators.frames import summarize
 from gainwood.task import Task
 
@@ -21,24 +21,36 @@ from gainwood.task import Task
 MAX_COUNTERS = 2**24
 
 
+def to_blocks(encoded: DataFrame, task: Task, n_trees: int = 1, weight: str = "1") -> DataFrame:
+    """Pack rows by the thousand, which makes them small to cache and nearly free to hand to Python again.
+
+    ``weight``, a whole number, says how often a row counts and may depend on the number ``tree``.
+    Each block has its ``n_rows`` and, by tree, its ``class_counts``.
+    """
+    weights = f"transform(sequence(0, {n_trees - 1}), tree -> {weight}) AS weights"
+    return encoded.selectExpr("codes", "label", weights).mapInArrow(
+        partial(pack_blocks, len(task.target.values)), "block BINARY, n_rows BIGINT, class_counts ARRAY<ARRAY<BIGINT>>"
+    )
+
+
 def count_node_tables(
-    encoded: DataFrame, task: Task, nodes: Sequence[dict], wanted: Sequence[dict], max_counters: int = MAX_COUNTERS
+    blocks: DataFrame, task: Task, nodes: Sequence[dict], wanted: Sequence[dict], max_counters: int = MAX_COUNTERS
 ) -> list[DataFrame]:
     """The ``node`` struct and the contingency ``tables`` of every wanted node that a row reaches.
 
     These are the AVC-sets of Gehrke, Ramakrishnan and Ganti, "RainForest", VLDB 1998. Rows stay
     where they are and each task shuffles one row per node, so a crowded node is no hot key.
 
-    The rows need ``weights``, how often they count for each tree in the order of the roots' ids.
-    ``nodes`` must hold all roots, the wanted nodes and their ancestors. There is one frame for each
-    pass over the rows: just one, unless the tables of all wanted nodes would not fit in a task.
+    ``nodes`` must hold the wanted nodes, their ancestors and all roots, whose ids give the order of
+    the trees. There is one frame for each pass over the blocks: just one, unless the tables of all
+    wanted nodes would not fit in a task.
     """
     counters_per_node = sum(len(attribute.values) for attribute in task.attributes) * len(task.target.values)
     if not counters_per_node:
         return []
     per_pass = max(1, max_counters // counters_per_node)
     starts = range(0, len(wanted), per_pass)
-    return [_count_pass(encoded, task, nodes, wanted[start : start + per_pass]) for start in starts]
+    return [_count_pass(blocks, task, nodes, wanted[start : start + per_pass]) for start in starts]
 
 
 def cast_votes(encoded: DataFrame, task: Task, nodes: Sequence[dict]) -> DataFrame:
@@ -58,10 +70,10 @@ def count_hits_when_swapped(encoded: DataFrame, task: Task, nodes: Sequence[dict
     return summarize(counted, ["position"], **{name: f"sum({name})" for name in counted.columns[1:]})
 
 
-def _count_pass(encoded: DataFrame, task: Task, nodes: Sequence[dict], wanted: Sequence[dict]) -> DataFrame:
+def _count_pass(blocks: DataFrame, task: Task, nodes: Sequence[dict], wanted: Sequence[dict]) -> DataFrame:
     trees = _flatten(task, nodes, {node["node_id"]: slot for slot, node in enumerate(wanted)})
     structs = pa.array(wanted, to_arrow_type(StructType.fromDDL(NODE_SCHEMA)))
-    partial_counts = encoded.mapInArrow(partial(count_tables, trees), "slot BIGINT, counts ARRAY<BIGINT>")
+    partial_counts = blocks.mapInArrow(partial(count_tables, trees), "slot BIGINT, counts ARRAY<BIGINT>")
     return partial_counts.repartition("slot").mapInArrow(
         partial(merge_tables, trees, structs), f"node STRUCT<{NODE_SCHEMA}>, tables ARRAY<ARRAY<ARRAY<BIGINT>>>"
     )

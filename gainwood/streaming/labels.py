@@ -52,8 +52,12 @@ class FeedbackAccuracy(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None, feedback_days: int = 14):
         super().__init__(spark, folder, interval)
         self._in_time = f"vote.updated_at BETWEEN submitted_at AND submitted_at + INTERVAL {feedback_days} DAYS"
-        self._waiting = VersionedTable(
-            spark, f"{self.folder}/waiting_votes", f"review_id BIGINT, vote {VOTE_TYPE}", keep=KEPT_BATCHES
+        # The votes that each batch handled. Those without a ``submitted_at`` still wait for their review.
+        self._votes = VersionedTable(
+            spark,
+            f"{self.folder}/votes",
+            f"review_id BIGINT, vote {VOTE_TYPE}, submitted_at TIMESTAMP_NTZ",
+            keep=KEPT_BATCHES,
         )
         self._reviews = MergedTable(
             spark,
@@ -86,17 +90,13 @@ class FeedbackAccuracy(StreamJob):
             "review_id", "submitted_at", f"struct({batch_id}L AS batch_id, prediction) AS scored", "vote"
         )
         votes = events.where("vote IS NOT NULL").select("review_id", "vote")
-        if waiting := self._waiting.latest(before=batch_id):
-            votes = votes.unionByName(self._waiting.read(waiting))
+        if earlier := self._votes.latest(before=batch_id):
+            votes = votes.unionByName(self._votes.read(earlier).where("submitted_at IS NULL").drop("submitted_at"))
         # A review that several batches stored matches its votes more than once, which changes no maximum.
         known = self._reviews.unmerged(before=batch_id).where("scored IS NOT NULL").select("review_id", "submitted_at")
         known = known.unionByName(arrived.select("review_id", "submitted_at").distinct())
-        matched = salted_lookup(votes.distinct(), known, "review_id", spread_by="vote.update_id").persist()
-        try:
-            self._waiting.publish(matched.where("submitted_at IS NULL").select("review_id", "vote"), batch_id)
-            self._reviews.add(arrived.unionByName(matched.where(self._in_time), allowMissingColumns=True), batch_id)
-        finally:
-            matched.unpersist()
+        matched = self._votes.publish(salted_lookup(votes.distinct(), known, "review_id", "vote.update_id"), batch_id)
+        self._reviews.add(arrived.unionByName(matched.where(self._in_time), allowMissingColumns=True), batch_id)
 
     @staticmethod
     def _one_per_review(rows: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from gainwood.functions.sql import literal
 from gainwood.operators.counts import no_counts_sql
 from gainwood.operators.deep_trees import MAX_NODES
 from gainwood.operators.domains import encode_rows
-from gainwood.operators.encoded import count_node_tables
+from gainwood.operators.encoded import count_node_tables, to_blocks
 from gainwood.operators.frames import collect_small, extend
 from gainwood.sources.versioned import VersionedTable
 from gainwood.streaming.job import KEPT_BATCHES, StreamJob
@@ -73,7 +73,7 @@ class OnlineTree(StreamJob):
 
     def start(self, rows: DataFrame) -> StreamingQuery:
         """Start on a stream of rows that hold the task's attributes and target."""
-        encoded = encode_rows(rows, self._task, ["array(1) AS weights"])
+        encoded = encode_rows(rows, self._task)
         return self._start(encoded.writeStream.foreachBatch(self._learn))
 
     def read(self) -> DataFrame:
@@ -96,7 +96,7 @@ class OnlineTree(StreamJob):
         state = self._state(before=batch_id)
         nodes = [row.asDict() for row in collect_small(state.select(*NODE_FIELDS), MAX_NODES, "nodes")]
         leaves = [node for node in nodes if node["kind"] != "split"]
-        if passes := count_node_tables(encoded, self._task, nodes, leaves):
+        if passes := count_node_tables(to_blocks(encoded, self._task), self._task, nodes, leaves):
             arrivals = reduce(DataFrame.unionByName, passes).select("node.node_id", "tables")
             state = self._split_ripe_leaves(self._add_evidence(state.join(arrivals, "node_id", "left")), batch_id)
         self.versions.publish(state, batch_id)

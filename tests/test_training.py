@@ -177,11 +177,11 @@ def test_a_stopped_run_resumes_after_its_last_saved_level(weather, tmp_path, mon
     rows, table, task = weather
     counted_depths = []
 
-    def stop_once_at_depth_one(encoded, task, nodes, wanted):
+    def stop_once_at_depth_one(blocks, task, nodes, wanted):
         counted_depths.append(wanted[0]["depth"])
         if counted_depths == [0, 1]:
             raise InterruptedError
-        return count_node_tables(encoded, task, nodes, wanted)
+        return count_node_tables(blocks, task, nodes, wanted)
 
     monkeypatch.setattr(deep_trees, "count_node_tables", stop_once_at_depth_one)
     with pytest.raises(InterruptedError):
