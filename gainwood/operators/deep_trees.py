@@ -7,8 +7,7 @@ passes is the depth of the deepest tree, and no pass depends on the lineage of a
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from itertools import count
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -27,6 +26,32 @@ MAX_NODES = 10_000_000
 Threshold = int | Callable[[int], int]
 
 
+class _Progress:
+    """The levels grown so far, as one file of JSON lines each, which appears whole or not at all."""
+
+    def __init__(self, folder: Folder, task: Task, threshold: int, roots: Sequence[dict]):
+        self._folder = folder
+        run = json.dumps({"task": repr(task), "threshold": threshold, "roots": roots})
+        if not folder.exists("run.json"):
+            self._write("run.json", run)
+        elif folder.read_text("run.json") != run:
+            raise ValueError(f"{folder.path} holds a tree for other rows or settings; choose another folder")
+
+    def load(self, depth: int) -> list[dict] | None:
+        name = f"level-{depth}.json"
+        if not self._folder.exists(name):
+            return None
+        return [json.loads(line) for line in self._folder.read_text(name).splitlines()]
+
+    def save(self, depth: int, level: Sequence[dict]) -> None:
+        self._write(f"level-{depth}.json", "\n".join(map(json.dumps, level)))
+
+    def _write(self, name: str, text: str) -> None:
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self._folder.write_text(draft, text)
+        self._folder.move(draft, name)
+
+
 def grow_deep_trees(
     encoded: DataFrame,
     task: Task,
@@ -46,23 +71,10 @@ def grow_deep_trees(
     try:
         threshold, roots = _plant_roots(blocks, task, threshold, n_trees)
         progress = _Progress(Folder(spark, progress_dir), task, threshold, roots) if progress_dir else None
-        nodes = {root["node_id"]: root | {"tree": root["node_id"]} for root in roots}
-        for depth in count():
-            splits = [node for node in nodes.values() if node["kind"] == "split" or node["parent_id"] is None]
-            open_nodes = [node for node in splits if node["kind"] == "split" and node["depth"] == depth]
-            if not open_nodes:
-                return local_frame(spark, list(nodes.values()), f"tree INT, {NODE_SCHEMA}")
-            level = progress.load(depth) if progress else None
-            if level is None:
-                _require_room(task, len(nodes), len(open_nodes))
-                level = list(_split_level(blocks, task, threshold, splits, open_nodes))
-                if progress:
-                    progress.save(depth, level)
-            for node in level:
-                known = nodes.get(node["node_id"]) or nodes[node["parent_id"]]
-                nodes[node["node_id"]] = node | {"tree": known["tree"]}
+        nodes = _grow(blocks, task, threshold, roots, progress)
     finally:
         blocks.unpersist()
+    return local_frame(spark, nodes, f"tree INT, {NODE_SCHEMA}")
 
 
 def _plant_roots(blocks: DataFrame, task: Task, threshold: Threshold, n_trees: int) -> tuple[int, list[dict]]:
@@ -78,40 +90,39 @@ def _plant_roots(blocks: DataFrame, task: Task, threshold: Threshold, n_trees: i
     return threshold, [root.node.asDict() for root in roots]
 
 
-def _split_level(
-    blocks: DataFrame, task: Task, threshold: int, splits: Sequence[dict], open_nodes: Sequence[dict]
-) -> Iterator[dict]:
-    """Each open node with its split, followed by its children."""
-    for tables in count_node_tables(blocks, task, splits, open_nodes):
-        yield from tables.selectExpr(f"inline({split_node(task, threshold, 'node', 'tables')})").toArrow().to_pylist()
-
-
-def _require_room(task: Task, n_nodes: int, n_open: int) -> None:
-    if n_nodes + n_open * max(len(attribute.values) for attribute in task.attributes) > MAX_NODES:
-        raise ValueError(f"the trees could grow beyond {MAX_NODES} nodes; raise the threshold")
-
-
-class _Progress:
-    """The levels grown so far, as one file of JSON lines each, which appears whole or not at all."""
+def _grow(
+    blocks: DataFrame, task: Task, threshold: int, roots: Sequence[dict], progress: _Progress | None
+) -> list[dict]:
+    """Split the open nodes until none is left, taking a level from the saved progress if it is there."""
+    nodes = {root["node_id"]: root | {"tree": root["node_id"]} for root in roots}
+    while open_nodes := list(filter(_is_open, nodes.values())):
+        depth = open_nodes[0]["depth"]
+        level = progress.load(depth) if progress else None
+        if level is None:
+            level = _split_level(blocks, task, threshold, list(nodes.values()), open_nodes)
+            if progress:
+                progress.save(depth, level)
+        for node in level:
+            itself_or_parent = nodes.get(node["node_id"]) or nodes[node["parent_id"]]
+            nodes[node["node_id"]] = node | {"tree": itself_or_parent["tree"]}
+    return list(nodes.values())
 
-    def __init__(self, folder: Folder, task: Task, threshold: int, roots: Sequence[dict]):
-        self._folder = folder
-        run = json.dumps({"task": repr(task), "threshold": threshold, "roots": roots})
-        if not folder.exists("run.json"):
-            self._write("run.json", run)
-        elif folder.read_text("run.json") != run:
-            raise ValueError(f"{folder.path} holds a tree for other rows or settings; choose another folder")
 
-    def load(self, depth: int) -> list[dict] | None:
-        name = f"level-{depth}.json"
-        if not self._folder.exists(name):
-            return None
-        return [json.loads(line) for line in self._folder.read_text(name).splitlines()]
+def _is_open(node: dict) -> bool:
+    return node["kind"] == "split" and node["split_attribute"] is None
 
-    def save(self, depth: int, level: Sequence[dict]) -> None:
-        self._write(f"level-{depth}.json", "\n".join(map(json.dumps, level)))
 
-    def _write(self, name: str, text: str) -> None:
-        draft = f"_draft-{uuid.uuid4().hex}"
-        self._folder.write_text(draft, text)
-        self._folder.move(draft, name)
+def _split_level(
+    blocks: DataFrame, task: Task, threshold: int, nodes: Sequence[dict], open_nodes: Sequence[dict]
+) -> list[dict]:
+    """Each open node with its split, followed by its children."""
+    if len(nodes) + len(open_nodes) * max(len(attribute.values) for attribute in task.attributes) > MAX_NODES:
+        raise ValueError(f"the trees could grow beyond {MAX_NODES} nodes; raise the threshold")
+    on_the_way = [node for node in nodes if node["kind"] == "split" or node["parent_id"] is None]
+    level = []
+    for tables in count_node_tables(blocks, task, on_the_way, open_nodes):
+        level += tables.selectExpr(f"inline({split_node(task, threshold, 'node', 'tables')})").toArrow().to_pylist()
+    children = (node for node in level if node["split_attribute"] is None)
+    if sum(child["n_rows"] for child in children) != sum(node["n_rows"] for node in open_nodes):
+        raise RuntimeError("the training rows changed between two passes; materialize them first")
+    return level

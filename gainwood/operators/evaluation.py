@@ -65,6 +65,7 @@ def binary_metrics(scored: DataFrame, target: Attribute, by: Sequence[str] = (),
 def confusion_matrix(scored: DataFrame, target: Attribute) -> DataFrame:
     """``n_rows`` by class and prediction, their ``share`` of the class, and the overall ``accuracy_pct``."""
     pairs = summarize(scored, [target.name, "prediction"], n_rows="count(*)", n_correct="count_if(is_correct)")
+    # The windows see one row for each pair of classes.
     return pairs.selectExpr(
         "* EXCEPT (n_correct)",
         f"n_rows / sum(n_rows) OVER (PARTITION BY {quote(target.name)}) AS share",

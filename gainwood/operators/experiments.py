@@ -41,6 +41,7 @@ def ablate_attributes(cells: DataFrame, task: Task, threshold: int = DEFAULT_THR
     by = ["attributes", "allowed"]
     dealt = with_empty_cells(cells, task).selectExpr("*", f"inline({settings})")
     trees = evaluate_trees(grow_trees(dealt, task, threshold, by, allowed="allowed"), task, by)
+    # The window sees one row for each subset.
     return trees.selectExpr("* EXCEPT (allowed)", "max_by(n_correct, size(allowed)) OVER () - n_correct AS n_lost")
 
 

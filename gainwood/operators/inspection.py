@@ -61,6 +61,7 @@ def leaf_rules(rows: DataFrame, model: TreeModel, target: str) -> DataFrame:
     ]
     predicted = Attribute(target, tuple(sorted({rule["prediction"] for rule in rules} - {None})))
     stops = summarize(model.route(rows), ["node_id"], n_rows="count(*)", class_counts=class_counts_sql(predicted))
+    # The windows see one row for each node.
     stops = extend(stops, n_all="sum(n_rows) OVER ()", all_counts=summed_counts_sql(predicted, over="OVER ()"))
     rules = local_frame(rows.sparkSession, rules, "node_id BIGINT, prediction STRING, rule STRING, n_conditions INT")
     of_prediction = f"int(array_position({predicted.domain_sql()}, prediction))"

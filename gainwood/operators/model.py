@@ -1,45 +1,17 @@
-"""Routing rows through trees that are given as a node table."""
+"""Scoring rows with trees that are given as a node table."""
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gainwood.functions.sql import array, as_text, constant, literal, quote, struct
-from gainwood.operators.frames import extend, local_frame, summarize
-from gainwood.operators.joins import group_key, salted_lookup
-from gainwood.sources.workspace import materialize
+from gainwood.functions.sql import quote
+from gainwood.operators.frames import extend
+from gainwood.operators.joins import MAX_BROADCAST_ROWS
+from gainwood.operators.routing import route_by_joins, route_by_lookups
+from gainwood.operators.tree import STRUCTURE, Tree
 from gainwood.task import Attribute
 
-# Node tables up to this size are held in memory and sent to every task.
-MAX_BROADCAST_NODES = 200_000
-
-STRUCTURE = ("node_id", "parent_id", "branch_value", "kind", "split_attribute")
-
-
-class Tree:
-    """One tree in memory. Its root is the node of lowest id, and nodes are dicts of their columns."""
-
-    def __init__(self, nodes: Sequence[dict]):
-        self.root = min(nodes, key=lambda node: node["node_id"], default=None)
-        self._children = defaultdict(list)
-        for node in nodes:
-            if node is not self.root and node["branch_value"] is not None:
-                self._children[node["parent_id"]].append(node)
-
-    def children(self, node: dict) -> list[dict]:
-        """The nodes that a row can move on to."""
-        splits = node["kind"] == "split" and node["split_attribute"] is not None
-        return self._children[node["node_id"]] if splits else []
-
-    def lineages(self) -> Iterator[tuple[dict, ...]]:
-        """For every node that a row can reach, the nodes from the root down to it; upper levels first."""
-        level = [(self.root,)] if self.root else []
-        while level:
-            yield from level
-            level = [(*lineage, child) for lineage in level for child in self.children(lineage[-1])]
-
 
 class TreeModel:
     """The trees of a node table, one for each group of ``by``, ready to score rows.
@@ -50,8 +22,8 @@ class TreeModel:
     Only a leaf predicts: there is no fallback to a parent.
 
     ``columns`` names further node columns to hand on to the rows. A node table of up to
-    ``max_broadcast_nodes`` becomes constant lookups, which need no shuffle. A larger one stays
-    distributed and is joined level by level.
+    ``max_broadcast_nodes`` is read into memory and sent to every task. A larger one stays
+    distributed and is joined.
     """
 
     def __init__(
@@ -59,7 +31,7 @@ class TreeModel:
         nodes: DataFrame,
         by: Sequence[str] = (),
         columns: Sequence[str] = (),
-        max_broadcast_nodes: int = MAX_BROADCAST_NODES,
+        max_broadcast_nodes: int = MAX_BROADCAST_ROWS,
     ):
         self.nodes = nodes.selectExpr(
             *map(quote, [*by, *STRUCTURE, *columns]), "IF(kind = 'leaf', prediction, NULL) AS prediction"
@@ -79,12 +51,17 @@ class TreeModel:
     def route(self, rows: DataFrame) -> DataFrame:
         """Add where each row stops: ``node_id``, ``prediction`` as text, the further columns and ``depth``.
 
-        All are null for a row whose group has no tree.
+        They replace columns of the same names, and are null for a row whose group has no tree.
         """
-        return self._route_by_joins(rows) if self._trees is None else self._route_by_lookups(rows)
+        keep = [name for name in rows.columns if name not in (*self._outcome, "depth")]
+        if self._trees is None:
+            return route_by_joins(rows, keep, self.nodes, self._outcome, self._by, self._max_broadcast_nodes)
+        return route_by_lookups(rows, keep, self.nodes, self._outcome, self._by, self._trees)
 
     def predict(self, rows: DataFrame, target: Attribute) -> DataFrame:
         """``route`` with the prediction in the type of the target, and ``is_correct`` if the rows hold the target."""
+        if target.name in (*self._outcome, "depth"):
+            raise ValueError(f"rename the target, as scoring adds a column called {target.name}")
         scored = extend(self.route(rows), prediction=f"CAST(prediction AS {target.data_type})")
         if target.name not in rows.columns:
             return scored
@@ -98,78 +75,3 @@ class TreeModel:
         for row in rows:
             groups[row[: len(self._by)]].append(row.asDict())
         return {key: Tree(nodes) for key, nodes in groups.items()}
-
-    def _route_by_lookups(self, rows: DataFrame) -> DataFrame:
-        """Number the nodes level by level, and move each row's number ``_at`` down one level per step."""
-        levels = []
-        level = [(tree, tree.root) for tree in self._trees.values()]
-        while level:
-            levels.append(level)
-            level = [(tree, child) for tree, node in level for child in tree.children(node)]
-        tested = {node["split_attribute"] for level in levels for _, node in level}
-        index_of = {name: index for index, name in enumerate(name for name in rows.columns if name in tested)}
-
-        routed = extend(self._at_roots(rows), _values=f"CAST({array(map(as_text, index_of))} AS ARRAY<STRING>)")
-        first = 0
-        for level in levels[:-1]:
-            number, branches = first + len(level), []
-            for tree, node in level:
-                children = enumerate(tree.children(node), start=number)
-                branches.append({child["branch_value"]: child_number for child_number, child in children})
-                number += len(tree.children(node))
-            attributes = [index_of.get(node["split_attribute"]) for _, node in level]
-            value = f"get(_values, get({constant(attributes, 'ARRAY<INT>')}, _at - {first}))"
-            choices = f"get({constant(branches, 'ARRAY<MAP<STRING, INT>>')}, _at - {first})"
-            routed = extend(routed, _at=f"coalesce(try_element_at({choices}, {value}), _at)")
-            first += len(level)
-
-        outcomes = [
-            {name: node[name] for name in self._outcome} | {"depth": depth}
-            for depth, level in enumerate(levels)
-            for _, node in level
-        ]
-        outcome_type = f"ARRAY<STRUCT<{self._schema_of(self._outcome)}, depth INT>>"
-        # A generator also stops Catalyst from copying the whole chain into a later filter on the outcome.
-        outcome = f"inline(array(get({constant(outcomes, outcome_type)}, _at)))"
-        return routed.selectExpr(*map(quote, rows.columns), outcome)
-
-    def _at_roots(self, rows: DataFrame) -> DataFrame:
-        if not self._by:
-            return extend(rows, _at="0")
-        numbered = [{"_tree": dict(zip(self._by, key)), "_at": number} for number, key in enumerate(self._trees)]
-        roots = local_frame(rows.sparkSession, numbered, f"_tree STRUCT<{self._schema_of(self._by)}>, _at INT")
-        return extend(rows, _tree=group_key(self._by)).join(F.broadcast(roots), "_tree", "left")
-
-    def _route_by_joins(self, rows: DataFrame) -> DataFrame:
-        """Join rows to one level after another, on their tree, the node they are at and their value there."""
-        tree = group_key(self._by)
-        outcome = struct(**{name: quote(name) for name in self._outcome})
-        arrival = struct(outcome=outcome, tests="IF(kind = 'split', split_attribute, NULL)")
-        nodes = self.nodes.selectExpr(f"{tree} AS _tree", "parent_id", "branch_value", f"{arrival} AS _next")
-        nodes = materialize(nodes)
-        tests = " ".join(f"WHEN {literal(name)} THEN {as_text(name)}" for name in rows.columns)
-        row_branch = struct(tree=tree, parent="_at.outcome.node_id", value=f"CASE _at.tests {tests} END")
-        node_branch = struct(tree="_tree", parent="parent_id", value="branch_value")
-
-        level = summarize(nodes, ["_tree"], _next="min_by(_next, _next.outcome.node_id)")
-        nodes = nodes.where("branch_value IS NOT NULL").join(level, ["_tree", "_next"], "left_anti")
-        level = extend(level, parent_id="CAST(NULL AS BIGINT)", branch_value="CAST(NULL AS STRING)")
-        routed = rows.withColumns(
-            {"_at": F.lit(None).cast(nodes.schema["_next"].dataType), "_depth": F.lit(None).cast("int")}
-        )
-        while n_nodes := (level := materialize(level)).count():
-            branches = level.selectExpr(f"{node_branch} AS _branch", "_next")
-            routed = extend(routed, _branch=row_branch)
-            if n_nodes <= self._max_broadcast_nodes:
-                routed = routed.join(F.broadcast(branches), "_branch", "left")
-            else:
-                numbered = materialize(extend(routed, _row="monotonically_increasing_id()"))
-                routed = salted_lookup(numbered, branches, "_branch", spread_by="_row")
-            moved = "IF(_next IS NULL, _depth, coalesce(_depth + 1, 0))"
-            routed = extend(routed, _at="coalesce(_next, _at)", _depth=moved).drop("_next")
-            splits = level.where("_next.tests IS NOT NULL").selectExpr("_tree", "_next.outcome.node_id AS parent_id")
-            level = nodes.join(splits, ["_tree", "parent_id"], "left_semi")
-        return routed.selectExpr(*map(quote, rows.columns), "_at.outcome.*", "_depth AS depth")
-
-    def _schema_of(self, names: Sequence[str]) -> str:
-        return ", ".join(f"{quote(name)} {self.nodes.schema[name].dataType.simpleString()}" for name in names)

@@ -41,6 +41,7 @@ def evaluate_files(
     records = review_files.extract_fields(lines, on_malformed="keep" if on_malformed == "drop" else on_malformed)
     features = featurize(keyed_split(records, "review_id", seed=seed), ["IF(is_record, is_train, NULL) AS is_train"])
     cells = count_holdout_cells(features, HELPFULNESS, n_malformed="count_if(is_train IS NULL)")
+    # With the total on each of the 36 cells, it passes through training as the key of their one group.
     cells = extend(with_empty_cells(cells, HELPFULNESS), n_malformed="coalesce(sum(n_malformed) OVER (), 0L)")
     trees = evaluate_thresholds(cells, HELPFULNESS, thresholds, by=["n_malformed"])
     return trees.select("threshold", "n_malformed", "n_train", "n_test", "n_nodes", "n_correct", "accuracy_pct")

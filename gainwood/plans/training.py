@@ -53,6 +53,7 @@ def helpfulness_random_holdout(
     predicted = predict_cells(grow_trees(cells, HELPFULNESS, threshold), HELPFULNESS)
     by_label = f"arrays_zip({HELPFULNESS.target.domain_sql()}, class_counts, test_counts)"
     counted = predicted.selectExpr("*", f"inline({by_label}) AS (helpful, n_train, n_test)")
+    # The windows see at most 72 rows, one for each cell and label.
     accuracy = percentage("sum(IF(prediction = helpful, n_test, 0L)) OVER ()", "sum(n_test) OVER ()")
     return counted.where("n_train + n_test > 0").selectExpr(
         *HELPFULNESS.names,

@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from gainwood.functions.draws import DEFAULT_SEED
 from gainwood.functions.sql import literal
 from gainwood.operators import inspection
+from gainwood.operators.bagging import predict_by_vote, train_bagged_trees
 from gainwood.operators.baselines import naive_bayes
 from gainwood.operators.deep_trees import grow_deep_trees
 from gainwood.operators.domains import audit_domains, clean_rows, encode_rows
 from gainwood.operators.frames import extend
+from gainwood.operators.interactions import rate_pairs, select_forward
 from gainwood.operators.sampling import keyed_split
-from gainwood.operators.screening import rate_pairs, select_forward
-from gainwood.operators.training import classify_table, predict_by_vote, relative_threshold, train_bagged_trees
+from gainwood.operators.training import classify_table, relative_threshold
 from gainwood.plans.common import VERDICT_MODEL, saved_model, verdict_task
 from gainwood.sources.tables import TRAITS, read_table
 from gainwood.sources.versioned import VersionedTable

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gainwood.functions.information import plus, total
 from gainwood.functions.nodes import NODE_FIELDS, NODE_SCHEMA, attribute_gains, recounted_node, root_node, split_node
-from gainwood.functions.sql import literal
+from gainwood.functions.sql import literal, literal_array
 from gainwood.operators.counts import no_counts_sql
 from gainwood.operators.deep_trees import MAX_NODES
 from gainwood.operators.domains import encode_rows
@@ -37,9 +37,9 @@ class SplitTest:
     """When a leaf has seen enough to split."""
 
     # The accepted chance that the attribute chosen is not truly the best.
-    error_chance: float = 1e-3
+    error_chance: float = 0.01
     # Once the bound is below this many bits, a close race is called a tie and the leader is taken.
-    tie_bits: float = 0.1
+    tie_bits: float = 0.15
     # The fewest rows that a leaf must have seen.
     min_rows: int = 100
     # The least gain worth a split.
@@ -114,8 +114,9 @@ class OnlineTree(StreamJob):
         )
 
     def _split_ripe_leaves(self, nodes: DataFrame, batch_id: int) -> DataFrame:
+        # The window sees one row for each node.
         nodes = extend(nodes, seen=self._classes_of("evidence"), n_all="sum(n_seen) OVER ()")
-        judged = extend(nodes, gains=attribute_gains("seen", "evidence", "node.unused")).selectExpr(
+        judged = extend(nodes, gains=self._unbiased_gains()).selectExpr(
             "*",
             "array_max(gains) AS best_gain",
             "best_gain - coalesce(get(sort_array(gains, false), 1), 0D) AS lead",
@@ -130,6 +131,17 @@ class OnlineTree(StreamJob):
             "IF(is_ripe, NULL, evidence) AS evidence",
         )
 
+    def _unbiased_gains(self) -> str:
+        """The gains by a leaf's evidence, less what chance alone gives an attribute of so many values.
+
+        Without this (Miller-Madow) correction, a young leaf would split for good on its widest attribute.
+        """
+        n_classes = len(self._task.target.values)
+        freedom = [(len(attribute.values) - 1) * (n_classes - 1) for attribute in self._task.attributes]
+        measured = attribute_gains("seen", "evidence", "node.unused")
+        corrected = "(_gain, _freedom) -> _gain - _freedom / (2 * ln(2) * greatest(n_seen, 1L))"
+        return f"zip_with({measured}, {literal_array(freedom, 'INT')}, {corrected})"
+
     def _classes_of(self, tables: str) -> str:
         """The class counts behind contingency tables: those of the first attribute, summed over its values."""
         return f"aggregate({tables}[0], {no_counts_sql(self._task.target)}, (_all, _one) -> {plus('_all', '_one')})"

@@ -15,6 +15,10 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # These three only shorten the planning of the many tiny queries.
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # Far from UTC, so that any dependence on the session's time zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

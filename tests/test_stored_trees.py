@@ -44,6 +44,12 @@ def test_a_single_tree_too_large_to_broadcast_is_joined(spark, data_dirs):
     assert_rows(model.route(rows), [(*row, *expected_stop(nodes, row.asDict())) for row in rows.collect()])
 
 
+def test_scoring_scored_rows_replaces_their_outcome(spark, data_dirs):
+    rows = review_features(spark, data_dirs["awkward"])
+    old, new = (saved_model(spark, data_dirs["awkward"], name) for name in ("helpful_v1", "helpful_v6"))
+    assert_rows(new.route(old.route(rows)), new.route(rows).collect())
+
+
 def test_a_model_without_nodes_answers_nothing(spark, data_dirs):
     routed = saved_model(spark, data_dirs["awkward"], "unknown").route(spark.range(2))
     assert_rows(routed, [(0, None, None, None), (1, None, None, None)])
