@@ -5,10 +5,12 @@ import inspect
 import time
 from collections.abc import Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from gainwood.functions.draws import DEFAULT_SEED
 from gainwood.functions.nodes import DEFAULT_THRESHOLD
+from gainwood.functions.sql import quote
 from gainwood.operators.domains import declared_task, observed_task
 from gainwood.operators.ingestion import count_by_file, validate_lines
 from gainwood.operators.model import TreeModel
@@ -19,11 +21,19 @@ from gainwood.sources.review_files import ReviewFiles
 from gainwood.sources.versioned import VersionedTable
 from gainwood.sources.workspace import materialize, work_folder
 
+# Spark's error conditions that are about the input, and so need a message rather than a traceback.
+_INPUT_ERRORS = ("PATH_NOT_FOUND", "USER_RAISED_EXCEPTION", "UNRESOLVED_COLUMN.WITH_SUGGESTION")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and run the command. The cluster is chosen by the usual Spark settings."""
     args = _parser().parse_args(argv)
-    args.command(args)
+    try:
+        args.command(args)
+    except PySparkException as error:
+        if error.getCondition() not in _INPUT_ERRORS:
+            raise
+        raise SystemExit(f"gainwood: {error.getMessage()}") from error
 
 
 def _helpfulness(args: argparse.Namespace) -> None:
@@ -62,7 +72,8 @@ def _classify(args: argparse.Namespace) -> None:
         task = observed_task(rows, args.attributes, args.target)
     threshold = relative_threshold if args.threshold is None else args.threshold
     work_dir = work_folder(spark, "classify", args.work_dir)
-    _deliver(classify_table(rows, task, args.key, threshold, work_dir, args.seed), args)
+    matrix = classify_table(rows, task, args.key, threshold, work_dir, args.seed)
+    _deliver(matrix.orderBy(quote(args.target), "prediction"), args)
     print(f"The tree and the quarantine are in {work_dir}")
 
 
@@ -84,8 +95,7 @@ def _run(args: argparse.Namespace) -> None:
 
 def _jobs(_: argparse.Namespace) -> None:
     """List the ready-made jobs."""
-    for name, job in JOBS.items():
-        print(f"{name}: {job.__doc__.splitlines()[0]}")
+    print("\n".join(f"{name}: {job.__doc__.splitlines()[0]}" for name, job in JOBS.items()))
 
 
 def _session() -> SparkSession:

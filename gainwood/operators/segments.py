@@ -16,7 +16,7 @@ from gainwood.operators.evaluation import accuracy, accuracy_cube
 from gainwood.operators.frames import extend
 from gainwood.operators.model import TreeModel
 from gainwood.operators.small_trees import evaluate_trees, grow_trees, predict_cells
-from gainwood.sources.workspace import materialize
+from gainwood.sources.workspace import materialize, materialize_rows
 from gainwood.task import Task
 
 
@@ -34,7 +34,7 @@ def own_against_overall(
     cells: DataFrame, task: Task, segment: str, threshold: int, overall_threshold: int = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """``evaluate_trees`` for one tree per segment, with ``n_correct_global`` of the tree of all segments."""
-    cells = materialize(cells)
+    cells = materialize_rows(cells)
     scored = _overall_model(cells, task, overall_threshold).predict(cells, task.target)
     correct = f"coalesce(element_at(test_counts, int(array_position({task.target.domain_sql()}, prediction))), 0L)"
     # However many rows a segment has, the window sees only its cells.

@@ -9,11 +9,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
+from gainwood.functions.sql import literal
 from gainwood.sources.folders import Folder
 from gainwood.sources.review_files import WILDCARD, ReviewFiles
 
 # About 170 MB of review lines.
 LINES_PER_PART = 500_000
+# Files get their names one by one, which is too slow for more than this many of a codec.
+MAX_NAMED_FILES = 1000
 
 _CODECS = {"gzip": "endswith(file_name, '.gz')", "none": "NOT endswith(file_name, '.gz')"}
 # Spark skips or misreads a file with such a name.
@@ -22,16 +25,19 @@ _UNREADABLE_NAME = re.compile(rf"^[_.]|[/:]|{WILDCARD}")
 
 def archived_header(archive: DataFrame) -> str | None:
     """The first line of the file whose name sorts first; ``None`` for an empty archive."""
-    first = archive.orderBy("file_name", "line_no").first()
-    return None if first is None else first.line
+    # Finding the place first spares reading the text of every line.
+    place = archive.select("file_name", "line_no").orderBy("file_name", "line_no").first()
+    if place is None:
+        return None
+    return archive.where(f"file_name = {literal(place.file_name)} AND line_no = {place.line_no}").first().line
 
 
 def restore_files(archive: DataFrame, work_dir: str, lines_per_part: int = LINES_PER_PART) -> ReviewFiles:
     """Write the archived files into ``work_dir``, gzipped where the name ends in ``.gz``.
 
-    They normally become a folder with one file for each name. If one is too long for a single task,
-    or has a name that Spark cannot read, all stay in parts, in a folder for each name. Either
-    layout appears only when it is complete, and is reused if it is already there.
+    They normally become a folder with one file for each name. If they are very many, or one is too
+    long for a single task or has a name that Spark cannot read, all stay in parts, in a folder for
+    each name. Either layout appears only when it is complete, and is reused if it is already there.
     """
     work = Folder(archive.sparkSession, work_dir)
     if not work.exists("files") and not work.exists("parts"):
@@ -89,7 +95,10 @@ def _whole_files(work: Folder, attempt: str) -> dict[str, str] | None:
     """Where each file lies, by name, if all were written in one part and can be given their names."""
     found = {}
     for by_codec in (f"{attempt}/codec={codec}" for codec in _CODECS):
-        for by_file in work.names(by_codec, prefix="file_name="):
+        file_folders = work.names(by_codec, prefix="file_name=")
+        if len(file_folders) > MAX_NAMED_FILES:
+            return None
+        for by_file in file_folders:
             name = unquote(by_file.removeprefix("file_name="))
             first_part, *further_parts = work.names(f"{by_codec}/{by_file}")
             if further_parts or _UNREADABLE_NAME.search(name):

@@ -107,7 +107,7 @@ def extract_fields(
     false. Quotes mean nothing, nothing is trimmed, and extra fields are ignored.
     """
     if on_malformed == "fail":
-        message = f"concat('malformed line with fewer than {MIN_FIELDS} fields in ', file_name, ': ', line)"
+        message = f"concat('malformed line with fewer than {MIN_FIELDS} fields in ', file_name, ': [', line, ']')"
         # A filter runs even when the columns that it guards are pruned.
         lines = lines.where(f"assert_true({_IS_RECORD}, {message}) IS NULL")
     elif on_malformed == "drop":

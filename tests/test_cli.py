@@ -1,7 +1,6 @@
 """The command line. The review files here are made up for the tests."""
 
 import pytest
-from pyspark.errors import PySparkException
 
 from gainwood.cli import main
 from gainwood.operators.sampling import keyed_split
@@ -26,13 +25,18 @@ def folder(tmp_path):
 
 
 def test_helpfulness_fails_on_a_malformed_line_unless_told_to_drop_it(folder, capsys):
-    with pytest.raises(PySparkException, match="malformed line"):
+    with pytest.raises(SystemExit, match=r"malformed line .* in a.tsv: \[cut off\]"):
         main(["helpfulness", folder])
     main(["helpfulness", folder, "--threshold", "5", "--on-malformed", "drop"])
     printed = capsys.readouterr().out
     assert "Accuracy: 100.0000%" in printed and "1 malformed" in printed
 
 
+def test_a_missing_folder_is_named(tmp_path):
+    with pytest.raises(SystemExit, match="does not exist.*nowhere"):
+        main(["helpfulness", f"{tmp_path}/nowhere"])
+
+
 def test_validate_names_the_first_malformed_line_and_exits_with_an_error(folder, capsys):
     with pytest.raises(SystemExit, match="malformed lines: 1"):
         main(["validate", folder])

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from gainwood.operators import deep_trees
+from gainwood.operators.bagging import train_bagged_trees
 from gainwood.operators.counts import count_cells
 from gainwood.operators.deep_trees import grow_deep_trees
 from gainwood.operators.domains import encode_rows, observed_task
@@ -173,6 +174,19 @@ def test_a_level_too_wide_for_one_pass_takes_several(weather, monkeypatch):
     assert_rows(level_by_level(table, task, 1).select(*NODE_COLUMNS), brute_force.id3(rows, task, 1))
 
 
+def test_losing_the_cached_rows_between_levels_changes_no_resampled_tree(spark, weather, monkeypatch):
+    _, table, task = weather
+    rows = table.selectExpr("*", "concat(outlook, temperature, humidity, windy) AS day")
+    undisturbed = train_bagged_trees(rows, task, "day", 1, n_trees=3).collect()
+
+    def lose_cache(blocks, task, nodes, wanted):
+        spark.catalog.clearCache()
+        return count_node_tables(blocks, task, nodes, wanted)
+
+    monkeypatch.setattr(deep_trees, "count_node_tables", lose_cache)
+    assert_rows(train_bagged_trees(rows, task, "day", 1, n_trees=3), undisturbed)
+
+
 def test_a_stopped_run_resumes_after_its_last_saved_level(weather, tmp_path, monkeypatch):
     rows, table, task = weather
     counted_depths = []
