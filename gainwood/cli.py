@@ -17,9 +17,10 @@ from gainwood.operators.model import TreeModel
 from gainwood.operators.training import classify_table, relative_threshold
 from gainwood.plans.catalog import JOBS
 from gainwood.plans.files import evaluate_files, ingest_files
-from gainwood.sources.review_files import ReviewFiles
+from gainwood.sources.review_files import FIELDS, ReviewFiles
 from gainwood.sources.versioned import VersionedTable
 from gainwood.sources.workspace import materialize, work_folder
+from gainwood.streaming.sinks import FileIngestion
 
 # Spark's error conditions that are about the input, and so need a message rather than a traceback.
 _INPUT_ERRORS = ("PATH_NOT_FOUND", "USER_RAISED_EXCEPTION", "UNRESOLVED_COLUMN.WITH_SUGGESTION")
@@ -62,6 +63,14 @@ def _ingest(args: argparse.Namespace) -> None:
     _deliver(count_by_file(ingest_files(ReviewFiles(_session(), args.folder), args.table, args.header)), args)
 
 
+def _watch(args: argparse.Namespace) -> None:
+    """Ingest the files of a folder that earlier runs have not seen, once or at an interval."""
+    files = ReviewFiles(_session(), args.folder)
+    job = FileIngestion(files.spark, args.work_dir, args.interval)
+    job.start(files.watch(args.files_per_batch), args.header).awaitTermination()
+    _deliver(count_by_file(job.read()), args)
+
+
 def _classify(args: argparse.Namespace) -> None:
     """Train a tree on any categorical Parquet table and give its hold-out confusion matrix."""
     spark = _session()
@@ -135,6 +144,13 @@ def _parser() -> argparse.ArgumentParser:
     add("validate", _validate, files, result)
     add("ingest", _ingest, files, result).add_argument("table", help="where to store the rows")
 
+    watch = add("watch", _watch, result)
+    watch.add_argument("folder", help="folder in which review files arrive")
+    watch.add_argument("work_dir", help="where to keep the rows and the record of ingested files")
+    watch.add_argument("--header", default="\t".join(FIELDS), help="the header line (default: the standard one)")
+    watch.add_argument("--interval", help="keep running and look for files this often, such as '1 minute'")
+    watch.add_argument("--files-per-batch", type=int)
+
     classify = add("classify", _classify, result)
     classify.add_argument("table", help="Parquet file or folder")
     classify.add_argument("--attributes", nargs="+", required=True, help="columns to split on; earlier ones win ties")

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from gainwood.functions.draws import DEFAULT_SEED, poisson
 from gainwood.functions.information import majority
 from gainwood.functions.sql import array, literal_array, quote
-from gainwood.operators.deep_trees import MAX_NODES, Threshold, grow_deep_trees
+from gainwood.operators.deep_trees import Threshold, grow_deep_trees
 from gainwood.operators.domains import encode_rows
 from gainwood.operators.encoded import cast_votes
 from gainwood.operators.frames import collect_small, spread
-from gainwood.operators.tree import STRUCTURE
+from gainwood.operators.tree import MAX_NODES, STRUCTURE
 from gainwood.task import Task
 
 

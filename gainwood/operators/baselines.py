@@ -38,8 +38,8 @@ def naive_bayes(training: DataFrame, rows: DataFrame, task: Task, keep: Sequence
 
     def log_weight(label: int) -> str:
         factors = (
-            f"{constant(factors[:, label].tolist(), 'ARRAY<DOUBLE>')}[codes[{position}]]"
-            for position, factors in enumerate(log_factors)
+            f"{constant(by_value[:, label].tolist(), 'ARRAY<DOUBLE>')}[codes[{position}]]"
+            for position, by_value in enumerate(log_factors)
         )
         return f"aggregate({array(factors)}, {literal(math.log(sizes[label]))}, (_sum, _log) -> _sum + _log)"
 

@@ -16,13 +16,10 @@ from gainwood.functions.nodes import NODE_SCHEMA, root_node, split_node
 from gainwood.operators.counts import summed_counts_sql
 from gainwood.operators.encoded import count_node_tables, to_blocks
 from gainwood.operators.frames import local_frame, spread, summarize
+from gainwood.operators.tree import MAX_NODES
 from gainwood.sources.folders import Folder
 from gainwood.task import Task
 
-# The trees are held in memory while they grow. A threshold of a thousandth of the rows leaves room
-# for at most 1000 splits on each level of a tree, however many rows there are.
-MAX_NODES = 10_000_000
-
 Threshold = int | Callable[[int], int]
 
 

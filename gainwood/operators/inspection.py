@@ -7,7 +7,6 @@ set by the size of the tree.
 from collections import Counter, defaultdict
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gainwood.functions.draws import DEFAULT_SEED
 from gainwood.functions.information import percentage
@@ -33,7 +32,7 @@ def node_traffic(rows: DataFrame, model: TreeModel) -> DataFrame:
         for lineage in model.tree.lineages()
     ]
     ways = local_frame(rows.sparkSession, ways, "node_id BIGINT, passed ARRAY<BIGINT>")
-    stops = summarize(model.route(rows), ["node_id"], n_rows="count(*)").join(F.broadcast(ways), "node_id")
+    stops = summarize(model.route(rows), ["node_id"], n_rows="count(*)").join(ways, "node_id")
     visits = stops.selectExpr("node_id AS stop_id", "n_rows", "explode(passed) AS node_id")
     every_node = model.nodes.selectExpr("node_id", "kind", "0L AS n_rows")
     return summarize(
@@ -65,7 +64,7 @@ def leaf_rules(rows: DataFrame, model: TreeModel, target: str) -> DataFrame:
     stops = extend(stops, n_all="sum(n_rows) OVER ()", all_counts=summed_counts_sql(predicted, over="OVER ()"))
     rules = local_frame(rows.sparkSession, rules, "node_id BIGINT, prediction STRING, rule STRING, n_conditions INT")
     of_prediction = f"int(array_position({predicted.domain_sql()}, prediction))"
-    return stops.join(F.broadcast(rules), "node_id").selectExpr(
+    return stops.join(rules, "node_id").selectExpr(
         *rules.columns,
         "n_rows",
         f"coalesce(element_at(class_counts, {of_prediction}), 0L) AS n_correct",

@@ -2,14 +2,15 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from gainwood.functions.sql import quote
-from gainwood.operators.frames import extend
+from gainwood.operators.frames import collect_small, extend
 from gainwood.operators.joins import MAX_BROADCAST_ROWS
 from gainwood.operators.routing import route_by_joins, route_by_lookups
-from gainwood.operators.tree import STRUCTURE, Tree
+from gainwood.operators.tree import MAX_NODES, STRUCTURE, Tree
 from gainwood.task import Attribute
 
 
@@ -41,11 +42,13 @@ class TreeModel:
         self._max_broadcast_nodes = max_broadcast_nodes
         self._trees = self._load_if_small()
 
-    @property
+    @cached_property
     def tree(self) -> Tree:
-        """The model's only tree, for work on its structure."""
-        if self._trees is None or self._by:
-            raise ValueError(f"this needs a single tree of at most {self._max_broadcast_nodes} nodes")
+        """The model's only tree in memory, for work on its structure, even if it is too large to send to tasks."""
+        if self._by:
+            raise ValueError("this needs a model of a single tree")
+        if self._trees is None:
+            return Tree([row.asDict() for row in collect_small(self.nodes, MAX_NODES, "nodes")])
         return self._trees.get((), Tree([]))
 
     def route(self, rows: DataFrame) -> DataFrame:

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame
 from gainwood.functions.reviews import vote_share
 from gainwood.functions.sql import constant, literal
 from gainwood.operators.counts import count_cells, merge_counts
-from gainwood.operators.features import FEATURES, HELPFUL, HELPFULNESS, featurize_unvoted
+from gainwood.operators.features import HELPFUL, HELPFULNESS, featurize, featurize_unvoted
 from gainwood.operators.frames import extend, summarize
 from gainwood.operators.gain import gain_from_cells, with_attribute_gain
 
 # A review is early for its product if fewer than this many came before it.
 EARLY_REVIEWS = 10
 
+_HISTORY_COLUMNS = ("review_id", "review_date", "customer_id", "product_id")
+
 
 def sweep_label_cutoffs(reviews: DataFrame, cutoff_pcts: Sequence[int]) -> DataFrame:
     """Rate the attributes for every ``cutoff_pct``, the vote share that a helpful review has to exceed.
@@ -37,27 +39,18 @@ def rate_history(reviews: DataFrame) -> DataFrame:
     Reviews are first counted by day, so the running totals of even the busiest product cover no
     more rows than the calendar has days.
     """
-    distinct = (
-        reviews.where("review_date IS NOT NULL")
-        .selectExpr(
-            "review_id",
-            "review_date",
-            f"{FEATURES['helpful']} AS helpful",
-            "customer_id AS author_record",
-            "product_id AS product_position",
-        )
-        .distinct()
-    )
-    owned = distinct.unpivot(["review_date", "helpful"], ["author_record", "product_position"], "attribute", "owner")
-    days = summarize(owned, ["owner", "attribute", "review_date"], n_day="count(*)", n_helpful="count_if(helpful)")
-    so_far = "OVER (PARTITION BY owner, attribute ORDER BY review_date ROWS UNBOUNDED PRECEDING)"
-    days = extend(
-        days,
-        n_before=f"sum(n_day) {so_far} - n_day",
-        n_helpful_before=f"sum(n_helpful) {so_far} - n_helpful",
-        class_counts="array(n_helpful, n_day - n_helpful)",
-    )
-    record = "CASE WHEN n_before = 0 THEN 'none' WHEN 2 * n_helpful_before > n_before THEN 'good' ELSE 'poor' END"
+    labelled = featurize(reviews.where("review_date IS NOT NULL"), _HISTORY_COLUMNS)
+    distinct = labelled.select(*_HISTORY_COLUMNS, "helpful").distinct()
+    owned = distinct.selectExpr("review_date", "helpful", "posexplode(array(customer_id, product_id)) AS (role, owner)")
+    days = summarize(owned, ["owner", "role", "review_date"], n_day="count(*)", n_helpful="count_if(helpful)")
+
+    so_far = "OVER (PARTITION BY owner, role ORDER BY review_date ROWS UNBOUNDED PRECEDING)"
+    days = extend(days, n_before=f"sum(n_day) {so_far} - n_day", helpful_before=f"sum(n_helpful) {so_far} - n_helpful")
+    record = "CASE WHEN n_before = 0 THEN 'none' WHEN 2 * helpful_before > n_before THEN 'good' ELSE 'poor' END"
     position = f"CASE WHEN n_before = 0 THEN 'first' WHEN n_before < {EARLY_REVIEWS} THEN 'early' ELSE 'late' END"
-    days = extend(days, value=f"IF(owner IS NULL, 'unknown', IF(attribute = 'author_record', {record}, {position}))")
-    return with_attribute_gain(merge_counts(days, HELPFUL, ["attribute", "value"]), HELPFUL)
+    described = days.selectExpr(
+        "IF(role = 0, 'author_record', 'product_position') AS attribute",
+        f"IF(owner IS NULL, 'unknown', IF(role = 0, {record}, {position})) AS value",
+        "array(n_helpful, n_day - n_helpful) AS class_counts",
+    )
+    return with_attribute_gain(merge_counts(described, HELPFUL, ["attribute", "value"]), HELPFUL)

@@ -24,7 +24,7 @@ def grow_trees(
     by: Sequence[str] = (),
     allowed: str | None = None,
 ) -> DataFrame:
-    """Grow one tree for every group of counted cells, and return the nodes of all of them.
+    """Grow one tree for every group of cells, counted from clean rows, and return the nodes of all of them.
 
     ``threshold`` and ``allowed``, the positions of the attributes that a tree may use, can be
     expressions over the ``by`` columns. Besides the node columns, each node has the ``cells`` that
@@ -35,19 +35,15 @@ def grow_trees(
     cell = struct(_codes=task.codes_sql(), **{name: quote(name) for name in [*task.names, *count_columns(cells)]})
     trees = summarize(cells, by, _cells=f"collect_list({cell})")
     trees = extend(trees, _counts=_sum_cells("_cells", "class_counts", task))
-    root = struct(node=root_node(task, threshold, "_counts", allowed=allowed), cells="_cells")
-    is_open = "_at.node.kind = 'split' AND _at.node.split_attribute IS NULL"
-    one_level_deeper = f"flatten(transform(_grown, _at -> IF({is_open}, {_split(task, threshold)}, array(_at))))"
-    grown = f"aggregate(sequence(1, {len(task.attributes)}), array({root}), (_grown, _level) -> {one_level_deeper})"
     keys = [quote(name) for name in by]
-    return trees.selectExpr(*keys, f"inline({grown})").selectExpr(*keys, "node.*", "cells")
+    nodes = trees.selectExpr(*keys, f"inline({_grown_tree(task, threshold, allowed)})")
+    return nodes.selectExpr(*keys, "node.*", "cells")
 
 
 def predict_cells(nodes: DataFrame, task: Task, by: Sequence[str] = ()) -> DataFrame:
     """The cells that trees were grown from, each with its tree's ``prediction``, null at an empty node."""
-    return nodes.where("kind != 'split'").selectExpr(
-        *map(quote, by), "inline(cells)", f"CAST(prediction AS {task.target.data_type}) AS prediction"
-    ).drop("_codes")
+    prediction = f"CAST(prediction AS {task.target.data_type}) AS prediction"
+    return nodes.where("kind != 'split'").selectExpr(*map(quote, by), "inline(cells)", prediction).drop("_codes")
 
 
 def with_test_counts(nodes: DataFrame, task: Task) -> DataFrame:
@@ -65,6 +61,7 @@ def evaluate_trees(nodes: DataFrame, task: Task, by: Sequence[str] = ()) -> Data
         by,
         n_train="max(n_rows)",
         n_test=f"max({total('test_counts')})",
+        # A maximum of text would turn the hash aggregate into one that sorts.
         _root_position=f"max(IF(depth = 0, array_position({_names(task)}, split_attribute), NULL))",
         n_nodes="count(*)",
         n_splits="count_if(kind = 'split')",
@@ -82,6 +79,18 @@ def evaluate_trees(nodes: DataFrame, task: Task, by: Sequence[str] = ()) -> Data
     )
 
 
+def _grown_tree(task: Task, threshold: int | str, allowed: str | None) -> str:
+    """An array of ``node`` and ``cells`` for the tree of a row's ``_cells`` and ``_counts``.
+
+    It starts as the root alone. Once for each attribute, as a path can be no longer than that, every
+    open node in it is replaced by itself with its split, and its children.
+    """
+    root = struct(node=root_node(task, threshold, "_counts", allowed=allowed), cells="_cells")
+    is_open = "_at.node.kind = 'split' AND _at.node.split_attribute IS NULL"
+    one_level_deeper = f"flatten(transform(_grown, _at -> IF({is_open}, {_split(task, threshold)}, array(_at))))"
+    return f"aggregate(sequence(1, {len(task.attributes)}), array({root}), (_grown, _level) -> {one_level_deeper})"
+
+
 def _split(task: Task, threshold: int | str) -> str:
     """Split the open node ``_at.node`` by its cells ``_at.cells``, and hand those on to its children."""
     codes = constant([list(range(len(attribute.values))) for attribute in task.attributes], "ARRAY<ARRAY<INT>>")

@@ -3,6 +3,9 @@
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
+# The most nodes that are ever held in memory. A threshold of a thousandth of the rows leaves room for
+# at most 1000 splits on each level of a tree, however many rows there are.
+MAX_NODES = 10_000_000
 # The columns of a node table that say how rows move through it.
 STRUCTURE = ("node_id", "parent_id", "branch_value", "kind", "split_attribute")
 

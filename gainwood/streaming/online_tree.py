@@ -16,10 +16,10 @@ from gainwood.functions.information import plus, total
 from gainwood.functions.nodes import NODE_FIELDS, NODE_SCHEMA, attribute_gains, recounted_node, root_node, split_node
 from gainwood.functions.sql import literal, literal_array
 from gainwood.operators.counts import no_counts_sql
-from gainwood.operators.deep_trees import MAX_NODES
 from gainwood.operators.domains import encode_rows
 from gainwood.operators.encoded import count_node_tables, to_blocks
 from gainwood.operators.frames import collect_small, extend
+from gainwood.operators.tree import MAX_NODES
 from gainwood.sources.versioned import VersionedTable
 from gainwood.streaming.job import KEPT_BATCHES, StreamJob
 from gainwood.task import Task

@@ -27,10 +27,10 @@ def replay_table(
     first copied, once, to smaller files in ``work_dir``.
     """
     table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if len(table.inputFiles()) < max(2, n_batches):
-        copy = VersionedTable(spark, f"{work_dir}/replay/{name}", SCHEMAS[name])
-        if copy.latest() is None:
-            copy.publish(table, options=_COPY_OPTIONS | {"maxRecordsPerFile": math.ceil(table.count() / n_batches)})
-        table, path = copy.read(), copy.latest().path
+    copy = VersionedTable(spark, f"{work_dir}/replay/{name}", SCHEMAS[name])
+    if copy.latest() is None and len(table.inputFiles()) < max(2, n_batches):
+        copy.publish(table, options=_COPY_OPTIONS | {"maxRecordsPerFile": math.ceil(table.count() / n_batches)})
+    if copied := copy.latest():
+        table, path = copy.read(copied), copied.path
     reader = spark.readStream.schema(SCHEMAS[name])
     return reader.option("maxFilesPerTrigger", files_per_batch(table, n_batches)).parquet(path)

@@ -48,6 +48,12 @@ def test_ingest_stores_the_rows(spark, folder, tmp_path):
     assert VersionedTable(spark, f"{tmp_path}/table").read().count() == 41
 
 
+def test_watch_ingests_each_file_once(folder, tmp_path, capsys):
+    for _ in range(2):
+        main(["watch", folder, f"{tmp_path}/work"])
+        assert "|a.tsv|40|20|1|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_classify_takes_any_table_and_score_applies_its_tree(spark, data_dirs, tmp_path):
     data_dir = data_dirs["awkward"]
     table = ["classify", table_path(data_dir, "review_traits"), "--domains", table_path(data_dir, "trait_domains")]

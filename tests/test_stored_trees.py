@@ -6,13 +6,15 @@ import pytest
 from gainwood.operators.domains import clean_rows
 from gainwood.operators.evaluation import accuracy
 from gainwood.operators.frames import for_each
+from gainwood.operators.inspection import node_traffic
 from gainwood.operators.model import TreeModel
+from gainwood.plans import traits_sql
 from gainwood.plans.common import review_features, saved_model, verdict_task
 from gainwood.plans.traits import prune_saved_tree
 from gainwood.sources.tables import read_table, table_path
 from gainwood.sources.versioned import VersionedTable
 from tests import brute_force
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 
 
 def stored_nodes(data_dir: str, name: str | None) -> list[dict]:
@@ -42,6 +44,7 @@ def test_a_single_tree_too_large_to_broadcast_is_joined(spark, data_dirs):
     rows, nodes = read_table(spark, data_dir, "review_traits"), stored_nodes(data_dir, "verdict_v1")
     model = TreeModel(saved_model(spark, data_dir, "verdict_v1").nodes, max_broadcast_nodes=len(nodes) - 1)
     assert_rows(model.route(rows), [(*row, *expected_stop(nodes, row.asDict())) for row in rows.collect()])
+    assert_matches_sql(node_traffic(rows, model), traits_sql.NODE_ROW_COUNTS, data_dir)
 
 
 def test_scoring_scored_rows_replaces_their_outcome(spark, data_dirs):

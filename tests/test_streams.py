@@ -13,8 +13,8 @@ from gainwood.operators.sampling import keyed_split
 from gainwood.plans import streams, streams_sql
 from gainwood.plans.common import verdict_task
 from gainwood.sources.review_files import ReviewFiles
-from gainwood.sources.tables import read_table, table_path
-from gainwood.streaming.monitors import TreeRefresh
+from gainwood.sources.tables import SCHEMAS, read_table, table_path
+from gainwood.streaming.monitors import GainMonitor, TreeRefresh
 from gainwood.streaming.online_tree import OnlineTree
 from gainwood.streaming.sinks import FileIngestion
 from tests import made_up_tables
@@ -88,6 +88,22 @@ def test_a_whole_tree_is_published_after_every_batch(spark, data_dirs, tmp_path)
     assert len(sizes) == 3 and sizes[0] > sizes[1] > sizes[2]
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, data_dirs, tmp_path):
+    reviews, feed = made_up_tables.awkward()["reviews"], tmp_path / "feed"
+    feed.mkdir()
+    monitor = GainMonitor(spark, tmp_path / "work", interval="100 milliseconds")
+    running = monitor.start(spark.readStream.schema(SCHEMAS["reviews"]).parquet(str(feed)))
+    try:
+        for half in (0, 1):
+            made_up_tables.write_rows(feed / "_unfinished", "reviews", reviews[half::2])
+            (feed / "_unfinished").rename(feed / f"{half}.parquet")
+            while (latest := monitor.reports.latest()) is None or latest.number < half:
+                running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_matches_sql(monitor.reports.read(), streams_sql.STREAM_INFORMATION_GAIN, data_dirs["awkward"])
+
+
 def test_online_tree_never_takes_a_split_back_and_beats_the_majority(spark, data_dirs, tmp_path):
     task = verdict_task(spark, data_dirs["sample"])
     sides = keyed_split(read_table(spark, data_dirs["sample"], "review_traits"), "review_id")
