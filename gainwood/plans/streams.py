@@ -20,7 +20,8 @@ def stream_ingest_files(spark: SparkSession, data_dir: str, work_dir: str | None
     """Ingest the raw files wave by wave, and count every file's stored rows and quarantined lines."""
     job = FileIngestion(spark, work_folder(spark, "stream_ingest_files", work_dir))
     files = restored_files(spark, data_dir, job.folder)
-    job.start(files.watch(files_per_batch(files.lines(), DEFAULT_BATCHES)), files.header()).awaitTermination()
+    wave_size = files_per_batch(len(files.lines().inputFiles()), DEFAULT_BATCHES)
+    job.start(files.watch(wave_size), files.header()).awaitTermination()
     return count_by_file(job.read())
 
 

@@ -119,9 +119,11 @@ class MergedTable:
     def unmerged(self, before: int | None = None) -> DataFrame:
         """The stored rows of all batches, or of those before one: at most ``compact_every`` per key."""
         snapshot = self._snapshots.latest(before)
-        parts = self._changes.history(before)
-        if snapshot:
-            parts = [snapshot, *takewhile(lambda change: change.number > snapshot.number, parts)]
+        first_change = snapshot.number + 1 if snapshot else 0
+        changes = list(takewhile(lambda change: change.number >= first_change, self._changes.history(before)))
+        if changes and len(changes) != changes[0].number - first_change + 1:
+            raise FileNotFoundError(f"a batch before {changes[0].path} is missing")
+        parts = [snapshot, *changes] if snapshot else changes
         return self._spark.read.schema(self._schema).parquet(*(part.path for part in parts))
 
     def read(self) -> DataFrame:

@@ -9,13 +9,14 @@ from gainwood.sources.versioned import VersionedTable
 
 DEFAULT_BATCHES = 3
 
-# Small row groups let all cores read a batch that consists of a single file.
+# Small row groups let all cores read a batch of few files.
 _COPY_OPTIONS = {"parquet.block.size": 2**22, "compression": "zstd", "parquet.compression.codec.zstd.level": 1}
 
 
-def files_per_batch(files: DataFrame, n_batches: int) -> int:
-    """How many of the files behind a frame a batch has to take for all to be read in so many batches."""
-    return max(1, math.ceil(len(files.inputFiles()) / n_batches))
+def files_per_batch(n_files: int, n_batches: int) -> int:
+    """The batch size that reads files in ``n_batches`` even batches, or in a few more where no size does."""
+    size = max(1, math.ceil(n_files / n_batches))
+    return size if math.ceil(n_files / size) >= n_batches else max(1, size - 1)
 
 
 def replay_table(
@@ -29,8 +30,9 @@ def replay_table(
     table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
     copy = VersionedTable(spark, f"{work_dir}/replay/{name}", SCHEMAS[name])
     if copy.latest() is None and len(table.inputFiles()) < max(2, n_batches):
-        copy.publish(table, options=_COPY_OPTIONS | {"maxRecordsPerFile": math.ceil(table.count() / n_batches)})
+        rows_per_file = math.ceil(table.count() / (2 * n_batches))
+        copy.publish(table, options=_COPY_OPTIONS | {"maxRecordsPerFile": rows_per_file})
     if copied := copy.latest():
         table, path = copy.read(copied), copied.path
     reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch(table, n_batches)).parquet(path)
+    return reader.option("maxFilesPerTrigger", files_per_batch(len(table.inputFiles()), n_batches)).parquet(path)

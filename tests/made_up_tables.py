@@ -26,7 +26,7 @@ _FLAGS = [*"YYNNNy", "yes", " Y", "", None]
 _CATEGORIES = ["Café & Tea"] * 30 + ["A/V", "a/v ", "", None] * 5
 _BODIES = [
     None, "", "x" * 99, "x" * 100, "é" * 99, "é" * 299, "😀" * 49, "😀" * 50, "😀" * 150, "語" * 299, "语 " * 150,
-    "Élan ÉLAN élan élan", "Good<br />GOOD good2good", 'it\'s "fine" \\ İstanbul 𝒜bc', "word " * 400 + "last",
+    "Élan ÉLAN élan e\u0301lan", "Good<br />GOOD good2good", 'it\'s "fine" \\ İstanbul 𝒜bc', "word " * 400 + "last",
 ]
 _HELPFULNESS_DOMAINS = {
     "verified_purchase": ["true", "false"],

@@ -48,6 +48,14 @@ def test_a_merged_table_counts_a_repeated_batch_once_across_compactions(spark, t
         assert_rows(table.read(), [(key, batch_id + 1 - key) for key in range(batch_id + 1)])
 
 
+def test_a_merged_table_with_a_gap_is_not_read(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), "id BIGINT", lambda rows: rows.distinct())
+    for batch_id in (0, 2):
+        table.add(spark.range(1), batch_id)
+    with pytest.raises(FileNotFoundError, match="missing"):
+        table.read()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})

@@ -1,5 +1,6 @@
 """Streams resume after a stop without losing or repeating rows, and the online tree learns."""
 
+import math
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,7 @@ from gainwood.sources.review_files import ReviewFiles
 from gainwood.sources.tables import SCHEMAS, read_table, table_path
 from gainwood.streaming.monitors import GainMonitor, TreeRefresh
 from gainwood.streaming.online_tree import OnlineTree
+from gainwood.streaming.replay import files_per_batch
 from gainwood.streaming.sinks import FileIngestion
 from tests import made_up_tables
 from tests.compare import assert_matches_sql, assert_rows
@@ -77,6 +79,12 @@ def test_files_that_arrive_in_waves_are_ingested_once(spark, tmp_path):
         job.start(ReviewFiles(spark, inbox).watch(), HEADER).awaitTermination()
 
 
+@pytest.mark.parametrize("n_batches", [1, 3, 6])
+def test_a_replay_has_no_fewer_batches_than_asked_for(n_batches):
+    for n_files in range(n_batches, 200):
+        assert n_batches <= math.ceil(n_files / files_per_batch(n_files, n_batches)) < 2 * n_batches
+
+
 def test_a_whole_tree_is_published_after_every_batch(spark, data_dirs, tmp_path):
     streams.stream_tree_refresh(spark, data_dirs["awkward"], tmp_path, threshold=50)
     reports = TreeRefresh(spark, tmp_path).reports
