@@ -22,7 +22,7 @@ def train_bagged_trees(
 
     A resample is a Poisson(1) weight for every row, so no row is copied and all trees share their passes.
     """
-    encoded = encode_rows(rows, task, [f"{quote(key)} AS key"])
+    encoded = spread(encode_rows(rows, task, [f"{quote(key)} AS key"]))
     return grow_deep_trees(encoded, task, threshold, n_trees, weight=poisson(seed, "tree", "key"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from gainwood.functions.nodes import NODE_SCHEMA, root_node, split_node
 from gainwood.operators.counts import summed_counts_sql
 from gainwood.operators.encoded import count_node_tables, to_blocks
-from gainwood.operators.frames import local_frame, spread, summarize
+from gainwood.operators.frames import local_frame, summarize
 from gainwood.operators.tree import MAX_NODES
 from gainwood.sources.folders import Folder
 from gainwood.task import Task
@@ -64,7 +64,7 @@ def grow_deep_trees(
     that was stopped goes on after its last saved level.
     """
     spark = encoded.sparkSession
-    blocks = to_blocks(spread(encoded), task, n_trees, weight).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = to_blocks(encoded, task, n_trees, weight).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         threshold, roots = _plant_roots(blocks, task, threshold, n_trees)
         progress = _Progress(Folder(spark, progress_dir), task, threshold, roots) if progress_dir else None

@@ -29,14 +29,20 @@ def approx_domain_sizes(spark: SparkSession, data_dir: str, max_branches: int =
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
-    """Find the values of very wide columns that are frequent enough for a branch of their own."""
+    """Find the values of very wide columns that are frequent enough for a branch of their own.
+
+    All values with ``min_share`` of the rows are found, and none with less than half of that.
+    """
     return sketches.frequent_values(read_table(spark, data_dir, "reviews"), WIDE_COLUMNS, min_share)
 
 
 def sampled_information_gain(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, share: float = 0.1
 ) -> DataFrame:
-    """Estimate the attributes' gains from a random sample of the reviews, and show the sampled counts."""
+    """Estimate the attributes' gains from a random sample of the reviews, and show the sampled counts.
+
+    Returns a row per attribute and declared value. Each review is kept with the chance ``share``.
+    """
     sample = featurize(read_table(spark, data_dir, "reviews").sample(fraction=share, seed=seed))
     values = count_values(with_empty_cells(count_cells(sample, HELPFULNESS), HELPFULNESS), HELPFULNESS)
     return with_attribute_gain(values, HELPFUL).selectExpr(

@@ -54,18 +54,30 @@ def ingest_files(files: ReviewFiles, table_path: str, header: str | None = None)
 
 
 def helpfulness_from_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The whole job, from raw files to hold-out accuracy, at the default and at a fine threshold."""
+    """The whole job, from raw files to hold-out accuracy, at the default and at a fine threshold.
+
+    Returns a row per threshold. Malformed lines are dropped and counted here, where ``evaluate_files``
+    would by default fail.
+    """
     return evaluate_files(restored_files(spark, data_dir, work_dir), THRESHOLDS, on_malformed="drop")
 
 
 def ingest_review_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load the raw files into a typed feature table, with malformed lines in a quarantine beside it."""
+    """Load the raw files into a typed feature table, with malformed lines in a quarantine beside it.
+
+    Returns the stored feature rows, one per record. Every line ends up as a dropped header, a feature
+    row or a quarantined line.
+    """
     work_dir = work_folder(spark, "ingest_review_files", work_dir)
     return feature_rows(ingest_files(restored_files(spark, data_dir, work_dir), f"{work_dir}/ingested"))
 
 
 def validate_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every file whether the strict reader would accept it, and how many numbers are unreadable."""
+    """Say for every file whether the strict reader would accept it, and how many numbers are unreadable.
+
+    Only malformed lines fail a file. Unreadable ratings and votes would silently take defaults, so they
+    are counted too.
+    """
     lines = read_table(spark, data_dir, "review_lines")
     return validate_lines(lines, archived_header(lines))
 
@@ -81,6 +93,9 @@ def drop_header(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 
 
 def extract_fields(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Pick the fields that the model needs from every well-formed line of the raw files."""
+    """Pick the fields that the model needs from every well-formed line of the raw files.
+
+    The fields stay text, and an empty one stays empty rather than null.
+    """
     records = review_files.extract_fields(drop_header(spark, data_dir, work_dir), on_malformed="drop")
     return records.select(*review_files.MODEL_FIELDS)

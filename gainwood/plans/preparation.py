@@ -15,7 +15,10 @@ from gainwood.sources.workspace import work_folder
 
 
 def featurize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every review into its four attributes and its label."""
+    """Turn every review into its four attributes and its label.
+
+    Copies of a review stay separate rows, as in all jobs that do not speak of distinct reviews.
+    """
     return review_features(spark, data_dir, ["review_id"])
 
 
@@ -58,7 +61,11 @@ def train_test_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
 
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Split the distinct reviews exactly 70/30 within each category and label."""
+    """Split the distinct reviews exactly 70/30 within each category and label.
+
+    A plain split can leave a small class almost out of one side. Here the lowest draws of each stratum
+    train, and a remainder goes to training.
+    """
     strata = ["product_category", "helpful"]
     labelled = read_table(spark, data_dir, "reviews").selectExpr("review_id", "product_category", _feature("helpful"))
     sides = sampling.stratified_split(labelled.distinct(), "review_id", strata, seed=seed)

@@ -20,7 +20,10 @@ MAX_MODELS = 1000
 def score_new_reviews(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, model_name: str = HELPFULNESS_MODEL
 ) -> DataFrame:
-    """Predict the helpfulness of every distinct new review with a stored tree, and store the predictions."""
+    """Predict the helpfulness of every distinct new review with a stored tree, and store the predictions.
+
+    Returns the stored rows, with the node where each review stopped. Only a leaf gives a prediction.
+    """
     reviews = featurize_unvoted(read_table(spark, data_dir, "new_reviews"), ["review_id", "product_id"]).distinct()
     scored = saved_model(spark, data_dir, model_name).predict(reviews, HELPFUL)
     predictions = VersionedTable(spark, f"{work_folder(spark, 'score_new_reviews', work_dir)}/predictions")
@@ -28,7 +31,11 @@ def score_new_reviews(
 
 
 def score_as_released(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every distinct new review with the model that was live when it was submitted, if any was."""
+    """Score every distinct new review with the model that was live when it was submitted, if any was.
+
+    A model is live from its release until the next. Of two released at the same time, the later name
+    wins.
+    """
     releases = sorted(release for release in _register(spark, data_dir) if release.released_at is not None)
     timeline = constant(
         [{"since": release.released_at.isoformat(), "model_name": release.model_name} for release in releases],
@@ -43,13 +50,20 @@ def score_as_released(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the accuracy, precision and recall of every registered helpfulness model on the whole archive."""
+    """Give the accuracy, precision and recall of every registered helpfulness model on the whole archive.
+
+    Rows without a prediction are counted apart, and lower both accuracy and recall.
+    """
     names = [release.model_name for release in _register(spark, data_dir)]
     return binary_metrics(_score_archive(spark, data_dir, names), HELPFUL, ["model_name"], weight="n_rows")
 
 
 def compare_saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count for every two registered helpfulness models where they disagree on the archive, and which is right."""
+    """Count for every two registered helpfulness models where they disagree on the archive, and which is right.
+
+    Two models that both give no prediction agree, and are both wrong. Pairs are formed over counted
+    cells, not reviews.
+    """
     names = [release.model_name for release in _register(spark, data_dir)]
     answers = summarize(
         _score_archive(spark, data_dir, names),

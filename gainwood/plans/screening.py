@@ -14,39 +14,62 @@ CANDIDATE_COLUMNS = ("marketplace", "product_category", "product_id", "customer_
 
 
 def body_bounds_search(spark: SparkSession, data_dir: str, step: int = 25, highest: int = 1000) -> DataFrame:
-    """Rate every pair of length bounds for the body bucket, and mark the best."""
+    """Rate every pair of length bounds for the body bucket, and mark the best.
+
+    The bounds are multiples of ``step``. Each row has the sizes of its three buckets, to compare with
+    the default 100 and 300.
+    """
     lengths = review_features(spark, data_dir, [f"{text_length('review_body')} AS body_length"])
     rated = rate_bounds(lengths, "body_length", HELPFUL, step, highest)
     return rated.select("low_bound", "high_bound", "n_short", "n_medium", "n_long", "gain", "is_best")
 
 
 def label_cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show class balance and attribute gains if 10%, 20% and so on up to 90% of the votes made a review helpful."""
+    """Show class balance and attribute gains if 10%, 20% and so on up to 90% of the votes made a review helpful.
+
+    Returns a row per cutoff and attribute. A share has to exceed the cutoff, so the rows for 50
+    describe the usual label.
+    """
     rated = sweep_label_cutoffs(read_table(spark, data_dir, "reviews"), range(10, 100, 10))
     return rated.selectExpr("cutoff_pct", "attribute", f"{N_HELPFUL} AS n_helpful", "entropy", "gain")
 
 
 def candidate_attribute_gain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate the review columns that the model does not use, by gain and by gain ratio."""
+    """Rate the review columns that the model does not use, by gain and by gain ratio.
+
+    Ids score a high gain just by being nearly unique. The ratio and the count of values held by one row
+    expose that.
+    """
     rated = rate_columns(review_features(spark, data_dir, CANDIDATE_COLUMNS), CANDIDATE_COLUMNS, HELPFUL)
     return rated.select("attribute", "n_values", "n_single", "gain", "split_entropy", "gain_ratio")
 
 
 def word_gain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate every word of the review bodies by what its presence says about helpfulness."""
+    """Rate every word of the review bodies by what its presence says about helpfulness.
+
+    A word is a run of letters and marks, and counts once for each review that holds it.
+    """
     rated = rate_words(review_features(spark, data_dir, ["review_body"]), "review_body", HELPFUL)
     return rated.selectExpr("word", f"{total('class_counts')} AS n_rows", f"{N_HELPFUL} AS n_helpful", "gain")
 
 
 def history_attribute_gain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate an author's earlier record, and how early a review came for its product, as further attributes."""
+    """Rate an author's earlier record, and how early a review came for its product, as further attributes.
+
+    Returns a row per attribute and value. Only earlier days count, so the attributes use nothing from
+    the future.
+    """
     return rate_history(read_table(spark, data_dir, "reviews")).selectExpr(
         "attribute", "value", f"{total('class_counts')} AS n_reviews", f"{N_HELPFUL} AS n_helpful", "gain"
     )
 
 
 def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each attribute's gain, and the shift of its values against the past year, month by month."""
+    """Follow each attribute's gain, and the shift of its values against the past year, month by month.
+
+    The drift runs from 0 for the same mix of values to 1 for no value in common. A rise says that it is
+    time to retrain.
+    """
     dated = review_features(spark, data_dir, ["review_date"]).where("review_date IS NOT NULL")
     drift = monthly_drift(dated, HELPFULNESS, "review_date")
     return drift.selectExpr("month AS review_month", "attribute", "n_rows", "gain", "drift")

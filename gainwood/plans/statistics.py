@@ -16,7 +16,10 @@ def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the count and share of both labels in every marketplace and category."""
+    """Give the count and share of both labels in every marketplace and category.
+
+    Groups compare exactly, null is a group of its own, and a label that a group lacks has a row with 0.
+    """
     by = ["marketplace", "product_category"]
     return counts.class_distribution(counts.count_classes(review_features(spark, data_dir, by), HELPFUL, by), HELPFUL)
 
@@ -44,26 +47,39 @@ def conditional_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def information_gain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate the four attributes by how much each says about helpfulness."""
+    """Rate the four attributes by how much each says about helpfulness.
+
+    The gain, in bits, is the label's entropy less the entropy that is left within the attribute's
+    values.
+    """
     gains = gain.information_gain(review_features(spark, data_dir), HELPFULNESS)
     return gains.select("attribute", "entropy", "conditional_entropy", "gain")
 
 
 def majority_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every customer the label that most of their reviews have."""
+    """Give every customer the label that most of their reviews have.
+
+    A tie counts as helpful. Reviews without a customer form one group.
+    """
     by = ["customer_id"]
     return counts.majority_class(counts.count_classes(review_features(spark, data_dir, by), HELPFUL, by), HELPFUL)
 
 
 def best_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the most informative attribute of every category and year."""
+    """Name the most informative attribute of every category and year.
+
+    This is the root split that a tree of just those reviews would choose. Earlier attributes win ties.
+    """
     by = ["product_category", "review_year"]
     features = review_features(spark, data_dir, ["product_category", "year(review_date) AS review_year"])
     return gain.best_split(gain.information_gain(features, HELPFULNESS, by), HELPFULNESS, by)
 
 
 def node_decision(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """Apply the stopping rule to all 144 nodes that a helpfulness tree could have."""
+    """Apply the stopping rule to all 144 nodes that a helpfulness tree could have.
+
+    It shows where the data would still support a split, whichever order the attributes were taken in.
+    """
     cells = counts.count_cells(review_features(spark, data_dir), HELPFULNESS)
     return counts.possible_nodes(cells, HELPFULNESS, threshold).selectExpr(
         *HELPFULNESS.names, "n_rows", f"{N_HELPFUL} AS n_helpful", "kind", "prediction"

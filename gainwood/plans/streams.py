@@ -28,7 +28,10 @@ def stream_ingest_files(spark: SparkSession, data_dir: str, work_dir: str | None
 def stream_score_reviews(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, model_name: str = HELPFULNESS_MODEL
 ) -> DataFrame:
-    """Predict the helpfulness of submitted reviews as they stream in, once for each review."""
+    """Predict the helpfulness of submitted reviews as they stream in, once for each review.
+
+    Returns the stored predictions. A review that is delivered again, however much later, adds nothing.
+    """
     job = LiveScoring(spark, work_folder(spark, "stream_score_reviews", work_dir))
     new_reviews = replay_table(spark, data_dir, "new_reviews", job.folder)
     job.start(new_reviews, saved_model(spark, data_dir, model_name)).awaitTermination()
@@ -43,7 +46,11 @@ def stream_information_gain(spark: SparkSession, data_dir: str, work_dir: str |
 def stream_accuracy_windows(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, model_name: str = HELPFULNESS_MODEL
 ) -> DataFrame:
-    """Watch a stored tree's accuracy over sliding four-week windows while reviews stream in."""
+    """Watch a stored tree's accuracy over sliding four-week windows while reviews stream in.
+
+    Returns a row per window, named by its Monday. A late review corrects its four windows, and undated
+    ones are left out.
+    """
     folder = work_folder(spark, "stream_accuracy_windows", work_dir)
     return _last_report(AccuracyMonitor(spark, folder, saved_model(spark, data_dir, model_name)), data_dir)
 
@@ -51,13 +58,20 @@ def stream_accuracy_windows(
 def stream_tree_refresh(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, threshold: int = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """Publish the helpfulness tree of all reviews so far after every batch."""
+    """Publish the helpfulness tree of all reviews so far after every batch.
+
+    Splits may change from batch to batch. Returns the last tree, which is that of the whole table.
+    """
     monitor = TreeRefresh(spark, work_folder(spark, "stream_tree_refresh", work_dir), threshold=threshold)
     return helpfulness_nodes(_last_report(monitor, data_dir))
 
 
 def stream_latest_labels(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep every review's first and current label while vote totals stream in out of order."""
+    """Keep every review's first and current label while vote totals stream in out of order.
+
+    Updates are ordered by their time and then their id, so an old one that comes late never replaces
+    the current label.
+    """
     job = LatestLabels(spark, work_folder(spark, "stream_latest_labels", work_dir))
     job.start(replay_table(spark, data_dir, "vote_updates", job.folder)).awaitTermination()
     return job.read()
@@ -66,7 +80,10 @@ def stream_latest_labels(spark: SparkSession, data_dir: str, work_dir: str | Non
 def stream_feedback_accuracy(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, model_name: str = HELPFULNESS_MODEL
 ) -> DataFrame:
-    """Judge live predictions by the votes of the following two weeks, for every day of submission."""
+    """Judge live predictions by the votes of the following two weeks, for every day of submission.
+
+    A review's label is that of its last update within those weeks. Without one, it is not judged.
+    """
     job = FeedbackAccuracy(spark, work_folder(spark, "stream_feedback_accuracy", work_dir))
     new_reviews = replay_table(spark, data_dir, "new_reviews", job.folder)
     updates = replay_table(spark, data_dir, "vote_updates", job.folder)
@@ -77,7 +94,11 @@ def stream_feedback_accuracy(
 def stream_online_tree(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, n_batches: int = 6
 ) -> DataFrame:
-    """Grow a verdict tree in a single pass over the traits, and return its nodes with the grounds for each split."""
+    """Grow a verdict tree in a single pass over the traits, and return its nodes with the grounds for each split.
+
+    Unlike a refreshed tree, this one never takes a split back, and needs no table of all value
+    combinations.
+    """
     job = OnlineTree(spark, work_folder(spark, "stream_online_tree", work_dir), verdict_task(spark, data_dir))
     job.start(replay_table(spark, data_dir, "review_traits", job.folder, n_batches)).awaitTermination()
     return job.read().select(

@@ -33,14 +33,21 @@ from gainwood.sources.workspace import materialize_rows, work_folder
 def id3_train(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, thresholds: Sequence[int] = THRESHOLDS
 ) -> DataFrame:
-    """Grow the helpfulness tree on the training reviews, once per threshold, and store its nodes."""
+    """Grow the helpfulness tree on the training reviews, once per threshold, and store its nodes.
+
+    Returns a row per threshold and node. The stored table ``nodes`` also has the links that
+    ``TreeModel`` needs.
+    """
     cells = for_each(with_empty_cells(_training_cells(spark, data_dir), HELPFULNESS), "threshold", thresholds)
     nodes = grow_trees(cells, HELPFULNESS, "threshold", by=["threshold"])
     return helpfulness_nodes(_store_nodes(nodes, work_folder(spark, "id3_train", work_dir)), ["threshold"])
 
 
 def id3_predict(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """Train the helpfulness tree, and give every held-out review its leaf, its prediction and whether that is right."""
+    """Train the helpfulness tree, and give every held-out review its leaf, its prediction and whether that is right.
+
+    At an empty node the prediction is null and counts as wrong.
+    """
     scored = predict_holdout(split_features(spark, data_dir, ["review_id"]), HELPFULNESS, threshold, columns=["path"])
     return scored.select("review_id", "helpful", "path", "prediction", "is_correct")
 
@@ -48,7 +55,11 @@ def id3_predict(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THR
 def helpfulness_random_holdout(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, threshold: int = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """Train and test on a random split that needs no key, and show the counts that the accuracy comes from."""
+    """Train and test on a random split that needs no key, and show the counts that the accuracy comes from.
+
+    Every row draws its own side, so copies of a review can land on both. Returns a row per combination
+    of attributes and label.
+    """
     cells = count_holdout_cells(random_split(review_features(spark, data_dir), seed=seed), HELPFULNESS)
     predicted = predict_cells(grow_trees(cells, HELPFULNESS, threshold), HELPFULNESS)
     by_label = f"arrays_zip({HELPFULNESS.target.domain_sql()}, class_counts, test_counts)"
@@ -69,14 +80,20 @@ def helpfulness_random_holdout(
 def trees_per_category(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, threshold: int = FINE_THRESHOLD
 ) -> DataFrame:
-    """Grow a helpfulness tree for every product category, and store them all in one node table."""
+    """Grow a helpfulness tree for every product category, and store them all in one node table.
+
+    Returns a row per category and node. Null is a category, and one without training rows gets no tree.
+    """
     by = ["product_category"]
     nodes = grow_trees(_training_cells(spark, data_dir, by), HELPFULNESS, threshold, by)
     return helpfulness_nodes(_store_nodes(nodes, work_folder(spark, "trees_per_category", work_dir)), by)
 
 
 def trees_per_product(spark: SparkSession, data_dir: str, threshold: int = 20) -> DataFrame:
-    """Grow a tree for every product, and count its right answers beside those of the tree of all reviews."""
+    """Grow a tree for every product, and count its right answers beside those of the tree of all reviews.
+
+    Returns a row per product. One without training rows has a single empty node, and so nothing right.
+    """
     trees = own_against_overall(holdout_cells(spark, data_dir, ["product_id"]), HELPFULNESS, "product_id", threshold)
     return trees.where("product_id IS NOT NULL").select(
         "product_id", "n_train", "n_test", "root_attribute", "n_nodes", "n_correct", "n_correct_global"
@@ -84,7 +101,11 @@ def trees_per_product(spark: SparkSession, data_dir: str, threshold: int = 20) -
 
 
 def category_transfer(spark: SparkSession, data_dir: str, threshold: int = FINE_THRESHOLD) -> DataFrame:
-    """Test the tree of every category on every category, to find those that could share a model."""
+    """Test the tree of every category on every category, to find those that could share a model.
+
+    Returns a row for each category with training rows and each with test rows, the same category
+    included.
+    """
     cells = holdout_cells(spark, data_dir, ["product_category"])
     return transfer_matrix(cells, HELPFULNESS, "product_category", threshold).selectExpr(
         "train_segment AS train_category",
@@ -112,7 +133,10 @@ def top_reviews_per_product(spark: SparkSession, data_dir: str, n_places: int =
 
 
 def numeric_tree_baseline(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Predict the held-out reviews with a binary tree on exact ratings and lengths, to see what buckets cost."""
+    """Predict the held-out reviews with a binary tree on exact ratings and lengths, to see what buckets cost.
+
+    Returns a row per distinct test review. The tree is at most five levels deep.
+    """
     inputs = ["stars", "body_length", "vine", "verified_purchase"]
     numbers = ["review_id", f"{stars('star_rating')} AS stars", f"{text_length('review_body')} AS body_length"]
     rows = materialize_rows(split_features(spark, data_dir, numbers).drop("star_bucket", "body_bucket"))

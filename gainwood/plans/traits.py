@@ -21,25 +21,39 @@ from gainwood.task import Task
 
 
 def attribute_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold the values found in the traits and the verdict against their declared domains."""
+    """Hold the values found in the traits and the verdict against their declared domains.
+
+    Returns a row per column and value that is declared or found, to show before training what would be
+    rejected.
+    """
     domains = read_table(spark, data_dir, "trait_domains")
     return audit_domains(read_table(spark, data_dir, "review_traits"), domains, [*TRAITS, "verdict"])
 
 
 def trait_pair_gain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find traits that repeat each other, or that predict the verdict only as a pair."""
+    """Find traits that repeat each other, or that predict the verdict only as a pair.
+
+    A greedy tree misses such pairs, as neither trait gains anything alone. Only clean rows are used.
+    """
     task, rows = _traits(spark, data_dir)
     return rate_pairs(rows, task).withColumnsRenamed({"attribute_a": "trait_a", "attribute_b": "trait_b"})
 
 
 def forward_trait_selection(spark: SparkSession, data_dir: str, n_steps: int = 5) -> DataFrame:
-    """Choose, one after another, the traits that together say most about the verdict."""
+    """Choose, one after another, the traits that together say most about the verdict.
+
+    Returns a row per step. The number of value combinations warns when the gain is starting to be
+    memorization.
+    """
     task, rows = _traits(spark, data_dir)
     return select_forward(rows, task, n_steps).withColumnRenamed("attribute", "trait")
 
 
 def id3_train_traits(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Grow and store the verdict tree of the clean training rows. Each level is saved, so a stopped run can resume."""
+    """Grow and store the verdict tree of the clean training rows. Each level is saved, so a stopped run can resume.
+
+    The threshold grows with the table, which keeps the size of the tree steady. Returns a row per node.
+    """
     work_dir = work_folder(spark, "id3_train_traits", work_dir)
     task, training, _ = _split_traits(spark, data_dir)
     nodes = grow_deep_trees(encode_rows(training, task), task, relative_threshold, progress_dir=f"{work_dir}/progress")
@@ -48,7 +62,11 @@ def id3_train_traits(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def classify_traits(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The whole job on the traits: split, quarantine invalid training rows, train, and give the confusion matrix."""
+    """The whole job on the traits: split, quarantine invalid training rows, train, and give the confusion matrix.
+
+    Returns a row per true and predicted verdict, with null for no prediction. Test rows may have dirty
+    traits.
+    """
     task, rows = _traits(spark, data_dir)
     work_dir = work_folder(spark, "classify_traits", work_dir)
     return classify_table(rows, task, "review_id", relative_threshold, work_dir)
@@ -57,7 +75,11 @@ def classify_traits(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def bagged_trait_forest(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, seed: int = DEFAULT_SEED, n_trees: int = 15
 ) -> DataFrame:
-    """Grow and store verdict trees on resamples of the training rows, and let them vote on the held-out rows."""
+    """Grow and store verdict trees on resamples of the training rows, and let them vote on the held-out rows.
+
+    Returns a row per clean test review with the winning verdict and its votes. All trees share one node
+    table.
+    """
     task, training, test = _split_traits(spark, data_dir)
     nodes = train_bagged_trees(training, task, "review_id", relative_threshold, n_trees, seed)
     stored = VersionedTable(spark, f"{work_folder(spark, 'bagged_trait_forest', work_dir)}/nodes").publish(nodes)
@@ -65,13 +87,20 @@ def bagged_trait_forest(
 
 
 def naive_bayes_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the held-out verdicts by naive Bayes, the mark that the verdict tree has to beat."""
+    """Predict the held-out verdicts by naive Bayes, the mark that the verdict tree has to beat.
+
+    Returns a row per clean test review with the likeliest verdict and its probability.
+    """
     task, training, test = _split_traits(spark, data_dir)
     return naive_bayes(training, test, task, keep=["review_id", "verdict"])
 
 
 def score_traits(spark: SparkSession, data_dir: str, model_name: str = VERDICT_MODEL) -> DataFrame:
-    """Score every row of the traits, clean or not, with a stored tree. Unjudged rows are neither right nor wrong."""
+    """Score every row of the traits, clean or not, with a stored tree. Unjudged rows are neither right nor wrong.
+
+    A row whose value has no branch stops at that split without a prediction. Traits off its path do not
+    matter.
+    """
     routed = saved_model(spark, data_dir, model_name).route(read_table(spark, data_dir, "review_traits"))
     is_correct = "IF(verdict IS NULL, NULL, prediction <=> verdict) AS is_correct"
     return routed.selectExpr("review_id", "node_id", "depth", "prediction", is_correct)
@@ -84,7 +113,11 @@ def node_row_counts(spark: SparkSession, data_dir: str, model_name: str = VERDIC
 
 
 def tree_rules(spark: SparkSession, data_dir: str, model_name: str = VERDICT_MODEL) -> DataFrame:
-    """Write the leaves of a stored tree as rules, rated on the judged rows."""
+    """Write the leaves of a stored tree as rules, rated on the judged rows.
+
+    Confidence is the share of a leaf's rows that it gets right, and lift is that over the share of its
+    verdict among all rows.
+    """
     judged = read_table(spark, data_dir, "review_traits").where("verdict IS NOT NULL")
     return inspection.leaf_rules(judged, saved_model(spark, data_dir, model_name), "verdict")
 
@@ -92,7 +125,11 @@ def tree_rules(spark: SparkSession, data_dir: str, model_name: str = VERDICT_MOD
 def prune_saved_tree(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, model_name: str = VERDICT_MODEL
 ) -> DataFrame:
-    """Prune a stored tree on the clean rows, store the result as a model, and return its nodes that rows reach."""
+    """Prune a stored tree on the clean rows, store the result as a model, and return its nodes that rows reach.
+
+    A split becomes a leaf wherever that makes no more errors, so the smaller tree is at least as
+    accurate on these rows.
+    """
     task, rows = _traits(spark, data_dir)
     pruned = inspection.prune_tree(clean_rows(rows, task), saved_model(spark, data_dir, model_name), task.target)
     nodes = VersionedTable(spark, f"{work_folder(spark, 'prune_saved_tree', work_dir)}/nodes")
@@ -103,7 +140,10 @@ def prune_saved_tree(
 def permutation_importance(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, model_name: str = VERDICT_MODEL
 ) -> DataFrame:
-    """Measure how much accuracy a stored tree loses when each trait is shuffled over the clean rows."""
+    """Measure how much accuracy a stored tree loses when each trait is shuffled over the clean rows.
+
+    Returns a row per trait. A trait that the tree never tests has an importance of exactly 0.
+    """
     task, rows = _traits(spark, data_dir)
     model = saved_model(spark, data_dir, model_name)
     importance = inspection.permutation_importance(rows, model, task, "review_id", seed)

@@ -9,7 +9,11 @@ from gainwood.sources.workspace import work_folder
 
 
 def refresh_labels(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Merge the latest vote totals into the stored feature table, and add the new reviews that now have votes."""
+    """Merge the latest vote totals into the stored feature table, and add the new reviews that now have votes.
+
+    The table is first made from the archive if it is missing. Returns it, a row per review, with the
+    update that set each label. Updates of unknown reviews are ignored.
+    """
     table = FeatureTable(spark, f"{work_folder(spark, 'refresh_labels', work_dir)}/features")
     table.create(read_table(spark, data_dir, "reviews"))
     table.merge(read_table(spark, data_dir, "vote_updates"), read_table(spark, data_dir, "new_reviews"))
@@ -17,7 +21,11 @@ def refresh_labels(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 
 def incremental_count_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Add the yearly loads of reviews that are still missing to the stored counts that trees are retrained from."""
+    """Add the yearly loads of reviews that are still missing to the stored counts that trees are retrained from.
+
+    Returns the table. A late review adds to the month it was written in, so the counts equal those of
+    the whole archive.
+    """
     table = CountTable(spark, f"{work_folder(spark, 'incremental_count_table', work_dir)}/counts")
     table.catch_up(read_table(spark, data_dir, "reviews"))
     return table.read()

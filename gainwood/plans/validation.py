@@ -22,7 +22,10 @@ def accuracy(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESH
 
 
 def accuracy_by_segment(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """Break hold-out accuracy down by marketplace and category, with subtotals and a majority baseline."""
+    """Break hold-out accuracy down by marketplace and category, with subtotals and a majority baseline.
+
+    ``level`` says which of the two columns a row is grouped by, since null is also a value of theirs.
+    """
     segments = ["marketplace", "product_category"]
     return segment_accuracy(holdout_cells(spark, data_dir, segments), HELPFULNESS, segments, threshold).selectExpr(
         "array('both', 'marketplace', 'category', 'all')[rolled_up] AS level",
@@ -36,7 +39,11 @@ def accuracy_by_segment(spark: SparkSession, data_dir: str, threshold: int = DEF
 
 
 def roc_curve(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """Show how well the leaves' shares of helpful reviews rank the held-out ones, with the area under the curve."""
+    """Show how well the leaves' shares of helpful reviews rank the held-out ones, with the area under the curve.
+
+    Returns a row per distinct score, with the helpful and unhelpful test rows that score at least as
+    high.
+    """
     leaves = grow_trees(holdout_cells(spark, data_dir), HELPFULNESS, threshold).where("kind != 'split'")
     return evaluation.roc_curve(
         with_test_counts(leaves, HELPFULNESS).selectExpr(
@@ -48,14 +55,20 @@ def roc_curve(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRES
 def bootstrap_accuracy(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, n_resamples: int = 200
 ) -> DataFrame:
-    """Put a standard error on hold-out accuracy by resampling customers, as one author's reviews are alike."""
+    """Put a standard error on hold-out accuracy by resampling customers, as one author's reviews are alike.
+
+    Returns one row. The tree stays fixed, and test rows without a customer are left out.
+    """
     scored = predict_holdout(split_features(spark, data_dir, ["customer_id"]), HELPFULNESS)
     estimate = evaluation.bootstrap_accuracy(scored.where("customer_id IS NOT NULL"), "customer_id", n_resamples, seed)
     return estimate.selectExpr("n_clusters AS n_customers", "n_rows AS n_test", "accuracy_pct", "std_error_pct")
 
 
 def cross_validation(spark: SparkSession, data_dir: str, n_folds: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Cross-validate the tree at the default and at a fine threshold, showing its accuracy and shape per fold."""
+    """Cross-validate the tree at the default and at a fine threshold, showing its accuracy and shape per fold.
+
+    Folds follow from the review id, so no copy of a test review is trained on.
+    """
     features = review_features(spark, data_dir, ["review_id"])
     return experiments.cross_validate(features, HELPFULNESS, "review_id", THRESHOLDS, n_folds, seed).select(
         "threshold", "fold", "n_train", "n_test", "root_attribute", "n_nodes", "n_correct", "accuracy_pct"
@@ -79,20 +92,29 @@ def threshold_sweep(
 
 
 def learning_curve(spark: SparkSession, data_dir: str, train_pcts: Sequence[int] = (1, 5, 10, 25, 50, 70)) -> DataFrame:
-    """Show how tree size and hold-out accuracy change as more of the reviews are used for training."""
+    """Show how tree size and hold-out accuracy change as more of the reviews are used for training.
+
+    Each training set contains the smaller ones, and all trees face the same test rows.
+    """
     features = review_features(spark, data_dir, ["review_id"])
     curve = experiments.learning_curve(features, HELPFULNESS, "review_id", THRESHOLDS, train_pcts)
     return curve.select("threshold", "train_pct", "n_train", "n_nodes", "n_correct", "accuracy_pct")
 
 
 def attribute_ablation(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """Train on every subset of the attributes, and count the right answers that each subset loses."""
+    """Train on every subset of the attributes, and count the right answers that each subset loses.
+
+    The empty subset gives a lone root, which is the majority baseline.
+    """
     trees = experiments.ablate_attributes(holdout_cells(spark, data_dir), HELPFULNESS, threshold)
     return trees.select("attributes", "n_nodes", "n_correct", "accuracy_pct", "n_lost")
 
 
 def yearly_backtest(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """Test on each year a tree that knows only the reviews written and exported before that year."""
+    """Test on each year a tree that knows only the reviews written and exported before that year.
+
+    Reviews that were exported late are thus not known too early. Undated reviews are left out.
+    """
     dated = review_features(spark, data_dir, ["review_date", "exported_at"]).where("review_date IS NOT NULL")
     trees = experiments.backtest_by_year(dated, HELPFULNESS, "review_date", "exported_at", threshold)
     return trees.select("test_year", "n_train", "n_test", "root_attribute", "n_nodes", "n_correct", "accuracy_pct")
