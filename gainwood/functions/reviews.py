@@ -13,16 +13,18 @@ FALLBACK_STARS = 5
 HELPFUL_CUTOFF = 0.5
 BODY_BOUNDS = (100, 300)
 
-_INTEGER = literal(r"\A[+-]?[0-9]+\z")
+_INTEGER = literal(r"\A[+-]?0*[0-9]{1,10}\z")
 
 
 def parse_int(text: str) -> str:
     """The value of an optional sign and ASCII digits that fit 32 bits; null for any other text.
 
-    A cast alone would accept padding. One byte has no room for padding, so the commonest values
-    skip the pattern.
+    A cast alone would accept padding, and one that fails costs an exception, some fifteen times the
+    usual work. So only text that is sure to fit is cast. Single digits, the commonest, skip the pattern.
     """
-    return f"IF(octet_length({text}) = 1 OR {text} RLIKE {_INTEGER}, try_cast({text} AS INT), NULL)"
+    is_digit = f"octet_length({text}) = 1 AND {text} >= '0' AND {text} <= '9'"
+    fits = f"{text} RLIKE {_INTEGER} AND try_cast({text} AS BIGINT) BETWEEN {-(2**31)} AND {2**31 - 1}"
+    return f"CASE WHEN {is_digit} THEN try_cast({text} AS INT) WHEN {fits} THEN try_cast({text} AS INT) END"
 
 
 def yes_no_flag(text: str) -> str:

@@ -55,8 +55,9 @@ def clean_rows(rows: DataFrame, task: Task, on_invalid: OnInvalid = "drop") -> D
 
 def invalid_rows(rows: DataFrame, task: Task) -> DataFrame:
     """The rows that are not clean, with the names of their ``invalid_columns`` joined by commas."""
-    columns = [*map(quote, rows.columns), f"{_invalid_columns(task)} AS invalid_columns"]
-    return _select_if(rows, task, f"NOT {_IS_CLEAN}", columns)
+    columns = [quote(name) for name in rows.columns]
+    invalid = _select_if(rows, task, f"NOT {_IS_CLEAN}", [*columns, "_codes", "_label"])
+    return invalid.selectExpr(*columns, f"{_invalid_columns(task)} AS invalid_columns")
 
 
 def encode_rows(rows: DataFrame, task: Task, keep: Sequence[str] = (), on_invalid: OnInvalid = "drop") -> DataFrame:

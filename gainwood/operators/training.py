@@ -60,10 +60,10 @@ def classify_table(
     ``nodes``. A test row needs only a declared class: a bad value harms it only on its own path.
     """
     spark = rows.sparkSession
+    rejected = keyed_split(invalid_rows(rows, task), key, seed=seed).where("is_train").drop("is_train")
+    VersionedTable(spark, f"{work_dir}/quarantine").publish(rejected)
     sides = keyed_split(rows, key, seed=seed)
-    training = sides.where("is_train").drop("is_train")
-    VersionedTable(spark, f"{work_dir}/quarantine").publish(invalid_rows(training, task))
-    nodes = grow_deep_trees(encode_rows(training, task), task, threshold).drop("tree")
+    nodes = grow_deep_trees(encode_rows(sides.where("is_train"), task), task, threshold).drop("tree")
     model = TreeModel(VersionedTable(spark, f"{work_dir}/nodes").publish(nodes))
     test = sides.where(f"NOT is_train AND {task.target.is_declared_sql()}")
     test = test.select(*map(quote, [*task.names, task.target.name]))

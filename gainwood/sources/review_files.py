@@ -27,7 +27,8 @@ MIN_FIELDS = FIELDS.index("review_body") + 1
 # If a file's name holds one of these characters, Spark's file stream reads the other files of its batch twice.
 WILDCARD = r"[*?{}\[\]\\]"
 
-_TRIMMED = r"trim(TRAILING '\t' FROM line)"
+# Trimming decodes the whole line, so it is kept for the few that need it.
+_TRIMMED = r"IF(endswith(line, '\t'), trim(TRAILING '\t' FROM line), line)"
 # Looks for the tab before the body instead of splitting, as filters and projections share no work.
 _IS_RECORD = rf"(octet_length(substring_index(line, '\t', {MIN_FIELDS - 1})) < octet_length({_TRIMMED}))"
 # Spark reports file names percent-encoded, but leaves "+" as it is.

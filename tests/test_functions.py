@@ -28,7 +28,8 @@ def test_yes_no_flag(spark, inputs, flag):
     [
         (["1", "+1", "01", "0" * 30 + "1"], 1),
         (["2", "3", "4", "0", "6", "-1", "2147483647", "-2147483648"], 2),
-        (["5", "abc", "1.0", " 1", "1 ", "1\n", "１", "2147483648", "+", ".", " ", "", None], 5),
+        (["5", "abc", "1.0", " 1", "1 ", "1\n", "１", "+", ".", " ", "", None], 5),
+        (["2147483648", "-2147483649", "9999999999", "1" + "0" * 30], 5),
     ],
 )
 def test_star_bucket(spark, inputs, bucket):
