@@ -22,9 +22,10 @@ def parse_int(text: str) -> str:
     A cast alone would accept padding, and one that fails costs an exception, some fifteen times the
     usual work. So only text that is sure to fit is cast. Single digits, the commonest, skip the pattern.
     """
-    is_digit = f"octet_length({text}) = 1 AND {text} >= '0' AND {text} <= '9'"
-    fits = f"{text} RLIKE {_INTEGER} AND try_cast({text} AS BIGINT) BETWEEN {-(2**31)} AND {2**31 - 1}"
-    return f"CASE WHEN {is_digit} THEN try_cast({text} AS INT) WHEN {fits} THEN try_cast({text} AS INT) END"
+    is_digit = f"octet_length({text}) = 1 AND contains('0123456789', {text})"
+    # A number fits if nothing but its sign is left above the lowest 31 bits.
+    fits = f"{text} RLIKE {_INTEGER} AND shiftright(try_cast({text} AS BIGINT), 31) IN (-1, 0)"
+    return f"IF(({is_digit}) OR ({fits}), try_cast({text} AS INT), NULL)"
 
 
 def yes_no_flag(text: str) -> str:
