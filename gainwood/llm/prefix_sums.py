@@ -1,0 +1,36 @@
+"""Running totals over groups of any size."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from gainwood.sources.workspace import materialize_rows
+
+
+def prefix_sum(
+    rows: DataFrame, name: str, value: Column, order: Sequence[Column | str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the earlier rows of the row's group. ``order`` must have no ties.
+
+    The rows are cut into ranges of even size, however large a group is. Each range sums its own
+    rows and adds the totals of the ranges before it. ``rows`` is read twice, so keep it narrow.
+    """
+    ranged = materialize_rows(
+        rows.repartitionByRange(*by, *order).withColumn("_range", F.struct(*by, F.spark_partition_id().alias("_id")))
+    )
+    earlier_ranges = Window.partitionBy(*(F.col("_range")[column] for column in by)).orderBy("_range._id")
+    earlier_rows = Window.partitionBy("_range").orderBy(*order)
+    totals = ranged.groupBy("_range").agg(F.sum(value).alias("_total"))
+    offsets = totals.select("_range", _sum_before(F.col("_total"), earlier_ranges).alias("_offset"))
+    summed = ranged.join(offsets, "_range").withColumn(name, F.col("_offset") + _sum_before(value, earlier_rows))
+    return summed.drop("_range", "_offset")
+
+
+def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``name``: the row's place in an order without ties, from 0."""
+    return prefix_sum(rows, name, F.lit(1), order)
+
+
+def _sum_before(value: Column, window: Window) -> Column:
+    return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
