@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gainwood.llm.exact_dedup import ExactDedup
+from gainwood.llm.line_dedup import dedup_lines
 from gainwood.llm.mixing import cyclic_weights, plan_mix
+from gainwood.llm.near_dedup import NearDedup
+from gainwood.llm.quality_classifier import QualityClassifier
 from gainwood.llm.quality_rules import QualityRules
 from gainwood.llm.sharding import assign_shards
+from gainwood.llm.tokenization import SentencePiece
+from gainwood.llm.toxicity import ToxicityClassifier
 from gainwood.sources.tables import table_path
 from gainwood.sources.workspace import work_folder
 from gainwood.streaming.replay import DEFAULT_BATCHES, files_per_batch
@@ -15,6 +20,7 @@ SCHEMAS = {
     "labels": "doc_id BIGINT, quality INT, toxic INT",
     "pages": "page_id BIGINT, url STRING, html STRING",
 }
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 N_SHARDS = 8
 MIX_WEIGHTS = (3, 1, 2)
@@ -69,3 +75,37 @@ def find_exact_copies(spark: SparkSession, data_dir: str, work_dir: str | None =
     job = ExactDedup(spark, table_path(data_dir, "documents"), work_folder(spark, "exact-copies", work_dir))
     job.start(files_per_batch(n_files, DEFAULT_BATCHES)).awaitTermination()
     return job.verdicts().selectExpr("doc_id", "keep_id", "group_size", "kept", "lower(hex(digest)) AS text_sha256")
+
+
+def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document its class of near copies, named by the one that stays, at a similarity of 0.8."""
+    classes = NearDedup().classes(read_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", "class_size", "kept")
+
+
+def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the runs of lines that occur earlier in the corpus, and where these were."""
+    return dedup_lines(read_table(spark, data_dir, "documents")).select("doc_id", "text", "removed_runs")
+
+
+def tokenize_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, their number, and whether decoding them gives the text back."""
+    encoded = SentencePiece(model_path).encode(read_table(spark, data_dir, "documents"))
+    return encoded.select("doc_id", "token_ids", "n_tokens", "round_trip")
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, from a network that has not seen the labels of the ``held_out`` third."""
+    return _fit_and_score(spark, data_dir, QualityClassifier, n_folds=3, held_out_fold=1)
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, from a model that has not seen the labels of the ``held_out`` fifth."""
+    return _fit_and_score(spark, data_dir, ToxicityClassifier, n_folds=5, held_out_fold=0)
+
+
+def _fit_and_score(spark: SparkSession, data_dir: str, classifier: type, n_folds: int, held_out_fold: int) -> DataFrame:
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = f"crc32(CAST(doc_id AS STRING)) % {n_folds} <=> {held_out_fold}"
+    scored = classifier.fit(docs, labels.where(f"NOT {held_out}")).score(docs)
+    return scored.selectExpr("doc_id", f"{held_out} AS held_out", "score", "predicted")

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 2**19
 
+# What a row counts for besides its content, so that a slice of tiny texts is bounded too.
+_ROW_BYTES = 8
+
 
 def text_udf(kernel: Callable[[pa.Array], pa.Array], return_type: str, slice_bytes: int = SLICE_BYTES):
     """A column function that hands the kernel a slice of whole texts at a time, which bounds its memory."""
@@ -22,8 +25,9 @@ def text_udf(kernel: Callable[[pa.Array], pa.Array], return_type: str, slice_byt
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Consecutive slices that hold at most ``max_bytes`` besides their first text."""
-    return (texts[part] for part in spans(pc.binary_length(texts).fill_null(0).to_numpy() + 1, max_bytes))
+    """Consecutive slices that hold at most ``max_bytes`` besides their first text. Lists of tokens count their items."""
+    lengths = texts.value_lengths() if pa.types.is_nested(texts.type) else pc.binary_length(texts)
+    return (texts[part] for part in spans(lengths.fill_null(0).to_numpy() + _ROW_BYTES, max_bytes))
 
 
 def spans(sizes: np.ndarray, limit: int) -> Iterator[slice]:
