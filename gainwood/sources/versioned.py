@@ -60,6 +60,10 @@ class VersionedTable:
             raise FileNotFoundError(f"{self._folder.path} holds no complete version")
         return self._spark.read.parquet(version.path)
 
+    def read_all(self) -> DataFrame:
+        """The rows of all versions, for a table whose versions add to each other. It needs a declared schema."""
+        return self._spark.read.schema(self._schema).parquet(*(version.path for version in self.history()))
+
     def publish(
         self,
         rows: DataFrame,

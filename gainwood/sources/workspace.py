@@ -31,8 +31,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_rows(frame: DataFrame) -> DataFrame:
+def materialize_rows(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """``materialize`` for a frame that grows with the data. As Parquet it is smaller and faster to read again."""
     path = work_folder(frame.sparkSession, "rows")
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
