@@ -10,9 +10,9 @@ from gainwood.llm.line_dedup import dedup_lines
 from gainwood.llm.mixing import emit_mix
 from gainwood.llm.near_dedup import NearDedup
 from gainwood.llm.quality_rules import QualityRules
-from gainwood.llm.scratch import Scratch
 from gainwood.llm.tokenization import SentencePiece
 from gainwood.operators.frames import extend
+from gainwood.sources.scratch import Scratch
 from gainwood.sources.workspace import materialize_rows
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from gainwood.functions.sql import quote
 from gainwood.llm.corpus import Corpus
 from gainwood.llm.kernels.texts import text_udf
-from gainwood.llm.scratch import Scratch
 from gainwood.operators.frames import extend, summarize
+from gainwood.sources.scratch import Scratch
 
 
 class Examples(NamedTuple):
@@ -23,7 +23,9 @@ class Examples(NamedTuple):
     prior: float
 
 
-def draw_examples(docs: DataFrame, labels: DataFrame, target: str, max_rows: int, max_bytes: int, seed: int) -> Examples:
+def draw_examples(
+    docs: DataFrame, labels: DataFrame, target: str, max_rows: int, max_bytes: int, seed: int
+) -> Examples:
     """A seeded sample in which either class has at most half of ``max_rows`` and half of ``max_bytes``.
 
     ``labels`` has ``doc_id`` and the column ``target``. A label other than 0 or 1, a null ``doc_id`` and
@@ -37,8 +39,8 @@ def draw_examples(docs: DataFrame, labels: DataFrame, target: str, max_rows: int
         labelled = scratch.store(labelled.selectExpr("row_id", "label", f"xxhash64({seed}L, doc_id) AS draw"))
         prior = labelled.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()[0]
         zeros, ones = (labelled.where(f"label = {k}").orderBy("draw", "row_id").limit(max_rows // 2) for k in (0, 1))
-        texts = corpus.select("make_valid_utf8(coalesce(text, '')) AS text").join(F.broadcast(zeros.union(ones)), "row_id")
-        drawn = scratch.store(extend(texts, size="octet_length(text)")).where(f"size <= {max_bytes // 2}")
+        texts = extend(corpus.select("make_valid_utf8(coalesce(text, '')) AS text"), size="octet_length(text)")
+        drawn = scratch.store(texts.join(F.broadcast(zeros.union(ones)), "row_id")).where(f"size <= {max_bytes // 2}")
         # The window sees the sizes of at most max_rows rows.
         filled = extend(drawn.drop("text"), filled="sum(size) OVER (PARTITION BY label ORDER BY draw, row_id)")
         fitting = F.broadcast(filled.where(f"filled <= {max_bytes // 2}").select("row_id"))

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from gainwood.llm.scratch import Scratch
 from gainwood.operators.frames import extend, summarize
 from gainwood.operators.joins import lookup
+from gainwood.sources.scratch import Scratch
 
 
 class Components:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gainwood.llm.corpus import Corpus, locate
-from gainwood.llm.scratch import Scratch
 from gainwood.operators.frames import extend, summarize
 from gainwood.operators.joins import lookup, salted_lookup
+from gainwood.sources.scratch import Scratch
 from gainwood.sources.versioned import VersionedTable
 from gainwood.sources.workspace import materialize_rows
 from gainwood.streaming.job import LARGE_STATE, StreamJob
@@ -68,11 +68,11 @@ class ExactDedup(StreamJob):
         return self._start(writer.foreachBatch(self._record), LARGE_STATE)
 
     def ledger(self) -> DataFrame:
-        """Every row read so far: its locator ``row_id``, ``doc_id``, ``digest``, ``anchor`` and that row's ``first_id``.
+        """Every row read so far: its locator ``row_id``, ``doc_id``, ``digest``, and its ``anchor``'s ``first_id``.
 
         ``variant`` is null unless the text differs from the anchor's, and then holds the text.
         """
-        return self.spark.read.schema(_LEDGER).parquet(*(batch.path for batch in self._ledger.history()))
+        return self._ledger.read_all()
 
     def verdicts(self) -> DataFrame:
         """Every row of the ledger with its group's ``keep_id`` and ``group_size``, and whether it is ``kept``."""

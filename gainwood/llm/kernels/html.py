@@ -32,7 +32,7 @@ class Page(NamedTuple):
 
 def read_page(html: str) -> Page:
     """Tags need not be closed or properly nested."""
-    parts = _MARKUP.split(_OVERLONG_REFERENCE.sub("�", html))
+    parts = _MARKUP.split(_OVERLONG_REFERENCE.sub("\ufffd", html))
     blocks, title, metas, links = [[parts[0]]], None, [], []
     anchors, anchor_text = [], []
     for hidden, content, tag, attributes, text in zip(*(parts[group::5] for group in range(1, 6))):

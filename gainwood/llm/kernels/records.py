@@ -112,7 +112,7 @@ def decode_text(response: Message, content: bytes) -> str:
         raise ValueError(f"unsupported content encoding {coding}")
     declared = _CHARSET.search((response.get("Content-Type") or "").encode() + b" " + content[:_DECLARATION_BYTES])
     try:
-        return content.decode(declared[1].decode() if declared else "utf-8", "replace").removeprefix("﻿")
+        return content.decode(declared[1].decode() if declared else "utf-8", "replace").removeprefix("\ufeff")
     except (LookupError, UnicodeError):
         return content.decode("utf-8-sig", "replace")
 

@@ -25,7 +25,7 @@ def text_udf(kernel: Callable[[pa.Array], pa.Array], return_type: str, slice_byt
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Consecutive slices that hold at most ``max_bytes`` besides their first text. Lists of tokens count their items."""
+    """Consecutive slices that hold at most ``max_bytes`` besides their first text. A list counts its items."""
     lengths = texts.value_lengths() if pa.types.is_nested(texts.type) else pc.binary_length(texts)
     return (texts[part] for part in spans(lengths.fill_null(0).to_numpy() + _ROW_BYTES, max_bytes))
 

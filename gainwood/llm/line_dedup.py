@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from gainwood.functions.sql import let, struct
 from gainwood.llm.corpus import Corpus
-from gainwood.llm.prefix_sums import prefix_sum
-from gainwood.llm.scratch import Scratch
 from gainwood.llm.suffix_array import SuffixArray
 from gainwood.operators.frames import extend, summarize
 from gainwood.operators.joins import salted_lookup
+from gainwood.operators.prefix_sums import prefix_sum
+from gainwood.sources.scratch import Scratch
 from gainwood.sources.workspace import materialize_rows
 
 _LINES = r"split(text, '\n')"

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from gainwood.functions.draws import DEFAULT_SEED
 from gainwood.functions.sql import literal, literal_array
 from gainwood.llm.corpus import Corpus
-from gainwood.llm.prefix_sums import number_rows, prefix_sum
 from gainwood.operators.frames import extend, summarize
 from gainwood.operators.joins import group_key, lookup
+from gainwood.operators.prefix_sums import number_rows, prefix_sum
 from gainwood.sources.workspace import materialize_rows
 
 _WORD = r"[^\x20\x09-\x0D]+"

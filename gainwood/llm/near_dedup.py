@@ -11,9 +11,9 @@ from gainwood.llm.components import Components
 from gainwood.llm.corpus import Corpus
 from gainwood.llm.kernels import minhash
 from gainwood.llm.kernels.texts import text_udf
-from gainwood.llm.scratch import Scratch
 from gainwood.operators.frames import extend, summarize
 from gainwood.operators.joins import salted_lookup
+from gainwood.sources.scratch import Scratch
 from gainwood.sources.workspace import materialize_rows
 
 # The members of a bucket that one task compares with the bucket's outsiders.
@@ -93,7 +93,7 @@ class NearDedup:
         return components
 
     def _verify(self, candidates: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
-        """The links among pairs of a member and an ``other``. Sketches spare hopeless pairs the fetch of their texts."""
+        """The links among pairs of a member and an ``other``. Hopeless pairs are screened out by sketch."""
         plausible = candidates.where(self._sketches_agree()).selectExpr("node AS a", "other.node AS b")
         pairs = scratch.store(plausible.distinct())
         pairs = salted_lookup(pairs, texts.toDF("a", "text_a"), "a", "b")

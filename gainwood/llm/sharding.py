@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from gainwood.functions.draws import DEFAULT_SEED
 from gainwood.functions.sql import let
 from gainwood.llm.corpus import Corpus
-from gainwood.llm.prefix_sums import number_rows
 from gainwood.operators.frames import extend
+from gainwood.operators.prefix_sums import number_rows
 from gainwood.sources.workspace import materialize_rows
 
 

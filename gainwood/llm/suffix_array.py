@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from gainwood.llm.kernels import intervals
-from gainwood.llm.scratch import Scratch
 from gainwood.operators.frames import extend, summarize
 from gainwood.operators.joins import DEFAULT_SALTS, salted_lookup
+from gainwood.sources.scratch import Scratch
 
 # How many ranks make a block when intervals are merged, and how many blocks make one of the next pass.
 BLOCK_SIZE = 2048
@@ -73,9 +73,9 @@ class SuffixArray:
         blocks = summarize(pairs, ["rank", "block"], n="sum(n)").selectExpr(
             "rank", "block", "rank + sum(n) OVER (PARTITION BY rank ORDER BY block) - n AS base"
         )
-        smaller = "sum(n) OVER (PARTITION BY rank, block ORDER BY next RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        smaller = "PARTITION BY rank, block ORDER BY next RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         ranks = pairs.join(blocks, ["rank", "block"]).selectExpr(
-            "rank", "next", "salt", f"base + coalesce({smaller}, 0) AS doubled"
+            "rank", "next", "salt", f"base + coalesce(sum(n) OVER ({smaller}), 0) AS doubled"
         )
         ranked = suffixes.join(ranks, ["rank", "next", "salt"])
         ranked = ranked.selectExpr("position", "start", "stop", "symbol", "doubled AS rank")

@@ -39,7 +39,7 @@ def odd_rows(first_id: int = 9000) -> list[tuple]:
         row(first_id + 2, " \t\n\x0b\r\n"),
         row(None, prose(8999)),
         row(None, None, None, None),
-        row(first_id + 3, "naïve 語 😀 a b " + prose(9003), None, None),
+        row(first_id + 3, "naïve 語 😀 a\u00a0b " + prose(9003), None, None),
         row(first_id + 4, "\n".join(prose(90_000 + line, 40) for line in range(3000))),
         *[row(first_id + 5, prose(9005))] * 3,
         row(first_id + 5, prose(9006)),

@@ -75,7 +75,8 @@ def test_the_sample_is_bounded_and_takes_only_sound_labels(spark):
     labels = labels_of(spark, "good", [*((n, int(n < 3)) for n in range(80)), (0, 1), (100, 1), *unsound])
     examples = draw_examples(docs, labels, "good", max_rows=20, max_bytes=160, seed=1)
     assert sorted(examples.labels) == [0] * 8 + [1] * 3
-    assert all(int(text) < 80 and (int(text) < 3) == label for text, label in zip(examples.texts.tolist(), examples.labels))
+    for text, label in zip(examples.texts.to_pylist(), examples.labels):
+        assert int(text) < 80 and (int(text) < 3) == label
     assert examples.prior == pytest.approx(5 / 83)
     assert len(draw_examples(docs, labels, "good", max_rows=6, max_bytes=10**6, seed=1).labels) == 6
 
@@ -95,7 +96,8 @@ def test_the_quality_network_sees_junk_at_the_very_end(spark):
 
 def test_unseen_misspellings_are_caught(spark):
     rows = [row(n, chat(n, *[INSULTS[n % 3]] * 2) if n % 4 == 0 else chat(n)) for n in range(400)]
-    classifier = ToxicityClassifier.fit(frame(spark, rows), labels_of(spark, "toxic", [(n, n % 4 == 0) for n in range(400)]))
+    labels = labels_of(spark, "toxic", [(n, n % 4 == 0) for n in range(400)])
+    classifier = ToxicityClassifier.fit(frame(spark, rows), labels)
     misspelt = [row(n, chat(n, "nincompooop", "BLOCKHED!", "fuzwhiffer")) for n in range(500, 520)]
     unseen = [*misspelt, *(row(n, chat(n)) for n in range(500, 520)), *odd_rows()]
     found = collect(classifier.score(frame(spark, unseen, clashing=["score", "predicted"])))

@@ -6,7 +6,7 @@ import pyarrow as pa
 
 from gainwood.llm import suffix_array
 from gainwood.llm.line_dedup import dedup_lines
-from gainwood.llm.scratch import Scratch
+from gainwood.sources.scratch import Scratch
 from tests.compare import assert_rows
 from tests.llm.documents import collect, frame, odd_rows, prose, row
 

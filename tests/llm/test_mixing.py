@@ -15,8 +15,8 @@ def weights_of(spark, weights: dict):
 
 
 def test_weights_repeat_over_sources_in_code_point_order_with_null_last(spark):
-    docs = frame(spark, [row(1, "", source=source) for source in (None, "b", "Z", "😀", "￮", "b")])
-    assert_rows(cyclic_weights(docs, (3, 1, 2)), [("Z", 3.0), ("b", 1.0), ("￮", 2.0), ("😀", 3.0), (None, 1.0)])
+    docs = frame(spark, [row(1, "", source=source) for source in (None, "b", "Z", "😀", "\uffee", "b")])
+    assert_rows(cyclic_weights(docs, (3, 1, 2)), [("Z", 3.0), ("b", 1.0), ("\uffee", 2.0), ("😀", 3.0), (None, 1.0)])
 
 
 def test_what_a_full_source_cannot_give_is_shared_out_until_none_is_over(spark):

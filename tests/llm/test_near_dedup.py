@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from gainwood.llm.components import Components
 from gainwood.llm.kernels.minhash import prob_minhash, probability_jaccard, shingle_bags
 from gainwood.llm.near_dedup import NearDedup
-from gainwood.llm.scratch import Scratch
+from gainwood.sources.scratch import Scratch
 from tests.compare import assert_rows
 from tests.llm.documents import collect, frame, odd_rows, prose, row, words_of
 
@@ -87,7 +87,8 @@ def test_classes_equal_those_of_comparing_all_pairs(spark):
     rows.sort(key=lambda values: (values[0] is None, values[0]))
     bags = [shingles(text, 5) for _, text, *_ in rows]
     pairs = combinations(range(len(rows)), 2)
-    roots = smallest_reachable(len(rows), [(a, b) for a, b in pairs if similarity_by_hand(bags[a], bags[b]) > 0.7999999])
+    links = [(a, b) for a, b in pairs if round(similarity_by_hand(bags[a], bags[b]), 9) >= 0.8]
+    roots = smallest_reachable(len(rows), links)
     assert 30 < len(set(roots)) < len(rows) - 30
 
     found = collect(NearDedup().classes(frame(spark, rows[::-1], clashing=["kept", "class_id", "node"])))

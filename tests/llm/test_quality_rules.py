@@ -34,7 +34,7 @@ def table_like(seed: int) -> str:
 
 
 @settings(deadline=None)
-@given(st.lists(st.none() | st.text("ab#é😀 \x1c  \n\n\t\r\x0b", max_size=60), min_size=1, max_size=6))
+@given(st.lists(st.none() | st.text("ab#é😀\u00a0\x1c  \n\n\t\r\x0b", max_size=60), min_size=1, max_size=6))
 def test_counts_equal_those_made_by_hand(texts):
     assert count_signals(pa.array(texts, pa.string())).to_pylist() == list(map(count_by_hand, texts))
 

@@ -37,7 +37,7 @@ def library(model_path):
 def test_the_suffix_array_finds_every_occurrence(text, parts):
     patterns = sorted({text[part] or "b" for part in parts} | {"ab"})
     starts, found = Patterns([pattern.encode() for pattern in patterns]).find(np.frombuffer(text.encode(), np.uint8))
-    expected = [(at, n) for at in range(len(text)) for n, pattern in enumerate(patterns) if text.startswith(pattern, at)]
+    expected = [(at, n) for at in range(len(text)) for n, sought in enumerate(patterns) if text.startswith(sought, at)]
     assert sorted(zip(starts.tolist(), found.tolist())) == expected
 
 

@@ -28,8 +28,9 @@ def sha1(content: bytes) -> str:
 
 def record(block: bytes, kind: str = "response", more: str = "") -> bytes:
     head = (
-        f"WARC/1.0\r\nWARC-Type: {kind}\r\nwarc-record-id: <urn:test:{len(block)}>\r\nWARC-Date: 2020-02-02T00:00:00Z\r\n"
-        f"WARC-Target-URI: http://example.com/é\r\n{more}Content-Length: {len(block)}\r\n\r\n"
+        f"WARC/1.0\r\nWARC-Type: {kind}\r\nwarc-record-id: <urn:test:{len(block)}>\r\n"
+        "WARC-Date: 2020-02-02T00:00:00Z\r\nWARC-Target-URI: http://example.com/é\r\n"
+        f"{more}Content-Length: {len(block)}\r\n\r\n"
     )
     return head.encode() + block + b"\r\n\r\n"
 
@@ -75,7 +76,7 @@ def test_both_records_refer_to_the_response_and_keep_its_headers_and_digests():
     [
         ("Content-Type: text/plain; charset=ISO-8859-1", b"<b>\xe9\r\n\r\n", "<b>é\r\n\r\n"),
         ("Content-Type: text/html", b"<meta charset='koi8-r'>\xc4\xc1", "да"),
-        ("Content-Type: text/html; charset=nonsense", b"\xc3\xa9\xff", "é�"),
+        ("Content-Type: text/html; charset=nonsense", b"\xc3\xa9\xff", "é\ufffd"),
         ("Content-Type: text/html\r\nTransfer-Encoding: chunked", b"3\r\n<p>\r\n2;x\r\nhi\r\n0\r\n\r\n", "hi"),
         ("Content-Type: text/html\r\nTransfer-Encoding: chunked", b"<p>joined already", "joined already"),
         ("Content-Type: text/html\r\nContent-Encoding: gzip", gzip.compress(b"<p>hi", mtime=0), "hi"),
@@ -137,7 +138,8 @@ def test_files_make_the_round_trip(spark, tmp_path):
 
 def test_odd_rows_and_clashing_columns(spark):
     raw = record(response(PAGE.encode()))
-    records = spark.createDataFrame(pa.table({"a.b": [1, 1, None, 3], "Problem": [0] * 4, "record": [raw, raw, None, b""]}))
+    columns = {"a.b": [1, 1, None, 3], "Problem": [0] * 4, "record": [raw, raw, None, b""]}
+    records = spark.createDataFrame(pa.table(columns))
     found = build_derivatives(records).collect()
     assert found[:2] == found[2:4]
     assert [(doc["a.b"], doc.problem is None) for doc in found] == [(1, True)] * 4 + [(None, False), (3, False)]
