@@ -89,6 +89,14 @@ def split_node(task: Task, threshold: int | str, node: str, tables: str, gains:
     )
 
 
+def extended_route(route: str, unused: str, member_unused: str, place: str) -> str:
+    """The route of the member at a place in the array of ``split_node``, from that of the node that was split.
+
+    A *route* is the way from the root as numbers: for each move, the attribute's position and the value's.
+    """
+    return f"IF({place} = 0, {route}, concat({route}, array_except({unused}, {member_unused}), array({place} - 1)))"
+
+
 def _new_node(task: Task, threshold: int | str, counts: str, unused: str, **place: str) -> str:
     """A node that the stopping rule has made empty, a leaf or an open split."""
     classes = literal_array(task.target.texts, "STRING")

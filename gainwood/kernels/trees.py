@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from gainwood.kernels.arrays import from_bytes, nest, to_bytes, to_lists, to_matrix
+from gainwood.kernels.arrays import from_bytes, to_bytes, to_lists, to_matrix
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -23,6 +23,14 @@ class FlatTrees(NamedTuple):
     n_classes: int
 
 
+class Targets(NamedTuple):
+    """The nodes that one pass counts. ``trees`` holds just the ways to them, and its outcomes index ``node_ids``."""
+
+    trees: FlatTrees
+    tree_ids: np.ndarray  # ascending, in the order of the roots
+    node_ids: np.ndarray
+
+
 def walk(trees: FlatTrees, codes: np.ndarray, row: np.ndarray, tree: np.ndarray) -> np.ndarray:
     """The outcome of each given row of ``codes`` in the tree that is given with it."""
     position = trees.roots[tree]
@@ -36,40 +44,39 @@ def walk(trees: FlatTrees, codes: np.ndarray, row: np.ndarray, tree: np.ndarray)
 
 
 def pack_blocks(n_classes: int, batches: Batches) -> Batches:
-    """Turn each batch of ``codes``, ``label`` and ``weights`` into one row: a compact ``block`` of them,
-    its ``n_rows``, and the weighted ``class_counts`` of every tree.
+    """Turn each batch of ``codes``, ``label``, ``weights`` and ``first_tree`` into one row: a compact ``block``
+    of them, its ``n_rows``, and the weighted ``class_counts`` of every tree.
     """
     for batch in batches:
         codes, label, weights = to_matrix(batch["codes"]), batch["label"].to_numpy(), to_matrix(batch["weights"])
         class_counts = weights.T @ np.eye(n_classes, dtype=np.int64)[label]
-        block = to_bytes(codes, label, weights)
+        block = to_bytes(codes, label, weights, batch["first_tree"].to_numpy())
         yield pa.record_batch({"block": [block], "n_rows": [len(batch)], "class_counts": [class_counts.tolist()]})
 
 
-def count_tables(trees: FlatTrees, batches: Batches) -> Batches:
-    """Add the rows of blocks up by outcome, value and class, and yield flat ``counts`` for each outcome ``slot``."""
-    counts = _no_counts(trees)
+def count_tables(targets: Targets, batches: Batches) -> Batches:
+    """Add the rows of blocks up, and yield the ``class_counts`` of each ``node_id`` and ``value`` that they reach.
+
+    The values of all attributes are numbered in one sequence.
+    """
+    trees = targets.trees
+    counts = np.zeros((len(targets.node_ids), trees.n_values.sum(), trees.n_classes), np.int64)
     first_value = trees.n_values.cumsum() - trees.n_values
-    for codes, label, weights in (from_bytes(block.as_py()) for batch in batches for block in batch["block"]):
-        row, tree = np.nonzero(weights)
+    for block in (block.as_py() for batch in batches for block in batch["block"]):
+        codes, label, weights, first_tree = from_bytes(block)
+        row, nth_tree = np.nonzero(weights)
+        tree_id = first_tree.astype(np.int64)[row] + nth_tree
+        tree = targets.tree_ids[:-1].searchsorted(tree_id)
         slot = walk(trees, codes, row, tree)
-        row, tree, slot = row[slot >= 0], tree[slot >= 0], slot[slot >= 0]
+        counted = (slot >= 0) & (targets.tree_ids[tree] == tree_id)
+        row, nth_tree, slot = row[counted], nth_tree[counted], slot[counted]
         entry = (first_value + codes) * trees.n_classes + label[:, None]
-        index = slot[:, None] * counts.shape[1] + entry[row]
-        np.add.at(counts.reshape(-1), index.ravel(), weights[row, tree].astype(np.int64).repeat(codes.shape[1]))
-    (slots,) = np.nonzero(counts.any(axis=1))
-    yield pa.record_batch({"slot": slots, "counts": to_lists(counts[slots])})
-
-
-def merge_tables(trees: FlatTrees, nodes: pa.Array, batches: Batches) -> Batches:
-    """Add up what ``count_tables`` yields, and yield the ``node`` of each slot with its nested ``tables``."""
-    counts = _no_counts(trees)
-    for batch in batches:
-        for slot, partial_counts in zip(batch["slot"].to_numpy(), to_matrix(batch["counts"])):
-            counts[slot] += partial_counts
-    (slots,) = np.nonzero(counts.any(axis=1))
-    tables = nest(to_lists(counts[slots].reshape(-1, trees.n_classes)), np.tile(trees.n_values, len(slots)))
-    yield pa.record_batch({"node": nodes.take(slots), "tables": nest(tables, np.full(len(slots), len(trees.n_values)))})
+        index = slot[:, None] * counts[0].size + entry[row]
+        np.add.at(counts.reshape(-1), index.ravel(), weights[row, nth_tree].astype(np.int64).repeat(codes.shape[1]))
+    slots, values = np.nonzero(counts.any(axis=2))
+    yield pa.record_batch(
+        {"node_id": targets.node_ids[slots], "value": values, "class_counts": to_lists(counts[slots, values])}
+    )
 
 
 def count_votes(trees: FlatTrees, batches: Batches) -> Batches:
@@ -92,7 +99,3 @@ def count_swapped_hits(trees: FlatTrees, batches: Batches) -> Batches:
         )
         totals = {"n_rows": np.full_like(positions, len(batch)), "n_correct": np.full_like(positions, n_correct)}
         yield pa.record_batch({"position": positions, **totals, "n_correct_swapped": n_swapped})
-
-
-def _no_counts(trees: FlatTrees) -> np.ndarray:
-    return np.zeros((trees.outcome.max() + 1, trees.n_values.sum() * trees.n_classes), np.int64)

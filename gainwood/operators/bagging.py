@@ -7,12 +7,18 @@ from pyspark.sql import DataFrame
 from gainwood.functions.draws import DEFAULT_SEED, poisson
 from gainwood.functions.information import majority
 from gainwood.functions.sql import array, literal_array, quote
+from gainwood.operators.counts import class_counts_sql
 from gainwood.operators.deep_trees import Threshold, grow_deep_trees
-from gainwood.operators.domains import encode_rows
+from gainwood.operators.domains import clean_rows, encode_rows
 from gainwood.operators.encoded import cast_votes
-from gainwood.operators.frames import collect_small, spread
-from gainwood.operators.tree import MAX_NODES, STRUCTURE
-from gainwood.task import Task
+from gainwood.operators.frames import extend, for_each, spread, summarize
+from gainwood.operators.model import TreeModel
+from gainwood.operators.tree import STRUCTURE
+from gainwood.sources.workspace import materialize_rows
+from gainwood.task import Attribute, Task
+
+# The most nodes that are sent to every task, as 16 MB of arrays.
+MAX_SHIPPED_NODES = 500_000
 
 
 def train_bagged_trees(
@@ -29,14 +35,26 @@ def train_bagged_trees(
 def predict_by_vote(rows: DataFrame, nodes: DataFrame, task: Task, keep: Sequence[str]) -> DataFrame:
     """For every clean row the columns in ``keep``, the ``prediction`` that most trees make, and its ``n_votes``.
 
-    A tree abstains at an empty node. A tie goes to the class that sorts first.
+    A tree abstains at an empty node. A tie goes to the class that sorts first. A forest that is too
+    large to send to the tasks is joined to the rows instead.
     """
-    forest = [row.asDict() for row in collect_small(nodes.select(*STRUCTURE, "prediction"), MAX_NODES, "nodes")]
     kept = [quote(name) for name in keep]
-    voted = cast_votes(spread(encode_rows(rows, task, kept)), task, forest)
+    if nodes.count() <= MAX_SHIPPED_NODES:
+        forest = nodes.select(*STRUCTURE, "prediction").toArrow().to_pylist()
+        voted = cast_votes(spread(encode_rows(rows, task, kept)), task, forest)
+    else:
+        voted = _vote_by_joins(rows, nodes, task, keep)
     classes = sorted(task.target.values)
     votes = array(f"votes[{task.target.values.index(label)}]" for label in classes)
     winner = majority(f"CAST({votes} AS ARRAY<BIGINT>)", literal_array(classes, task.target.data_type))
     return voted.selectExpr(
         *kept, f"IF(array_max(votes) > 0, {winner}, NULL) AS prediction", "int(array_max(votes)) AS n_votes"
     )
+
+
+def _vote_by_joins(rows: DataFrame, nodes: DataFrame, task: Task, keep: Sequence[str]) -> DataFrame:
+    needed = clean_rows(rows, task).select(*map(quote, dict.fromkeys([*keep, *task.names])))
+    numbered = materialize_rows(extend(needed, _voter="monotonically_increasing_id()"))
+    trees = [tree for (tree,) in nodes.select("tree").distinct().collect()]
+    routed = TreeModel(nodes, by=["tree"]).route(for_each(numbered, "tree", trees))
+    return summarize(routed, ["_voter", *keep], votes=class_counts_sql(Attribute("prediction", task.target.texts)))

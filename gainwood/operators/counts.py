@@ -7,7 +7,7 @@ so a group that holds most of the rows costs no more to shuffle than any other.
 """
 
 from collections.abc import Iterable, Sequence
-from itertools import product
+from itertools import islice, product
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +16,7 @@ from gainwood.functions.sql import array, as_text, constant, literal, literal_ar
 from gainwood.operators.frames import extend, named, stack_as_text, summarize
 from gainwood.task import Attribute, Task
 
-# The most cells that a task may have for operators that list them all or hold them in one row.
+# The most cells that are held in one row. A task with more is trained level by level.
 MAX_CELLS = 1024
 
 _COUNT_COLUMNS = ("class_counts", "test_counts")
@@ -73,22 +73,23 @@ def merge_counts(counts: DataFrame, target: Attribute, by: Sequence[str] = ()) -
     return summarize(counts, by, **{name: summed_counts_sql(target, name) for name in count_columns(counts)})
 
 
-def require_few_cells(task: Task) -> None:
-    """Refuse a task whose cells are too many to list."""
-    if task.n_cells > MAX_CELLS:
-        raise ValueError(f"the task has {task.n_cells} cells, and this operator takes at most {MAX_CELLS}")
+def declared_cells_sql(task: Task, limit: int | None = None) -> str:
+    """An array of a struct for every combination of attribute values, or for the first ``limit``."""
+    if (limit or task.n_cells) > MAX_CELLS:
+        raise ValueError(f"the task has {task.n_cells} cells, and at most {MAX_CELLS} can be listed")
+    combinations = islice(product(*(attribute.values for attribute in task.attributes)), limit)
+    fields = ", ".join(f"{quote(attribute.name)}: {attribute.data_type}" for attribute in task.attributes)
+    return constant([dict(zip(task.names, values)) for values in combinations], f"ARRAY<STRUCT<{fields}>>")
 
 
 def with_empty_cells(cells: DataFrame, task: Task, by: Sequence[str] = ()) -> DataFrame:
     """Add a row of zero counts for every declared cell of every group, so that sums cover absent values."""
-    require_few_cells(task)
-    combinations = product(*(attribute.values for attribute in task.attributes))
-    fields = ", ".join(f"{quote(attribute.name)}: {attribute.data_type}" for attribute in task.attributes)
-    declared = constant([dict(zip(task.names, values)) for values in combinations], f"ARRAY<STRUCT<{fields}>>")
-    groups = cells.select(*map(quote, by)).distinct() if by else cells.sparkSession.range(0, 1, numPartitions=1)
-    zeros = (f"{no_counts_sql(task.target)} AS {name}" for name in count_columns(cells))
-    empty_cells = groups.selectExpr(*map(quote, by), f"inline({declared})", *zeros)
-    return cells.unionByName(empty_cells, allowMissingColumns=True)
+    return _with_zeros(cells, task, by, declared_cells_sql(task))
+
+
+def with_an_empty_cell(cells: DataFrame, task: Task) -> DataFrame:
+    """Add one row of zero counts, so that every setting of an experiment gets a tree even without any rows."""
+    return _with_zeros(cells, task, (), declared_cells_sql(task, limit=1))
 
 
 def count_values(cells: DataFrame, task: Task, by: Sequence[str] = ()) -> DataFrame:
@@ -108,6 +109,12 @@ def weighted_rows(counts: DataFrame, target: Attribute, column: str = "class_cou
     return counts.selectExpr("*", classes)
 
 
+def holdout_rows(cells: DataFrame, target: Attribute) -> DataFrame:
+    """``weighted_rows`` for hold-out cells, with ``n_train`` and ``n_test``."""
+    by_class = f"arrays_zip({target.domain_sql()}, class_counts, test_counts)"
+    return cells.selectExpr("*", f"inline({by_class}) AS ({quote(target.name)}, n_train, n_test)")
+
+
 def class_distribution(counts: DataFrame, target: Attribute) -> DataFrame:
     """For every group and class its ``n_rows``, the group's ``n_group``, and their ratio ``share``."""
     return weighted_rows(counts, target).selectExpr(
@@ -141,5 +148,12 @@ def possible_nodes(cells: DataFrame, task: Task, threshold: int) -> DataFrame:
     )
 
 
+def _with_zeros(cells: DataFrame, task: Task, by: Sequence[str], declared: str) -> DataFrame:
+    groups = cells.select(*map(quote, by)).distinct() if by else cells.sparkSession.range(0, 1, numPartitions=1)
+    zeros = (f"{no_counts_sql(task.target)} AS {name}" for name in count_columns(cells))
+    empty_cells = groups.selectExpr(*map(quote, by), f"inline({declared})", *zeros)
+    return cells.unionByName(empty_cells, allowMissingColumns=True)
+
+
 def _counts_array(sums: Iterable[str]) -> str:
     return f"CAST({array(f'coalesce({one_class}, 0L)' for one_class in sums)} AS ARRAY<BIGINT>)"

@@ -1,52 +1,36 @@
 """ID3 for wide tasks, whose cells are nearly as many as their rows.
 
 Trees grow breadth first. One pass over the cached rows counts the contingency tables of all open
-nodes of all trees, the executors split those nodes, and only the new nodes come back. The number of
-passes is the depth of the deepest tree, and no pass depends on the lineage of an earlier one.
+nodes of all trees, and the executors split those nodes and write the new level as a table. Only the
+ways to the open nodes come back, to steer the next pass, so a tree may have any number of nodes.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from gainwood.functions.nodes import NODE_SCHEMA, root_node, split_node
-from gainwood.operators.counts import summed_counts_sql
-from gainwood.operators.encoded import count_node_tables, to_blocks
-from gainwood.operators.frames import local_frame, summarize
-from gainwood.operators.tree import MAX_NODES
+from gainwood.functions.information import total
+from gainwood.functions.nodes import NODE_FIELDS, extended_route, root_node, split_node
+from gainwood.functions.sql import quote
+from gainwood.operators.counts import merge_counts, no_counts_sql, summed_counts_sql, weighted_rows
+from gainwood.operators.domains import encode_rows
+from gainwood.operators.encoded import count_node_tables, plan_passes, to_blocks
+from gainwood.operators.frames import extend, local_frame, summarize
+from gainwood.operators.joins import group_key, lookup
+from gainwood.operators.model import TreeModel
 from gainwood.sources.folders import Folder
+from gainwood.sources.versioned import VersionedTable
+from gainwood.sources.workspace import materialize_rows, work_folder
 from gainwood.task import Task
 
 Threshold = int | Callable[[int], int]
 
-
-class _Progress:
-    """The levels grown so far, as one file of JSON lines each, which appears whole or not at all."""
-
-    def __init__(self, folder: Folder, task: Task, threshold: int, roots: Sequence[dict]):
-        self._folder = folder
-        run = json.dumps({"task": repr(task), "threshold": threshold, "roots": roots})
-        if not folder.exists("run.json"):
-            self._write("run.json", run)
-        elif folder.read_text("run.json") != run:
-            raise ValueError(f"{folder.path} holds a tree for other rows or settings; choose another folder")
-
-    def load(self, depth: int) -> list[dict] | None:
-        name = f"level-{depth}.json"
-        if not self._folder.exists(name):
-            return None
-        return [json.loads(line) for line in self._folder.read_text(name).splitlines()]
-
-    def save(self, depth: int, level: Sequence[dict]) -> None:
-        self._write(f"level-{depth}.json", "\n".join(map(json.dumps, level)))
-
-    def _write(self, name: str, text: str) -> None:
-        draft = f"_draft-{uuid.uuid4().hex}"
-        self._folder.write_text(draft, text)
-        self._folder.move(draft, name)
+_IS_OPEN = "(kind = 'split' AND split_attribute IS NULL)"
 
 
 def grow_deep_trees(
@@ -60,66 +44,96 @@ def grow_deep_trees(
     """Grow trees from encoded rows, and return their nodes with the number of their ``tree``.
 
     ``weight`` says how often a row counts, and may depend on ``tree``. ``threshold`` may be a
-    function of the number of rows. With a ``progress_dir``, every level is saved there, and a run
-    that was stopped goes on after its last saved level.
+    function of the number of rows. The levels are saved in ``progress_dir``, and a run that was
+    stopped goes on there after its last saved level.
     """
     spark = encoded.sparkSession
-    blocks = to_blocks(encoded, task, n_trees, weight).persist(StorageLevel.MEMORY_AND_DISK)
+    folder = Folder(spark, work_folder(spark, "levels", progress_dir))
+    with _cached(to_blocks(encoded, task, n_trees, weight)) as blocks:
+        by_tree = blocks.selectExpr("n_rows", "posexplode(class_counts) AS (tree, class_counts)")
+        totals = summarize(by_tree, ["tree"], n_rows="sum(n_rows)", class_counts=summed_counts_sql(task.target))
+        without_rows = [{"tree": n, "n_rows": 0, "class_counts": [0] * len(task.target.values)} for n in range(n_trees)]
+        trees = [row.asDict() for row in sorted(totals.collect())] or without_rows
+        if callable(threshold):
+            threshold = threshold(trees[0]["n_rows"])
+        _claim(folder, json.dumps({"task": repr(task), "threshold": threshold, "trees": trees}))
+        roots = _plant_roots(local_frame(spark, trees, "tree INT, class_counts ARRAY<BIGINT>"), task, threshold)
+        return _grow(blocks, task, roots, folder.path)
+
+
+def grow_group_trees(
+    cells: DataFrame, task: Task, threshold: int | str, by: Sequence[str] = (), allowed: str | None = None
+) -> DataFrame:
+    """A tree for every group of cells, all in the same passes. The arguments are those of ``grow_trees``.
+
+    If the cells have ``test_counts``, each node gets those of the cells that end there.
+    """
+    cells = materialize_rows(cells)
+    groups = merge_counts(cells.drop("test_counts"), task.target, by)
+    groups = materialize_rows(extend(groups, _tree="monotonically_increasing_id()"))
+    key = group_key(by) if by else "0"
+    numbers = groups.selectExpr(f"{key} AS _group", "_tree")
+    cells = lookup(extend(cells, _group=key), numbers, "_group", spread_by=group_key(task.names))
+
+    encoded = encode_rows(weighted_rows(cells, task.target).where("n_rows > 0"), task, ["_tree", "n_rows"])
+    with _cached(to_blocks(encoded, task, weight="n_rows", first_tree="_tree")) as blocks:
+        roots = _plant_roots(groups, task, threshold, allowed, tree="_tree")
+        nodes = _grow(blocks, task, roots, work_folder(cells.sparkSession, "levels")).withColumnRenamed("tree", "_tree")
+    if "test_counts" in cells.columns:
+        routed = TreeModel(nodes, by=["_tree"]).route(cells.where("array_max(test_counts) > 0").drop("class_counts"))
+        nodes = nodes.join(merge_counts(routed, task.target, ["node_id"]), "node_id", "left")
+        nodes = extend(nodes, test_counts=f"coalesce(test_counts, {no_counts_sql(task.target)})")
+    return groups.select("_tree", *map(quote, by)).join(nodes, "_tree").drop("_tree")
+
+
+@contextmanager
+def _cached(blocks: DataFrame) -> Iterator[DataFrame]:
     try:
-        threshold, roots = _plant_roots(blocks, task, threshold, n_trees)
-        progress = _Progress(Folder(spark, progress_dir), task, threshold, roots) if progress_dir else None
-        nodes = _grow(blocks, task, threshold, roots, progress)
+        yield blocks.persist(StorageLevel.MEMORY_AND_DISK)
     finally:
         blocks.unpersist()
-    return local_frame(spark, nodes, f"tree INT, {NODE_SCHEMA}")
-
-
-def _plant_roots(blocks: DataFrame, task: Task, threshold: Threshold, n_trees: int) -> tuple[int, list[dict]]:
-    """Count the classes of every tree, settle the threshold and make the roots, whose ids number the trees."""
-    by_tree = blocks.selectExpr("n_rows", "posexplode(class_counts) AS (tree, class_counts)")
-    totals = summarize(by_tree, ["tree"], n_rows="sum(n_rows)", counts=summed_counts_sql(task.target)).collect()
-    if callable(threshold):
-        threshold = threshold(totals[0].n_rows if totals else 0)
-    without_rows = [{"tree": tree, "counts": [0] * len(task.target.values)} for tree in range(n_trees)]
-    trees = [row.asDict() for row in sorted(totals)] or without_rows
-    counted = local_frame(blocks.sparkSession, trees, "tree BIGINT, counts ARRAY<BIGINT>")
-    roots = counted.selectExpr(f"{root_node(task, threshold, 'counts', node_id='tree')} AS node").collect()
-    return threshold, [root.node.asDict() for root in roots]
-
-
-def _grow(
-    blocks: DataFrame, task: Task, threshold: int, roots: Sequence[dict], progress: _Progress | None
-) -> list[dict]:
-    """Split the open nodes until none is left, taking a level from the saved progress if it is there."""
-    nodes = {root["node_id"]: root | {"tree": root["node_id"]} for root in roots}
-    while open_nodes := list(filter(_is_open, nodes.values())):
-        depth = open_nodes[0]["depth"]
-        level = progress.load(depth) if progress else None
-        if level is None:
-            level = _split_level(blocks, task, threshold, list(nodes.values()), open_nodes)
-            if progress:
-                progress.save(depth, level)
-        for node in level:
-            itself_or_parent = nodes.get(node["node_id"]) or nodes[node["parent_id"]]
-            nodes[node["node_id"]] = node | {"tree": itself_or_parent["tree"]}
-    return list(nodes.values())
-
-
-def _is_open(node: dict) -> bool:
-    return node["kind"] == "split" and node["split_attribute"] is None
-
-
-def _split_level(
-    blocks: DataFrame, task: Task, threshold: int, nodes: Sequence[dict], open_nodes: Sequence[dict]
-) -> list[dict]:
-    """Each open node with its split, followed by its children."""
-    if len(nodes) + len(open_nodes) * max(len(attribute.values) for attribute in task.attributes) > MAX_NODES:
-        raise ValueError(f"the trees could grow beyond {MAX_NODES} nodes; raise the threshold")
-    on_the_way = [node for node in nodes if node["kind"] == "split" or node["parent_id"] is None]
-    level = []
-    for tables in count_node_tables(blocks, task, on_the_way, open_nodes):
-        level += tables.selectExpr(f"inline({split_node(task, threshold, 'node', 'tables')})").toArrow().to_pylist()
-    children = (node for node in level if node["split_attribute"] is None)
-    if sum(child["n_rows"] for child in children) != sum(node["n_rows"] for node in open_nodes):
-        raise RuntimeError("the training rows changed between two passes; materialize them first")
-    return level
+
+
+def _claim(folder: Folder, run: str) -> None:
+    """Note which run a folder's levels belong to, and refuse those of another."""
+    if not folder.exists("run.json"):
+        draft = f"_draft-{uuid.uuid4().hex}"
+        folder.write_text(draft, run)
+        folder.move(draft, "run.json")
+    elif folder.read_text("run.json") != run:
+        raise ValueError(f"{folder.path} holds a tree for other rows or settings; choose another folder")
+
+
+def _plant_roots(
+    trees: DataFrame, task: Task, threshold: int | str, allowed: str | None = None, tree: str = "tree"
+) -> DataFrame:
+    """A root for each row's ``class_counts``. Its id is the number of its tree, so no two trees share an id."""
+    root = root_node(task, threshold, "class_counts", f"bigint({tree})", allowed)
+    return trees.selectExpr(
+        f"{tree} AS tree", f"{threshold} AS threshold", "CAST(array() AS ARRAY<INT>) AS route", f"inline(array({root}))"
+    )
+
+
+def _grow(blocks: DataFrame, task: Task, roots: DataFrame, folder: str) -> DataFrame:
+    """Split the open nodes until none is left, taking a level from the folder if it is there."""
+    levels = VersionedTable(roots.sparkSession, folder, roots.schema)
+    saved = {version.number: version for version in levels.history()}
+    level = roots
+    for depth in count():
+        if depth in saved:
+            level = levels.read(saved[depth])
+        elif passes := plan_passes(task, level.where(_IS_OPEN)):
+            level = levels.publish(_split(count_node_tables(blocks, task, level.where(_IS_OPEN), passes), task), depth)
+        else:
+            return roots.unionByName(levels.read_all()).where(f"NOT {_IS_OPEN}").drop("threshold", "route")
+
+
+def _split(counted: DataFrame, task: Task) -> DataFrame:
+    """Each open node with its split, and its children."""
+    changed = "raise_error('the training rows changed between two passes; materialize them first')"
+    tables = f"IF({total('flatten(tables[0])')} = node.n_rows, tables, {changed})"
+    families = extend(counted, node=f"struct({', '.join(NODE_FIELDS)})").selectExpr(
+        "*", f"posexplode({split_node(task, 'threshold', 'node', tables)}) AS (place, member)"
+    )
+    route = extended_route("route", "node.unused", "member.unused", "place")
+    return families.selectExpr("tree", "threshold", f"{route} AS route", "member.*")

@@ -10,9 +10,6 @@ from gainwood.functions.sql import literal_array, quote
 from gainwood.operators.frames import collect_small, extend, stack_as_text, summarize
 from gainwood.task import Attribute, Task
 
-# Every value becomes a branch, so columns with more values than this in all are no use to a tree.
-MAX_DOMAIN_VALUES = 10_000
-
 OnInvalid = Literal["drop", "fail"]
 
 _IS_CLEAN = "least(array_min(_codes), _label) >= 0"
@@ -22,18 +19,22 @@ def declared_task(domains: DataFrame, attributes: Sequence[str], target: str) ->
     """A task with the domains listed in a table of ``attribute``, ``value`` and ``ordinal``."""
     names = [*attributes, target]
     listed = domains.where(domains.attribute.isin(names)).select("ordinal", "value", "attribute")
-    declared = sorted(collect_small(listed, MAX_DOMAIN_VALUES, "declared values"))
+    declared = sorted(listed.collect())
     *columns, classes = (
         Attribute(name, tuple(dict.fromkeys(row.value for row in declared if row.attribute == name))) for name in names
     )
     return Task(tuple(columns), classes)
 
 
-def observed_task(rows: DataFrame, attributes: Sequence[str], target: str) -> Task:
-    """A task whose domains are the non-null values found in the rows: ascending, but true before false."""
+def observed_task(rows: DataFrame, attributes: Sequence[str], target: str, max_values: int = 1_000_000) -> Task:
+    """A task whose domains are the non-null values found in the rows: ascending, but true before false.
+
+    Every value becomes a branch, so more than ``max_values`` in all are taken for a mistake, such as a key
+    among the attributes.
+    """
     names = [*attributes, target]
     distinct = stack_as_text(rows, names).where("value IS NOT NULL").distinct()
-    found = collect_small(distinct, MAX_DOMAIN_VALUES, "distinct values; bucket the wide columns first")
+    found = collect_small(distinct, max_values, "distinct values; bucket the wide columns first")
 
     def domain(name: str) -> tuple:
         texts = sorted(row.value for row in found if row.attribute == name)
@@ -53,11 +54,15 @@ def clean_rows(rows: DataFrame, task: Task, on_invalid: OnInvalid = "drop") -> D
     return _select_clean(rows, task, [quote(name) for name in rows.columns], on_invalid)
 
 
-def invalid_rows(rows: DataFrame, task: Task) -> DataFrame:
-    """The rows that are not clean, with the names of their ``invalid_columns`` joined by commas."""
-    columns = [quote(name) for name in rows.columns]
-    invalid = _select_if(rows, task, f"NOT {_IS_CLEAN}", [*columns, "_codes", "_label"])
-    return invalid.selectExpr(*columns, f"{_invalid_columns(task)} AS invalid_columns")
+def check_rows(rows: DataFrame, task: Task) -> DataFrame:
+    """Every row as the struct ``given``, its ``codes`` and ``label``, and its ``invalid_columns``.
+
+    These are the names, joined by commas, of the columns that hold no declared value; null for a clean row.
+    """
+    given = f"struct({', '.join(map(quote, rows.columns))}) AS given"
+    checked = _select_if(rows, task, "true", [given, "_codes", "_label"])
+    reason = f"IF({_IS_CLEAN}, NULL, {_invalid_columns(task)}) AS invalid_columns"
+    return checked.selectExpr("given", "_codes AS codes", "_label AS label", reason)
 
 
 def encode_rows(rows: DataFrame, task: Task, keep: Sequence[str] = (), on_invalid: OnInvalid = "drop") -> DataFrame:
@@ -101,6 +106,6 @@ def _select_if(rows: DataFrame, task: Task, test: str, columns: Sequence[str], o
 
 
 def _invalid_columns(task: Task) -> str:
-    names = literal_array([*task.names, task.target.name], "STRING")
+    names = literal_array(task.columns, "STRING")
     invalid = f"zip_with({names}, array_append(_codes, _label), (_name, _code) -> IF(_code < 0, _name, NULL))"
     return f"array_join({invalid}, ',')"

@@ -1,19 +1,20 @@
 """Passes over encoded rows that walk each row down many trees, or down one tree many times.
 
-Encoded rows come from ``encode_rows``. Nodes are dicts of their columns; callers bound their number.
+Encoded rows come from ``encode_rows``. Where nodes are dicts of their columns, callers bound their number.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from gainwood.functions.nodes import NODE_SCHEMA
-from gainwood.kernels.trees import FlatTrees, count_swapped_hits, count_tables, count_votes, merge_tables, pack_blocks
+from gainwood.functions.sql import array, let
+from gainwood.kernels.trees import FlatTrees, Targets, count_swapped_hits, count_tables, count_votes, pack_blocks
+from gainwood.operators.counts import merge_counts, no_counts_sql
 from gainwood.operators.frames import summarize
 from gainwood.task import Task
 
@@ -21,36 +22,49 @@ from gainwood.task import Task
 MAX_COUNTERS = 2**24
 
 
-def to_blocks(encoded: DataFrame, task: Task, n_trees: int = 1, weight: str = "1") -> DataFrame:
+def to_blocks(encoded: DataFrame, task: Task, n_trees: int = 1, weight: str = "1", first_tree: str = "0") -> DataFrame:
     """Pack rows by the thousand, which makes them small to cache and nearly free to hand to Python again.
 
-    ``weight``, a whole number, says how often a row counts and may depend on the number ``tree``.
-    Each block has its ``n_rows`` and, by tree, its ``class_counts``.
+    A row counts in ``n_trees`` trees, numbered on from ``first_tree``. ``weight``, a whole number, says
+    how often, and may depend on ``tree``, which runs from 0. Each block has its ``n_rows`` and, by
+    ``tree``, its ``class_counts``.
     """
     weights = f"transform(sequence(0, {n_trees - 1}), tree -> {weight}) AS weights"
-    return encoded.selectExpr("codes", "label", weights).mapInArrow(
+    return encoded.selectExpr("codes", "label", weights, f"{first_tree} AS first_tree").mapInArrow(
         partial(pack_blocks, len(task.target.values)), "block BINARY, n_rows BIGINT, class_counts ARRAY<ARRAY<BIGINT>>"
     )
 
 
-def count_node_tables(
-    blocks: DataFrame, task: Task, nodes: Sequence[dict], wanted: Sequence[dict], max_counters: int = MAX_COUNTERS
-) -> list[DataFrame]:
-    """The ``node`` struct and the contingency ``tables`` of every wanted node that a row reaches.
+def plan_passes(task: Task, wanted: DataFrame, max_counters: int = MAX_COUNTERS) -> list[Targets]:
+    """The passes that count the nodes of a table of ``node_id``, ``tree`` and ``route``; none if it is empty.
 
-    These are the AVC-sets of Gehrke, Ramakrishnan and Ganti, "RainForest", VLDB 1998. Rows stay
-    where they are and each task shuffles one row per node, so a crowded node is no hot key.
-
-    ``nodes`` must hold the wanted nodes, their ancestors and all roots, whose ids give the order of
-    the trees. There is one frame for each pass over the blocks: just one, unless the tables of all
-    wanted nodes would not fit in a task.
+    There is just one, unless the counters of all these nodes would not fit in a task.
     """
     counters_per_node = sum(len(attribute.values) for attribute in task.attributes) * len(task.target.values)
-    if not counters_per_node:
-        return []
-    per_pass = max(1, max_counters // counters_per_node)
-    starts = range(0, len(wanted), per_pass)
-    return [_count_pass(blocks, task, nodes, wanted[start : start + per_pass]) for start in starts]
+    per_pass = max(1, max_counters // max(1, counters_per_node))
+    passes, left = [], wanted.select("node_id", "tree", "route")
+    while counters_per_node and len(page := left.orderBy("node_id").limit(per_pass).toArrow()):
+        passes.append(_targets(task, page))
+        if len(page) < per_pass:
+            break
+        left = wanted.select(left.columns).where(f"node_id > {passes[-1].node_ids.max()}L")
+    return passes
+
+
+def count_node_tables(blocks: DataFrame, task: Task, nodes: DataFrame, passes: Sequence[Targets]) -> DataFrame:
+    """Add to nodes the contingency ``tables`` that the passes count for them; null where no row arrives.
+
+    These are the AVC-sets of Gehrke, Ramakrishnan and Ganti, "RainForest", VLDB 1998. Rows stay
+    where they are. Each task emits the counts that are not zero, which are summed by node and value,
+    so even the root's are shared among many reducers.
+    """
+    schema = "node_id BIGINT, value BIGINT, class_counts ARRAY<BIGINT>"
+    counted = reduce(DataFrame.union, (blocks.mapInArrow(partial(count_tables, one), schema) for one in passes))
+    summed = merge_counts(counted, task.target, ["node_id", "value"])
+    entries = summed.selectExpr("node_id", "struct(int(value) AS value, class_counts) AS entry")
+    both = entries.unionByName(nodes.selectExpr("node_id", "struct(*) AS node"), allowMissingColumns=True)
+    gathered = summarize(both, ["node_id"], node="any_value(node, true)", entries="sort_array(collect_list(entry))")
+    return gathered.selectExpr("node.*", f"IF(size(entries) > 0, {_dense_tables(task)}, NULL) AS tables")
 
 
 def cast_votes(encoded: DataFrame, task: Task, nodes: Sequence[dict]) -> DataFrame:
@@ -70,13 +84,38 @@ def count_hits_when_swapped(encoded: DataFrame, task: Task, nodes: Sequence[dict
     return summarize(counted, ["position"], **{name: f"sum({name})" for name in counted.columns[1:]})
 
 
-def _count_pass(blocks: DataFrame, task: Task, nodes: Sequence[dict], wanted: Sequence[dict]) -> DataFrame:
-    trees = _flatten(task, nodes, {node["node_id"]: slot for slot, node in enumerate(wanted)})
-    structs = pa.array(wanted, to_arrow_type(StructType.fromDDL(NODE_SCHEMA)))
-    partial_counts = blocks.mapInArrow(partial(count_tables, trees), "slot BIGINT, counts ARRAY<BIGINT>")
-    return partial_counts.repartition("slot").mapInArrow(
-        partial(merge_tables, trees, structs), f"node STRUCT<{NODE_SCHEMA}>, tables ARRAY<ARRAY<ARRAY<BIGINT>>>"
-    )
+def _targets(task: Task, nodes: pa.Table) -> Targets:
+    """Lay the routes of nodes out as trees. Position 0 stands for everything off these routes."""
+    n_values = [len(attribute.values) for attribute in task.attributes]
+    tree_ids, trees = np.unique(nodes["tree"].to_numpy(), return_inverse=True)
+    attribute, first_branch, outcome = ([filler] * (1 + len(tree_ids)) for filler in (-1, 0, -1))
+    branches = []
+    for slot, (tree, route) in enumerate(zip(trees.tolist(), nodes["route"].to_pylist())):
+        here = 1 + tree
+        for tested, code in zip(route[::2], route[1::2]):
+            if attribute[here] < 0:
+                attribute[here], first_branch[here] = tested, len(branches)
+                branches += [0] * n_values[tested]
+            if not branches[branch := first_branch[here] + code]:
+                branches[branch] = len(attribute)
+                attribute.append(-1)
+                first_branch.append(0)
+                outcome.append(-1)
+            here = branches[branch]
+        outcome[here] = slot
+    arrays = (np.array(values, np.int64) for values in (attribute, first_branch, branches, outcome, n_values))
+    flat = FlatTrees(np.arange(1, 1 + len(tree_ids)), *arrays, len(task.target.values))
+    return Targets(flat, tree_ids, nodes["node_id"].to_numpy())
+
+
+def _dense_tables(task: Task) -> str:
+    """Fill the gaps between sorted ``entries`` with zero counts, and cut the result into a table per attribute."""
+    sizes, zeros = [len(attribute.values) for attribute in task.attributes], no_counts_sql(task.target)
+    gap = f"array_repeat({zeros}, _entry.value - coalesce(get(entries, _at - 1).value + 1, 0))"
+    filled = f"flatten(transform(entries, (_entry, _at) -> concat({gap}, array(_entry.class_counts))))"
+    tables = array(f"slice(_flat, {first}, {size})" for first, size in zip(accumulate(sizes, initial=1), sizes))
+    rest = f"array_repeat({zeros}, {sum(sizes) - 1} - element_at(entries, -1).value)"
+    return let(tables, _flat=f"concat({filled}, {rest})")
 
 
 def _predictions(task: Task, nodes: Sequence[dict]) -> dict[int, int]:

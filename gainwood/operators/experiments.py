@@ -1,7 +1,7 @@
 """Experiments that train and test many trees from one pass over the rows.
 
 Each counts the rows into cells once, deals the counts out to the training and test side of every
-setting, and grows all trees in the same plan. The task must have few cells. Results have the
+setting, and grows all trees together, whatever the width of the task. Results have the
 columns of ``evaluate_trees`` and those of the settings.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from gainwood.functions.draws import DEFAULT_SEED, draw_band
 from gainwood.functions.nodes import DEFAULT_THRESHOLD
 from gainwood.functions.sql import constant, quote
-from gainwood.operators.counts import count_cells, count_holdout_cells, merge_counts, no_counts_sql, with_empty_cells
+from gainwood.operators.counts import count_cells, count_holdout_cells, merge_counts, no_counts_sql, with_an_empty_cell
 from gainwood.operators.frames import extend, for_each
 from gainwood.operators.sampling import keyed_split
 from gainwood.operators.small_trees import evaluate_trees, grow_trees
@@ -39,7 +39,7 @@ def ablate_attributes(cells: DataFrame, task: Task, threshold: int = DEFAULT_THR
     ]
     settings = constant(subsets, "ARRAY<STRUCT<attributes STRING, allowed ARRAY<INT>>>")
     by = ["attributes", "allowed"]
-    dealt = with_empty_cells(cells, task).selectExpr("*", f"inline({settings})")
+    dealt = with_an_empty_cell(cells, task).selectExpr("*", f"inline({settings})")
     trees = evaluate_trees(grow_trees(dealt, task, threshold, by, allowed="allowed"), task, by)
     # The window sees one row for each subset.
     return trees.selectExpr("* EXCEPT (allowed)", "max_by(n_correct, size(allowed)) OVER () - n_correct AS n_lost")
@@ -51,7 +51,7 @@ def cross_validate(
     """One tree for every ``threshold`` and ``fold``, trained on the other folds. Equal keys share a fold."""
     fold_starts = [fold / n_folds for fold in range(1, n_folds)]
     cells = count_cells(extend(rows, _fold=draw_band(quote(key), fold_starts, seed)), task, ["_fold"])
-    folds = for_each(with_empty_cells(cells, task), "fold", range(n_folds))
+    folds = for_each(with_an_empty_cell(cells, task), "fold", range(n_folds))
     dealt = _deal(folds, task, ["fold"], trains="_fold != fold", tests="_fold = fold")
     return evaluate_thresholds(dealt, task, thresholds, ["fold"])
 
@@ -72,7 +72,7 @@ def learning_curve(
     band = draw_band(quote(key), [pct / 100 for pct in train_pcts], seed)
     cells = count_holdout_cells(extend(keyed_split(rows, key, seed=seed), _band=band), task, ["_band"])
     sizes = f"posexplode({constant(train_pcts, 'ARRAY<INT>')}) AS (_last_band, train_pct)"
-    steps = with_empty_cells(cells, task).selectExpr("*", sizes)
+    steps = with_an_empty_cell(cells, task).selectExpr("*", sizes)
     steps = extend(steps, class_counts=f"IF(_band <= _last_band, class_counts, {no_counts_sql(task.target)})")
     dealt = merge_counts(steps, task.target, ["train_pct", *task.names])
     return evaluate_thresholds(dealt, task, thresholds, ["train_pct"])

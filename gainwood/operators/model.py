@@ -7,12 +7,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from gainwood.functions.sql import quote
-from gainwood.operators.frames import collect_small, extend
+from gainwood.operators.frames import extend
 from gainwood.operators.joins import MAX_BROADCAST_ROWS
 from gainwood.operators.routing import route_by_joins, route_by_lookups
-from gainwood.operators.tree import MAX_NODES, STRUCTURE, Tree
+from gainwood.operators.tree import STRUCTURE, Tree
 from gainwood.task import Attribute
 
+# The most nodes that become constants of a plan. Their text is parsed and sent along with every stage.
+MAX_INLINE_NODES = 20_000
+
 
 class TreeModel:
     """The trees of a node table, one for each group of ``by``, ready to score rows.
@@ -22,9 +25,9 @@ class TreeModel:
     kind of node or where no child matches; null, or a column that the row lacks, matches nothing.
     Only a leaf predicts: there is no fallback to a parent.
 
-    ``columns`` names further node columns to hand on to the rows. A node table of up to
-    ``max_broadcast_nodes`` is read into memory and sent to every task. A larger one stays
-    distributed and is joined.
+    ``columns`` names further node columns to hand on to the rows. A small node table becomes
+    constant lookups. A larger one stays distributed and is joined level by level: by broadcast for a
+    level of up to ``max_broadcast_nodes``, and salted beyond.
     """
 
     def __init__(
@@ -40,7 +43,6 @@ class TreeModel:
         self._by = list(by)
         self._outcome = ["node_id", "prediction", *columns]
         self._max_broadcast_nodes = max_broadcast_nodes
-        self._trees = self._load_if_small()
 
     @cached_property
     def tree(self) -> Tree:
@@ -48,7 +50,7 @@ class TreeModel:
         if self._by:
             raise ValueError("this needs a model of a single tree")
         if self._trees is None:
-            return Tree([row.asDict() for row in collect_small(self.nodes, MAX_NODES, "nodes")])
+            return Tree([row.asDict() for row in self.nodes.collect()])
         return self._trees.get((), Tree([]))
 
     def route(self, rows: DataFrame) -> DataFrame:
@@ -70,9 +72,12 @@ class TreeModel:
             return scored
         return extend(scored, is_correct=f"coalesce(prediction = {target.value_sql()}, false)")
 
-    def _load_if_small(self) -> dict[tuple, Tree] | None:
-        rows = self.nodes.take(self._max_broadcast_nodes + 1)
-        if len(rows) > self._max_broadcast_nodes:
+    @cached_property
+    def _trees(self) -> dict[tuple, Tree] | None:
+        """The trees by group, if they are small enough to be constants."""
+        limit = min(MAX_INLINE_NODES, self._max_broadcast_nodes)
+        rows = self.nodes.take(limit + 1)
+        if len(rows) > limit:
             return None
         groups = defaultdict(list)
         for row in rows:

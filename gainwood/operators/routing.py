@@ -14,7 +14,7 @@ from gainwood.functions.sql import array, as_text, constant, literal, quote, str
 from gainwood.operators.frames import extend, local_frame, summarize
 from gainwood.operators.joins import group_key, salted_lookup
 from gainwood.operators.tree import Tree
-from gainwood.sources.workspace import materialize
+from gainwood.sources.workspace import materialize_rows
 
 Level = list[tuple[Tree, dict]]
 
@@ -66,9 +66,9 @@ def route_by_joins(
     The key is a *branch*: a tree, a parent and a value. A row that is at no node yet has neither a
     parent nor a value, and so matches its root. A level is broadcast if it is small, else salted.
     """
-    tree = group_key(by)
+    tree = group_key(by) if by else "0"
     arrival = struct(outcome=group_key(outcome), tests="IF(kind = 'split', split_attribute, NULL)")
-    nodes = materialize(nodes.selectExpr(f"{tree} AS _tree", "parent_id", "branch_value", f"{arrival} AS _next"))
+    nodes = materialize_rows(nodes.selectExpr(f"{tree} AS _tree", "parent_id", "branch_value", f"{arrival} AS _next"))
     roots = summarize(nodes, ["_tree"], _next="min_by(_next, _next.outcome.node_id)")
     below_roots = nodes.where("branch_value IS NOT NULL").join(roots, ["_tree", "_next"], "left_anti")
 
@@ -76,7 +76,7 @@ def route_by_joins(
     row_branch = struct(tree=tree, parent="_at.outcome.node_id", value=f"CASE _at.tests {tested_value} END")
     node_branch = struct(tree="_tree", parent="parent_id", value="branch_value")
 
-    level = materialize(extend(roots, parent_id="CAST(NULL AS BIGINT)", branch_value="CAST(NULL AS STRING)"))
+    level = materialize_rows(extend(roots, parent_id="CAST(NULL AS BIGINT)", branch_value="CAST(NULL AS STRING)"))
     routed = rows.withColumns({"_at": F.lit(None).cast(nodes.schema["_next"].dataType), "_n_passed": F.lit(0)})
     while n_nodes := level.count():
         branches = level.selectExpr(f"{node_branch} AS _branch", "_next")
@@ -84,12 +84,12 @@ def route_by_joins(
         if n_nodes <= max_broadcast_nodes:
             routed = routed.join(F.broadcast(branches), "_branch", "left")
         else:
-            numbered = materialize(extend(routed, _row="monotonically_increasing_id()"))
+            numbered = materialize_rows(extend(routed, _row="monotonically_increasing_id()"))
             routed = salted_lookup(numbered, branches, "_branch", spread_by="_row")
         routed = extend(routed, _at="coalesce(_next, _at)", _n_passed="_n_passed + int(_next IS NOT NULL)")
         routed = routed.drop("_next")
         parents = level.where("_next.tests IS NOT NULL").selectExpr("_tree", "_next.outcome.node_id AS parent_id")
-        level = materialize(below_roots.join(parents, ["_tree", "parent_id"], "left_semi"))
+        level = materialize_rows(below_roots.join(parents, ["_tree", "parent_id"], "left_semi"))
     return routed.selectExpr(*map(quote, keep), "_at.outcome.*", "nullif(_n_passed, 0) - 1 AS depth")
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from gainwood.functions.information import majority, percentage, total
 from gainwood.functions.nodes import DEFAULT_THRESHOLD, root_node, split_node
 from gainwood.functions.sql import array, constant, let, literal_array, quote, struct
-from gainwood.operators.counts import count_columns, no_counts_sql, require_few_cells
+from gainwood.operators.counts import MAX_CELLS, count_columns, no_counts_sql, summed_counts_sql
+from gainwood.operators.deep_trees import grow_group_trees
 from gainwood.operators.frames import extend, summarize
 from gainwood.task import Task
 
@@ -30,11 +31,13 @@ def grow_trees(
     expressions over the ``by`` columns. Besides the node columns, each node has the ``cells`` that
     reach it, with their ``test_counts`` if they came with any. Without ``by``, no cells give one
     empty root.
+
+    A task with too many cells for one row gets the same trees from ``grow_group_trees``, without ``cells``.
     """
-    require_few_cells(task)
+    if task.n_cells > MAX_CELLS:
+        return grow_group_trees(cells, task, threshold, by, allowed)
     cell = struct(_codes=task.codes_sql(), **{name: quote(name) for name in [*task.names, *count_columns(cells)]})
-    trees = summarize(cells, by, _cells=f"collect_list({cell})")
-    trees = extend(trees, _counts=_sum_cells("_cells", "class_counts", task))
+    trees = summarize(cells, by, _cells=f"collect_list({cell})", _counts=summed_counts_sql(task.target))
     keys = [quote(name) for name in by]
     nodes = trees.selectExpr(*keys, f"inline({_grown_tree(task, threshold, allowed)})")
     return nodes.selectExpr(*keys, "node.*", "cells")
@@ -47,8 +50,10 @@ def predict_cells(nodes: DataFrame, task: Task, by: Sequence[str] = ()) -> DataF
 
 
 def with_test_counts(nodes: DataFrame, task: Task) -> DataFrame:
-    """Add the ``test_counts`` of the held-out rows that reach each node."""
-    return extend(nodes, test_counts=_sum_cells("cells", "test_counts", task))
+    """Add the ``test_counts`` of the held-out rows that end at each node."""
+    if "test_counts" in nodes.columns:
+        return nodes
+    return extend(nodes, test_counts=_sum_cells("IF(kind = 'split', array(), cells)", "test_counts", task))
 
 
 def evaluate_trees(nodes: DataFrame, task: Task, by: Sequence[str] = ()) -> DataFrame:
@@ -60,7 +65,7 @@ def evaluate_trees(nodes: DataFrame, task: Task, by: Sequence[str] = ()) -> Data
         with_test_counts(nodes, task),
         by,
         n_train="max(n_rows)",
-        n_test=f"max({total('test_counts')})",
+        n_test=f"sum({total('test_counts')})",
         # A maximum of text would turn the hash aggregate into one that sorts.
         _root_position=f"max(IF(depth = 0, array_position({_names(task)}, split_attribute), NULL))",
         n_nodes="count(*)",
@@ -83,12 +88,14 @@ def _grown_tree(task: Task, threshold: int | str, allowed: str | None) -> str:
     """An array of ``node`` and ``cells`` for the tree of a row's ``_cells`` and ``_counts``.
 
     It starts as the root alone. Once for each attribute, as a path can be no longer than that, every
-    open node in it is replaced by itself with its split, and its children.
+    open node in it is replaced by itself with its split, and its children. A root that does not split,
+    as in most small groups, skips all that.
     """
     root = struct(node=root_node(task, threshold, "_counts", allowed=allowed), cells="_cells")
     is_open = "_at.node.kind = 'split' AND _at.node.split_attribute IS NULL"
     one_level_deeper = f"flatten(transform(_grown, _at -> IF({is_open}, {_split(task, threshold)}, array(_at))))"
-    return f"aggregate(sequence(1, {len(task.attributes)}), array({root}), (_grown, _level) -> {one_level_deeper})"
+    grown = f"aggregate(sequence(1, {len(task.attributes)}), _seedling, (_grown, _level) -> {one_level_deeper})"
+    return let(f"IF(_seedling[0].node.kind = 'split', {grown}, _seedling)", _seedling=f"array({root})")
 
 
 def _split(task: Task, threshold: int | str) -> str:

@@ -9,9 +9,9 @@ from gainwood.functions.nodes import DEFAULT_THRESHOLD
 from gainwood.functions.sql import quote
 from gainwood.operators.counts import MAX_CELLS, count_cells
 from gainwood.operators.deep_trees import Threshold, grow_deep_trees
-from gainwood.operators.domains import clean_rows, encode_rows, invalid_rows
+from gainwood.operators.domains import check_rows, clean_rows, encode_rows
 from gainwood.operators.evaluation import confusion_matrix
-from gainwood.operators.frames import summarize
+from gainwood.operators.frames import spread, summarize
 from gainwood.operators.model import TreeModel
 from gainwood.operators.sampling import keyed_split
 from gainwood.operators.small_trees import grow_trees
@@ -46,7 +46,7 @@ def predict_holdout(
 
     The rows are materialized, so that making them, which usually reads far more, happens once.
     """
-    rows = materialize_rows(rows)
+    rows = materialize_rows(rows, partition_by="is_train")
     model = TreeModel(train_tree(rows.where("is_train"), task, threshold), columns=columns)
     return model.predict(rows.where("NOT is_train"), task.target)
 
@@ -58,13 +58,23 @@ def classify_table(
 
     Training rows that are not clean go to the table ``quarantine`` of ``work_dir``, and the tree to
     ``nodes``. A test row needs only a declared class: a bad value harms it only on its own path.
+    The table is read once, and each row is stored in the form that its role needs.
     """
     spark = rows.sparkSession
-    rejected = keyed_split(invalid_rows(rows, task), key, seed=seed).where("is_train").drop("is_train")
+    role = """CASE WHEN given.is_train THEN IF(invalid_columns IS NULL, 'train', 'quarantine')
+                   ELSE IF(label < 0, 'unused', 'test') END"""
+    roles = check_rows(keyed_split(rows, key, seed=seed), task).selectExpr(
+        f"{role} AS role",
+        "IF(role = 'train', codes, NULL) AS codes",
+        "label",
+        "IF(role = 'quarantine', given, NULL) AS given",
+        "invalid_columns",
+        f"IF(role = 'test', struct({', '.join(f'given.{quote(name)}' for name in task.columns)}), NULL) AS tested",
+    )
+    roles = materialize_rows(roles, partition_by="role")
+    rejected = roles.where("role = 'quarantine'").select("given.*", "invalid_columns").drop("is_train")
     VersionedTable(spark, f"{work_dir}/quarantine").publish(rejected)
-    sides = keyed_split(rows, key, seed=seed)
-    nodes = grow_deep_trees(encode_rows(sides.where("is_train"), task), task, threshold).drop("tree")
-    model = TreeModel(VersionedTable(spark, f"{work_dir}/nodes").publish(nodes))
-    test = sides.where(f"NOT is_train AND {task.target.is_declared_sql()}")
-    test = test.select(*map(quote, [*task.names, task.target.name]))
-    return confusion_matrix(model.predict(test, task.target), task.target)
+    training = spread(roles.where("role = 'train'").select("codes", "label"))
+    nodes = VersionedTable(spark, f"{work_dir}/nodes").publish(grow_deep_trees(training, task, threshold).drop("tree"))
+    test = roles.where("role = 'test'").select("tested.*")
+    return confusion_matrix(TreeModel(nodes).predict(test, task.target), task.target)

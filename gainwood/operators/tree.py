@@ -3,9 +3,6 @@
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
-# The most nodes that are ever held in memory. A threshold of a thousandth of the rows leaves room for
-# at most 1000 splits on each level of a tree, however many rows there are.
-MAX_NODES = 10_000_000
 # The columns of a node table that say how rows move through it.
 STRUCTURE = ("node_id", "parent_id", "branch_value", "kind", "split_attribute")
 
@@ -31,3 +28,11 @@ class Tree:
         while level:
             yield from level
             level = [(*lineage, child) for lineage in level for child in self.children(lineage[-1])]
+
+    def outline(self, node: dict | None = None, branch: str = "all", depth: int = 0) -> Iterator[str]:
+        """A grown tree for reading: a line per node, indented under its parent."""
+        node = node or self.root
+        outcomes = {"split": f"split on {node['split_attribute']}", "leaf": f"predict {node['prediction']}"}
+        yield f"{'  ' * depth}{branch} ({node['n_rows']} rows): {outcomes.get(node['kind'], 'no prediction')}"
+        for child in self.children(node):
+            yield from self.outline(child, f"{node['split_attribute']} = {child['branch_value']}", depth + 1)

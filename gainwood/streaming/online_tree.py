@@ -1,25 +1,38 @@
-"""A Hoeffding tree: Domingos and Hulten, "Mining High-Speed Data Streams", KDD 2000.
+"""A tree that grows in one pass: Domingos and Hulten, "Mining High-Speed Data Streams", KDD 2000.
 
 Every row is seen once. It adds to the contingency tables of the leaf that it reaches, and a leaf
 splits for good once its best attribute leads the second best by more than chance explains. The state
-is the tree with these tables, so it does not grow with the rows.
+is the tree with these tables, and holds no row.
+
+The rows are learnt in *steps*, after each of which leaves may split. A step is a fixed share of all
+rows so far, as the bound shrinks only with their square root. So a large batch is cut into several
+steps, and the depth that the tree can reach follows the rows rather than the number of batches.
 """
 
-import math
 from dataclasses import dataclass
-from functools import reduce
+from itertools import pairwise
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from gainwood.functions.draws import uniform
 from gainwood.functions.information import plus, total
-from gainwood.functions.nodes import NODE_FIELDS, NODE_SCHEMA, attribute_gains, recounted_node, root_node, split_node
-from gainwood.functions.sql import literal, literal_array
+from gainwood.functions.nodes import (
+    NODE_FIELDS,
+    NODE_SCHEMA,
+    attribute_gains,
+    extended_route,
+    recounted_node,
+    root_node,
+    split_node,
+)
+from gainwood.functions.sql import literal, literal_array, quote
 from gainwood.operators.counts import no_counts_sql
 from gainwood.operators.domains import encode_rows
-from gainwood.operators.encoded import count_node_tables, to_blocks
-from gainwood.operators.frames import collect_small, extend
-from gainwood.operators.tree import MAX_NODES
+from gainwood.operators.encoded import count_node_tables, plan_passes, to_blocks
+from gainwood.operators.frames import extend
+from gainwood.sources.scratch import Scratch
 from gainwood.sources.versioned import VersionedTable
 from gainwood.streaming.job import KEPT_BATCHES, StreamJob
 from gainwood.task import Task
@@ -28,40 +41,52 @@ from gainwood.task import Task
 _NEVER = f"{2**63 - 1}L"
 _STATE_SCHEMA = (
     f"{NODE_SCHEMA}, n_seen BIGINT, decision STRUCT<batch_id BIGINT, lead DOUBLE, bound DOUBLE>, "
-    "evidence ARRAY<ARRAY<ARRAY<BIGINT>>>"
+    "evidence ARRAY<ARRAY<ARRAY<BIGINT>>>, route ARRAY<INT>"
 )
 
 
 @dataclass(frozen=True)
 class SplitTest:
-    """When a leaf has seen enough to split."""
+    """When the leaves are looked at, and when one has seen enough to split."""
 
     # The accepted chance that the attribute chosen is not truly the best.
     error_chance: float = 0.01
     # Once the bound is below this many bits, a close race is called a tie and the leader is taken.
-    tie_bits: float = 0.15
+    # It is the most gain that a split can give away, and the value is that of the paper.
+    tie_bits: float = 0.05
     # The fewest rows that a leaf must have seen.
     min_rows: int = 100
     # The least gain worth a split.
     min_gain: float = 0.005
-    # The least share of all rows so far that a leaf must hold, which bounds the size of the tree.
-    min_share: float = 0.001
-
-    def bound_sql(self, n_classes: int) -> str:
-        """The Hoeffding bound: how far, in bits, a lead measured on ``n_seen`` rows may be from the true one."""
-        gain_range = math.log2(max(2, n_classes))
-        return f"sqrt({literal(gain_range**2 * math.log(1 / self.error_chance) / 2)} / greatest(n_seen, 1L))"
+    # The rows of a step, as a share of all rows before it.
+    step_share: float = 0.3
+    # The rows of the first step.
+    first_step: int = 1000
+
+    def cuts(self, n_before: int, n_new: int) -> list[float]:
+        """Where the steps of a batch begin and end, as shares of its rows."""
+        cuts = [0.0]
+        while n_new and cuts[-1] < 1:
+            cuts.append(cuts[-1] + max(self.first_step, self.step_share * (n_before + cuts[-1] * n_new)) / n_new)
+        return cuts
+
+    def bound_sql(self) -> str:
+        """How far, in bits, a ``lead`` measured on ``n_seen`` rows may be from the true one.
+
+        A gain of ``g`` bits has a variance of about ``2g / (n ln 2)``. This normal test (Jin and Agrawal,
+        KDD 2003) needs several times fewer rows than Hoeffding's bound, which allows for any variance.
+        """
+        variance = "2 * greatest(2 * best_gain - lead, 0D) / (ln(2) * greatest(n_seen, 1L))"
+        return f"{literal(NormalDist().inv_cdf(1 - self.error_chance))} * sqrt({variance})"
 
     def passed_sql(self) -> str:
-        """The test, over a leaf's ``node``, ``n_seen``, ``best_gain``, ``lead`` and ``bound``, and ``n_all``."""
-        return (
-            f"n_seen >= {self.min_rows} AND node.n_rows >= {literal(self.min_share)} * n_all "
-            f"AND best_gain >= {literal(self.min_gain)} AND (lead > bound OR bound < {literal(self.tie_bits)})"
-        )
+        """The test, over a leaf's ``n_seen``, ``best_gain``, ``lead`` and ``bound``."""
+        decided = f"(lead > bound OR bound < {literal(self.tie_bits)})"
+        return f"n_seen >= {self.min_rows} AND best_gain > greatest(bound, {literal(self.min_gain)}) AND {decided}"
 
 
 class OnlineTree(StreamJob):
-    """Grows a tree from a stream of categorical rows, by at most one level per batch. Dirty rows are skipped."""
+    """Grows a tree from a stream of categorical rows. Dirty rows are skipped."""
 
     def __init__(
         self, spark: SparkSession, folder: str, task: Task, interval: str | None = None, test: SplitTest = SplitTest()
@@ -72,8 +97,8 @@ class OnlineTree(StreamJob):
         self.versions = VersionedTable(spark, f"{self.folder}/tree", _STATE_SCHEMA, keep=KEPT_BATCHES)
 
     def start(self, rows: DataFrame) -> StreamingQuery:
-        """Start on a stream of rows that hold the task's attributes and target."""
-        encoded = encode_rows(rows, self._task)
+        """Start on a stream of rows that hold the task's attributes and target. A key column evens out the steps."""
+        encoded = encode_rows(rows, self._task, [f"{uniform(0, *map(quote, rows.columns))} AS turn"])
         return self._start(encoded.writeStream.foreachBatch(self._learn))
 
     def read(self) -> DataFrame:
@@ -83,23 +108,26 @@ class OnlineTree(StreamJob):
         and a leaf's prediction also cover the node's part of the rows that ended at its parent. A
         split has the ``decision`` that made it: the batch, the best attribute's lead, and the bound.
         """
-        return self._state().drop("evidence")
+        return self._state().drop("evidence", "route")
 
     def _state(self, before: int | None = None) -> DataFrame:
         if version := self.versions.latest(before):
             return self.versions.read(version)
         root = root_node(self._task, _NEVER, no_counts_sql(self._task.target))
-        first = self.spark.sql(f"SELECT inline(array({root})), 0L AS n_seen")
+        first = self.spark.sql(f"SELECT inline(array({root})), 0L AS n_seen, array() AS route")
         return self.spark.read.schema(_STATE_SCHEMA).parquet().unionByName(first, allowMissingColumns=True)
 
     def _learn(self, encoded: DataFrame, batch_id: int) -> None:
         state = self._state(before=batch_id)
-        nodes = [row.asDict() for row in collect_small(state.select(*NODE_FIELDS), MAX_NODES, "nodes")]
-        leaves = [node for node in nodes if node["kind"] != "split"]
-        if passes := count_node_tables(to_blocks(encoded, self._task), self._task, nodes, leaves):
-            arrivals = reduce(DataFrame.unionByName, passes).select("node.node_id", "tables")
-            state = self._split_ripe_leaves(self._add_evidence(state.join(arrivals, "node_id", "left")), batch_id)
-        self.versions.publish(state, batch_id)
+        with Scratch(self.spark) as scratch:
+            # Sorted, the file lets each step skip the pages of the others.
+            rows = scratch.store(encoded.sortWithinPartitions("turn"))
+            for low, high in pairwise(self._test.cuts(state.groupBy().sum("n_seen").first()[0], rows.count())):
+                blocks = to_blocks(rows.where(f"turn > {literal(low)} AND turn <= {literal(high)}"), self._task)
+                passes = plan_passes(self._task, extend(state.where("kind != 'split'"), tree="0"))
+                counted = count_node_tables(blocks, self._task, state, passes)
+                state = scratch.store(self._split_ripe_leaves(self._add_evidence(counted), batch_id))
+            self.versions.publish(state, batch_id)
 
     def _add_evidence(self, nodes: DataFrame) -> DataFrame:
         """Add the ``tables`` of a batch to the counts and the evidence of the leaves that its rows reached."""
@@ -110,25 +138,27 @@ class OnlineTree(StreamJob):
             f"IF(tables IS NULL, node, {recounted}) AS node",
             f"n_seen + coalesce({total('arrived')}, 0L) AS n_seen",
             "decision",
+            "route",
             f"coalesce(zip_with(evidence, tables, (_old, _new) -> {added_table}), tables, evidence) AS evidence",
         )
 
     def _split_ripe_leaves(self, nodes: DataFrame, batch_id: int) -> DataFrame:
-        # The window sees one row for each node.
-        nodes = extend(nodes, seen=self._classes_of("evidence"), n_all="sum(n_seen) OVER ()")
+        nodes = extend(nodes, seen=self._classes_of("evidence"))
         judged = extend(nodes, gains=self._unbiased_gains()).selectExpr(
             "*",
             "array_max(gains) AS best_gain",
             "best_gain - coalesce(get(sort_array(gains, false), 1), 0D) AS lead",
-            f"{self._test.bound_sql(len(self._task.target.values))} AS bound",
+            f"{self._test.bound_sql()} AS bound",
             f"{self._test.passed_sql()} AS is_ripe",
         )
         family = f"IF(is_ripe, {split_node(self._task, _NEVER, 'node', 'evidence', 'gains')}, array(node))"
-        return judged.selectExpr("*", f"inline({family})").selectExpr(
+        members = judged.selectExpr("*", f"posexplode({family}) AS (place, member)").select("*", "member.*")
+        return members.selectExpr(
             *NODE_FIELDS,
             "IF(node_id = node.node_id, n_seen, 0L) AS n_seen",
             f"IF(is_ripe AND kind = 'split', struct({batch_id}L AS batch_id, lead, bound), decision) AS decision",
             "IF(is_ripe, NULL, evidence) AS evidence",
+            f"{extended_route('route', 'node.unused', 'unused', 'place')} AS route",
         )
 
     def _unbiased_gains(self) -> str:

@@ -1,9 +1,13 @@
 """What a tree learns from: categorical attributes and a target, each with an ordered domain."""
 
 import math
+import zlib
 from dataclasses import dataclass
 
-from gainwood.functions.sql import array, as_text, literal, literal_array, quote
+from gainwood.functions.sql import array, as_text, constant, literal, literal_array, quote
+
+# The most values that a row's value is compared with one by one. A larger domain is hashed.
+_MAX_LISTED_VALUES = 32
 
 
 @dataclass(frozen=True)
@@ -43,6 +47,8 @@ class Attribute:
 
     def code_sql(self) -> str:
         """The position, from 0, of a row's value in the domain; -1 for null or an undeclared value."""
+        if len(self.values) > _MAX_LISTED_VALUES:
+            return self._hashed_code_sql()
         # Unlike array_position this generates no loop, and the JVM is slow to compile a method of many loops.
         cases = " ".join(f"WHEN {literal(value)} THEN {code}" for code, value in enumerate(self.values))
         return f"CASE {self.value_sql()} {cases} ELSE -1 END" if cases else "-1"
@@ -51,6 +57,14 @@ class Attribute:
         """Whether a row holds a declared value; never null."""
         return f"({self.code_sql()} >= 0)"
 
+    def _hashed_code_sql(self) -> str:
+        # Spark searches a map key by key, so the hash table is an array of small maps.
+        buckets = [{} for _ in range(len(self.values) // 2)]
+        for code, text in enumerate(self.texts):
+            buckets[zlib.crc32(text.encode()) % len(buckets)][text] = code
+        bucket = f"{constant(buckets, 'ARRAY<MAP<STRING, INT>>')}[int(crc32({as_text(self.name)}) % {len(buckets)})]"
+        return f"coalesce(try_element_at({bucket}, {as_text(self.name)}), -1)"
+
 
 @dataclass(frozen=True)
 class Task:
@@ -60,8 +74,7 @@ class Task:
     target: Attribute
 
     def __post_init__(self) -> None:
-        names = [*self.names, self.target.name]
-        if not self.attributes or len(set(names)) != len(names):
+        if not self.attributes or len(set(self.columns)) != len(self.columns):
             raise ValueError("a task needs at least one attribute, and distinct names for all its columns")
 
     @property
@@ -69,6 +82,11 @@ class Task:
         """The names of the attributes, in order."""
         return [attribute.name for attribute in self.attributes]
 
+    @property
+    def columns(self) -> list[str]:
+        """The names of the attributes and then that of the target."""
+        return [*self.names, self.target.name]
+
     @property
     def n_cells(self) -> int:
         """How many combinations of attribute values there can be."""

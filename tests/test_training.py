@@ -1,5 +1,6 @@
 """The two ways to grow a tree follow the same rule, at all of its boundaries."""
 
+import re
 from functools import partial
 
 import pytest
@@ -7,13 +8,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from gainwood.operators import deep_trees
-from gainwood.operators.bagging import train_bagged_trees
-from gainwood.operators.counts import count_cells
+from gainwood.operators import bagging, deep_trees, small_trees
+from gainwood.operators.bagging import predict_by_vote, train_bagged_trees
+from gainwood.operators.counts import count_cells, count_holdout_cells
 from gainwood.operators.deep_trees import grow_deep_trees
-from gainwood.operators.domains import encode_rows, observed_task
-from gainwood.operators.encoded import count_node_tables
+from gainwood.operators.domains import declared_task, encode_rows, observed_task
+from gainwood.operators.encoded import count_node_tables, plan_passes, to_blocks
 from gainwood.operators.evaluation import accuracy
+from gainwood.operators.experiments import ablate_attributes, cross_validate
 from gainwood.operators.features import HELPFUL, HELPFULNESS
 from gainwood.operators.frames import local_frame
 from gainwood.operators.gain import information_gain
@@ -170,7 +172,7 @@ def test_trees_grown_together_each_follow_their_own_weights(spark, weather):
 
 def test_a_level_too_wide_for_one_pass_takes_several(weather, monkeypatch):
     rows, table, task = weather
-    monkeypatch.setattr(deep_trees, "count_node_tables", partial(count_node_tables, max_counters=1))
+    monkeypatch.setattr(deep_trees, "plan_passes", partial(plan_passes, max_counters=1))
     assert_rows(level_by_level(table, task, 1).select(*NODE_COLUMNS), brute_force.id3(rows, task, 1))
 
 
@@ -179,9 +181,9 @@ def test_losing_the_cached_rows_between_levels_changes_no_resampled_tree(spark,
     rows = table.selectExpr("*", "concat(outlook, temperature, humidity, windy) AS day")
     undisturbed = train_bagged_trees(rows, task, "day", 1, n_trees=3).collect()
 
-    def lose_cache(blocks, task, nodes, wanted):
+    def lose_cache(blocks, task, nodes, passes):
         spark.catalog.clearCache()
-        return count_node_tables(blocks, task, nodes, wanted)
+        return count_node_tables(blocks, task, nodes, passes)
 
     monkeypatch.setattr(deep_trees, "count_node_tables", lose_cache)
     assert_rows(train_bagged_trees(rows, task, "day", 1, n_trees=3), undisturbed)
@@ -191,11 +193,11 @@ def test_a_stopped_run_resumes_after_its_last_saved_level(weather, tmp_path, mon
     rows, table, task = weather
     counted_depths = []
 
-    def stop_once_at_depth_one(blocks, task, nodes, wanted):
-        counted_depths.append(wanted[0]["depth"])
+    def stop_once_at_depth_one(blocks, task, nodes, passes):
+        counted_depths.append(nodes.first().depth)
         if counted_depths == [0, 1]:
             raise InterruptedError
-        return count_node_tables(blocks, task, nodes, wanted)
+        return count_node_tables(blocks, task, nodes, passes)
 
     monkeypatch.setattr(deep_trees, "count_node_tables", stop_once_at_depth_one)
     with pytest.raises(InterruptedError):
@@ -221,7 +223,7 @@ def test_observed_domains_are_ascending_with_true_first(spark):
     expected = Task((Attribute("flag", (True, False)), Attribute("n", (9, 10))), Attribute("label", ("B", "b")))
     assert observed_task(rows, ["flag", "n"], "label") == expected
     with pytest.raises(ValueError, match="bucket the wide columns"):
-        observed_task(spark.range(20_000).selectExpr("id", "true AS label"), ["id"], "label")
+        observed_task(spark.range(20_000).selectExpr("id", "true AS label"), ["id"], "label", max_values=10_000)
 
 
 def test_invalid_training_rows_go_to_the_quarantine_with_their_reason(spark, tmp_path):
@@ -233,3 +235,47 @@ def test_invalid_training_rows_go_to_the_quarantine_with_their_reason(spark, tmp
     quarantine = VersionedTable(spark, f"{tmp_path}/quarantine").read().drop("id")
     assert_rows(quarantine, [("X", True, "a"), (None, None, "a,helpful")])
     assert VersionedTable(spark, f"{tmp_path}/nodes").read().count() == 3
+
+
+def test_the_counts_of_one_node_are_summed_by_value_in_the_jvm(spark, weather, capsys):
+    _, table, task = weather
+    root = spark.sql("SELECT 0L AS node_id, 0 AS tree, CAST(array() AS ARRAY<INT>) AS route")
+    counted = count_node_tables(to_blocks(encode_rows(table, task), task), task, root, plan_passes(task, root))
+    counted.explain()
+    assert re.search(r"hashpartitioning\(node_id#\w+, value#\w+, 8\).*\n.*partial_sum", capsys.readouterr().out)
+    assert counted.first().tables[0] == [[0, 4], [2, 3], [3, 2]]
+
+
+def test_experiments_give_the_same_results_when_the_task_counts_as_wide(weather, monkeypatch):
+    _, table, task = weather
+    rows = table.selectExpr("*", "explode(sequence(1, 3)) AS n").selectExpr("*", "hash(*) AS day", "n < 3 AS is_train")
+
+    def experiments():
+        yield cross_validate(rows, task, "day", [1, 12], 3)
+        yield ablate_attributes(count_holdout_cells(rows, task), task, 5)
+
+    expected = [result.collect() for result in experiments()]
+    monkeypatch.setattr(small_trees, "MAX_CELLS", 0)
+    for result, from_one_row in zip(experiments(), expected):
+        assert_rows(result, from_one_row)
+
+
+def test_a_forest_too_large_for_the_tasks_votes_alike(weather, monkeypatch):
+    _, table, task = weather
+    rows = table.selectExpr("*", "concat(outlook, temperature, humidity, windy) AS day")
+    forest = train_bagged_trees(rows, task, "day", 3, n_trees=5)
+    expected = predict_by_vote(rows, forest, task, ["outlook"]).collect()
+    monkeypatch.setattr(bagging, "MAX_SHIPPED_NODES", 0)
+    assert_rows(predict_by_vote(rows, forest, task, ["outlook"]), expected)
+
+
+def test_a_domain_may_have_any_number_of_values(spark):
+    domains = spark.range(10_003).selectExpr(
+        "IF(id < 2, 'label', 'shop') AS attribute", "concat('é', id) AS value", "int(id) AS ordinal"
+    )
+    task = declared_task(domains, ["shop"], "label")
+    values = "('é2', 'é0'), ('é10002', 'é1'), ('é1', 'é1'), (NULL, 'é1')"
+    rows = spark.sql(f"SELECT * FROM VALUES {values} AS t(shop, label)")
+    assert_rows(encode_rows(rows, task), [([0], 0), ([10_000], 1)])
+    nodes = grow_deep_trees(encode_rows(rows, task), task, 1)
+    assert_rows(nodes.groupBy("kind").count(), [("split", 1), ("leaf", 2), ("empty", 9999)])
