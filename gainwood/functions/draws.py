@@ -47,10 +47,5 @@ def poisson(seed: int, *keys: str) -> str:
     return f"CASE {cases} ELSE {_POISSON_REACH} END"
 
 
-def normal(seed: int, *keys: str) -> str:
-    """A standard normal number, by the Box-Muller transform."""
-    return f"(sqrt(-2 * ln({uniform(seed, '0', *keys)})) * cos(2 * pi() * {uniform(seed, '1', *keys)}))"
-
-
 def _digest(key: str, seed: int) -> str:
     return f"md5(concat('{seed}:', coalesce(CAST({key} AS STRING), '')))"

@@ -8,15 +8,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gainwood.functions.draws import DEFAULT_SEED, normal, poisson
+from gainwood.functions.draws import DEFAULT_SEED, poisson
 from gainwood.functions.information import percentage
 from gainwood.functions.sql import literal, quote
-from gainwood.operators.frames import extend, named, summarize
+from gainwood.operators.frames import extend, for_each, named, summarize
 from gainwood.task import Attribute
 
-# From this many draws on, a sum of Poisson(1) counts is drawn at once from its normal limit.
-_NORMAL_FROM = 64
-
 
 def accuracy(scored: DataFrame, by: Sequence[str] = (), weight: str = "1L") -> DataFrame:
     """``n_rows``, ``n_correct``, ``n_unanswered`` and ``accuracy_pct``, which is null without rows."""
@@ -110,20 +107,15 @@ def roc_curve(leaves: DataFrame) -> DataFrame:
 def bootstrap_accuracy(scored: DataFrame, cluster: str, n_resamples: int = 200, seed: int = DEFAULT_SEED) -> DataFrame:
     """Accuracy and its standard error when whole clusters of rows are resampled with replacement.
 
-    Each cluster appears Poisson(1) times in a resample. Clusters with the same numbers of rows and
-    of correct rows are interchangeable, so they are drawn together: the work of resampling follows
-    the number of such profiles, not of clusters. Returns ``n_clusters``, ``n_rows``,
-    ``accuracy_pct`` and ``std_error_pct``.
+    Each cluster draws a Poisson(1) weight for each resample. The weighted counts are summed in the
+    task that holds the cluster, so only one row per resample leaves it. Returns ``n_clusters``,
+    ``n_rows``, ``accuracy_pct`` and ``std_error_pct``.
     """
     clusters = summarize(scored, [cluster], size="count(*)", correct="count_if(is_correct)")
-    profiles = summarize(clusters, ["size", "correct"], n_clusters="count(*)")
-    keys = ("resample", "size", "correct")
-    one_by_one = f"aggregate(sequence(1L, n_clusters), 0L, (_sum, _one) -> _sum + {poisson(seed, *keys, '_one')})"
-    at_once = f"bigint(round(n_clusters + sqrt(n_clusters) * {normal(seed, *keys)}))"
     # Resample 0 is the data as it is.
     drawn = extend(
-        profiles.selectExpr("*", f"explode(sequence(0, {n_resamples})) AS resample"),
-        n_drawn=f"IF(resample = 0, n_clusters, IF(n_clusters < {_NORMAL_FROM}, {one_by_one}, {at_once}))",
+        for_each(clusters, "resample", range(n_resamples + 1)),
+        n_drawn=f"IF(resample = 0, 1, {poisson(seed, 'resample', quote(cluster))})",
     )
     resamples = summarize(
         drawn,
