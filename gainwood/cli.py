@@ -12,11 +12,14 @@ from gainwood.functions.draws import DEFAULT_SEED
 from gainwood.functions.nodes import DEFAULT_THRESHOLD
 from gainwood.functions.sql import quote
 from gainwood.operators.domains import declared_task, observed_task
+from gainwood.operators.features import featurize_unvoted
+from gainwood.operators.frames import summarize
 from gainwood.operators.ingestion import count_by_file, validate_lines
 from gainwood.operators.model import TreeModel
 from gainwood.operators.training import classify_table, relative_threshold
+from gainwood.operators.tree import Tree
 from gainwood.plans.catalog import JOBS
-from gainwood.plans.files import evaluate_files, ingest_files
+from gainwood.plans.files import ingest_files, train_on_files
 from gainwood.sources.review_files import FIELDS, ReviewFiles
 from gainwood.sources.versioned import VersionedTable
 from gainwood.sources.workspace import materialize, work_folder
@@ -38,12 +41,17 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _helpfulness(args: argparse.Namespace) -> None:
-    """Train the helpfulness tree on a folder of review files and print its hold-out accuracy."""
+    """Train the helpfulness tree on a folder of review files, store it, and print it with its hold-out accuracy."""
     files = ReviewFiles(_session(), args.folder)
     started = time.perf_counter()
-    result = evaluate_files(files, [args.threshold], args.on_malformed, args.header, args.seed).first()
+    tree_path = work_folder(files.spark, "helpfulness", args.tree)
+    nodes = VersionedTable(files.spark, tree_path)
+    reading = {name: getattr(args, name) for name in ("on_malformed", "header", "seed", "split")}
+    tested = train_on_files(files, nodes, [args.threshold], **reading)
+    result = summarize(tested, ["n_malformed", "accuracy_pct"], n_train="sum(n_train)", n_test="sum(n_test)").first()
     print(f"Records: {result.n_train} for training, {result.n_test} for testing, {result.n_malformed} malformed")
-    print(f"Nodes: {result.n_nodes}")
+    print(*Tree([node.asDict() for node in nodes.read().orderBy("path").collect()]).outline(), sep="\n")
+    print(f"The tree is in {tree_path}")
     print(f"Accuracy: {result.accuracy_pct:.4f}%" if result.n_test else "Accuracy: unknown without test records")
     print(f"Elapsed: {time.perf_counter() - started:.1f} s")
 
@@ -90,7 +98,8 @@ def _score(args: argparse.Namespace) -> None:
     """Add to the rows of a Parquet table the node and the prediction of a tree that a job has stored."""
     spark = _session()
     model = TreeModel(VersionedTable(spark, args.nodes).read(), by=args.by)
-    _deliver(model.route(spark.read.parquet(args.table)), args)
+    rows = spark.read.parquet(args.table)
+    _deliver(model.route(featurize_unvoted(rows, ["review_id"]) if args.reviews else rows), args)
 
 
 def _run(args: argparse.Namespace) -> None:
@@ -140,6 +149,8 @@ def _parser() -> argparse.ArgumentParser:
     helpfulness.add_argument("--threshold", type=int, default=DEFAULT_THRESHOLD, help="largest node that is not split")
     helpfulness.add_argument("--on-malformed", choices=["fail", "drop"], default="fail")
     helpfulness.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    helpfulness.add_argument("--split", choices=["random", "by-id"], default="random", help="by-id: by review id")
+    helpfulness.add_argument("--tree", help="where to store the node table (default: in the shared folder)")
 
     add("validate", _validate, files, result)
     add("ingest", _ingest, files, result).add_argument("table", help="where to store the rows")
@@ -163,8 +174,9 @@ def _parser() -> argparse.ArgumentParser:
 
     score = add("score", _score, result)
     score.add_argument("table", help="Parquet file or folder")
-    score.add_argument("nodes", help="the table 'nodes' in the work folder of a training job")
+    score.add_argument("nodes", help="a stored tree, such as the table 'nodes' in the work folder of a training job")
     score.add_argument("--by", nargs="+", default=[], help="the columns that choose among several stored trees")
+    score.add_argument("--reviews", action="store_true", help="the rows are raw reviews; derive their attributes first")
 
     run = add("run", _run, result)
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from the command 'jobs'")

@@ -1,7 +1,7 @@
 """Jobs on folders of raw review files.
 
-``evaluate_files`` and ``ingest_files`` take such a folder. The others first restore it from the
-table ``review_lines``.
+``count_files``, ``evaluate_files``, ``train_on_files`` and ``ingest_files`` take such a folder. The
+others first restore it from the table ``review_lines``.
 """
 
 from collections.abc import Sequence
@@ -10,43 +10,68 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from gainwood.functions.draws import DEFAULT_SEED
+from gainwood.functions.information import percentage
 from gainwood.functions.nodes import DEFAULT_THRESHOLD
-from gainwood.operators.counts import count_holdout_cells, with_empty_cells
+from gainwood.operators.counts import count_holdout_cells, holdout_rows, merge_counts, with_empty_cells
 from gainwood.operators.experiments import evaluate_thresholds
-from gainwood.operators.features import HELPFULNESS, featurize
-from gainwood.operators.frames import extend
+from gainwood.operators.features import HELPFUL, HELPFULNESS, featurize
+from gainwood.operators.frames import extend, for_each
 from gainwood.operators.ingestion import DESTINATION, feature_rows, sort_lines, validate_lines
-from gainwood.operators.sampling import keyed_split
+from gainwood.operators.model import TreeModel
+from gainwood.operators.sampling import keyed_split, random_split
+from gainwood.operators.small_trees import grow_trees
 from gainwood.plans.common import THRESHOLDS, restored_files
 from gainwood.sources import review_files
 from gainwood.sources.line_archive import archived_header
 from gainwood.sources.review_files import ReviewFiles
 from gainwood.sources.tables import read_table
 from gainwood.sources.versioned import VersionedTable
-from gainwood.sources.workspace import work_folder
+from gainwood.sources.workspace import materialize, work_folder
 
 
-def evaluate_files(
+def count_files(
     files: ReviewFiles,
-    thresholds: Sequence[int] = (DEFAULT_THRESHOLD,),
     on_malformed: Literal["fail", "drop"] = "fail",
     header: str | None = None,
     seed: int = DEFAULT_SEED,
+    split: Literal["by-id", "random"] = "by-id",
 ) -> DataFrame:
-    """Split the reviews of a folder 70/30, grow a tree for each threshold and report its hold-out accuracy.
+    """The hold-out cells of a folder's reviews, absent ones included, each with the folder's ``n_malformed`` lines.
 
-    The files are read once: malformed lines are counted in the same pass as the records.
+    The 70/30 split goes by the review's id, which keeps copies together, or at random for each record,
+    which needs no id. The files are read once, so a record has one side in all that follows.
     """
     lines = files.data_lines(header)
     records = review_files.extract_fields(lines, on_malformed="keep" if on_malformed == "drop" else on_malformed)
-    features = featurize(keyed_split(records, "review_id", seed=seed), ["IF(is_record, is_train, NULL) AS is_train"])
+    sides = random_split(records, seed=seed) if split == "random" else keyed_split(records, "review_id", seed=seed)
+    features = featurize(sides, ["IF(is_record, is_train, NULL) AS is_train"])
     cells = count_holdout_cells(features, HELPFULNESS, n_malformed="count_if(is_train IS NULL)")
     # With the total on each of the 36 cells, it passes through training as the key of their one group.
-    cells = extend(with_empty_cells(cells, HELPFULNESS), n_malformed="coalesce(sum(n_malformed) OVER (), 0L)")
-    trees = evaluate_thresholds(cells, HELPFULNESS, thresholds, by=["n_malformed"])
+    return extend(with_empty_cells(cells, HELPFULNESS), n_malformed="coalesce(sum(n_malformed) OVER (), 0L)")
+
+
+def evaluate_files(files: ReviewFiles, thresholds: Sequence[int] = (DEFAULT_THRESHOLD,), **reading) -> DataFrame:
+    """Grow a tree for each threshold and report its hold-out accuracy. ``reading`` is passed to ``count_files``."""
+    trees = evaluate_thresholds(count_files(files, **reading), HELPFULNESS, thresholds, by=["n_malformed"])
     return trees.select("threshold", "n_malformed", "n_train", "n_test", "n_nodes", "n_correct", "accuracy_pct")
 
 
+def train_on_files(
+    files: ReviewFiles, nodes: VersionedTable, thresholds: Sequence[int] = (DEFAULT_THRESHOLD,), **reading
+) -> DataFrame:
+    """Store a tree for each threshold, as the model ``helpful_THRESHOLD``, and test it as read back.
+
+    Returns a row per threshold, cell and label with ``n_train``, ``n_test``, the ``path`` and ``prediction``
+    of its leaf, and the tree's ``accuracy_pct``. ``reading`` is passed to ``count_files``.
+    """
+    cells = materialize(merge_counts(count_files(files, **reading), HELPFUL, [*HELPFULNESS.names, "n_malformed"]))
+    cells = extend(for_each(cells, "threshold", thresholds), model_name="concat('helpful_', threshold)")
+    stored = nodes.publish(grow_trees(cells, HELPFULNESS, "threshold", by=["threshold", "model_name"]).drop("cells"))
+    scored = TreeModel(stored, by=["model_name"], columns=["path"]).predict(holdout_rows(cells, HELPFUL), HELPFUL)
+    n_correct, n_test = (f"sum({n}) OVER (PARTITION BY threshold)" for n in ("IF(is_correct, n_test, 0L)", "n_test"))
+    return extend(scored, accuracy_pct=percentage(n_correct, n_test))
+
+
 def ingest_files(files: ReviewFiles, table_path: str, header: str | None = None) -> DataFrame:
     """Store a folder's feature rows and its malformed lines as the next version of a table, and return that."""
     table = VersionedTable(files.spark, table_path)
@@ -62,6 +87,21 @@ def helpfulness_from_files(spark: SparkSession, data_dir: str, work_dir: str | N
     return evaluate_files(restored_files(spark, data_dir, work_dir), THRESHOLDS, on_malformed="drop")
 
 
+def tree_from_files(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The whole job, ending in usable models: split the raw files at random, store two trees and test them.
+
+    Ids play no part in the split. The trees go to the table ``nodes``. Returns a row for each
+    threshold and each combination of attributes and label, whether or not a review has it.
+    """
+    work_dir = work_folder(spark, "tree_from_files", work_dir)
+    files, nodes = restored_files(spark, data_dir, work_dir), VersionedTable(spark, f"{work_dir}/nodes")
+    tested = train_on_files(files, nodes, THRESHOLDS, on_malformed="drop", seed=seed, split="random")
+    counts = ("n_train + n_test AS n_rows", "n_train", "n_test")
+    return tested.selectExpr("threshold", *HELPFULNESS.columns, *counts, "path", "prediction", "accuracy_pct")
+
+
 def ingest_review_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the raw files into a typed feature table, with malformed lines in a quarantine beside it.
 

@@ -9,22 +9,17 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path)
         self._path_class = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._filter_class = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._files = self._locate().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or something in it, exists."""
         return self._files.exists(self._locate(name))
 
-    def names(self, subfolder: str = "", prefix: str = "") -> list[str]:
-        """The sorted names in the folder or a subfolder that begin with a prefix; none if it is missing."""
-        location = self._locate(subfolder)
-        entries = self._files.listStatus(location) if self._files.exists(location) else []
-        names = (entries[index].getPath().getName() for index in range(len(entries)))
-        return sorted(name for name in names if name.startswith(prefix))
-
-    def create(self, subfolder: str) -> None:
-        """Make a subfolder and any missing parents."""
-        self._files.mkdirs(self._locate(subfolder))
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names in the folder that match a glob pattern. A missing folder has none."""
+        entries = self._files.listStatus(self._locate(), self._filter_class(pattern)) if self.exists() else []
+        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
     def move(self, name: str, new_name: str) -> None:
         """Move an entry to a name that is still free."""

@@ -1,26 +1,20 @@
 """Review files that are kept as a table of ``file_name``, ``line_no`` and ``line``."""
 
-import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameReader
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame
 
 from gainwood.functions.sql import literal
 from gainwood.sources.folders import Folder
-from gainwood.sources.review_files import WILDCARD, ReviewFiles
+from gainwood.sources.review_files import PARTS_SUFFIX, ReviewFiles
 
 # About 170 MB of review lines.
 LINES_PER_PART = 500_000
-# Files get their names one by one, which is too slow for more than this many of a codec.
-MAX_NAMED_FILES = 1000
 
 _CODECS = {"gzip": "endswith(file_name, '.gz')", "none": "NOT endswith(file_name, '.gz')"}
-# Spark skips or misreads a file with such a name.
-_UNREADABLE_NAME = re.compile(rf"^[_.]|[/:]|{WILDCARD}")
+_BYTE_ORDER_MARK = literal("\ufeff")
 
 
 def archived_header(archive: DataFrame) -> str | None:
@@ -33,76 +27,34 @@ def archived_header(archive: DataFrame) -> str | None:
 
 
 def restore_files(archive: DataFrame, work_dir: str, lines_per_part: int = LINES_PER_PART) -> ReviewFiles:
-    """Write the archived files into ``work_dir``, gzipped where the name ends in ``.gz``.
+    """Write the archived files into the folder ``files`` of ``work_dir``, gzipped where the name ends in ``.gz``.
 
-    They normally become a folder with one file for each name. If they are very many, or one is too
-    long for a single task or has a name that Spark cannot read, all stay in parts, in a folder for
-    each name. Either layout appears only when it is complete, and is reused if it is already there.
+    Every file is stored in parts, as ``ReviewFiles`` describes, and a short one has just one. So
+    no task writes or reads more than a part, nothing is renamed file by file, and no name can hide a
+    file or choose its codec. The folder appears only when it is complete, and is reused if it exists.
     """
     work = Folder(archive.sparkSession, work_dir)
-    if not work.exists("files") and not work.exists("parts"):
+    if not work.exists("files"):
         attempt = f"restore-{uuid.uuid4().hex}"
-        _write_parts(archive, f"{work.path}/{attempt}", lines_per_part)
-        whole_files = _whole_files(work, attempt)
-        if whole_files is None:
-            work.move(attempt, "parts")
-        else:
-            work.create(f"{attempt}/files")
-            for name, written_as in whole_files.items():
-                work.move(written_as, f"{attempt}/files/{name}")
-            work.move(f"{attempt}/files", "files")
-            work.remove(attempt)
-    if work.exists("parts"):
-        return _FilesInParts(archive, f"{work.path}/parts")
+        write = inheritable_thread_target(archive.sparkSession)(_write_parts)
+        # A write takes a single codec, so there are two, which can run side by side.
+        with ThreadPoolExecutor() as threads:
+            writes = [
+                threads.submit(write, archive.where(uses), f"{work.path}/{attempt}/{codec}", codec, lines_per_part)
+                for codec, uses in _CODECS.items()
+            ]
+        for finished in writes:
+            finished.result()
+        work.move(attempt, "files")
     return ReviewFiles(archive.sparkSession, f"{work.path}/files")
 
 
-class _FilesInParts(ReviewFiles):
-    """Restored files as Spark wrote them, in folders ``codec=.../file_name=.../part=...`` with escaped names."""
-
-    def __init__(self, archive: DataFrame, folder: str):
-        super().__init__(archive.sparkSession, folder)
-        self._archive = archive
-
-    def header(self) -> str | None:
-        return archived_header(self._archive)
-
-    def watch(self, files_per_batch: int | None = None) -> DataFrame:
-        return self._stream(files_per_batch)
-
-    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        parts = reader.schema("value STRING, codec STRING, file_name STRING, part BIGINT").text(self.folder)
-        return parts.selectExpr("file_name", "struct(part, _metadata.file_block_start) AS block", "value AS line")
-
-
-def _write_parts(archive: DataFrame, path: str, lines_per_part: int) -> None:
-    numbered = archive.selectExpr("*", f"(line_no - 1) DIV {lines_per_part} AS part")
-
-    def write(codec: str) -> None:
-        parts = numbered.where(_CODECS[codec]).repartition("file_name", "part")
-        ordered = parts.sortWithinPartitions("file_name", "part", "line_no").select("file_name", "part", "line")
-        writer = ordered.write.partitionBy("file_name", "part").option("maxRecordsPerFile", 0)
-        writer.text(f"{path}/codec={codec}", compression=codec)
-
-    # A write takes a single codec, so there are two, which can run side by side.
-    with ThreadPoolExecutor() as threads:
-        writes = [threads.submit(inheritable_thread_target(archive.sparkSession)(write), codec) for codec in _CODECS]
-    for finished in writes:
-        finished.result()
-
-
-def _whole_files(work: Folder, attempt: str) -> dict[str, str] | None:
-    """Where each file lies, by name, if all were written in one part and can be given their names."""
-    found = {}
-    for by_codec in (f"{attempt}/codec={codec}" for codec in _CODECS):
-        file_folders = work.names(by_codec, prefix="file_name=")
-        if len(file_folders) > MAX_NAMED_FILES:
-            return None
-        for by_file in file_folders:
-            name = unquote(by_file.removeprefix("file_name="))
-            first_part, *further_parts = work.names(f"{by_codec}/{by_file}")
-            if further_parts or _UNREADABLE_NAME.search(name):
-                return None
-            (written_as,) = work.names(f"{by_codec}/{by_file}/{first_part}", prefix="part-")
-            found[name] = f"{by_codec}/{by_file}/{first_part}/{written_as}"
-    return found
+def _write_parts(archive: DataFrame, path: str, codec: str, lines_per_part: int) -> None:
+    numbered = archive.selectExpr(
+        f"concat(file_name, '{PARTS_SUFFIX}') AS file", f"(line_no - 1) DIV {lines_per_part} AS part", "line_no", "line"
+    )
+    # A reader drops a byte order mark from the start of a part, so a line that begins with one there gets a second.
+    opens_part = "row_number() OVER (PARTITION BY file, part ORDER BY line_no) = 1"
+    line = f"IF({opens_part} AND startswith(line, {_BYTE_ORDER_MARK}), concat({_BYTE_ORDER_MARK}, line), line) AS line"
+    writer = numbered.selectExpr("file", "part", line).write.partitionBy("file", "part")
+    writer.option("maxRecordsPerFile", 0).text(path, compression=codec)

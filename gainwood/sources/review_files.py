@@ -4,15 +4,17 @@ Spark's CSV reader does not fit them. It keeps headers that occur in mid-file, s
 pads short ones, where these files need such lines to be found and counted.
 """
 
+import warnings
 from collections.abc import Sequence
+from itertools import count
 from typing import Literal
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from gainwood.functions.sql import literal
+from gainwood.sources.folders import Folder
 
 # The fields of an export line, in order.
 FIELDS = (
@@ -24,29 +26,46 @@ FIELDS = (
 MODEL_FIELDS = ("review_id", "star_rating", "helpful_votes", "total_votes", "vine", "verified_purchase", "review_body")
 # A record reaches at least to the body, not counting empty fields at its end.
 MIN_FIELDS = FIELDS.index("review_body") + 1
-# If a file's name holds one of these characters, Spark's file stream reads the other files of its batch twice.
-WILDCARD = r"[*?{}\[\]\\]"
+# What follows a file's name in that of the folder of its parts.
+PARTS_SUFFIX = ".parts"
 
 # Trimming decodes the whole line, so it is kept for the few that need it.
 _TRIMMED = r"IF(endswith(line, '\t'), trim(TRAILING '\t' FROM line), line)"
 # Looks for the tab before the body instead of splitting, as filters and projections share no work.
 _IS_RECORD = rf"(octet_length(substring_index(line, '\t', {MIN_FIELDS - 1})) < octet_length({_TRIMMED}))"
-# Spark reports file names percent-encoded, but leaves "+" as it is.
-_FILE_NAME = (
-    "IF(contains(_metadata.file_name, '%'), url_decode(replace(_metadata.file_name, '+', '%2B')), _metadata.file_name)"
-)
+# If a file's name holds one of these characters, Spark's file stream reads the other files of its batch twice.
+_WILDCARD = r"[*?{}\[\]\\]"
+# The names that Spark does not read, and those among them that Hadoop's writers leave and that hold no data.
+_HIDDEN_NAMES = "{_*,.*,*._COPYING_}"
+_BOOKKEEPING = ("_SUCCESS", "_temporary", ".crc")
 
 
 class ReviewFiles:
-    """A folder of review files, read as rows of ``file_name`` and ``line``. Lines may end in LF or CRLF."""
+    """A folder of review files, read as rows of ``file_name`` and ``line``. Lines may end in LF or CRLF.
+
+    Subfolders are read too. A file may also be stored in parts, as ``file=NAME.parts/part=NUMBER/ANYTHING``,
+    which read as the one file ``NAME``. That lets many tasks share a long compressed file.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
+        if skipped := self.skipped():
+            warnings.warn(f"Spark does not read {', '.join(skipped)} in {folder}; rename them", stacklevel=2)
+
+    def skipped(self) -> list[str]:
+        """The entries of the folder that may hold data, but that Spark passes over because of their names."""
+        hidden = Folder(self.spark, self.folder).names(_HIDDEN_NAMES)
+        return [name for name in hidden if not name.endswith(_BOOKKEEPING)]
+
+    def listing(self) -> DataFrame:
+        """The ``file_name``, ``part`` and ``path`` of everything that is stored."""
+        stored = self.spark.read.format("binaryFile").load(self.folder, recursiveFileLookup=True)
+        return _with_origin(stored).select("file_name", "block.part", "block.path")
 
     def lines(self) -> DataFrame:
         """Every line of every file."""
-        return self._scan(self.spark.read).drop("block")
+        return self._scan(self.spark.read).select("file_name", "line")
 
     def data_lines(self, header: str | None = None) -> DataFrame:
         """The lines without the header, which is looked up unless it is given."""
@@ -54,12 +73,13 @@ class ReviewFiles:
 
     def header(self) -> str | None:
         """The first line of the first file, by name, that has one; ``None`` if the folder holds no line."""
-        scanned = self._scan(self.spark.read)
-        for name in sorted(unquote(uri.rpartition("/")[2]) for uri in scanned.inputFiles()):
-            first = scanned.where(f"file_name = {literal(name)} AND block = 0").first()
-            if first is not None:
+        ordered = self.listing().orderBy("file_name", "part", "path")
+        for n_empty in count():
+            if (stored := ordered.offset(n_empty).first()) is None:
+                return None
+            opening = self._scan(self.spark.read).where(f"block.path = {literal(stored.path)} AND block.start = 0")
+            if (first := opening.select("line").first()) is not None:
                 return first.line
-        return None
 
     def numbered_lines(self) -> DataFrame:
         """The lines with ``line_no``, from 1 in each file.
@@ -76,20 +96,15 @@ class ReviewFiles:
 
     def watch(self, files_per_batch: int | None = None) -> DataFrame:
         """The lines as a stream that takes up files as they arrive. A name with a wildcard character stops it."""
-        message = "concat('rename ', file_name, ' without wildcard characters')"
-        lines = self._stream(files_per_batch)
-        return lines.where(f"assert_true(file_name NOT RLIKE {literal(WILDCARD)}, {message}) IS NULL")
-
-    def _stream(self, files_per_batch: int | None) -> DataFrame:
         options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         # By default Spark skips a file whose modification time lies a week behind that of the newest one.
-        return self._scan(self.spark.readStream.options(maxFileAge="36500d", **options)).drop("block")
+        lines = self._scan(self.spark.readStream.options(maxFileAge="36500d", **options))
+        is_safe = f"block.part IS NOT NULL OR file_name NOT RLIKE {literal(_WILDCARD)}"
+        message = "concat('rename ', file_name, ' without wildcard characters')"
+        return lines.where(f"assert_true({is_safe}, {message}) IS NULL").select("file_name", "line")
 
     def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """The lines with their ``block``, which orders the pieces that a file is read in."""
-        return reader.text(self.folder).selectExpr(
-            f"{_FILE_NAME} AS file_name", "_metadata.file_block_start AS block", "value AS line"
-        )
+        return _with_origin(reader.text(self.folder, recursiveFileLookup=True)).withColumnRenamed("value", "line")
 
 
 def drop_header(lines: DataFrame, header: str | None) -> DataFrame:
@@ -120,3 +135,21 @@ def extract_fields(
         f"{_IS_RECORD} AS is_record",
         *(f"get(_fields, {FIELDS.index(name)}) AS {name}" for name in fields),
     )
+
+
+def _with_origin(scan: DataFrame) -> DataFrame:
+    """Add the ``file_name`` of each row and its ``block``, which orders the pieces that a file is read in."""
+    folder, part = (f"substring_index(substring_index(_metadata.file_path, '/', {-up}), '/', 1)" for up in (3, 2))
+    in_parts = f"contains(substring_index(_metadata.file_path, '/', -3), '{PARTS_SUFFIX}/part=')"
+    # Spark escapes a name once when it makes a partition folder of it, and once more when it reports a path.
+    name_of_parts = _unescape(_unescape(f"substr({folder}, 6, length({folder}) - {len('file=' + PARTS_SUFFIX)})"))
+    number = f"IF({in_parts}, try_cast(substring_index({part}, '=', -1) AS BIGINT), NULL)"
+    return scan.selectExpr(
+        "*",
+        f"IF({in_parts}, {name_of_parts}, {_unescape('_metadata.file_name')}) AS file_name",
+        f"struct({number} AS part, _metadata.file_path AS path, _metadata.file_block_start AS start) AS block",
+    )
+
+
+def _unescape(text: str) -> str:
+    return f"url_decode(replace({text}, '+', '%2B'))"

@@ -1,5 +1,7 @@
 """The command line. The review files here are made up for the tests."""
 
+import re
+
 import pytest
 
 from gainwood.cli import main
@@ -8,7 +10,7 @@ from gainwood.plans import statistics_sql, traits_sql
 from gainwood.plans.catalog import JOBS
 from gainwood.sources.tables import TRAITS, table_path
 from gainwood.sources.versioned import VersionedTable
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
 from tests.made_up_tables import HEADER, export_line
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -32,6 +34,21 @@ def test_helpfulness_fails_on_a_malformed_line_unless_told_to_drop_it(folder, ca
     assert "Accuracy: 100.0000%" in printed and "1 malformed" in printed
 
 
+def test_helpfulness_needs_no_ids_and_its_stored_tree_scores_new_reviews(spark, data_dirs, tmp_path, capsys):
+    lines = [export_line(review_id="", vine="NY"[n % 2], helpful_votes="01"[n % 2], total_votes="1") for n in range(60)]
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "a.tsv").write_text("\n".join([HEADER, *lines]))
+    main(["helpfulness", f"{tmp_path}/files", "--threshold", "5", "--tree", f"{tmp_path}/tree"])
+    printed = capsys.readouterr().out
+    assert "Accuracy: 100.0000%" in printed
+    assert re.search(r"all \(\d\d rows\): split on vine\n  vine = false .*: predict false\n  vine = true", printed)
+
+    new_reviews = table_path(data_dirs["awkward"], "new_reviews")
+    main(["score", new_reviews, f"{tmp_path}/tree", "--reviews", "--output", f"{tmp_path}/scored"])
+    scored = VersionedTable(spark, f"{tmp_path}/scored").read()
+    assert_rows(scored.select("vine", "prediction").distinct(), [(True, "true"), (False, "false")])
+
+
 def test_a_missing_folder_is_named(tmp_path):
     with pytest.raises(SystemExit, match="does not exist.*nowhere"):
         main(["helpfulness", f"{tmp_path}/nowhere"])

@@ -6,14 +6,17 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from gainwood.operators.frames import local_frame
-from gainwood.operators.ingestion import feature_rows, quarantined_lines
+from gainwood.operators.features import HELPFULNESS
+from gainwood.operators.ingestion import count_by_file, feature_rows, quarantined_lines
 from gainwood.plans.common_sql import PARSED_LINES
-from gainwood.plans.files import evaluate_files, ingest_review_files
+from gainwood.plans.files import evaluate_files, ingest_review_files, tree_from_files
+from gainwood.plans.files_sql import INGEST_REVIEW_FILES
 from gainwood.sources.line_archive import restore_files
 from gainwood.sources.review_files import ReviewFiles, extract_fields
 from gainwood.sources.tables import SCHEMAS, read_table
 from gainwood.sources.versioned import VersionedTable
+from gainwood.streaming.sinks import FileIngestion
+from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows
 from tests.made_up_tables import HEADER, export_line
 
@@ -80,10 +83,10 @@ def test_a_short_header_is_not_a_malformed_line(spark, tmp_path):
 def test_restored_files_hold_the_archived_lines_in_order(spark, data_dirs, tmp_path):
     archive = read_table(spark, data_dirs["sample"], "review_lines").orderBy("line")
     restored = []
-    for path in Path(restore_files(archive, str(tmp_path)).folder).iterdir():
-        if not path.name.startswith("."):
-            content = gzip.decompress(path.read_bytes()) if path.suffix == ".gz" else path.read_bytes()
-            restored += [(path.name, *numbered) for numbered in enumerate(content.decode().split("\n")[:-1], start=1)]
+    for path in Path(restore_files(archive, str(tmp_path)).folder).rglob("part-*"):
+        name = path.parents[1].name.removeprefix("file=").removesuffix(".parts")
+        content = gzip.decompress(path.read_bytes()) if name.endswith(".gz") else path.read_bytes()
+        restored += [(name, *numbered) for numbered in enumerate(content.decode().split("\n")[:-1], start=1)]
     assert_rows(archive, restored)
 
 
@@ -95,10 +98,49 @@ def test_files_too_long_for_one_task_are_restored_in_parts(spark, data_dirs, tmp
     assert_rows(files.numbered_lines(), archive.collect())
 
 
-@pytest.mark.parametrize("name", ["_a.tsv", ".a.tsv.gz", "10:30.tsv", "a*.tsv", "007", "a b%20+=.tsv"])
-def test_any_file_name_is_restored(spark, tmp_path, name):
-    archive = local_frame(spark, [{"file_name": name, "line_no": 1, "line": FIRST}], SCHEMAS["review_lines"])
-    assert_rows(restore_files(archive, str(tmp_path)).lines(), [(name, FIRST)])
+def test_any_name_and_a_byte_order_mark_make_the_round_trip_in_batch_and_stream(spark, tmp_path):
+    names = ["_a.tsv", ".a.tsv.gz", "10:30.tsv", "a*.tsv", "007", "a b%20+=.tsv", "{a,b}[c]?\\", "x.parts", "_SUCCESS"]
+    names += ["b.tsv.bz2", "b.tsv.deflate", "b.tsv._COPYING_"]
+    lines = [f"\ufeff{HEADER}", FIRST, f"\ufeff\ufeff{SECOND}", "\ufeff"]
+    rows = [(name, *numbered) for name in names for numbered in enumerate(lines, start=1)]
+    restore_files(spark.createDataFrame(rows, SCHEMAS["review_lines"]), str(tmp_path), lines_per_part=2)
+    files = ReviewFiles(spark, tmp_path / "files")
+    assert_rows(files.numbered_lines(), rows)
+    assert files.header() == lines[0]
+
+    job = FileIngestion(spark, tmp_path / "work")
+    job.start(files.watch(), HEADER).awaitTermination()
+    assert_rows(count_by_file(job.read()), [(name, 3, 0, 1) for name in names])
+
+
+def test_a_thousand_and_one_files_are_read_like_three(spark, tmp_path):
+    archive = spark.range(1001).selectExpr("concat(id, '.tsv') AS file_name", "1L AS line_no", "string(id) AS line")
+    restore_files(archive, str(tmp_path))
+    assert_rows(ReviewFiles(spark, tmp_path / "files").lines(), [(f"{n}.tsv", str(n)) for n in range(1001)])
+
+
+def test_files_that_spark_would_pass_over_are_reported(spark, tmp_path):
+    names = ["a.tsv", "_b.tsv", ".c.tsv", "d.tsv._COPYING_", "_SUCCESS", ".x.crc"]
+    with pytest.warns(UserWarning, match=r"does not read \.c\.tsv, _b\.tsv, d\.tsv\._COPYING_ in"):
+        written(spark, tmp_path, dict.fromkeys(names, [FIRST]))
+
+
+def test_the_stored_trees_are_those_of_the_returned_training_counts(spark, data_dirs, tmp_path):
+    result = tree_from_files(spark, data_dirs["sample"], tmp_path)
+    counted = f"SELECT {', '.join(HELPFULNESS.columns)}, count(*) AS n_rows FROM ({INGEST_REVIEW_FILES}) GROUP BY ALL"
+    for threshold in (100, 10000):
+        own = result.where(f"threshold = {threshold}")
+        assert_matches_sql(own.where("n_rows > 0").select(*HELPFULNESS.columns, "n_rows"), counted, data_dirs["sample"])
+        cells = own.collect()
+        assert len(cells) == 72
+        assert all(abs(cell.n_train - 0.7 * cell.n_rows) <= 2.5 * cell.n_rows**0.5 for cell in cells)
+        tree = brute_force.id3([cell.asDict() for cell in cells for _ in range(cell.n_train)], HELPFULNESS, threshold)
+        stored = VersionedTable(spark, tmp_path / "nodes").read().where(f"model_name = 'helpful_{threshold}'")
+        assert_rows(stored.select("path", "kind", "split_attribute", "gain", "prediction", "n_rows"), tree)
+        predictions = dict(stored.selectExpr("path", "boolean(prediction)").where("kind != 'split'").collect())
+        assert all(cell.prediction == predictions[cell.path] for cell in cells)
+        n_correct = sum(cell.n_test for cell in cells if cell.prediction == cell.helpful)
+        assert cells[0].accuracy_pct == pytest.approx(100 * n_correct / sum(cell.n_test for cell in cells))
 
 
 def test_ingesting_twice_leaves_the_same_rows_and_quarantine(spark, data_dirs, tmp_path):
