@@ -1,22 +1,26 @@
-"""What a stored tree does on current rows: its traffic, rules, needless splits and important attributes.
+"""What a stored tree does on current rows: its traffic, rules, reasons, needless splits and important attributes.
 
 Rows are routed and counted where they stop. All further work is on those counts, whose number is
 set by the size of the tree.
 """
 
 from collections import Counter, defaultdict
+from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from gainwood.functions.draws import DEFAULT_SEED
-from gainwood.functions.information import percentage
-from gainwood.functions.sql import literal_array, quote
+from gainwood.functions.information import denoised, percentage
+from gainwood.functions.sql import as_text, literal_array, quote
 from gainwood.operators.counts import class_counts_sql, count_classes, summed_counts_sql
 from gainwood.operators.domains import encode_rows
 from gainwood.operators.encoded import count_hits_when_swapped
 from gainwood.operators.frames import extend, local_frame, spread, summarize
+from gainwood.operators.joins import lookup
 from gainwood.operators.model import TreeModel
 from gainwood.operators.sampling import shuffle_codes
+from gainwood.sources.workspace import materialize
 from gainwood.task import Attribute, Task
 
 _PRUNED_SCHEMA = (
@@ -27,13 +31,8 @@ _PRUNED_SCHEMA = (
 
 def node_traffic(rows: DataFrame, model: TreeModel) -> DataFrame:
     """For every node, reached or not, the ``n_rows`` that come by and the ``n_stopped`` that end there."""
-    ways = [
-        {"node_id": lineage[-1]["node_id"], "passed": [node["node_id"] for node in lineage]}
-        for lineage in model.tree.lineages()
-    ]
-    ways = local_frame(rows.sparkSession, ways, "node_id BIGINT, passed ARRAY<BIGINT>")
-    stops = summarize(model.route(rows), ["node_id"], n_rows="count(*)").join(ways, "node_id")
-    visits = stops.selectExpr("node_id AS stop_id", "n_rows", "explode(passed) AS node_id")
+    stops = summarize(model.route(rows), ["node_id"], n_rows="count(*)").join(_ways(model), "node_id")
+    visits = stops.selectExpr("node_id AS stop_id", "n_rows", "explode(passed.node_id) AS node_id")
     every_node = model.nodes.selectExpr("node_id", "kind", "0L AS n_rows")
     return summarize(
         every_node.unionByName(visits, allowMissingColumns=True),
@@ -46,23 +45,15 @@ def node_traffic(rows: DataFrame, model: TreeModel) -> DataFrame:
 
 def leaf_rules(rows: DataFrame, model: TreeModel, target: str) -> DataFrame:
     """Every leaf that a row reaches as a ``rule``, with its support ``n_rows``, ``confidence`` and ``lift``."""
-    rules = [
-        {
-            "node_id": lineage[-1]["node_id"],
-            "prediction": lineage[-1]["prediction"],
-            "rule": " AND ".join(
-                f"{parent['split_attribute']}={child['branch_value']}" for parent, child in zip(lineage, lineage[1:])
-            ),
-            "n_conditions": len(lineage) - 1,
-        }
-        for lineage in model.tree.lineages()
-        if lineage[-1]["kind"] == "leaf"
-    ]
-    predicted = Attribute(target, tuple(sorted({rule["prediction"] for rule in rules} - {None})))
+    conditions = "transform(passed, _move -> concat(_move.attribute, '=', _move.value))"
+    rules = _ways(model).where("kind = 'leaf'").selectExpr(
+        "node_id", "prediction", f"array_join({conditions}, ' AND ') AS rule", "size(passed) - 1 AS n_conditions"
+    )
+    labels = model.nodes.select("prediction").dropna().distinct().collect()
+    predicted = Attribute(target, tuple(sorted(label for (label,) in labels)))
     stops = summarize(model.route(rows), ["node_id"], n_rows="count(*)", class_counts=class_counts_sql(predicted))
     # The windows see one row for each node.
     stops = extend(stops, n_all="sum(n_rows) OVER ()", all_counts=summed_counts_sql(predicted, over="OVER ()"))
-    rules = local_frame(rows.sparkSession, rules, "node_id BIGINT, prediction STRING, rule STRING, n_conditions INT")
     of_prediction = f"int(array_position({predicted.domain_sql()}, prediction))"
     return stops.join(rules, "node_id").selectExpr(
         *rules.columns,
@@ -73,6 +64,32 @@ def leaf_rules(rows: DataFrame, model: TreeModel, target: str) -> DataFrame:
     )
 
 
+def explain_predictions(rows: DataFrame, model: TreeModel, target: str, keep: Sequence[str]) -> DataFrame:
+    """A row for each ``step`` that a predicted row takes: the ``attribute`` and ``value``, and what they changed.
+
+    ``share`` is the part of the labelled rows at the node moved to that hold the row's final
+    ``prediction``, and ``contribution`` its change by this move. A node without labelled rows has the
+    shares of its parent, or 0 at the root. The steps are worked out once per leaf.
+    """
+    routed, ways = model.route(rows), _ways(model)
+    labelled = routed.selectExpr("node_id", f"{as_text(target)} AS label").where("label IS NOT NULL")
+    stops = summarize(labelled, ["node_id", "label"], n="count(*)")
+    visits = stops.join(ways, "node_id").selectExpr("explode(passed.node_id) AS node_id", "label", "n")
+    by_label = summarize(visits, ["node_id", "label"], n="sum(n)").withColumnRenamed("label", "prediction")
+
+    moves = ways.where("prediction IS NOT NULL").selectExpr("node_id AS leaf", "prediction", "posexplode(passed)")
+    moves = moves.selectExpr("leaf", "prediction", "pos AS step", "col.*")
+    moves = moves.join(summarize(visits, ["node_id"], n_all="sum(n)"), "node_id", "left")
+    downwards = "OVER (PARTITION BY leaf ORDER BY step)"
+    share = f"coalesce(last(coalesce(n, 0) / n_all, true) {downwards}, 0D)"
+    moves = extend(moves.join(by_label, ["node_id", "prediction"], "left"), share=share)
+    moves = extend(moves, change=f"share - lag(share) {downwards}").where("step > 0")
+    step = f"struct(step, attribute, value, prediction, share, {denoised('change')} AS contribution)"
+    steps = materialize(summarize(moves, ["leaf"], _steps=f"collect_list({step})").withColumnRenamed("leaf", "node_id"))
+    kept = [quote(name) for name in keep]
+    return lookup(routed, steps, "node_id", ", ".join(kept)).selectExpr(*kept, "inline(_steps)")
+
+
 def prune_tree(rows: DataFrame, model: TreeModel, target: Attribute) -> DataFrame:
     """The node table after reduced-error pruning on rows with a declared class.
 
@@ -121,6 +138,19 @@ def permutation_importance(
     )
 
 
+def _ways(model: TreeModel) -> DataFrame:
+    """Every node that a row can reach, with the nodes ``passed`` from the root on and the moves that lead to them."""
+    ways = []
+    for root, *below in model.tree.lineages():
+        moves = [
+            {"node_id": child["node_id"], "attribute": parent["split_attribute"], "value": child["branch_value"]}
+            for parent, child in pairwise([root, *below])
+        ]
+        ways.append([root, *below][-1] | {"passed": [{"node_id": root["node_id"]}, *moves]})
+    passed = "passed ARRAY<STRUCT<node_id BIGINT, attribute STRING, value STRING>>"
+    return local_frame(model.nodes.sparkSession, ways, f"node_id BIGINT, kind STRING, prediction STRING, {passed}")
+
+
 def _prune_if_no_worse(node: dict, classes: Counter, n_errors: int) -> dict:
     node = node | {"n_rows": classes.total(), "n_errors": n_errors, "was_pruned": False}
     if node["kind"] != "split" or not classes.total():

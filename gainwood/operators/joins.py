@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gainwood.functions.sql import quote, struct
-from gainwood.operators.frames import extend
+from gainwood.operators.frames import extend, summarize
+from gainwood.sources.workspace import materialize
 
 MAX_BROADCAST_ROWS = 200_000
 DEFAULT_SALTS = 256
@@ -36,3 +37,20 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, s
     salted = extend(rows, _salt=f"pmod(xxhash64({spread_by}), {salts})")
     copies = salted.select(key, "_salt").distinct().join(table, key)
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
+def latest_as_of(rows: DataFrame, moment: str, events: DataFrame, since: str, value: str) -> DataFrame:
+    """Add to each row the ``value`` of the last event at or before its ``moment``, the greatest on a tie.
+
+    Rows and events meet by day: a day carries its own events and the last one before it.
+    """
+    event = f"struct({quote(since)} AS since, {quote(value)} AS value) AS event"
+    rows = extend(rows, _day=f"to_date({quote(moment)})")
+    dated = events.selectExpr(f"to_date({quote(since)}) AS _day", event).where("_day IS NOT NULL")
+    days = dated.unionByName(rows.select("_day").distinct(), allowMissingColumns=True)
+    days = summarize(days, ["_day"], own="collect_list(event)")
+    # The window sees one row for each day.
+    before = "max(array_max(own)) OVER (ORDER BY _day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    days = materialize(days.selectExpr("_day", f"array_append(own, {before}) AS _events"))
+    latest = f"array_max(filter(_events, _event -> _event.since <= {quote(moment)})).value"
+    return extend(lookup(rows, days, "_day", quote(moment)), **{value: latest}).drop("_day", "_events")

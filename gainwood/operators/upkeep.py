@@ -1,8 +1,10 @@
 """Stored tables that are kept current in batches: labelled feature rows, and counts by month."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
-from gainwood.functions.sql import struct
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from gainwood.functions.sql import constant, struct
 from gainwood.operators.features import FEATURES, HELPFULNESS, featurize, featurize_unvoted
 from gainwood.operators.frames import extend, summarize
 from gainwood.sources.versioned import VersionedTable
@@ -10,6 +12,11 @@ from gainwood.sources.workspace import materialize
 
 VOTE_TYPE = "STRUCT<updated_at TIMESTAMP_NTZ, update_id BIGINT, helpful BOOLEAN>"
 
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01'"
+# The span of a load is kept in microseconds, which no time zone can shift.
+_EXPORTED = f"timestampdiff(MICROSECOND, {_EPOCH}, exported_at)"
+_LOAD_TYPE = "STRUCT<first BIGINT, last BIGINT, n_rows BIGINT, year INT>"
+
 
 def as_votes(updates: DataFrame) -> DataFrame:
     """Vote updates as ``review_id`` and ``vote``, a struct with their label that sorts from oldest to newest.
@@ -22,30 +29,35 @@ def as_votes(updates: DataFrame) -> DataFrame:
 
 
 class FeatureTable:
-    """One feature row per review, with the ``vote`` update that set its label, if any."""
+    """One feature row per review, with the ``vote`` update that set its label, if any.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``archived_helpful`` is the label that a review had in the archive, null for one added since. ``keep``
+    names further columns of the reviews to store.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep: Sequence[str] = ()):
         self._table = VersionedTable(spark, path)
+        self._keep = keep
 
     def create(self, reviews: DataFrame) -> None:
         """Fill the table from the review archive, unless it exists."""
         if self._table.latest() is None:
-            distinct = featurize(reviews, ["review_id"]).distinct()
-            self._table.publish(extend(distinct, vote=f"CAST(NULL AS {VOTE_TYPE})"))
+            distinct = featurize(reviews, ["review_id", *self._keep]).distinct()
+            self._table.publish(extend(distinct, archived_helpful="helpful", vote=f"CAST(NULL AS {VOTE_TYPE})"))
 
     def merge(self, updates: DataFrame, new_reviews: DataFrame) -> None:
         """Relabel stored reviews by their latest update, and add the new reviews that have one.
 
         An update never replaces a later one, so updates may come in any order and more than once.
         """
-        names = HELPFULNESS.names
+        names = [*self._keep, *HELPFULNESS.names]
         latest = summarize(as_votes(updates), ["review_id"], latest="max(vote)")
-        submitted = featurize_unvoted(new_reviews, ["review_id"]).distinct()
+        submitted = featurize_unvoted(new_reviews, ["review_id", *self._keep]).distinct()
         submitted = submitted.selectExpr("review_id", f"struct({', '.join(names)}) AS submitted")
         joined = self.read().join(latest.join(submitted, "review_id", "left"), "review_id", "full")
         merged = extend(
             joined.where("helpful IS NOT NULL OR submitted IS NOT NULL"),
-            **{name: f"coalesce({name}, submitted.{name})" for name in names},
+            **{name: f"IF(helpful IS NULL, submitted.{name}, {name})" for name in names},
             helpful="coalesce(greatest(vote, latest).helpful, helpful)",
             vote="greatest(vote, latest)",
         )
@@ -59,47 +71,60 @@ class FeatureTable:
 class CountTable:
     """``n_rows`` by review month, attributes and label, from which trees can be retrained without any review.
 
-    Reviews come in one load for each year of ``exported_at``. The table's version number is the year
-    of the load that made it, so the counts and the record of applied loads change in one commit.
+    A *load* is the reviews of one year of ``exported_at`` that are newer than all applied before, so a year
+    may come in several. The table records each load's span and size beside the counts, in the same
+    commit. That tells a load that is offered again, which adds nothing, from one that has changed.
     """
 
     KEY = ("review_month", *HELPFULNESS.names, "helpful")
     SCHEMA = (
         "review_month DATE, verified_purchase BOOLEAN, vine BOOLEAN, body_bucket INT, star_bucket INT, "
-        "helpful BOOLEAN, n_rows BIGINT, last_load_year INT"
+        f"helpful BOOLEAN, n_rows BIGINT, last_load_year INT, load {_LOAD_TYPE}"
     )
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = VersionedTable(spark, path, self.SCHEMA)
 
     def applied_loads(self) -> list[int]:
-        """The years that have been loaded, oldest first."""
-        return sorted(version.number for version in self._table.history())
+        """The year of each load that has been applied, oldest first."""
+        return [load.year for load in self._loads()]
 
     def catch_up(self, reviews: DataFrame) -> None:
         """Apply, oldest first and one commit each, the loads among these reviews that are not yet applied.
 
-        All of them are counted in a single scan. A load that is older than an applied one is refused.
+        All of them are counted in a single scan. Of older reviews only the export time is read: unless
+        they are whole applied loads, they are refused, and nothing changes.
         """
-        applied = self.applied_loads()
-        for year in applied:
-            reviews = reviews.where(f"exported_at < {_new_year(year)} OR exported_at >= {_new_year(year + 1)}")
-        periods = ["trunc(review_date, 'month') AS review_month", "year(exported_at) AS last_load_year"]
-        pending = materialize(summarize(featurize(reviews, periods), [*self.KEY, "last_load_year"], n_rows="count(*)"))
-        years = sorted(year for (year,) in pending.select("last_load_year").distinct().collect())
-        if applied and years and years[0] < applied[-1]:
-            raise ValueError(f"the load of {years[0]} comes after that of {applied[-1]}; loads go oldest first")
-        stored = self.read() if applied else None
-        for year in years:
-            load = pending.where(f"last_load_year = {year}")
-            counts = load if stored is None else stored.unionByName(load)
-            merged = summarize(counts, self.KEY, n_rows="sum(n_rows)", last_load_year="max(last_load_year)")
-            stored = self._table.publish(merged, year)
+        if applied := self._loads():
+            newest = f"{_EPOCH} + INTERVAL {applied[-1].last} MICROSECONDS"
+            _require_applied(reviews.where(f"exported_at <= {newest}"), applied)
+            reviews = reviews.where(f"exported_at > {newest}")
+        periods = ["trunc(review_date, 'month') AS review_month", "year(exported_at) AS year", f"{_EXPORTED} AS at"]
+        measures = {"n_rows": "count(*)", "first": "min(at)", "last": "max(at)"}
+        pending = materialize(summarize(featurize(reviews, periods), [*self.KEY, "year"], **measures))
+        stored = self._table.read()
+        for (year,) in sorted(pending.select("year").distinct().collect()):
+            load = pending.where(f"year = {year}")
+            counts = stored.unionByName(load.withColumnRenamed("year", "last_load_year"), allowMissingColumns=True)
+            merged = summarize(counts, [*self.KEY, "load"], n_rows="sum(n_rows)", last_load_year="max(last_load_year)")
+            span = struct(first="min(first)", last="max(last)", n_rows="sum(n_rows)", year="max(year)")
+            stored = self._table.publish(merged.unionByName(summarize(load, [], load=span), allowMissingColumns=True))
 
     def read(self) -> DataFrame:
         """The counts of all applied loads."""
-        return self._table.read()
+        return self._table.read().where("load IS NULL").drop("load")
 
+    def _loads(self) -> list[Row]:
+        return sorted(self._table.read().where("load IS NOT NULL").select("load.*").collect())
 
-def _new_year(year: int) -> str:
-    return f"make_timestamp_ntz({year}, 1, 1, 0, 0, 0)"
+
+def _require_applied(reviews: DataFrame, applied: Sequence[Row]) -> None:
+    spans = constant([load.asDict() for load in applied], f"ARRAY<{_LOAD_TYPE}>")
+    exports = summarize(reviews, ["exported_at"], n_offered="count(*)")
+    exports = extend(exports, load=f"get(filter({spans}, span -> {_EXPORTED} BETWEEN span.first AND span.last), 0)")
+    offered = summarize(exports, ["load"], n_offered="sum(n_offered)", since="min(exported_at)")
+    if changed := offered.where("NOT n_offered <=> load.n_rows").orderBy("since").first():
+        raise ValueError(
+            f"{changed.n_offered} reviews exported from {changed.since} on are offered where "
+            f"{changed.load.n_rows if changed.load else 0} were applied; loads go oldest first and cannot change"
+        )

@@ -19,6 +19,8 @@ from gainwood.task import Task
 # The threshold for small segments, and for a look at the fully grown tree beside the default one.
 FINE_THRESHOLD = 100
 THRESHOLDS = (DEFAULT_THRESHOLD, FINE_THRESHOLD)
+# The threshold for the tree of one product, as most products have few reviews.
+PRODUCT_THRESHOLD = 20
 # The stored models that jobs use unless they are given another name.
 HELPFULNESS_MODEL = "helpful_v6"
 VERDICT_MODEL = "verdict_v1"

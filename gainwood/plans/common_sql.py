@@ -160,16 +160,17 @@ def default_tree(testing: str = "SELECT * FROM features WHERE NOT is_train") ->
     {TESTED_TREES}"""
 
 
-# Needs inputs(model_name, facts, ...). Gives moves, all nodes that some facts pass, and routed, the inputs at the last.
-ROUTED_INPUTS = f"""
+def routed_inputs(nodes: str) -> str:
+    """From ``inputs(model_name, facts, ...)``: ``moves``, all nodes passed, and ``routed``, the inputs at the last."""
+    return f"""
     moves AS (
         SELECT model_name, facts, node_id, 0 AS depth
         FROM (SELECT DISTINCT model_name, facts FROM inputs)
-        JOIN (SELECT model_name, min(node_id) AS node_id FROM saved_trees GROUP BY ALL) USING (model_name)
+        JOIN (SELECT model_name, min(node_id) AS node_id FROM {nodes} GROUP BY ALL) USING (model_name)
         UNION ALL
         SELECT moves.model_name, facts, child.node_id, depth + 1
-        FROM moves JOIN saved_trees AS here USING (node_id)
-        JOIN saved_trees AS child ON child.parent_id = here.node_id AND child.model_name = here.model_name
+        FROM moves JOIN {nodes} AS here USING (node_id)
+        JOIN {nodes} AS child ON child.parent_id = here.node_id AND child.model_name = here.model_name
             AND child.branch_value = {fact("here.split_attribute")}
         WHERE here.kind = 'split'),
     stops AS (
@@ -178,7 +179,10 @@ ROUTED_INPUTS = f"""
         SELECT inputs.*, node_id, depth, kind, CASE WHEN kind = 'leaf' THEN prediction END AS prediction
         FROM inputs LEFT JOIN stops
             ON inputs.model_name = stops.model_name AND inputs.facts IS NOT DISTINCT FROM stops.facts
-        LEFT JOIN saved_trees USING (node_id))"""
+        LEFT JOIN {nodes} USING (node_id))"""
+
+
+ROUTED_INPUTS = routed_inputs("saved_trees")
 
 DISTINCT_NEW_REVIEWS = with_attributes("(SELECT DISTINCT * FROM new_reviews)")
 

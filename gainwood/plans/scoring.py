@@ -1,20 +1,17 @@
 """Jobs that apply and compare the stored helpfulness trees."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from gainwood.functions.sql import constant
-from gainwood.operators.counts import count_cells, weighted_rows, with_empty_cells
+from gainwood.operators.counts import count_cells, declared_cells_sql, merge_counts, weighted_rows, with_empty_cells
 from gainwood.operators.evaluation import binary_metrics, compare_predictions
 from gainwood.operators.features import HELPFUL, HELPFULNESS, featurize_unvoted
-from gainwood.operators.frames import collect_small, extend, summarize
+from gainwood.operators.frames import extend, summarize
+from gainwood.operators.joins import group_key, latest_as_of, salted_lookup
 from gainwood.operators.model import TreeModel
 from gainwood.plans.common import HELPFULNESS_MODEL, review_features, saved_model
 from gainwood.sources.tables import read_table
 from gainwood.sources.versioned import VersionedTable
-from gainwood.sources.workspace import work_folder
-
-# The register is read into memory, and models are compared two by two.
-MAX_MODELS = 1000
+from gainwood.sources.workspace import materialize_rows, work_folder
 
 
 def score_new_reviews(
@@ -30,22 +27,46 @@ def score_new_reviews(
     return predictions.publish(scored.select("review_id", "product_id", "node_id", "prediction"))
 
 
+def score_with_product_trees(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, model_name: str = HELPFULNESS_MODEL
+) -> DataFrame:
+    """Score every distinct archived review with its product's own tree, or else the shared one, and store the result.
+
+    The node table grows with the products and stays distributed. Only the distinct cells of each
+    product, at most 36, go down its tree. A review that its own tree leaves unanswered stays so.
+    """
+    reviews = materialize_rows(review_features(spark, data_dir, ["review_id", "product_id"]).distinct())
+    place = ["product_id", *HELPFULNESS.names]
+    trees = TreeModel(read_table(spark, data_dir, "product_trees"), by=["product_id"])
+    answers = trees.predict(reviews.select(*place).distinct(), HELPFUL).where("node_id IS NOT NULL")
+    answers = answers.selectExpr(f"{group_key(place)} AS cell", "struct(node_id, prediction) AS own")
+    answered = salted_lookup(extend(reviews, cell=group_key(place)), answers, "cell", "review_id")
+    chosen = extend(
+        saved_model(spark, data_dir, model_name).predict(answered, HELPFUL),
+        answer="coalesce(own, struct(node_id, prediction))",
+    )
+    predictions = VersionedTable(spark, f"{work_folder(spark, 'score_with_product_trees', work_dir)}/predictions")
+    return predictions.publish(
+        chosen.selectExpr(
+            "review_id",
+            "product_id",
+            "own IS NOT NULL AS own_tree",
+            "answer.*",
+            "answer.prediction <=> helpful AS is_correct",
+        )
+    )
+
+
 def score_as_released(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every distinct new review with the model that was live when it was submitted, if any was.
 
     A model is live from its release until the next. Of two released at the same time, the later name
     wins.
     """
-    releases = sorted(release for release in _register(spark, data_dir) if release.released_at is not None)
-    timeline = constant(
-        [{"since": release.released_at.isoformat(), "model_name": release.model_name} for release in releases],
-        "ARRAY<STRUCT<since TIMESTAMP_NTZ, model_name STRING>>",
-    )
-    reviews = extend(
-        featurize_unvoted(read_table(spark, data_dir, "new_reviews"), ["review_id", "submitted_at"]).distinct(),
-        model_name=f"try_element_at(filter({timeline}, release -> release.since <= submitted_at), -1).model_name",
-    )
-    scored = _models(spark, data_dir, [release.model_name for release in releases]).predict(reviews, HELPFUL)
+    submitted = featurize_unvoted(read_table(spark, data_dir, "new_reviews"), ["review_id", "submitted_at"])
+    releases = _register(spark, data_dir).where("released_at IS NOT NULL")
+    reviews = latest_as_of(submitted.distinct(), "submitted_at", releases, "released_at", "model_name")
+    scored = _models(spark, data_dir, releases).predict(reviews, HELPFUL)
     return scored.select("review_id", "model_name", "node_id", "prediction")
 
 
@@ -54,8 +75,7 @@ def evaluate_saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows without a prediction are counted apart, and lower both accuracy and recall.
     """
-    names = [release.model_name for release in _register(spark, data_dir)]
-    return binary_metrics(_score_archive(spark, data_dir, names), HELPFUL, ["model_name"], weight="n_rows")
+    return binary_metrics(_score_archive(spark, data_dir), HELPFUL, ["model_name"], weight="n_rows")
 
 
 def compare_saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +84,8 @@ def compare_saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     Two models that both give no prediction agree, and are both wrong. Pairs are formed over counted
     cells, not reviews.
     """
-    names = [release.model_name for release in _register(spark, data_dir)]
     answers = summarize(
-        _score_archive(spark, data_dir, names),
+        _score_archive(spark, data_dir),
         [*HELPFULNESS.names, "helpful", "n_rows"],
         answers="sort_array(collect_set(struct(model_name, prediction)))",
     )
@@ -79,19 +98,19 @@ def compare_saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_predictions(paired, HELPFUL, ["model_a", "model_b"], weight="n_rows")
 
 
-def _register(spark: SparkSession, data_dir: str) -> list[Row]:
-    """``released_at`` and ``model_name`` of all helpfulness models."""
-    register = read_table(spark, data_dir, "tree_releases").where("target_name = 'helpful'")
-    return collect_small(register.select("released_at", "model_name"), MAX_MODELS, "registered models")
+def _register(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "tree_releases").where("target_name = 'helpful'")
 
 
-def _models(spark: SparkSession, data_dir: str, names: list[str]) -> TreeModel:
+def _models(spark: SparkSession, data_dir: str, register: DataFrame) -> TreeModel:
     nodes = read_table(spark, data_dir, "saved_trees")
-    return TreeModel(nodes.where(nodes.model_name.isin(names)), by=["model_name"])
+    return TreeModel(nodes.join(register, "model_name", "left_semi"), by=["model_name"])
 
 
-def _score_archive(spark: SparkSession, data_dir: str, names: list[str]) -> DataFrame:
-    """The archive as weighted rows, one per cell and label, scored by each of the named models."""
-    cells = with_empty_cells(count_cells(review_features(spark, data_dir), HELPFULNESS), HELPFULNESS)
-    rows = weighted_rows(cells, HELPFUL).selectExpr("*", f"explode({constant(names, 'ARRAY<STRING>')}) AS model_name")
-    return _models(spark, data_dir, names).predict(rows, HELPFUL)
+def _score_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive as weighted rows, one per cell and label, scored by each registered model."""
+    register = _register(spark, data_dir).select("model_name")
+    counted = with_empty_cells(count_cells(review_features(spark, data_dir), HELPFULNESS), HELPFULNESS)
+    cells = register.selectExpr("*", f"inline({declared_cells_sql(HELPFULNESS)})")
+    cells = cells.join(merge_counts(counted, HELPFUL, HELPFULNESS.names), HELPFULNESS.names)
+    return _models(spark, data_dir, register).predict(weighted_rows(cells, HELPFUL), HELPFUL)

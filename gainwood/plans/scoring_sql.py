@@ -1,6 +1,6 @@
 """The results of the jobs on stored helpfulness trees, as DuckDB statements."""
 
-from gainwood.plans.common_sql import DISTINCT_NEW_REVIEWS, ROUTED_INPUTS, ROUTED_NEW_REVIEWS, features
+from gainwood.plans.common_sql import DISTINCT_NEW_REVIEWS, ROUTED_INPUTS, ROUTED_NEW_REVIEWS, features, routed_inputs
 
 _ROUTED_ARCHIVE = f"""{features()},
     models AS (SELECT model_name FROM tree_releases WHERE target_name = 'helpful'),
@@ -16,6 +16,22 @@ SCORE_NEW_REVIEWS = f"""
 WITH RECURSIVE {ROUTED_NEW_REVIEWS}
 SELECT review_id, product_id, node_id, prediction::BOOLEAN AS prediction FROM routed"""
 
+# Doubling the ids of one node table, and doubling and raising those of the other, keeps the two apart.
+SCORE_WITH_PRODUCT_TREES = f"""
+WITH RECURSIVE {features("(SELECT DISTINCT * FROM reviews)")},
+    all_nodes AS (
+        SELECT * REPLACE (2 * node_id AS node_id, 2 * parent_id AS parent_id) FROM saved_trees
+        UNION ALL BY NAME
+        SELECT * REPLACE (2 * node_id + 1 AS node_id, 2 * parent_id + 1 AS parent_id), '#' || product_id AS model_name
+        FROM product_trees),
+    inputs AS (
+        SELECT *, CASE WHEN own_tree THEN '#' || product_id ELSE 'helpful_v6' END AS model_name
+        FROM (SELECT *, (product_id IN (SELECT product_id FROM product_trees)) IS TRUE AS own_tree FROM features)),
+    {routed_inputs("all_nodes")}
+SELECT review_id, product_id, own_tree, node_id >> 1 AS node_id, prediction::BOOLEAN AS prediction,
+    prediction IS NOT DISTINCT FROM label AS is_correct
+FROM routed"""
+
 SCORE_AS_RELEASED = f"""
 WITH RECURSIVE inputs AS (
         SELECT *, (SELECT last(model_name ORDER BY released_at, model_name) FROM tree_releases

@@ -9,7 +9,7 @@ from gainwood.functions.information import percentage
 from gainwood.functions.nodes import DEFAULT_THRESHOLD
 from gainwood.functions.reviews import stars, text_length
 from gainwood.operators.baselines import binary_tree
-from gainwood.operators.counts import count_cells, count_holdout_cells, with_empty_cells
+from gainwood.operators.counts import count_cells, count_holdout_cells, holdout_rows, with_empty_cells
 from gainwood.operators.features import HELPFULNESS, LEAF_SCORE, featurize_unvoted
 from gainwood.operators.frames import extend, for_each
 from gainwood.operators.model import TreeModel
@@ -19,6 +19,7 @@ from gainwood.operators.small_trees import grow_trees, predict_cells
 from gainwood.operators.training import predict_holdout
 from gainwood.plans.common import (
     FINE_THRESHOLD,
+    PRODUCT_THRESHOLD,
     THRESHOLDS,
     helpfulness_nodes,
     holdout_cells,
@@ -62,8 +63,7 @@ def helpfulness_random_holdout(
     """
     cells = count_holdout_cells(random_split(review_features(spark, data_dir), seed=seed), HELPFULNESS)
     predicted = predict_cells(grow_trees(cells, HELPFULNESS, threshold), HELPFULNESS)
-    by_label = f"arrays_zip({HELPFULNESS.target.domain_sql()}, class_counts, test_counts)"
-    counted = predicted.selectExpr("*", f"inline({by_label}) AS (helpful, n_train, n_test)")
+    counted = holdout_rows(predicted, HELPFULNESS.target)
     # The windows see at most 72 rows, one for each cell and label.
     accuracy = percentage("sum(IF(prediction = helpful, n_test, 0L)) OVER ()", "sum(n_test) OVER ()")
     return counted.where("n_train + n_test > 0").selectExpr(
@@ -89,7 +89,7 @@ def trees_per_category(
     return helpfulness_nodes(_store_nodes(nodes, work_folder(spark, "trees_per_category", work_dir)), by)
 
 
-def trees_per_product(spark: SparkSession, data_dir: str, threshold: int = 20) -> DataFrame:
+def trees_per_product(spark: SparkSession, data_dir: str, threshold: int = PRODUCT_THRESHOLD) -> DataFrame:
     """Grow a tree for every product, and count its right answers beside those of the tree of all reviews.
 
     Returns a row per product. One without training rows has a single empty node, and so nothing right.

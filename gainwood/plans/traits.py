@@ -122,6 +122,15 @@ def tree_rules(spark: SparkSession, data_dir: str, model_name: str = VERDICT_MOD
     return inspection.leaf_rules(judged, saved_model(spark, data_dir, model_name), "verdict")
 
 
+def explain_predictions(spark: SparkSession, data_dir: str, model_name: str = VERDICT_MODEL) -> DataFrame:
+    """Give the reasons for every verdict of a stored tree: how far each trait on the row's way moved its chance.
+
+    Returns a row per predicted review and move. The chances are those among the judged rows.
+    """
+    rows, model = read_table(spark, data_dir, "review_traits"), saved_model(spark, data_dir, model_name)
+    return inspection.explain_predictions(rows, model, "verdict", ["review_id"]).withColumnRenamed("attribute", "trait")
+
+
 def prune_saved_tree(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, model_name: str = VERDICT_MODEL
 ) -> DataFrame:

@@ -138,3 +138,18 @@ SELECT node_id, prediction, rule, depth AS n_conditions, count(*) AS n_rows,
     count(*) FILTER (label = prediction) AS n_correct, n_correct / n_rows AS confidence, confidence / share AS lift
 FROM routed JOIN rules USING (node_id) LEFT JOIN shares USING (prediction)
 WHERE kind = 'leaf' GROUP BY node_id, prediction, rule, depth, share"""
+
+EXPLAIN_PREDICTIONS = f"""
+WITH RECURSIVE {_routed("traits")},
+    passing AS (
+        SELECT review_id, label, prediction, moves.node_id, moves.depth AS step
+        FROM routed JOIN moves ON routed.facts IS NOT DISTINCT FROM moves.facts),
+    judged AS (
+        SELECT node_id, histogram(label) AS counts, count(*) AS n FROM passing WHERE label IS NOT NULL GROUP BY ALL),
+    shares AS (
+        SELECT *, coalesce(last_value(coalesce(counts[prediction], 0) / n IGNORE NULLS) OVER way, 0) AS share
+        FROM passing LEFT JOIN judged USING (node_id) WHERE prediction IS NOT NULL
+        WINDOW way AS (PARTITION BY review_id ORDER BY step))
+SELECT review_id, step, lag(split_attribute) OVER way AS trait, branch_value AS value, shares.prediction, share,
+    {shown("share - lag(share) OVER way")} AS contribution
+FROM shares JOIN saved_trees USING (node_id) WINDOW way AS (PARTITION BY review_id ORDER BY step) QUALIFY step > 0"""

@@ -1,11 +1,24 @@
 """Jobs that keep stored tables current."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gainwood.operators.features import FEATURES
+from gainwood.functions.draws import DEFAULT_SEED
+from gainwood.functions.information import total
+from gainwood.functions.nodes import DEFAULT_THRESHOLD
+from gainwood.functions.sql import literal
+from gainwood.operators.counts import class_counts_sql, count_holdout_cells, holdout_rows
+from gainwood.operators.features import FEATURES, HELPFUL, HELPFULNESS
+from gainwood.operators.frames import extend, summarize
+from gainwood.operators.model import TreeModel
+from gainwood.operators.model_store import ModelRegistry, TreeStore, name_by_content
+from gainwood.operators.sampling import keyed_split
+from gainwood.operators.small_trees import grow_trees
 from gainwood.operators.upkeep import CountTable, FeatureTable
+from gainwood.plans.common import PRODUCT_THRESHOLD
 from gainwood.sources.tables import read_table
-from gainwood.sources.workspace import work_folder
+from gainwood.sources.workspace import materialize, materialize_rows, work_folder
 
 
 def refresh_labels(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -14,10 +27,8 @@ def refresh_labels(spark: SparkSession, data_dir: str, work_dir: str | None = No
     The table is first made from the archive if it is missing. Returns it, a row per review, with the
     update that set each label. Updates of unknown reviews are ignored.
     """
-    table = FeatureTable(spark, f"{work_folder(spark, 'refresh_labels', work_dir)}/features")
-    table.create(read_table(spark, data_dir, "reviews"))
-    table.merge(read_table(spark, data_dir, "vote_updates"), read_table(spark, data_dir, "new_reviews"))
-    return table.read().select("review_id", *FEATURES, "vote.update_id")
+    labelled = _current_labels(spark, data_dir, work_folder(spark, "refresh_labels", work_dir))
+    return labelled.select("review_id", *FEATURES, "vote.update_id")
 
 
 def incremental_count_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -29,3 +40,83 @@ def incremental_count_table(spark: SparkSession, data_dir: str, work_dir: str |
     table = CountTable(spark, f"{work_folder(spark, 'incremental_count_table', work_dir)}/counts")
     table.catch_up(read_table(spark, data_dir, "reviews"))
     return table.read()
+
+
+def refresh_product_trees(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, threshold: int = PRODUCT_THRESHOLD
+) -> DataFrame:
+    """Retrain the trees of the products whose reviews the latest votes have added to or relabelled, and only those.
+
+    The trees are replaced in a stored copy of ``product_trees``. Returns a row for each product there,
+    with the shape of its tree and, if it was retrained, the reviews that it learnt from.
+    """
+    work_dir = work_folder(spark, "refresh_product_trees", work_dir)
+    store = TreeStore(spark, f"{work_dir}/product_trees", "product_id")
+    store.create(read_table(spark, data_dir, "product_trees"))
+    cells = summarize(
+        _current_labels(spark, data_dir, work_dir, ["product_id"]).where("product_id IS NOT NULL"),
+        ["product_id", *HELPFULNESS.names],
+        class_counts=class_counts_sql(HELPFUL),
+        changed="bool_or(NOT helpful <=> archived_helpful)",
+    )
+    # The window sees at most 36 cells of a product.
+    stale = materialize_rows(extend(cells, changed="max(changed) OVER (PARTITION BY product_id)").where("changed"))
+    retrained = summarize(stale, ["product_id"], n_train=f"sum({total('class_counts')})")
+    store.replace(retrained, grow_trees(stale, HELPFULNESS, threshold, ["product_id"]))
+    trees = summarize(
+        store.read(),
+        ["product_id"],
+        root_attribute="min_by(IF(kind = 'split', split_attribute, NULL), node_id)",
+        n_nodes="count(*)",
+        n_true_leaves="count_if(kind = 'leaf' AND prediction = 'true')",
+    )
+    return trees.join(retrained, "product_id", "left").selectExpr(
+        "product_id", "n_train IS NOT NULL AS retrained", "n_train", "root_attribute", "n_nodes", "n_true_leaves"
+    )
+
+
+def retrain_and_release(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    threshold: int = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Train on the current labels, register the tree, and release it only if it clearly beats the live one.
+
+    Clearly means by McNemar's test: of the held-out reviews that just one of the two gets right, the
+    new tree wins more than two standard deviations over half. The stored copies of ``saved_trees`` and
+    ``tree_releases`` gain the tree once, however often this runs. Returns one row with the comparison.
+    """
+    work_dir = work_folder(spark, "retrain_and_release", work_dir)
+    registry = ModelRegistry(spark, work_dir)
+    registry.create(read_table(spark, data_dir, "saved_trees"), read_table(spark, data_dir, "tree_releases"))
+    sides = keyed_split(_current_labels(spark, data_dir, work_dir), "review_id", seed=seed)
+    cells = materialize(count_holdout_cells(sides, HELPFULNESS))
+    grown = materialize(grow_trees(cells, HELPFULNESS, threshold))
+    name = name_by_content(grown, HELPFUL.name)
+    live_name = registry.live_name(HELPFUL.name, apart_from=name)
+
+    tested = holdout_rows(cells, HELPFUL)
+    for side, model in (("new", TreeModel(grown)), ("live", registry.model(live_name))):
+        tested = model.predict(tested, HELPFUL).withColumnRenamed("is_correct", side)
+    rights = {"n_correct_new": "new", "n_correct_live": "live", "n_gained": "new > live", "n_lost": "new < live"}
+    comparison = summarize(
+        tested,
+        [],
+        live_model=f"string({literal(live_name)})",
+        n_train="coalesce(sum(n_train), 0L)",
+        n_test="coalesce(sum(n_test), 0L)",
+        n_nodes=f"{grown.count()}L",
+        **{column: f"coalesce(sum(IF({holds}, n_test, 0L)), 0L)" for column, holds in rights.items()},
+    )
+    comparison = materialize(extend(comparison, released="n_gained - n_lost > 2 * sqrt(n_gained + n_lost)"))
+    registry.register(name, HELPFUL.name, grown, comparison.first().released)
+    return comparison
+
+
+def _current_labels(spark: SparkSession, data_dir: str, work_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+    table = FeatureTable(spark, f"{work_dir}/features", keep)
+    table.create(read_table(spark, data_dir, "reviews"))
+    table.merge(read_table(spark, data_dir, "vote_updates"), read_table(spark, data_dir, "new_reviews"))
+    return table.read()

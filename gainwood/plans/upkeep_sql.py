@@ -1,6 +1,16 @@
 """The results of the upkeep jobs, as DuckDB statements."""
 
-from gainwood.plans.common_sql import ATTRIBUTES, DISTINCT_NEW_REVIEWS, LABELLED_VOTES, features
+from gainwood.plans.common_sql import (
+    ATTRIBUTES,
+    DISTINCT_NEW_REVIEWS,
+    DRAW,
+    GROWN_NODES,
+    LABELLED_VOTES,
+    ROUTED_INPUTS,
+    TESTED_TREES,
+    facts,
+    features,
+)
 
 REFRESH_LABELS = f"""
 WITH {features("(SELECT DISTINCT * FROM reviews)")}, {LABELLED_VOTES},
@@ -17,3 +27,48 @@ WITH {features()}
 SELECT date_trunc('month', review_date)::DATE AS review_month, {", ".join(ATTRIBUTES)}, helpful,
     count(*) AS n_rows, max(year(exported_at))::INT AS last_load_year
 FROM features GROUP BY ALL"""
+
+_CURRENT_LABELS = f"""{features()},
+    labelled AS (
+        SELECT review_id, {facts(ATTRIBUTES)} AS facts, helpful::VARCHAR AS label, {DRAW} < 0.7 AS is_train
+        FROM ({REFRESH_LABELS}))"""
+
+REFRESH_PRODUCT_TREES = f"""
+WITH RECURSIVE {_CURRENT_LABELS},
+    origins AS (
+        SELECT review_id, product_id, label AS old_label FROM features
+        UNION
+        SELECT review_id, product_id, NULL FROM new_reviews WHERE review_id NOT IN (SELECT review_id FROM reviews)),
+    training AS (SELECT product_id AS tree, facts, label, old_label FROM labelled JOIN origins USING (review_id)),
+    trees AS (
+        SELECT tree, 20 AS threshold FROM training WHERE tree IS NOT NULL
+        GROUP BY tree HAVING bool_or(label IS DISTINCT FROM old_label)),
+    {GROWN_NODES}
+SELECT tree AS product_id, true AS retrained, max(n_rows) AS n_train,
+    max(split_attribute) FILTER (depth = 0) AS root_attribute, count(*) AS n_nodes,
+    count(*) FILTER (prediction = 'true') AS n_true_leaves
+FROM nodes GROUP BY tree
+UNION ALL
+SELECT product_id, false, NULL, first(CASE WHEN kind = 'split' THEN split_attribute END ORDER BY node_id), count(*),
+    count(*) FILTER (kind = 'leaf' AND prediction = 'true')
+FROM product_trees WHERE product_id NOT IN (SELECT tree FROM trees) GROUP BY product_id"""
+
+RETRAIN_AND_RELEASE = f"""
+WITH RECURSIVE {_CURRENT_LABELS},
+    trees(tree, threshold) AS (VALUES (0, 10000)),
+    training AS (SELECT 0 AS tree, facts, label FROM labelled WHERE is_train),
+    testing AS (SELECT 0 AS tree, facts, label FROM labelled WHERE NOT is_train),
+    {TESTED_TREES},
+    live AS (
+        SELECT last(model_name ORDER BY released_at, model_name) AS model_name FROM tree_releases
+        WHERE target_name = 'helpful' AND released_at IS NOT NULL),
+    inputs AS (SELECT model_name, facts, label, is_correct FROM scored, live),
+    {ROUTED_INPUTS},
+    compared AS (
+        SELECT count(*) FILTER (prediction = label) AS n_correct_live,
+            count(*) FILTER (is_correct AND prediction IS DISTINCT FROM label) AS n_gained,
+            count(*) FILTER (NOT is_correct AND prediction = label) AS n_lost
+        FROM routed)
+SELECT model_name AS live_model, n_train, n_test, n_nodes, n_correct AS n_correct_new, compared.*,
+    n_gained - n_lost > 2 * sqrt(n_gained + n_lost) AS released
+FROM live, outcomes, compared"""

@@ -34,6 +34,10 @@ SCHEMAS = {
         "split_attribute STRING, prediction STRING"
     ),
     "tree_releases": "model_name STRING, target_name STRING, released_at TIMESTAMP_NTZ",
+    "product_trees": (
+        "node_id BIGINT, product_id BIGINT, parent_id BIGINT, branch_value STRING, kind STRING, "
+        "split_attribute STRING, prediction STRING"
+    ),
 }
 
 

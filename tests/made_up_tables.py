@@ -63,7 +63,7 @@ def export_line(**fields: str | None) -> str:
 
 def without_reviews() -> dict[str, list[dict]]:
     """The tables that describe models and domains, and all others empty."""
-    kept = ("trait_domains", "saved_trees", "tree_releases")
+    kept = ("trait_domains", "saved_trees", "tree_releases", "product_trees")
     return {name: rows if name in kept else [] for name, rows in awkward().items()}
 
 
@@ -91,6 +91,7 @@ def awkward() -> dict[str, list[dict]]:
             {"model_name": "Without nodes", "target_name": "helpful", "released_at": _START + timedelta(days=6)},
             {"model_name": "verdict_v1", "target_name": "verdict", "released_at": _START + timedelta(days=4)},
         ],
+        "product_trees": _product_trees(chance),
     }
 
 
@@ -207,3 +208,10 @@ def _saved_trees(chance: random.Random) -> list[dict]:
     grow("verdict_v1", {name: _TRAIT_DOMAINS[name] for name in used}, [*_VERDICTS, "undeclared"], 5)
     chance.shuffle(nodes)
     return nodes
+
+
+def _product_trees(chance: random.Random) -> list[dict]:
+    """Trees like the saved ones, with ids that these have too, for some busy products and one without reviews."""
+    products = {"helpful_v6": 1, "helpful_v1": 2, "helpful_v3": 3, "helpful_v2": 999}
+    nodes = _saved_trees(chance)
+    return [node | {"product_id": products[node["model_name"]]} for node in nodes if node["model_name"] in products]

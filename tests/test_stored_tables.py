@@ -1,5 +1,6 @@
 """Stored tables survive reruns and writes that stop halfway."""
 
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from gainwood.operators.features import FEATURES, HELPFULNESS
 from gainwood.operators.frames import extend, summarize
+from gainwood.operators.model_store import ModelRegistry
 from gainwood.operators.subsets import read_subset
 from gainwood.operators.training import train_tree
 from gainwood.operators.upkeep import CountTable, FeatureTable
@@ -15,6 +17,7 @@ from gainwood.plans.common import helpfulness_nodes
 from gainwood.sources.tables import read_table
 from gainwood.sources.versioned import MergedTable, VersionedTable
 from gainwood.sources.workspace import shared_folder
+from tests import made_up_tables
 from tests.compare import assert_matches_sql, assert_rows
 
 
@@ -117,3 +120,67 @@ def test_a_load_that_comes_too_late_is_refused_and_not_lost_in_silence(spark, da
     table.catch_up(reviews.where("year(exported_at) = 2021"))
     with pytest.raises(ValueError, match="oldest first"):
         table.catch_up(reviews)
+
+
+def test_half_a_year_and_then_the_whole_year_count_every_review_once(spark, data_dirs, tmp_path):
+    reviews, table = read_table(spark, data_dirs["awkward"], "reviews"), CountTable(spark, str(tmp_path))
+    midyear = "TIMESTAMP_NTZ'2021-07-01'"
+    for offered in (reviews.where(f"exported_at < {midyear}"), reviews, reviews.where(f"exported_at >= {midyear}")):
+        table.catch_up(offered)
+    assert table.applied_loads() == [2019, 2020, 2021, 2021, 2022, 2023]
+    with pytest.raises(ValueError, match="cannot change"):
+        table.catch_up(reviews.union(reviews.limit(1)))
+    assert_matches_sql(table.read(), upkeep_sql.INCREMENTAL_COUNT_TABLE, data_dirs["awkward"])
+
+
+def test_refreshed_product_trees_stay_a_sound_node_table_and_refresh_alike_again(spark, data_dirs, tmp_path):
+    data_dir, store = data_dirs["awkward"], VersionedTable(spark, tmp_path / "product_trees")
+    report = upkeep.refresh_product_trees(spark, data_dir, tmp_path)
+    stale = {product.product_id for product in report.where("retrained").collect()}
+    given, nodes = read_table(spark, data_dir, "product_trees"), store.read().collect()
+    assert store.read().dtypes == given.dtypes
+    assert_rows(given.where(~given.product_id.isin(stale)), [node for node in nodes if node.product_id not in stale])
+    by_id = {node.node_id: node for node in nodes}
+    assert len(by_id) == len(nodes)
+    new = [node for node in nodes if node.product_id in stale]
+    assert sorted(node.product_id for node in new if node.parent_id is None) == sorted(stale)
+    for node in (node for node in new if node.parent_id is not None):
+        assert node.parent_id < node.node_id and by_id[node.parent_id].product_id == node.product_id
+    upkeep.refresh_product_trees(spark, data_dir, tmp_path)
+    assert_rows(store.read(), nodes)
+
+
+@pytest.mark.parametrize("tables, released", [("awkward", True), ("empty", False)])
+def test_a_retrained_tree_is_registered_once_even_after_a_stop(spark, tmp_path, monkeypatch, tables, released):
+    rows = made_up_tables.awkward() if tables == "awkward" else made_up_tables.without_reviews()
+    rows["tree_releases"].append({"model_name": "mute", "target_name": "helpful", "released_at": datetime(2999, 1, 1)})
+    data_dir, registry = made_up_tables.write(tmp_path, rows), ModelRegistry(spark, tmp_path / "work")
+    publish = VersionedTable.publish
+
+    def stop_before_registering(table, written):
+        if "released_at" in written.columns and table.latest():
+            raise InterruptedError
+        return publish(table, written)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(VersionedTable, "publish", stop_before_registering)
+        upkeep.retrain_and_release(spark, data_dir, tmp_path / "work", threshold=50)
+    first, again = (upkeep.retrain_and_release(spark, data_dir, tmp_path / "work", threshold=50).first() for _ in "12")
+
+    assert first == again and (first.live_model, first.released) == ("mute", released)
+    (entry,) = registry.releases.read().exceptAll(read_table(spark, data_dir, "tree_releases")).collect()
+    assert registry.live_name("helpful") == (entry.model_name if released else "mute")
+    added = registry.nodes.read().exceptAll(read_table(spark, data_dir, "saved_trees")).collect()
+    assert [node.model_name for node in added] == [entry.model_name] * first.n_nodes
+    assert registry.nodes.read().select("node_id").distinct().count() == len(rows["saved_trees"]) + first.n_nodes
+
+
+def test_any_number_of_models_may_be_registered(spark, tmp_path):
+    tables = made_up_tables.awkward()
+    tables["tree_releases"] += [
+        {"model_name": f"m{n}", "target_name": "helpful", "released_at": datetime(2024, 1, 4) if n % 2 else None}
+        for n in range(1001)
+    ]
+    data_dir = made_up_tables.write(tmp_path, tables)
+    assert_matches_sql(scoring.score_as_released(spark, data_dir), scoring_sql.SCORE_AS_RELEASED, data_dir)
+    assert_matches_sql(scoring.evaluate_saved_trees(spark, data_dir), scoring_sql.EVALUATE_SAVED_TREES, data_dir)
