@@ -20,7 +20,7 @@ def stream_ingest_files(spark: SparkSession, data_dir: str, work_dir: str | None
     """Ingest the raw files wave by wave, and count every file's stored rows and quarantined lines."""
     job = FileIngestion(spark, work_folder(spark, "stream_ingest_files", work_dir))
     files = restored_files(spark, data_dir, job.folder)
-    wave_size = files_per_batch(len(files.lines().inputFiles()), DEFAULT_BATCHES)
+    wave_size = files_per_batch(files.listing().count(), DEFAULT_BATCHES)
     job.start(files.watch(wave_size), files.header()).awaitTermination()
     return count_by_file(job.read())
 
@@ -91,21 +91,20 @@ def stream_feedback_accuracy(
     return job.read()
 
 
-def stream_online_tree(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, n_batches: int = 6
-) -> DataFrame:
+def stream_online_tree(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Grow a verdict tree in a single pass over the traits, and return its nodes with the grounds for each split.
 
     Unlike a refreshed tree, this one never takes a split back, and needs no table of all value
     combinations.
     """
     job = OnlineTree(spark, work_folder(spark, "stream_online_tree", work_dir), verdict_task(spark, data_dir))
-    job.start(replay_table(spark, data_dir, "review_traits", job.folder, n_batches)).awaitTermination()
+    job.start(replay_table(spark, data_dir, "review_traits", job.folder)).awaitTermination()
     return job.read().select(
         "path", "depth", "kind", "split_attribute", "gain", "prediction", "n_rows", "n_seen", "decision.*"
     )
 
 
 def _last_report(monitor: Monitor, data_dir: str) -> DataFrame:
-    monitor.start(replay_table(monitor.spark, data_dir, "reviews", monitor.folder)).awaitTermination()
+    reviews = replay_table(monitor.spark, data_dir, "reviews", monitor.folder, columns=monitor.COLUMNS)
+    monitor.start(reviews).awaitTermination()
     return monitor.reports.read()

@@ -9,12 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gainwood.functions.information import percentage
 from gainwood.operators.features import HELPFUL, featurize_unvoted
-from gainwood.operators.frames import extend, summarize
-from gainwood.operators.joins import salted_lookup
+from gainwood.operators.frames import extend, for_each, summarize
 from gainwood.operators.model import TreeModel
 from gainwood.operators.upkeep import VOTE_TYPE, as_votes
-from gainwood.sources.versioned import MergedTable, VersionedTable
-from gainwood.streaming.job import KEPT_BATCHES, StreamJob
+from gainwood.sources.versioned import MergedTable
+from gainwood.streaming.job import LARGE_STATE, StreamJob
+
+# Keeps both sides of a join in one RocksDB instance per partition instead of four.
+_JOIN_STATE = LARGE_STATE | {"spark.sql.streaming.join.stateFormatVersion": "3"}
 
 
 class LatestLabels(StreamJob):
@@ -44,21 +46,18 @@ class LatestLabels(StreamJob):
 class FeedbackAccuracy(StreamJob):
     """Matches the prediction for each submitted review with its last vote update of the following days.
 
-    Spark's own stream-stream join would hold every update for ever, as neither side has a bound on
-    lateness, and all updates of a popular review in one task. Here an update is kept only until its
-    review has arrived, and the join is salted.
+    Both feeds wait in the state of a stream-stream join, which never expires, as neither has a bound on
+    lateness. A row is written there once and found by its key, so a batch costs the same however
+    long the stream has run. The updates of a review are dealt over ``salts`` keys, and the review
+    waits under each of them, so that a popular review is not the work of one task.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None, feedback_days: int = 14):
+    def __init__(
+        self, spark: SparkSession, folder: str, interval: str | None = None, feedback_days: int = 14, salts: int = 8
+    ):
         super().__init__(spark, folder, interval)
         self._in_time = f"vote.updated_at BETWEEN submitted_at AND submitted_at + INTERVAL {feedback_days} DAYS"
-        # The votes that each batch handled. Those without a ``submitted_at`` still wait for their review.
-        self._votes = VersionedTable(
-            spark,
-            f"{self.folder}/votes",
-            f"review_id BIGINT, vote {VOTE_TYPE}, submitted_at TIMESTAMP_NTZ",
-            keep=KEPT_BATCHES,
-        )
+        self._salts = salts
         self._reviews = MergedTable(
             spark,
             f"{self.folder}/reviews",
@@ -70,9 +69,11 @@ class FeedbackAccuracy(StreamJob):
     def start(self, new_reviews: DataFrame, updates: DataFrame, model: TreeModel) -> StreamingQuery:
         """Start on a stream of submitted reviews and a stream of vote updates."""
         scored = model.predict(featurize_unvoted(new_reviews, ["review_id", "submitted_at"]), HELPFUL)
-        events = scored.select("review_id", "submitted_at", "prediction")
-        events = events.unionByName(as_votes(updates), allowMissingColumns=True)
-        return self._start(events.writeStream.foreachBatch(self._match))
+        waiting = new_reviews.select("review_id", "submitted_at").dropDuplicates(["review_id"])
+        votes = extend(as_votes(updates), salt=f"int(pmod(xxhash64(vote.update_id), {self._salts}))")
+        matched = votes.join(for_each(waiting, "salt", range(self._salts)), ["review_id", "salt"]).where(self._in_time)
+        events = scored.select("review_id", "submitted_at", "prediction").unionByName(matched, allowMissingColumns=True)
+        return self._start(events.writeStream.foreachBatch(self._record), _JOIN_STATE)
 
     def read(self) -> DataFrame:
         """For every ``submitted_day`` its reviews, those with feedback, and how many were predicted rightly."""
@@ -85,18 +86,9 @@ class FeedbackAccuracy(StreamJob):
         )
         return extend(days, accuracy_pct=percentage("n_correct", "n_judged"))
 
-    def _match(self, events: DataFrame, batch_id: int) -> None:
-        arrived = events.where("vote IS NULL").selectExpr(
-            "review_id", "submitted_at", f"struct({batch_id}L AS batch_id, prediction) AS scored", "vote"
-        )
-        votes = events.where("vote IS NOT NULL").select("review_id", "vote")
-        if earlier := self._votes.latest(before=batch_id):
-            votes = votes.unionByName(self._votes.read(earlier).where("submitted_at IS NULL").drop("submitted_at"))
-        # A review that several batches stored matches its votes more than once, which changes no maximum.
-        known = self._reviews.unmerged(before=batch_id).where("scored IS NOT NULL").select("review_id", "submitted_at")
-        known = known.unionByName(arrived.select("review_id", "submitted_at").distinct())
-        matched = self._votes.publish(salted_lookup(votes.distinct(), known, "review_id", "vote.update_id"), batch_id)
-        self._reviews.add(arrived.unionByName(matched.where(self._in_time), allowMissingColumns=True), batch_id)
+    def _record(self, events: DataFrame, batch_id: int) -> None:
+        scored = f"IF(vote IS NULL, struct({batch_id}L AS batch_id, prediction), NULL) AS scored"
+        self._reviews.add(events.selectExpr("review_id", "submitted_at", scored, "vote"), batch_id)
 
     @staticmethod
     def _one_per_review(rows: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from gainwood.operators.frames import extend, for_each, summarize
 from gainwood.operators.gain import gain_from_cells
 from gainwood.operators.model import TreeModel
 from gainwood.operators.small_trees import grow_trees
+from gainwood.sources.review_files import MODEL_FIELDS
 from gainwood.sources.versioned import VersionedTable
 from gainwood.streaming.job import KEPT_BATCHES, SMALL_STATE, StreamJob
 
@@ -24,6 +25,9 @@ from gainwood.streaming.job import KEPT_BATCHES, SMALL_STATE, StreamJob
 class Monitor(StreamJob, ABC):
     """Publishes each batch's report as the version of that number of the table ``reports``."""
 
+    # The columns of a review that the monitor reads.
+    COLUMNS = tuple(name for name in MODEL_FIELDS if name != "review_id")
+
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
         super().__init__(spark, folder, interval)
         self.reports = VersionedTable(spark, f"{self.folder}/reports", keep=KEPT_BATCHES)
@@ -48,6 +52,8 @@ class Monitor(StreamJob, ABC):
 class GainMonitor(Monitor):
     """Reports the information gain of every attribute in every marketplace."""
 
+    COLUMNS = (*Monitor.COLUMNS, "marketplace")
+
     def _count(self, reviews: DataFrame) -> DataFrame:
         return count_cells(featurize(reviews, ["marketplace"]), HELPFULNESS, ["marketplace"])
 
@@ -75,6 +81,8 @@ class TreeRefresh(Monitor):
 class AccuracyMonitor(Monitor):
     """Reports a model's accuracy over windows of some weeks, one of which starts every Monday."""
 
+    COLUMNS = (*Monitor.COLUMNS, "review_date")
+
     def __init__(self, spark: SparkSession, folder: str, model: TreeModel, interval: str | None = None, weeks: int = 4):
         super().__init__(spark, folder, interval)
         self._model = model

@@ -1,10 +1,11 @@
 """Reading a stored table as a stream, to backfill a streaming job from history."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gainwood.sources.tables import SCHEMAS, read_table, table_path
+from gainwood.sources.tables import read_table, table_path
 from gainwood.sources.versioned import VersionedTable
 
 DEFAULT_BATCHES = 3
@@ -19,20 +20,30 @@ def files_per_batch(n_files: int, n_batches: int) -> int:
     return size if math.ceil(n_files / size) >= n_batches else max(1, size - 1)
 
 
+def number_of_files(spark: SparkSession, path: str) -> int:
+    """The data files of a table, counted without listing them here."""
+    return spark.read.format("binaryFile").load(path).count()
+
+
 def replay_table(
-    spark: SparkSession, data_dir: str, name: str, work_dir: str, n_batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    work_dir: str,
+    n_batches: int = DEFAULT_BATCHES,
+    columns: Sequence[str] = ("*",),
 ) -> DataFrame:
-    """All rows of a table, with its declared schema, as a stream of about ``n_batches`` batches.
+    """Columns of all rows of a table, with its declared schema, as a stream of about ``n_batches`` batches.
 
-    A file is the smallest batch. A table of enough files is read where it lies; one of fewer is
-    first copied, once, to smaller files in ``work_dir``.
+    A file is the smallest batch. A table of enough files is read where it lies; of one with fewer,
+    the columns are first copied, once, to smaller files in ``work_dir``.
     """
-    table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
-    copy = VersionedTable(spark, f"{work_dir}/replay/{name}", SCHEMAS[name])
-    if copy.latest() is None and len(table.inputFiles()) < max(2, n_batches):
+    table, path = read_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
+    copy = VersionedTable(spark, f"{work_dir}/replay/{name}", table.schema)
+    if copy.latest() is None and number_of_files(spark, path) < max(2, n_batches):
         rows_per_file = math.ceil(table.count() / (2 * n_batches))
         copy.publish(table, options=_COPY_OPTIONS | {"maxRecordsPerFile": rows_per_file})
     if copied := copy.latest():
-        table, path = copy.read(copied), copied.path
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch(len(table.inputFiles()), n_batches)).parquet(path)
+        path = copied.path
+    reader = spark.readStream.schema(table.schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch(number_of_files(spark, path), n_batches)).parquet(path)

@@ -1,15 +1,14 @@
-"""Streams that append rows to a table. Spark's file sink commits each batch exactly once."""
+"""Streams that append rows to a table, each batch exactly once."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gainwood.kernels.copies import drop_nearby_copies
 from gainwood.operators.features import HELPFUL, featurize_unvoted
+from gainwood.operators.frames import extend, summarize
 from gainwood.operators.ingestion import DESTINATION, sort_lines
 from gainwood.operators.model import TreeModel
 from gainwood.sources.review_files import drop_header
+from gainwood.sources.versioned import VersionedTable
 from gainwood.streaming.job import LARGE_STATE, StreamJob
 
 
@@ -36,15 +35,21 @@ class LiveScoring(StreamJob):
 
     SCHEMA = "review_id BIGINT, submitted_day DATE, node_id BIGINT, prediction BOOLEAN"
 
+    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
+        super().__init__(spark, folder, interval)
+        self._predictions = VersionedTable(spark, f"{self.folder}/predictions", self.SCHEMA)
+
     def start(self, new_reviews: DataFrame, model: TreeModel) -> StreamingQuery:
         """Start on a stream of submitted reviews."""
         features = featurize_unvoted(new_reviews, ["review_id", "to_date(submitted_at) AS submitted_day"])
-        # A streaming dropDuplicates would shuffle every copy of a review to the same task.
-        thinned = features.mapInArrow(partial(drop_nearby_copies, "review_id"), features.schema)
-        scored = model.predict(thinned.dropDuplicates(["review_id"]), HELPFUL)
-        writer = scored.select("review_id", "submitted_day", "node_id", "prediction").writeStream
-        return self._start(writer.format("parquet").option("path", f"{self.folder}/predictions"), LARGE_STATE)
+        # Unlike dropDuplicates, an aggregate combines the copies of a review before the shuffle. A batch
+        # keeps its time when it is repeated, so the reviews that are new are those first seen at that time.
+        arrivals = extend(features, first_seen="current_timestamp()")
+        seen = summarize(arrivals, ["review_id"], **{name: f"min({name})" for name in arrivals.columns[1:]})
+        scored = model.predict(seen.where("first_seen = current_timestamp()"), HELPFUL)
+        writer = scored.select("review_id", "submitted_day", "node_id", "prediction").writeStream.outputMode("update")
+        return self._start(writer.foreachBatch(self._predictions.publish), LARGE_STATE)
 
     def read(self) -> DataFrame:
         """The predictions so far."""
-        return self.spark.read.schema(self.SCHEMA).parquet(f"{self.folder}/predictions")
+        return self._predictions.read_all()

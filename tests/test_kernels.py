@@ -9,7 +9,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gainwood.kernels.arrays import from_bytes, to_bytes
-from gainwood.kernels.copies import drop_nearby_copies
 from gainwood.kernels.words import count_words
 
 # Cased and uncased letters, marks, kinds of white space, and characters whose bytes look like white space.
@@ -30,11 +29,6 @@ def test_words_are_counted_once_per_row(rows):
     assert found == Counter((word, label) for text, label in rows for word in words_of(text))
 
 
-def test_copies_within_a_batch_are_dropped():
-    (thinned,) = drop_nearby_copies("id", [pa.record_batch({"id": [7, -1, 7, 7], "text": ["a", None, "a", "a"]})])
-    assert thinned.to_pylist() == [{"id": -1, "text": None}, {"id": 7, "text": "a"}]
-
-
 def test_arrays_survive_packing_at_every_width():
     arrays = [np.array([[0, highest]]) for highest in (0, 255, 256, 2**32, 2**63 - 1)]
     assert [array.tolist() for array in from_bytes(to_bytes(*arrays))] == [array.tolist() for array in arrays]

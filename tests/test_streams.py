@@ -1,6 +1,8 @@
 """Streams resume after a stop without losing or repeating rows, and the online tree learns."""
 
 import math
+from collections.abc import Sequence
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -11,16 +13,17 @@ from gainwood.operators.evaluation import accuracy
 from gainwood.operators.ingestion import count_by_file
 from gainwood.operators.model import TreeModel
 from gainwood.operators.sampling import keyed_split
-from gainwood.plans import streams, streams_sql
-from gainwood.plans.common import verdict_task
+from gainwood.plans import streams, streams_sql, traits_sql
+from gainwood.plans.common import saved_model, verdict_task
 from gainwood.sources.review_files import ReviewFiles
 from gainwood.sources.tables import SCHEMAS, read_table, table_path
+from gainwood.streaming.labels import FeedbackAccuracy
 from gainwood.streaming.monitors import GainMonitor, TreeRefresh
 from gainwood.streaming.online_tree import OnlineTree
 from gainwood.streaming.replay import files_per_batch
 from gainwood.streaming.sinks import FileIngestion
 from tests import made_up_tables
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, query
 from tests.made_up_tables import HEADER, export_line
 
 FEEDS = ("reviews", "new_reviews", "vote_updates")
@@ -136,5 +139,44 @@ def test_online_tree_never_takes_a_split_back_and_beats_the_majority(spark, data
     assert_rows(job.read(), nodes)
 
 
+def test_more_rows_grow_a_deeper_online_tree_within_three_points_of_the_batch_tree(spark, data_dirs, tmp_path):
+    task = verdict_task(spark, data_dirs["large"])
+    sides = keyed_split(read_table(spark, data_dirs["large"], "review_traits"), "review_id")
+    sides.where("is_train").write.parquet(table_path(tmp_path, "review_traits"))
+    read_table(spark, data_dirs["large"], "trait_domains").write.parquet(table_path(tmp_path, "trait_domains"))
+    online = streams.stream_online_tree(spark, str(tmp_path), tmp_path / "online")
+    assert online.groupBy().max("depth").first()[0] > 6
+
+    held_out = sides.where(f"NOT is_train AND {task.target.is_declared_sql()}")
+    scored = TreeModel(OnlineTree(spark, tmp_path / "online", task).read()).predict(held_out, task.target)
+    (batch_pct,) = query(f"SELECT max(accuracy_pct) FROM ({traits_sql.CLASSIFY_TRAITS})", data_dirs["large"]).fetchone()
+    assert accuracy(scored).first().accuracy_pct > batch_pct - 3
+
+
+def test_a_late_batch_of_feedback_costs_the_same_after_a_long_history(spark, data_dirs, tmp_path):
+    moment, feeds = datetime(2024, 1, 1), {name: tmp_path / name for name in ("new_reviews", "vote_updates")}
+    job, model = FeedbackAccuracy(spark, tmp_path / "work"), saved_model(spark, data_dirs["awkward"], "helpful_v6")
+
+    def deliver(number: int, review_ids: Sequence[int], voted_ids: Sequence[int]) -> tuple:
+        reviews = [{"review_id": review_id, "submitted_at": moment} for review_id in review_ids]
+        votes = [{"update_id": number, "review_id": review_id, "updated_at": moment} for review_id in voted_ids]
+        for (name, feed), rows in zip(feeds.items(), (reviews, votes)):
+            feed.mkdir(exist_ok=True)
+            made_up_tables.write_rows(feed / f"{number}.parquet", name, rows)
+        sources = (spark.readStream.schema(SCHEMAS[name]).parquet(str(feed)) for name, feed in feeds.items())
+        running = job.start(*sources, model)
+        running.awaitTermination()
+        states = [state.customMetrics for state in running.lastProgress.stateOperators]
+        stored = spark.read.parquet(f"{job.folder}/reviews/changes/v{number:012}-*")
+        reads, writes = (sum(state[name] for state in states) for name in ("rocksdbGetCount", "rocksdbPutCount"))
+        return reads, writes, stored.count()
+
+    deliver(0, range(10), [])
+    early = deliver(1, [10], [1, -1])
+    deliver(2, range(100, 2100), range(1000, 4000))
+    assert deliver(3, [11], [2, -2]) == early and min(early) > 0
+    assert job.read().select("n_reviews", "n_judged").first() == (2012, 1102)
+
+
 def test_online_tree_without_rows_is_an_empty_root(spark, data_dirs):
     assert_rows(streams.stream_online_tree(spark, data_dirs["empty"]).select("path", "kind"), [("", "empty")])
