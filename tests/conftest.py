@@ -28,15 +28,20 @@ def spark(tmp_path_factory):
     return session
 
 
+class DataDirs(dict):
+    """Looks a sample up only when a test asks for it, so the others run without ``TEST_DATA_DIR``."""
+
+    def __missing__(self, name: str) -> str:
+        return str(Path(os.environ["TEST_DATA_DIR"]) / {"small": "sf0.001", "sample": "sf0.01", "large": "sf0.1"}[name])
+
+
 @pytest.fixture(scope="session")
-def data_dirs(tmp_path_factory) -> dict[str, str]:
-    """Folders of all input tables: two samples, a small one full of awkward rows, and one without reviews."""
-    return {
-        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
-        "large": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"),
-        "awkward": made_up_tables.write(tmp_path_factory.mktemp("awkward"), made_up_tables.awkward()),
-        "empty": made_up_tables.write(tmp_path_factory.mktemp("empty"), made_up_tables.without_reviews()),
-    }
+def data_dirs(tmp_path_factory) -> DataDirs:
+    """Folders of all input tables: the samples, a small one full of awkward rows, and one without reviews."""
+    return DataDirs(
+        awkward=made_up_tables.write(tmp_path_factory.mktemp("awkward"), made_up_tables.awkward()),
+        empty=made_up_tables.write(tmp_path_factory.mktemp("empty"), made_up_tables.without_reviews()),
+    )
 
 
 @pytest.fixture
