@@ -1,6 +1,7 @@
 """What the text classifiers share: a bounded sample to learn from, and the columns of a score."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -23,10 +24,20 @@ class Examples(NamedTuple):
     prior: float
 
 
-def draw_examples(
-    docs: DataFrame, labels: DataFrame, target: str, max_rows: int, max_bytes: int, seed: int
-) -> Examples:
-    """A seeded sample in which either class has at most half of ``max_rows`` and half of ``max_bytes``.
+@dataclass(frozen=True)
+class SampleBound:
+    """How much a classifier learns from. Either class gets at most half of the rows and half of the bytes.
+
+    A text of more than ``max_text_bytes`` is never an example, though it is scored whole like any other.
+    """
+
+    max_rows: int
+    max_bytes: int
+    max_text_bytes: int = 2**17
+
+
+def draw_examples(docs: DataFrame, labels: DataFrame, target: str, bound: SampleBound, seed: int) -> Examples:
+    """A seeded sample of the labelled documents.
 
     ``labels`` has ``doc_id`` and the column ``target``. A label other than 0 or 1, a null ``doc_id`` and
     an id with both labels teach nothing; a repeated label counts once. A null text counts as empty.
@@ -38,12 +49,14 @@ def draw_examples(
         labelled = corpus.select("doc_id").where("doc_id IS NOT NULL").join(agreed, "doc_id")
         labelled = scratch.store(labelled.selectExpr("row_id", "label", f"xxhash64({seed}L, doc_id) AS draw"))
         prior = labelled.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()[0]
-        zeros, ones = (labelled.where(f"label = {k}").orderBy("draw", "row_id").limit(max_rows // 2) for k in (0, 1))
+        classes = (labelled.where(f"label = {label}").orderBy("draw", "row_id") for label in (0, 1))
+        zeros, ones = (rows.limit(bound.max_rows // 2) for rows in classes)
         texts = extend(corpus.select("make_valid_utf8(coalesce(text, '')) AS text"), size="octet_length(text)")
-        drawn = scratch.store(texts.join(F.broadcast(zeros.union(ones)), "row_id")).where(f"size <= {max_bytes // 2}")
+        drawn = scratch.store(texts.join(F.broadcast(zeros.union(ones)), "row_id"))
+        drawn = drawn.where(f"size <= {bound.max_text_bytes}")
         # The window sees the sizes of at most max_rows rows.
         filled = extend(drawn.drop("text"), filled="sum(size) OVER (PARTITION BY label ORDER BY draw, row_id)")
-        fitting = F.broadcast(filled.where(f"filled <= {max_bytes // 2}").select("row_id"))
+        fitting = F.broadcast(filled.where(f"filled <= {bound.max_bytes // 2}").select("row_id"))
         table = drawn.join(fitting, "row_id").select("draw", "text", "label").toArrow()
     table = table.sort_by([("draw", "ascending"), ("text", "ascending")])
     return Examples(table["text"].combine_chunks(), table["label"].to_numpy(), prior)

@@ -13,7 +13,7 @@ from gainwood.llm.tokenization import SentencePiece
 from gainwood.llm.toxicity import ToxicityClassifier
 from gainwood.sources.tables import table_path
 from gainwood.sources.workspace import work_folder
-from gainwood.streaming.replay import DEFAULT_BATCHES, files_per_batch
+from gainwood.streaming.replay import DEFAULT_BATCHES, files_per_batch, number_of_files
 
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
@@ -71,9 +71,9 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_exact_copies(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """For each document the one of its identical copies that stays, from a stream over the table's files."""
-    n_files = len(read_table(spark, data_dir, "documents").inputFiles())
-    job = ExactDedup(spark, table_path(data_dir, "documents"), work_folder(spark, "exact-copies", work_dir))
-    job.start(files_per_batch(n_files, DEFAULT_BATCHES)).awaitTermination()
+    source = table_path(data_dir, "documents")
+    job = ExactDedup(spark, source, work_folder(spark, "exact-copies", work_dir))
+    job.start(files_per_batch(number_of_files(spark, source), DEFAULT_BATCHES)).awaitTermination()
     return job.verdicts().selectExpr("doc_id", "keep_id", "group_size", "kept", "lower(hex(digest)) AS text_sha256")
 
 

@@ -56,11 +56,11 @@ class ByteConvNet(NamedTuple):
         batch: int = 12,
         rate: float = 0.02,
     ) -> None:
-        """Train in place, on batches that hold ``batch`` whole texts of each class."""
+        """Train in place, on batches that hold up to ``batch`` whole texts of each class."""
         classes = [np.flatnonzero(labels == label) for label in np.unique(labels)]
         optimizer = Adam(self, rate, n_steps)
         for _ in range(n_steps if classes else 0):
-            chosen = np.concatenate([random.choice(rows, batch) for rows in classes])
+            chosen = np.concatenate([random.choice(rows, min(batch, len(rows)), replace=False) for rows in classes])
             optimizer.step(self.gradients(texts.take(chosen), labels[chosen]))
 
     def score(self, texts: pa.Array) -> pa.Array:

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from gainwood.functions.draws import DEFAULT_SEED
-from gainwood.llm.classification import draw_examples, with_scores
+from gainwood.llm.classification import SampleBound, draw_examples, with_scores
 from gainwood.llm.kernels.convnet import ByteConvNet
 
 
@@ -22,16 +22,15 @@ class QualityClassifier:
         docs: DataFrame,
         labels: DataFrame,
         target: str = "quality",
-        max_rows: int = 4000,
-        max_bytes: int = 2**24,
+        bound: SampleBound = SampleBound(max_rows=4000, max_bytes=2**24),
         n_steps: int = 300,
         seed: int = DEFAULT_SEED,
     ) -> "QualityClassifier":
-        """Learn from at most ``max_rows`` whole texts of ``max_bytes`` in all, as ``draw_examples`` picks them.
+        """Learn from the whole texts that ``draw_examples`` picks within the ``bound``.
 
         Without any example, the classifier scores every text 0.5.
         """
-        examples = draw_examples(docs, labels, target, max_rows, max_bytes, seed)
+        examples = draw_examples(docs, labels, target, bound, seed)
         random = np.random.default_rng(seed)
         network = ByteConvNet.random(random)
         network.fit(examples.texts, examples.labels, random, n_steps)

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from gainwood.functions.draws import DEFAULT_SEED
-from gainwood.llm.classification import draw_examples, with_scores
+from gainwood.llm.classification import SampleBound, draw_examples, with_scores
 from gainwood.llm.kernels import subwords
 
 
@@ -23,16 +23,15 @@ class ToxicityClassifier:
         docs: DataFrame,
         labels: DataFrame,
         target: str = "toxic",
-        max_rows: int = 3000,
-        max_bytes: int = 12_000_000,
+        bound: SampleBound = SampleBound(max_rows=3000, max_bytes=12_000_000),
         n_steps: int = 100,
         seed: int = DEFAULT_SEED,
     ) -> "ToxicityClassifier":
-        """Learn from at most ``max_rows`` whole texts of ``max_bytes`` in all, as ``draw_examples`` picks them.
+        """Learn from the whole texts that ``draw_examples`` picks within the ``bound``.
 
         Without any example, the classifier scores every text 0.5.
         """
-        examples = draw_examples(docs, labels, target, max_rows, max_bytes, seed)
+        examples = draw_examples(docs, labels, target, bound, seed)
         return cls(subwords.SubwordBag.fit(*examples, np.random.default_rng(seed), n_steps))
 
     def score(self, docs: DataFrame) -> DataFrame:

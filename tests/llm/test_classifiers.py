@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gainwood.llm.classification import draw_examples
+from gainwood.llm.classification import SampleBound, draw_examples
 from gainwood.llm.kernels import subwords
 from gainwood.llm.kernels.convnet import CHUNK_BYTES, ByteConvNet
 from gainwood.llm.quality_classifier import QualityClassifier
@@ -73,12 +73,12 @@ def test_the_sample_is_bounded_and_takes_only_sound_labels(spark):
     docs = frame(spark, [row(n, f"{n:010}") for n in range(100)] + [row(None, "no id"), row(100, "x" * 1000)])
     unsound = [(None, 1), (90, None), (91, 7), (92, 0), (92, 1), (500, 1)]
     labels = labels_of(spark, "good", [*((n, int(n < 3)) for n in range(80)), (0, 1), (100, 1), *unsound])
-    examples = draw_examples(docs, labels, "good", max_rows=20, max_bytes=160, seed=1)
+    examples = draw_examples(docs, labels, "good", SampleBound(max_rows=20, max_bytes=160, max_text_bytes=80), seed=1)
     assert sorted(examples.labels) == [0] * 8 + [1] * 3
     for text, label in zip(examples.texts.to_pylist(), examples.labels):
         assert int(text) < 80 and (int(text) < 3) == label
     assert examples.prior == pytest.approx(5 / 83)
-    assert len(draw_examples(docs, labels, "good", max_rows=6, max_bytes=10**6, seed=1).labels) == 6
+    assert len(draw_examples(docs, labels, "good", SampleBound(max_rows=6, max_bytes=10**6), seed=1).labels) == 6
 
 
 def test_the_quality_network_sees_junk_at_the_very_end(spark):

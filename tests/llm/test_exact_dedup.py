@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gainwood.llm.exact_dedup import ExactDedup
 from tests.compare import assert_rows
-from tests.llm.documents import odd_rows, prose, row, write_documents
+from tests.llm.documents import collect, frame, odd_rows, prose, row, write_documents
 
 LONG = prose(1, 50_000)
 EARLY = [row(1, "same"), row(7, "same"), row(2, "Same"), row(3, "same "), row(4, LONG + "a"), *odd_rows()]
@@ -59,3 +59,10 @@ def test_a_hit_that_cannot_be_checked_fails_its_batch(spark, tmp_path):
     write_documents(tmp_path, [row(2, "same")], n_files=1, prefix="late")
     with pytest.raises(StreamingQueryException, match="has left the source"):
         job.start().awaitTermination()
+
+
+def test_further_columns_of_any_name_come_through(spark, tmp_path):
+    frame(spark, [row(1, "same"), row(2, "same")], clashing=["kept", "anchor"]).write.parquet(f"{tmp_path}/docs")
+    job = ExactDedup(spark, tmp_path / "docs", tmp_path / "work")
+    job.start().awaitTermination()
+    assert [(doc.doc_id, doc.kept) for doc in collect(job.unique())] == [(2, "mine")]
