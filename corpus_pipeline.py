@@ -3,6 +3,8 @@
 A stage takes the session, the documents that the stage before it kept, and the folder of input tables.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gainwood.llm.jobs import DOCUMENT_COLUMNS, production_mix, read_table
@@ -13,7 +15,7 @@ from gainwood.llm.quality_rules import QualityRules
 from gainwood.llm.tokenization import SentencePiece
 from gainwood.operators.frames import extend
 from gainwood.sources.scratch import Scratch
-from gainwood.sources.workspace import materialize_rows
+from gainwood.sources.workspace import work_folder
 
 
 def reject_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,15 +56,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, storing each result as Parquet in the shared folder.
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``, storing each result as Parquet and the last in ``output``.
 
     Every stage reads whole texts, breaks ties as its operator says, drops columns beyond those of
     ``documents``, and turns an empty table into an empty one.
     """
     docs = read_table(spark, sf_dir, "documents")
+    output = work_folder(spark, "tokens", output)
     with Scratch(spark) as scratch:
         for _, stage in STAGES[:-1]:
             docs = scratch.store(stage(spark, docs, sf_dir))
         _, last_stage = STAGES[-1]
-        return materialize_rows(last_stage(spark, docs, sf_dir))
+        last_stage(spark, docs, sf_dir).write.parquet(output)
+    return spark.read.parquet(output)
+
+
+def main() -> None:
+    """Run the pipeline on the cluster that the usual Spark settings choose."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), args.data_dir, args.output)
+
+
+if __name__ == "__main__":
+    main()
