@@ -21,6 +21,7 @@ class Components:
 
     def link(self, links: DataFrame) -> None:
         """Merge the classes of ``a`` and ``b`` in each row."""
+        links = self._scratch.store(links)
         while not (links := self._scratch.store(self._between_classes(links))).isEmpty():
             hooked = self._flatten(summarize(links, ["b"], root="min(a)").toDF("node", "root"))
             if self._roots:

@@ -1,20 +1,21 @@
 """Weighted word shingles, their probability Jaccard similarity, and ProbMinHash signatures that estimate it."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 
 from gainwood.kernels.arrays import to_lists
-from gainwood.llm.kernels.texts import SLICE_BYTES, scramble, spans, split_words
+from gainwood.llm.kernels.texts import scramble, split_words
 
 # The sorted distinct shingle hashes of a text, and how often each occurs.
 Bag = tuple[np.ndarray, np.ndarray]
 
 # 2^64 divided by the golden ratio, the step of the SplitMix64 generator.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+# Similarities are rounded, so that the order of a floating-point sum never decides a tie with the threshold.
+_DECIMALS = 12
 
 
 def shingle_bags(texts: pa.Array, width: int) -> Iterator[Bag]:
@@ -61,18 +62,12 @@ def prob_minhash(bag: Bag, size: int) -> np.ndarray:
     return winners
 
 
-def sign(texts: pa.Array, width: int, n_bands: int, band_size: int) -> pa.StructArray:
-    """For each text the hashes of its signature's ``bands``, and a ``sketch`` of two bits per register.
-
-    The first half of the sketch's words holds one bit of each register, and the second half the other.
-    """
+def band_hashes(texts: pa.Array, width: int, n_bands: int, band_size: int) -> pa.ListArray:
+    """For each text a hash of each band of its signature, which also depends on the band's place."""
     size = n_bands * band_size
     winners = np.stack([prob_minhash(bag, size) for bag in shingle_bags(texts, width)])
     registers = scramble(winners ^ scramble(np.arange(1, size + 1, dtype=np.uint64))).view(np.int64)
-    bands = registers.reshape(len(texts), n_bands, band_size).sum(axis=2)
-    padded = np.pad(registers, ((0, 0), (0, -size % 64)))
-    sketches = np.packbits(np.hstack([padded & 1, padded & 2]), axis=1).view(np.int64)
-    return pa.StructArray.from_arrays([to_lists(bands), to_lists(sketches)], ["bands", "sketch"])
+    return to_lists(registers.reshape(len(texts), n_bands, band_size).sum(axis=2))
 
 
 def probability_jaccard(left: Bag, right: Bag) -> float:
@@ -87,16 +82,37 @@ def probability_jaccard(left: Bag, right: Bag) -> float:
     # In this order, the maximum is the right text's term before shingle i and the left one's from there on.
     x_onward = left[1].sum() - np.cumsum(x) + x
     y_before = right[1].sum() - y.sum() + np.cumsum(y) - y
-    return round(float(np.sum(1 / (x_onward / x + y_before / y))), 12)
-
-
-def similar_pairs(batches: Iterator[pa.RecordBatch], width: int, threshold: float) -> Iterator[pa.RecordBatch]:
-    """``a`` and ``b`` of the rows whose ``text_a`` and ``text_b`` have at least this exact similarity."""
-    for batch in batches:
-        sizes = pc.add(pc.binary_length(batch["text_a"]), pc.binary_length(batch["text_b"])).to_numpy()
-        for pairs in (batch[part] for part in spans(sizes + 1, SLICE_BYTES)):
-            texts = pa.concat_arrays([pairs["text_a"], pairs["text_b"]]).dictionary_encode()
-            bags = list(shingle_bags(texts.dictionary, width))
-            sides = texts.indices.to_numpy().reshape(2, -1).T.tolist()
-            similar = [probability_jaccard(bags[a], bags[b]) >= threshold for a, b in sides]
-            yield pairs.select(["a", "b"]).filter(pa.array(similar))
+    return round(float(np.sum(1 / (x_onward / x + y_before / y))), _DECIMALS)
+
+
+def similarity_ceilings(bags: Sequence[Bag], probes: Sequence[int]) -> Iterator[np.ndarray]:
+    """For each probe, a bound on its similarity with every bag. It is exact where neither repeats a shingle.
+
+    Shingle ``i`` adds at most ``max(x_i, y_i)`` over the weight of one text and the unshared weight of the other.
+    """
+    sizes = np.array([len(shingles) for shingles, _ in bags])
+    repeats = np.array([weights.sum() for _, weights in bags]) - sizes
+    distinct, codes = np.unique(np.concatenate([shingles for shingles, _ in bags]), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    for probe in probes:
+        held = np.zeros(len(distinct), bool)
+        held[codes[starts[probe] : starts[probe] + sizes[probe]]] = True
+        shared = np.add.reduceat(held[codes], starts, dtype=np.int64)
+        yield (shared + repeats + repeats[probe]) / (sizes + sizes[probe] - shared + repeats.clip(min=repeats[probe]))
+
+
+def link_tile(tile: pa.Table, width: int, threshold: float) -> pa.Table:
+    """Links ``a``, ``b`` that join the class of each ``probe`` with those of all other rows that are similar to it.
+
+    A row has a ``text`` and the ``root`` of its class. Two classes are linked once, so a tile gives fewer
+    links than it has rows.
+    """
+    bags = list(shingle_bags(tile["text"].combine_chunks(), width))
+    roots, is_probe = tile["root"].to_numpy().copy(), tile["probe"].to_numpy()
+    probes, links = np.flatnonzero(is_probe), []
+    for probe, ceilings in zip(probes, similarity_ceilings(bags, probes)):
+        for other in np.flatnonzero((ceilings.round(_DECIMALS) >= threshold) & (roots != roots[probe]) & ~is_probe):
+            if roots[other] != roots[probe] and probability_jaccard(bags[probe], bags[other]) >= threshold:
+                links.append((roots[probe], roots[other]))
+                roots[roots == roots[other]] = roots[probe]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])

@@ -1,28 +1,26 @@
 """Near-duplicate detection by ProbMinHash signatures, banding and exact verification."""
 
-import math
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame
 
+from gainwood.functions.sql import struct
 from gainwood.llm.components import Components
 from gainwood.llm.corpus import Corpus
-from gainwood.llm.kernels import minhash
+from gainwood.llm.kernels.minhash import band_hashes, link_tile
 from gainwood.llm.kernels.texts import text_udf
 from gainwood.operators.frames import extend, summarize
 from gainwood.operators.joins import salted_lookup
 from gainwood.sources.scratch import Scratch
 from gainwood.sources.workspace import materialize_rows
 
-# The members of a bucket that one task compares with the bucket's outsiders.
-TILE_SIZE = 128
+# About so much text lies on either side of a tile, and a row counts for so much besides its text.
+TILE_BYTES = 2**18
+_ROW_BYTES = 256
 
 _DIGEST = "unhex(sha2(coalesce(text, ''), 256)) AS digest"
 _PRECEDENCE = "struct(doc_id IS NULL AS unnamed, doc_id, digest, row_id)"
-# The chance that the sketches of two texts right at the threshold differ so much that they are not compared.
-_SCREEN_ERROR = 1e-5
 
 
 @dataclass(frozen=True)
@@ -36,7 +34,8 @@ class NearDedup:
 
     No bucket is capped. Identical texts are signed once. The members of a bucket are first compared
     with its most central one, which settles a group of copies in linear time. Those that are then
-    outside the bucket's largest class are compared with every member of another class, in tiles.
+    outside the bucket's largest class are compared with all its members. Texts meet in tiles of
+    bounded size, which return only the links that merge classes, so pairs are never written out.
 
     Each class keeps its smallest ``doc_id``, null last, with ties going by the text's digest; of
     repeated rows exactly one is kept. A similarity equal to the threshold links. A text with fewer
@@ -73,10 +72,10 @@ class NearDedup:
             )
 
     def _sign(self, distinct: Corpus) -> DataFrame:
-        kernel = partial(minhash.sign, width=self.shingle_words, n_bands=self.n_bands, band_size=self.band_size)
-        signature = text_udf(kernel, "bands ARRAY<BIGINT>, sketch ARRAY<BIGINT>")("text").alias("signature")
-        signed = distinct.select(_DIGEST, signature)
-        return signed.selectExpr("monotonically_increasing_id() AS node", "row_id", "digest", "signature.*")
+        kernel = partial(band_hashes, width=self.shingle_words, n_bands=self.n_bands, band_size=self.band_size)
+        size = f"least(coalesce(octet_length(text), 0) + {_ROW_BYTES}L, {TILE_BYTES}) AS size"
+        signed = distinct.select(_DIGEST, size, text_udf(kernel, "ARRAY<BIGINT>")("text").alias("bands"))
+        return extend(signed, node="monotonically_increasing_id()")
 
     def _connect(self, corpus: Corpus, signed: DataFrame, scratch: Scratch) -> Components:
         members = scratch.store(_bucket_members(signed))
@@ -84,61 +83,50 @@ class NearDedup:
         texts = corpus.only(places).select("coalesce(text, '') AS text").join(places.hint("shuffle_hash"), "row_id")
         texts = scratch.store(texts.select("node", "text"))
 
-        leaders = summarize(members, ["bucket"], other="max(struct(centrality, sketch, node))")
-        followers = scratch.store(salted_lookup(members, leaders, "bucket", "node").where("node != other.node"))
+        leaders = summarize(members, ["bucket"], leader="max(struct(centrality, node)).node")
+        members = scratch.store(salted_lookup(members, leaders, "bucket", "node"))
+        stars = members.selectExpr("leader AS party", "node", "node AS root", "size", "node = leader AS probes")
         components = Components(scratch)
-        components.link(self._verify(followers, texts, scratch))
-        classed = scratch.store(components.label(followers.select("bucket", "node", "sketch"), "bucket"))
-        components.link(self._verify(_across_classes(classed), texts, scratch))
+        components.link(self._verify(stars, texts, scratch))
+
+        # A leader has met all of its bucket, and two members of one class need not meet.
+        classed = scratch.store(components.label(members.where("node != leader"), "bucket"))
+        classes = summarize(classed, ["bucket", "root"], n="count(*)")
+        mixed = summarize(classes, ["bucket"], party="max(struct(n, root)).root", n="count(*)").where("n > 1")
+        unsettled = salted_lookup(classed, mixed, "bucket", "node").where("party IS NOT NULL")
+        components.link(self._verify(extend(unsettled, probes="root != party"), texts, scratch))
         return components
 
-    def _verify(self, candidates: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
-        """The links among pairs of a member and an ``other``. Hopeless pairs are screened out by sketch."""
-        plausible = candidates.where(self._sketches_agree()).selectExpr("node AS a", "other.node AS b")
-        pairs = scratch.store(plausible.distinct())
-        pairs = salted_lookup(pairs, texts.toDF("a", "text_a"), "a", "b")
-        pairs = salted_lookup(pairs, texts.toDF("b", "text_b"), "b", "a")
-        kernel = partial(minhash.similar_pairs, width=self.shingle_words, threshold=self.threshold)
-        return scratch.store(pairs.mapInArrow(kernel, "a BIGINT, b BIGINT"))
-
-    def _sketches_agree(self) -> str:
-        size = self.n_bands * self.band_size
-        n_words = math.ceil(size / 64)
-        differing = " + ".join(
-            f"bit_count((sketch[{low}] ^ other.sketch[{low}]) | (sketch[{high}] ^ other.sketch[{high}]))"
-            for low, high in enumerate(range(n_words, 2 * n_words))
-        )
-        # Two bits of different registers still agree one time in four.
-        return f"{differing} <= {_binomial_quantile(size, 0.75 * (1 - self.threshold), 1 - _SCREEN_ERROR)}"
+    def _verify(self, parties: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+        """Links between the classes of each ``party``, from comparing every node that ``probes`` with all its nodes.
+
+        A party is all buckets that have the same leader or largest class, so a text is not fetched once per band.
+        """
+        nodes = scratch.store(parties.select("party", "node", "root", "size", "probes").distinct())
+        tiles = _tiles(nodes).join(texts, "node").groupBy("party", "probe_tile", "tile")
+        width, threshold = self.shingle_words, self.threshold
+        return tiles.applyInArrow(lambda tile: link_tile(tile, width, threshold), "a BIGINT, b BIGINT")
 
 
 def _bucket_members(signed: DataFrame) -> DataFrame:
     """The members of buckets that have several. ``centrality`` is the total size of a text's buckets."""
-    entries = signed.selectExpr("node", "explode(bands) AS bucket")
-    sizes = summarize(entries, ["bucket"], n="count(*)").where("n > 1")
-    members = salted_lookup(entries, sizes, "bucket", "node").where("n > 1").join(signed, "node")
-    return members.selectExpr("bucket", "node", "sketch", "sum(n) OVER (PARTITION BY node) AS centrality")
-
-
-def _across_classes(members: DataFrame) -> DataFrame:
-    """Each member beside every ``other`` of its bucket that is in neither its own class nor the largest."""
-    classes = summarize(members, ["bucket", "root"], n="count(*)")
-    buckets = summarize(
-        classes,
-        ["bucket"],
-        n_classes="count(*)",
-        largest="max(struct(n, root)).root",
-        n_tiles=f"ceil(sum(n) / {TILE_SIZE})",
-    )
-    mixed = salted_lookup(members, buckets.where("n_classes > 1"), "bucket", "node").where("n_classes > 1")
-    outsiders = mixed.where("root != largest").selectExpr(
-        "bucket", "explode(sequence(0, n_tiles - 1)) AS tile", "struct(node, root, sketch) AS other"
+    entries = signed.selectExpr("node", "size", "explode(bands) AS bucket")
+    crowds = summarize(entries, ["bucket"], n="count(*)").where("n > 1")
+    members = salted_lookup(entries, crowds, "bucket", "node").where("n > 1")
+    return members.selectExpr("bucket", "node", "size", "sum(n) OVER (PARTITION BY node) AS centrality")
+
+
+def _tiles(nodes: DataFrame) -> DataFrame:
+    """Cut each party's grid of probes by nodes into tiles. A node goes to a whole column, a probe to a whole row."""
+    shapes = summarize(
+        nodes,
+        ["party"],
+        n_tiles=f"ceil(sum(size) / {TILE_BYTES})",
+        n_probe_tiles=f"ceil(sum(IF(probes, size, 0)) / {TILE_BYTES})",
     )
-    tiled = extend(mixed, tile="pmod(xxhash64(node), n_tiles)")
-    return tiled.join(outsiders, ["bucket", "tile"]).where("root = largest OR root < other.root")
-
-
-def _binomial_quantile(trials: int, chance: float, share: float) -> int:
-    """The least number of successes that is not exceeded in this share of all outcomes."""
-    distribution = reduce(np.convolve, [[1 - chance, chance]] * trials)
-    return int(np.searchsorted(np.cumsum(distribution), share))
+    column = struct(probe="false", probe_tile="other", tile="pmod(xxhash64(node), n_tiles)")
+    row = struct(probe="true", probe_tile="pmod(xxhash64(node), n_probe_tiles)", tile="other")
+    as_node = f"transform(sequence(0, n_probe_tiles - 1), other -> {column})"
+    as_probe = f"IF(probes, transform(sequence(0, n_tiles - 1), other -> {row}), array())"
+    placed = salted_lookup(nodes, shapes, "party", "node")
+    return placed.selectExpr("party", "node", "root", f"inline(concat({as_node}, {as_probe}))")

@@ -8,8 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gainwood.llm import near_dedup
 from gainwood.llm.components import Components
-from gainwood.llm.kernels.minhash import prob_minhash, probability_jaccard, shingle_bags
+from gainwood.llm.kernels.minhash import prob_minhash, probability_jaccard, shingle_bags, similarity_ceilings
 from gainwood.llm.near_dedup import NearDedup
 from gainwood.sources.scratch import Scratch
 from tests.compare import assert_rows
@@ -41,9 +42,10 @@ def edited(text: str, chance: random.Random) -> str:
 
 @settings(deadline=None)
 @given(*[st.none() | st.text("ab \n", max_size=40)] * 2)
-def test_similarity_equals_its_definition(left, right):
-    found = probability_jaccard(*shingle_bags(pa.array([left, right], pa.string()), 2))
-    assert found == pytest.approx(similarity_by_hand(shingles(left, 2), shingles(right, 2)))
+def test_similarity_equals_its_definition_and_stays_under_its_ceiling(left, right):
+    bags = list(shingle_bags(pa.array([left, right], pa.string()), 2))
+    assert probability_jaccard(*bags) == pytest.approx(similarity_by_hand(shingles(left, 2), shingles(right, 2)))
+    assert probability_jaccard(*bags) <= next(similarity_ceilings(bags, [0]))[1] + 1e-12
 
 
 @pytest.mark.parametrize("n_shingles", [3, 50, 20_000])
@@ -75,7 +77,8 @@ def test_components_join_long_chains_link_by_link(spark):
         assert_rows(components.label(spark.range(25).toDF("node"), "node"), enumerate(smallest_reachable(25, links)))
 
 
-def test_classes_equal_those_of_comparing_all_pairs(spark):
+def test_classes_equal_those_of_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TILE_BYTES", 3000)
     chance = random.Random(3)
     texts = [prose(seed, 45) for seed in range(6)] + ["go " * 40 + "on", "go " * 45, "two words", "two  words", "two"]
     # One edit of 45 words leaves a similarity just above or just below 0.8, so families form chains and fall apart.
