@@ -6,20 +6,30 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2**19
+BATCH_BYTES = 4_000_000
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # What a row counts for besides its content, so that a slice of tiny texts is bounded too.
 _ROW_BYTES = 8
 
 
 def text_udf(kernel: Callable[[pa.Array], pa.Array], return_type: str, slice_bytes: int = SLICE_BYTES):
-    """A column function that hands the kernel a slice of whole texts at a time, which bounds its memory."""
+    """A column function that hands the kernel a slice of whole texts at a time, which bounds its memory.
+
+    Spark's default batches of documents take hundreds of megabytes per task outside the heap. Unless
+    the session has chosen a size for them, this sets a smaller one.
+    """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, str(BATCH_BYTES)))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(kernel, slices(batch, slice_bytes))
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, return_type)
 
