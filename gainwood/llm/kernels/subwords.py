@@ -70,8 +70,8 @@ class SubwordBag(NamedTuple):
         n_steps: int,
         depth: int = 8,
         rate: float = 1.0,
-        use_charge: float = 1e-2,
-        entry_charge: float = 3e-8,
+        use_charge: float = 3e-2,
+        entry_charge: float = 1e-7,
     ) -> "SubwordBag":
         """Train embeddings and classifier together, by gradient descent on all examples at once.
 
