@@ -8,9 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # How many of its own latest batches a running job keeps in the tables that it replaces batch by batch.
 KEPT_BATCHES = 50
-# Settings for running totals over few keys. Tasks combine them before the shuffle, and every state
-# partition costs a file per batch, so more partitions would only slow the stream down.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
 # Settings for state with a key for every review, which must be able to outgrow the executors' heap.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -1,7 +1,7 @@
 """Streams that keep running counts of labelled reviews and publish a report from them after every batch.
 
-The counts live in Spark's state store and do not grow with the reviews, so no earlier row is read
-again and a late row simply corrects the next report.
+The counts are a small table with a version for each batch. It does not grow with the reviews, so no
+earlier row is read again and a late row simply corrects the next report.
 """
 
 from abc import ABC, abstractmethod
@@ -19,7 +19,7 @@ from gainwood.operators.model import TreeModel
 from gainwood.operators.small_trees import grow_trees
 from gainwood.sources.review_files import MODEL_FIELDS
 from gainwood.sources.versioned import VersionedTable
-from gainwood.streaming.job import KEPT_BATCHES, SMALL_STATE, StreamJob
+from gainwood.streaming.job import KEPT_BATCHES, StreamJob
 
 
 class Monitor(StreamJob, ABC):
@@ -34,15 +34,19 @@ class Monitor(StreamJob, ABC):
 
     def start(self, reviews: DataFrame) -> StreamingQuery:
         """Start on a stream of reviews with votes."""
-        writer = self._count(reviews).writeStream.outputMode("complete")
-        return self._start(writer.foreachBatch(self._publish), SMALL_STATE)
+        totals = VersionedTable(self.spark, f"{self.folder}/counts", self._count(reviews).schema, keep=KEPT_BATCHES)
 
-    def _publish(self, counts: DataFrame, batch_id: int) -> None:
-        self.reports.publish(self._report(counts), batch_id)
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            counts = self._count(batch)
+            if earlier := totals.latest(before=batch_id):
+                counts = summarize(counts.union(totals.read(earlier)), counts.drop("n").columns, n="sum(n)")
+            self.reports.publish(self._report(totals.publish(counts, batch_id)), batch_id)
+
+        return self._start(reviews.writeStream.foreachBatch(publish))
 
     @abstractmethod
     def _count(self, reviews: DataFrame) -> DataFrame:
-        """The running counts, as a streaming aggregation."""
+        """The number ``n`` of these reviews in each group."""
 
     @abstractmethod
     def _report(self, counts: DataFrame) -> DataFrame:
@@ -55,10 +59,11 @@ class GainMonitor(Monitor):
     COLUMNS = (*Monitor.COLUMNS, "marketplace")
 
     def _count(self, reviews: DataFrame) -> DataFrame:
-        return count_cells(featurize(reviews, ["marketplace"]), HELPFULNESS, ["marketplace"])
+        return summarize(featurize(reviews, ["marketplace"]), ["marketplace", *HELPFULNESS.columns], n="count(*)")
 
     def _report(self, counts: DataFrame) -> DataFrame:
-        gains = gain_from_cells(counts, HELPFULNESS, ["marketplace"])
+        cells = count_cells(counts, HELPFULNESS, ["marketplace"], weight="n")
+        gains = gain_from_cells(cells, HELPFULNESS, ["marketplace"])
         return gains.select("marketplace", "attribute", "n_rows", "entropy", "gain")
 
 
@@ -72,10 +77,10 @@ class TreeRefresh(Monitor):
         self._threshold = threshold
 
     def _count(self, reviews: DataFrame) -> DataFrame:
-        return count_cells(featurize(reviews), HELPFULNESS)
+        return summarize(featurize(reviews), HELPFULNESS.columns, n="count(*)")
 
     def _report(self, counts: DataFrame) -> DataFrame:
-        return grow_trees(counts, HELPFULNESS, self._threshold).drop("cells")
+        return grow_trees(count_cells(counts, HELPFULNESS, weight="n"), HELPFULNESS, self._threshold).drop("cells")
 
 
 class AccuracyMonitor(Monitor):
