@@ -13,12 +13,14 @@ from gainwood.functions.nodes import DEFAULT_THRESHOLD
 from gainwood.functions.sql import quote
 from gainwood.operators.counts import merge_counts, weighted_rows, with_empty_cells
 from gainwood.operators.evaluation import accuracy, accuracy_cube
-from gainwood.operators.frames import extend
+from gainwood.operators.frames import extend, for_each
 from gainwood.operators.model import TreeModel
 from gainwood.operators.small_trees import evaluate_trees, grow_trees, predict_cells
 from gainwood.sources.workspace import materialize, materialize_rows
 from gainwood.task import Task
 
+_BLOCKS = 32
+
 
 def segment_accuracy(
     cells: DataFrame, task: Task, segments: Sequence[str], threshold: int = DEFAULT_THRESHOLD
@@ -48,6 +50,7 @@ def transfer_matrix(cells: DataFrame, task: Task, segment: str, threshold: int)
 
     Each tree is written out as its answer for every cell and joined to the test counts of that
     cell, so the work is the size of the result times the number of cells, whatever the number of rows.
+    The cells are few, so the trees are also dealt into blocks, each of which meets a copy of the counts.
     """
     cells = materialize(cells)
     training = with_empty_cells(cells.where(f"{total('class_counts')} > 0"), task, [segment])
@@ -56,7 +59,9 @@ def transfer_matrix(cells: DataFrame, task: Task, segment: str, threshold: int)
     answers = predict_cells(grow_trees(training, task, threshold, [segment]), task, [segment])
     answers = answers.selectExpr(f"{quote(segment)} AS train_segment", *names, "prediction")
     test = _test_rows(cells, task).withColumnRenamed(segment, "test_segment")
-    scored = extend(test.join(answers, task.names), is_correct=f"prediction <=> {task.target.value_sql()}")
+    answers = extend(answers, _block=f"pmod(hash(train_segment), {_BLOCKS})")
+    paired = for_each(test, "_block", range(_BLOCKS)).join(answers, ["_block", *task.names])
+    scored = extend(paired, is_correct=f"prediction <=> {task.target.value_sql()}")
     return accuracy(scored, ["train_segment", "test_segment"], weight="n_rows")
 
 

@@ -12,7 +12,7 @@ from gainwood.operators import bagging, deep_trees, small_trees
 from gainwood.operators.bagging import predict_by_vote, train_bagged_trees
 from gainwood.operators.counts import count_cells, count_holdout_cells
 from gainwood.operators.deep_trees import grow_deep_trees
-from gainwood.operators.domains import declared_task, encode_rows, observed_task
+from gainwood.operators.domains import clean_rows, declared_task, encode_rows, observed_task
 from gainwood.operators.encoded import count_node_tables, plan_passes, to_blocks
 from gainwood.operators.evaluation import accuracy
 from gainwood.operators.experiments import ablate_attributes, cross_validate
@@ -20,8 +20,11 @@ from gainwood.operators.features import HELPFUL, HELPFULNESS
 from gainwood.operators.frames import local_frame
 from gainwood.operators.gain import information_gain
 from gainwood.operators.model import TreeModel
+from gainwood.operators.sampling import keyed_split
 from gainwood.operators.small_trees import grow_trees
 from gainwood.operators.training import classify_table, train_tree
+from gainwood.plans.common import verdict_task
+from gainwood.sources.tables import read_table
 from gainwood.sources.versioned import VersionedTable
 from gainwood.task import Attribute, Task
 from tests import brute_force
@@ -279,3 +282,22 @@ def test_a_domain_may_have_any_number_of_values(spark):
     assert_rows(encode_rows(rows, task), [([0], 0), ([10_000], 1)])
     nodes = grow_deep_trees(encode_rows(rows, task), task, 1)
     assert_rows(nodes.groupBy("kind").count(), [("split", 1), ("leaf", 2), ("empty", 9999)])
+
+
+def test_cross_validation_over_sixteen_traits_equals_the_textbook_trees(spark, data_dirs):
+    task = verdict_task(spark, data_dirs["awkward"])
+    clean = clean_rows(read_table(spark, data_dirs["awkward"], "review_traits"), task)
+    rows = [row.asDict() for row in keyed_split(clean, "review_id", share=0.5).collect()]
+    expected = []
+    for fold in (0, 1):
+        training, test = ([row for row in rows if row["is_train"] == side] for side in (fold, 1 - fold))
+        nodes = {path: (split, label) for path, _, split, _, label, _ in brute_force.id3(training, task, 100)}
+        n_correct = 0
+        for row in test:
+            path = ""
+            while split := nodes[path][0]:
+                path += f"/{split}={row[split]}"
+            n_correct += nodes[path][1] == row["verdict"]
+        expected.append((fold, len(training), len(test), len(nodes), n_correct))
+    folds = cross_validate(clean, task, "review_id", [100], n_folds=2)
+    assert_rows(folds.select("fold", "n_train", "n_test", "n_nodes", "n_correct"), expected)
