@@ -17,6 +17,7 @@ from gainwood.sources.workspace import materialize_rows
 
 # About so much text lies on either side of a tile, and a row counts for so much besides its text.
 TILE_BYTES = 2**18
+_MAX_TILE_BYTES = 2**22
 _ROW_BYTES = 256
 
 _DIGEST = "unhex(sha2(coalesce(text, ''), 256)) AS digest"
@@ -118,11 +119,13 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
 
 def _tiles(nodes: DataFrame) -> DataFrame:
     """Cut each party's grid of probes by nodes into tiles. A node goes to a whole column, a probe to a whole row."""
+    # A large party gets larger tiles, so that each of its texts is copied less often.
+    side = f"least(greatest(sum(size) / 64, {TILE_BYTES}), {_MAX_TILE_BYTES})"
     shapes = summarize(
         nodes,
         ["party"],
-        n_tiles=f"ceil(sum(size) / {TILE_BYTES})",
-        n_probe_tiles=f"ceil(sum(IF(probes, size, 0)) / {TILE_BYTES})",
+        n_tiles=f"ceil(sum(size) / {side})",
+        n_probe_tiles=f"ceil(sum(IF(probes, size, 0)) / {side})",
     )
     column = struct(probe="false", probe_tile="other", tile="pmod(xxhash64(node), n_tiles)")
     row = struct(probe="true", probe_tile="pmod(xxhash64(node), n_probe_tiles)", tile="other")
