@@ -8,10 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gainwood.llm.corpus import Corpus, locate
 from gainwood.operators.frames import extend, summarize
-from gainwood.operators.joins import lookup, salted_lookup
+from gainwood.operators.joins import salted_lookup
 from gainwood.sources.scratch import Scratch
 from gainwood.sources.versioned import VersionedTable
-from gainwood.sources.workspace import materialize_rows
 from gainwood.streaming.job import LARGE_STATE, StreamJob
 
 _DOCUMENTS = "doc_id BIGINT, text STRING"
@@ -78,7 +77,7 @@ class ExactDedup(StreamJob):
         """Every row of the ledger with its group's ``keep_id`` and ``group_size``, and whether it is ``kept``."""
         rows = extend(self.ledger(), content="struct(anchor, variant)")
         groups = summarize(rows, ["content"], keeper="max(struct(doc_id, row_id))", group_size="count(*)")
-        grouped = lookup(rows, materialize_rows(groups.where("group_size > 1")), "content", "row_id")
+        grouped = salted_lookup(rows, groups.where("group_size > 1"), "content", "row_id")
         return extend(
             grouped,
             keep_id="IF(keeper IS NULL, doc_id, keeper.doc_id)",
@@ -97,7 +96,7 @@ class ExactDedup(StreamJob):
                 "digest", "first.row_id AS anchor", "first.doc_id AS first_id"
             )
             arrived = batch.where("first IS NULL").select("row_id", "doc_id", "digest")
-            rows = scratch.store(lookup(arrived, anchors, "digest", "row_id"))
+            rows = scratch.store(salted_lookup(arrived, anchors, "digest", "row_id"))
             hits = rows.where("row_id != anchor").select("row_id", "anchor")
             texts = scratch.store(self._fetch(hits.selectExpr("explode(array(row_id, anchor)) AS row_id")))
             pairs = salted_lookup(hits.join(texts, "row_id"), texts.toDF("anchor", "known"), "anchor", "row_id")
