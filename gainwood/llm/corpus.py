@@ -83,4 +83,7 @@ def _is_parquet_scan(frame: DataFrame) -> bool:
         return False
     while plan.nodeName() in ("Project", "Filter"):
         plan = plan.child()
-    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+    if plan.nodeName() != "LogicalRelation" or plan.relation().toString() != "parquet":
+        return False
+    paths = plan.relation().location().rootPaths()
+    return paths.distinct().size() == paths.size()

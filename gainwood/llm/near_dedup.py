@@ -74,7 +74,7 @@ class NearDedup:
 
     def _sign(self, distinct: Corpus) -> DataFrame:
         kernel = partial(band_hashes, width=self.shingle_words, n_bands=self.n_bands, band_size=self.band_size)
-        size = f"least(coalesce(octet_length(text), 0) + {_ROW_BYTES}L, {TILE_BYTES}) AS size"
+        size = f"coalesce(octet_length(text), 0) + {_ROW_BYTES}L AS size"
         signed = distinct.select(_DIGEST, size, text_udf(kernel, "ARRAY<BIGINT>")("text").alias("bands"))
         return extend(signed, node="monotonically_increasing_id()")
 
@@ -124,8 +124,8 @@ def _tiles(nodes: DataFrame) -> DataFrame:
     shapes = summarize(
         nodes,
         ["party"],
-        n_tiles=f"ceil(sum(size) / {side})",
-        n_probe_tiles=f"ceil(sum(IF(probes, size, 0)) / {side})",
+        n_tiles=f"least(ceil(sum(size) / {side}), count(*))",
+        n_probe_tiles=f"least(ceil(sum(IF(probes, size, 0)) / {side}), count_if(probes))",
     )
     column = struct(probe="false", probe_tile="other", tile="pmod(xxhash64(node), n_tiles)")
     row = struct(probe="true", probe_tile="pmod(xxhash64(node), n_probe_tiles)", tile="other")

@@ -14,7 +14,8 @@ def test_a_parquet_scan_is_not_copied(docs):
     assert Corpus.of(docs.where("doc_id > 3").select("doc_id", "text")).rows.inputFiles() == docs.inputFiles()
 
 
-def test_rows_that_stem_from_one_stored_row_get_ids_of_their_own(docs):
+def test_rows_that_stem_from_one_stored_row_get_ids_of_their_own(spark, tmp_path, docs):
+    assert Corpus.of(spark.read.parquet(*[f"{tmp_path}/documents.parquet"] * 2)).select().distinct().count() == 600
     assert Corpus.of(docs.selectExpr("*", "explode(array(1, 1))")).select().distinct().count() == 600
 
 
