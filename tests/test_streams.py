@@ -149,7 +149,7 @@ def test_more_rows_grow_a_deeper_online_tree_within_three_points_of_the_batch_tr
 
     held_out = sides.where(f"NOT is_train AND {task.target.is_declared_sql()}")
     scored = TreeModel(OnlineTree(spark, tmp_path / "online", task).read()).predict(held_out, task.target)
-    (batch_pct,) = query(f"SELECT max(accuracy_pct) FROM ({traits_sql.CLASSIFY_TRAITS})", data_dirs["large"]).fetchone()
+    *_, batch_pct = query(traits_sql.CLASSIFY_TRAITS, data_dirs["large"]).fetchall()[0]
     assert accuracy(scored).first().accuracy_pct > batch_pct - 3
 
 
