@@ -11,7 +11,7 @@ from gainwood.operators.counts import MAX_CELLS, count_cells
 from gainwood.operators.deep_trees import Threshold, grow_deep_trees
 from gainwood.operators.domains import check_rows, clean_rows, encode_rows
 from gainwood.operators.evaluation import confusion_matrix
-from gainwood.operators.frames import spread, summarize
+from gainwood.operators.frames import summarize
 from gainwood.operators.model import TreeModel
 from gainwood.operators.sampling import keyed_split
 from gainwood.operators.small_trees import grow_trees
@@ -74,7 +74,7 @@ def classify_table(
     roles = materialize_rows(roles, partition_by="role")
     rejected = roles.where("role = 'quarantine'").select("given.*", "invalid_columns").drop("is_train")
     VersionedTable(spark, f"{work_dir}/quarantine").publish(rejected)
-    training = spread(roles.where("role = 'train'").select("codes", "label"))
+    training = roles.where("role = 'train'").select("codes", "label")
     nodes = VersionedTable(spark, f"{work_dir}/nodes").publish(grow_deep_trees(training, task, threshold).drop("tree"))
     test = roles.where("role = 'test'").select("tested.*")
     return confusion_matrix(TreeModel(nodes).predict(test, task.target), task.target)
