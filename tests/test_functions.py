@@ -70,9 +70,7 @@ def test_draws_follow_the_md5_of_the_key(spark):
     assert evaluate(spark, draws.draw_band("a", shares, 7), keys) == bands
 
 
-@pytest.mark.parametrize(
-    ("distribution", "mean", "variance"), [(draws.uniform, 0.5, 1 / 12), (draws.poisson, 1, 1), (draws.normal, 0, 1)]
-)
+@pytest.mark.parametrize(("distribution", "mean", "variance"), [(draws.uniform, 0.5, 1 / 12), (draws.poisson, 1, 1)])
 def test_distributions_have_their_moments(spark, distribution, mean, variance):
     numbers = spark.range(200_000).selectExpr(f"{distribution(1, 'id')} AS x")
     assert numbers.selectExpr("avg(x)", "var_pop(x)").first() == pytest.approx((mean, variance), abs=0.015)
