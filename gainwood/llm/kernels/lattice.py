@@ -9,6 +9,9 @@ from gainwood.llm.kernels.texts import ranges
 # No UTF-8 text holds this byte, so no pattern can match across it.
 SEPARATOR = 0xFF
 
+# Occurrences of pieces: their starts, their ends and their ids.
+Edges = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 class Patterns:
     """Byte strings as rows of big-endian 64-bit words, which compare as their bytes do."""

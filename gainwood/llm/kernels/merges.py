@@ -5,10 +5,12 @@ encoding of their own two texts (Berglund and van der Merwe, "Formalizing BPE To
 That turns the greedy merging into a path through the lattice of piece occurrences.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 
+from gainwood.llm.kernels.lattice import Edges
+
 _MEMO_BITS = 20
 # 2^64 divided by the golden ratio, which spreads keys evenly over the memo.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -35,7 +37,18 @@ class MergeRules:
         self._join_scores = np.array([score for _, score in joins] + [-np.inf], np.float32)
         self._memo = None
 
-    def stay_apart(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+    def relax(self, steps: Iterator[Edges], cuts: np.ndarray) -> np.ndarray:
+        """For each position, the piece that ends there: the one that may follow the piece ending at its start."""
+        last = np.full(len(cuts), -1, np.int32)
+        _, ends, ids = next(steps)
+        last[ends] = ids
+        for starts, ends, ids in steps:
+            edges = np.flatnonzero(last[ends] < 0)
+            edges = edges[self._stay_apart(last[starts[edges]], ids[edges])]
+            last[ends[edges]] = ids[edges]
+        return last
+
+    def _stay_apart(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
         """Whether the texts of each two pieces, joined, encode as those two pieces."""
         if self._memo is None:
             self._memo = np.full(2**_MEMO_BITS, -1)
@@ -52,8 +65,6 @@ class MergeRules:
     def _trace(self, piece: str, ids: Mapping[str, int], scores: Sequence[float]) -> bool:
         """Note a piece's stages, and tell whether merging its characters leads to it at all."""
         symbols, row = list(piece), ids[piece]
-        if not all(symbol in ids for symbol in symbols):
-            raise ValueError(f"the piece {piece!r} holds a character that is no piece")
         for stage in range(len(piece)):
             self._first[row, stage], self._last[row, stage] = ids[symbols[0]], ids[symbols[-1]]
             joined = [left + right for left, right in zip(symbols, symbols[1:])]

@@ -1,7 +1,7 @@
 """Encoding batches of texts as SentencePiece ids through a lattice of piece occurrences, and decoding them."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -12,6 +12,7 @@ from gainwood.kernels.arrays import nest
 from gainwood.llm.kernels.lattice import SEPARATOR, Patterns
 from gainwood.llm.kernels.merges import MergeRules
 from gainwood.llm.kernels.texts import from_buffer, slices, to_buffer
+from gainwood.llm.kernels.unigrams import UnigramScores
 
 # The character by which SentencePiece writes a space, and what it prints for an unknown piece.
 SPACE_MARK = "▁"
@@ -22,31 +23,42 @@ _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
 class PieceCodec:
-    """A vocabulary with byte fallback. ``ids`` holds its ordinary pieces, with plain spaces for their marks."""
+    """A vocabulary and the rules that choose among its pieces.
+
+    ``ids`` holds the ordinary pieces, with plain spaces for their marks. Characters that are no piece
+    fall back to ``byte_ids``; without these, a run of them is one unknown piece.
+    """
 
     def __init__(
-        self, ids: Mapping[str, int], scores: Sequence[float], byte_ids: Sequence[int], unknown_id: int, prefix: bool
+        self,
+        ids: Mapping[str, int],
+        scores: Sequence[float],
+        rules: type[MergeRules | UnigramScores],
+        byte_ids: Sequence[int],
+        unknown_id: int,
+        prefix: bool,
+        normalize: Callable[[str], str] | None,
     ):
-        self._rules = MergeRules(ids, scores)
+        self._rules = rules(ids, scores)
         pieces = sorted(self._rules.reachable)
         self._patterns = Patterns([piece.encode() for piece in pieces])
         self._pattern_ids = np.array([ids[piece] for piece in pieces], np.int32)
-        self._byte_ids = np.array(byte_ids, np.int32)
+        self._byte_ids = np.array(byte_ids or [unknown_id] * 256, np.int32)
         self._unknown_id = unknown_id
         self._prefix = prefix
+        self._normalize = normalize
 
         surfaces = {index: piece.encode() for piece, index in ids.items()}
         self._spaced = np.array([surfaces.get(index, b"").startswith(b" ") for index in range(len(scores))])
         surfaces |= {index: bytes([byte]) for byte, index in enumerate(byte_ids)} | {unknown_id: UNKNOWN_TEXT.encode()}
         self._surfaces = pa.array([surfaces.get(index, b"") for index in range(len(scores))], pa.binary())
-        self._lengths = pc.binary_length(self._surfaces).to_numpy()
+        self._lengths = pc.binary_length(self._surfaces).to_numpy().copy()
+        # As an edge of the lattice, the unknown piece covers one byte.
+        self._lengths[unknown_id] = 1
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. No piece spans two words, so a word and its leading spaces are indexed once."""
-        plain = pc.replace_substring(texts, SPACE_MARK, " ")
-        if self._prefix:
-            plain = pc.if_else(pc.equal(plain, ""), plain, pc.binary_replace_slice(plain, 0, 0, " "))
-        content, offsets = to_buffer(plain)
+        content, offsets = to_buffer(pc.replace_substring(self._normalized(texts), SPACE_MARK, " "))
         spaces = content == _SPACE
         begins = np.zeros(len(content) + 1, bool)
         begins[1:-1] = spaces[1:] > spaces[:-1]
@@ -75,12 +87,22 @@ class PieceCodec:
         ids = self.encode(texts)
         return pa.StructArray.from_arrays([ids, pc.equal(self.decode(ids), texts)], ["token_ids", "round_trip"])
 
+    def _normalized(self, texts: pa.Array) -> pa.Array:
+        if self._normalize:
+            return pa.array([text and self._normalize(text) for text in texts.to_pylist()], texts.type)
+        if self._prefix:
+            return pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+        return texts
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         content, offsets = to_buffer(words)
         text = np.insert(content, offsets[1:], SEPARATOR)
         ends, ids = self._best_path(*self._edges(text))
         separators = ends.searchsorted(offsets[1:] + np.arange(1, len(offsets)))
-        return nest(pa.array(np.delete(ids, separators)), np.diff(separators, prepend=-1) - 1)
+        ids[separators] = -1
+        kept, unknown = ids >= 0, ids == self._unknown_id
+        kept[1:] &= ~(unknown[1:] & unknown[:-1])
+        return nest(pa.array(ids[kept]), np.diff(np.cumsum(kept)[separators], prepend=0))
 
     def _edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start and id of every edge of the lattice, and the *cuts*: the positions that no edge crosses."""
@@ -96,22 +118,16 @@ class PieceCodec:
         """The end and id of the chosen edges.
 
         Edges are sorted by their position after the last cut, so each step relaxes one position of
-        all segments at once. An edge settles its end if it may follow the piece that settled its start.
+        all segments at once.
         """
         positions = np.arange(len(cuts), dtype=np.int32)
         depths = positions - np.maximum.accumulate(positions * cuts)
         steps = depths.astype(np.min_scalar_type(depths.max()))[starts]
         order = np.argsort(steps, kind="stable")
         starts, ids, steps = starts[order], ids[order], steps[order]
-        bounds = [*(np.flatnonzero(steps[1:] != steps[:-1]) + 1).tolist(), len(steps)]
+        bounds = pairwise([0, *(np.flatnonzero(steps[1:] != steps[:-1]) + 1).tolist(), len(steps)])
         ends = starts + self._lengths[ids]
-
-        last = np.full(len(cuts), -1, np.int32)
-        last[ends[: bounds[0]]] = ids[: bounds[0]]
-        for low, high in pairwise(bounds):
-            edges = low + np.flatnonzero(last[ends[low:high]] < 0)
-            edges = edges[self._rules.stay_apart(last[starts[edges]], ids[edges])]
-            last[ends[edges]] = ids[edges]
+        last = self._rules.relax(((starts[low:high], ends[low:high], ids[low:high]) for low, high in bounds), cuts)
 
         on_path = cuts.copy()
         at = np.flatnonzero(cuts)[1:]

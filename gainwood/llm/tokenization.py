@@ -7,9 +7,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
+from gainwood.llm.kernels.merges import MergeRules
 from gainwood.llm.kernels.pieces import SPACE_MARK, PieceCodec
 from gainwood.llm.kernels.texts import text_udf
+from gainwood.llm.kernels.unigrams import UnigramScores
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -20,17 +23,19 @@ _PIECE, _TRAINER, _NORMALIZER = 1, 2, 3
 _TEXT, _SCORE, _KIND = 1, 2, 3
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK = 3, 24, 35
-_BPE = 2
+_UNIGRAM, _BPE = 1, 2
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _MARK_SPACES = 2, 3, 4, 5
 
 
 class SentencePiece:
-    """A SentencePiece BPE model with byte fallback that leaves text unnormalised. Other models are refused.
+    """A SentencePiece unigram or BPE model. One with user-defined pieces, or with pieces that span words, is refused.
 
     The distinct words of a batch are concatenated and indexed by a suffix array. A binary search for
     every piece gives its occurrences, which are the edges of a lattice. They are sorted by position
-    and relaxed, with the model's merge order deciding which edge may follow which. The ids equal
-    those of the ``sentencepiece`` library, which is not needed here.
+    and relaxed: towards the highest sum of scores in a unigram model, and with the merge order deciding
+    which edge may follow which in a BPE model. The ``sentencepiece`` library serves only to normalise
+    the text, for models that ask for it. The ids equal the library's, except where its single-precision
+    sums over a whole text cannot tell two unigram paths apart.
 
     The model file is read where the application starts, by default from the folder ``TOKENIZER_DIR``.
     Every row is treated alone and nothing is shuffled, so repeated rows get equal results and an
@@ -43,8 +48,9 @@ class SentencePiece:
     def encode(self, docs: DataFrame) -> DataFrame:
         """Every row with the ``token_ids`` of its ``text``, ``n_tokens``, and whether they make the ``round_trip``.
 
-        Decoding gives back every text, except that the space mark U+2581 turns into a space. Of merges
-        with equal scores the leftmost goes first. A null text gives nulls and an empty one no ids.
+        With byte fallback and no normalisation, decoding gives back every text, except that the space
+        mark U+2581 turns into a space. Of merges with equal scores the leftmost goes first, and of equal
+        unigram paths the one with the longer last piece. A null text gives nulls and an empty one no ids.
         A long text is encoded whole; the index grows only with its longest run without a space.
         """
         returned = "token_ids ARRAY<INT>, round_trip BOOLEAN"
@@ -65,15 +71,18 @@ def read_model(content: bytes) -> PieceCodec:
     """The codec of a serialised model."""
     sections = list(_fields(content))
     pieces = [dict(_fields(value)) for number, value in sections if number == _PIECE]
-    trainer, normalizer = (dict(_fields(dict(sections).get(number, b""))) for number in (_TRAINER, _NORMALIZER))
+    trainer, normalizer = (
+        dict(_fields(b"".join(value for number, value in sections if number == wanted)))
+        for wanted in (_TRAINER, _NORMALIZER)
+    )
     ids = {kind: {} for kind in (_NORMAL, _UNKNOWN, _CONTROL, _BYTE)}
     for index, piece in enumerate(pieces):
         ids.setdefault(piece.get(_KIND, _NORMAL), {})[piece[_TEXT].decode().replace(SPACE_MARK, " ")] = index
 
+    rules = {_UNIGRAM: UnigramScores, _BPE: MergeRules}.get(trainer.get(_MODEL_TYPE, _UNIGRAM))
     requirements = {
-        "be of type BPE": trainer.get(_MODEL_TYPE) == _BPE,
-        "fall back to bytes": trainer.get(_BYTE_FALLBACK),
-        "leave text unnormalised": not normalizer.get(_CHARACTER_MAP) and not normalizer.get(_SQUEEZE_SPACES, True),
+        "be of type unigram or BPE": rules,
+        "have a piece for each character of its pieces": set(" ".join(ids[_NORMAL])) <= ids[_NORMAL].keys(),
         "mark the spaces before words": normalizer.get(_MARK_SPACES, True) and not trainer.get(_SPACE_AS_SUFFIX),
         "have no piece that spans words": not any(" " in piece.lstrip(" ") for piece in ids[_NORMAL]),
         "have no user-defined or unused pieces": ids.keys() == {_NORMAL, _UNKNOWN, _CONTROL, _BYTE},
@@ -81,9 +90,12 @@ def read_model(content: bytes) -> PieceCodec:
     if unmet := [requirement for requirement, met in requirements.items() if not met]:
         raise ValueError(f"the model must {' and '.join(unmet)}")
     scores = [struct.unpack("<f", piece.get(_SCORE, bytes(4)))[0] for piece in pieces]
-    byte_ids = [ids[_BYTE][f"<0x{byte:02X}>"] for byte in range(256)]
+    byte_ids = [ids[_BYTE][f"<0x{byte:02X}>"] for byte in range(256)] if trainer.get(_BYTE_FALLBACK) else []
     (unknown_id,) = ids[_UNKNOWN].values()
-    return PieceCodec(ids[_NORMAL], scores, byte_ids, unknown_id, bool(normalizer.get(_DUMMY_PREFIX, True)))
+    prefix = bool(normalizer.get(_DUMMY_PREFIX, True))
+    rewrites = normalizer.get(_CHARACTER_MAP) or normalizer.get(_SQUEEZE_SPACES, True)
+    normalize = SentencePieceProcessor(model_proto=content).normalize if rewrites else None
+    return PieceCodec(ids[_NORMAL], scores, rules, byte_ids, unknown_id, prefix, normalize)
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

@@ -1,4 +1,7 @@
 import os
+import random
+import struct
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +17,32 @@ from tests.llm.documents import collect, frame, odd_rows, row
 
 FRAGMENTS = st.sampled_from([" ", "  ", "\n", "a", "the", "ing", "re", "=", "-", ".", "▁", "правитель", "ства", "<s>"])
 TEXTS = st.lists(st.text(max_size=4) | FRAGMENTS, max_size=30).map("".join)
+UNIGRAM, BPE, WORD = 1, 2, 3
+
+
+def made_up_model(model_type: int, byte_fallback: bool, rule: str | None) -> bytes:
+    """A serialised model of all short words of three letters, with whole scores, so that many paths tie."""
+
+    def section(number: int, content: bytes) -> bytes:
+        return bytes([number * 8 + 2, len(content)]) + content
+
+    def piece(text: str, kind: int, score: float = 0) -> bytes:
+        return section(1, section(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
+
+    chance = random.Random(5)
+    words = ["".join(letters) for length in (1, 2, 3) for letters in product("abé", repeat=length)]
+    pieces = [piece(text, 1, -chance.randint(1, 6)) for text in ["▁", *words, *(f"▁{word}" for word in words)]]
+    pieces += [piece(f"<0x{byte:02X}>", 6) for byte in range(256) if byte_fallback]
+    trainer = section(2, bytes([0x18, model_type, 0x98, 0x02, byte_fallback]))
+    character_map = sentencepiece.SentencePieceNormalizer(rule_name=rule).serialized_model_proto() if rule else b""
+    spaces = section(3, bytes([0x18, True, 0x20, bool(rule), 0x28, True]))
+    return b"".join([piece("<unk>", 2), *pieces, trainer, character_map, spaces])
+
+
+@pytest.fixture(scope="module", params=product([UNIGRAM, BPE], [True, False], [None, "nmt_nfkc_cf"]), ids=str)
+def codec_and_library(request):
+    content = made_up_model(*request.param)
+    return read_model(content), sentencepiece.SentencePieceProcessor(model_proto=content)
 
 
 @pytest.fixture(scope="module")
@@ -61,10 +90,28 @@ def test_ids_outside_the_vocabulary_read_as_unknown(tokenizer, library):
     assert decoded.to_pylist() == [library.decode([library.unk_id()] * 3), None]
 
 
+@settings(deadline=None)
+@given(texts=st.lists(st.text("aabbéAe\u0301ｂ語z  \t▁", max_size=40), min_size=1, max_size=6))
+def test_every_kind_of_model_encodes_and_decodes_as_in_the_library(codec_and_library, texts):
+    codec, library = codec_and_library
+    ids = codec.encode(pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts)
+    assert codec.decode(ids).to_pylist() == [library.decode(one) for one in ids.to_pylist()]
+
+
 def test_a_model_that_would_be_encoded_wrongly_is_refused(model_path):
-    # A later normaliser section, made up for the test, that squeezes spaces.
-    with pytest.raises(ValueError, match="leave text unnormalised"):
-        read_model(model_path.read_bytes() + b"\x1a\x02\x20\x01")
+    with pytest.raises(ValueError, match="be of type unigram or BPE"):
+        read_model(made_up_model(WORD, True, None))
+    # A later normaliser section, made up for the test, that leaves spaces unmarked.
+    with pytest.raises(ValueError, match="mark the spaces before words"):
+        read_model(model_path.read_bytes() + b"\x1a\x02\x28\x00")
+
+
+def test_a_normalising_unigram_model_runs_in_spark(spark, tmp_path):
+    (path := tmp_path / "unigram.model").write_bytes(made_up_model(UNIGRAM, False, "nmt_nfkc_cf"))
+    library, rows = sentencepiece.SentencePieceProcessor(model_file=str(path)), odd_rows()
+    found = collect(SentencePiece(str(path)).encode(frame(spark, rows)))
+    assert [doc.token_ids for doc in found] == [None if text is None else library.encode(text) for _, text, *_ in rows]
 
 
 def test_odd_rows_make_the_round_trip_in_spark(spark, tokenizer, library):
