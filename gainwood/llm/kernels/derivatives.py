@@ -1,9 +1,12 @@
 """The metadata and conversion records that derive from a WARC response."""
 
+import gzip
 import json
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 
@@ -32,19 +35,19 @@ _BATCH_BYTES = 2**23
 
 
 def split_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ``record`` rows of files given as ``path`` and ``content``, a few megabytes at a time."""
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            records, size = [], 0
-            try:
-                for record in split_archive(content.as_py()):
-                    records.append(record)
-                    if (size := size + len(record)) > _BATCH_BYTES:
-                        yield _record_batch(path, records)
-                        records, size = [], 0
-            except (ValueError, EOFError, OSError, zlib.error):
-                records.append(None)
-            yield _record_batch(path, records)
+    """The ``record`` rows, a few megabytes at a time, of files given as consecutive rows of ``path`` and ``part``."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for path, parts in groupby(rows, itemgetter("path")):
+        records, size = [], 0
+        try:
+            for record in split_archive(map(itemgetter("part"), parts)):
+                records.append(record)
+                if (size := size + len(record)) > _BATCH_BYTES:
+                    yield _record_batch(path, records)
+                    records, size = [], 0
+        except (ValueError, EOFError, gzip.BadGzipFile, zlib.error):
+            records.append(None)
+        yield _record_batch(path, records)
 
 
 def derive_all(records: pa.Array) -> pa.ListArray:

@@ -6,7 +6,7 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 RECORD_END = b"\r\n\r\n"
@@ -35,6 +35,22 @@ class Message(NamedTuple):
         return next((value for key, value in self.headers if key.lower() == name), None)
 
 
+class _Joined(io.RawIOBase):
+    """A file that arrives cut at its blank lines, read as one stream again."""
+
+    def __init__(self, parts: Iterable[bytes]):
+        self._parts = (RECORD_END + part if place else part for place, part in enumerate(parts))
+        self._current = io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (size := self._current.readinto(buffer)) and (part := next(self._parts, None)) is not None:
+            self._current = io.BytesIO(part)
+        return size
+
+
 def parse_message(raw: bytes, protocol: str) -> Message:
     """Split a message at its first blank line."""
     if not raw.startswith(f"{protocol}/".encode()):
@@ -59,9 +75,14 @@ def format_record(headers: dict[str, str | None], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""]).encode() + block + RECORD_END
 
 
-def split_archive(content: bytes) -> Iterator[bytes]:
-    """The records of a plain or gzipped file, cut by their lengths, so a block may hold anything."""
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(_GZIP_MAGIC) else io.BytesIO(content)
+def split_archive(parts: Iterable[bytes]) -> Iterator[bytes]:
+    """The records of a file, given whole or as the parts between its blank lines.
+
+    Records are cut by their lengths, so a block may hold anything.
+    """
+    stream = io.BufferedReader(_Joined(parts))
+    if stream.peek().startswith(_GZIP_MAGIC):
+        stream = gzip.open(stream)
     for line in stream:
         head = []
         while line.strip():
@@ -104,7 +125,9 @@ def decode_text(response: Message, content: bytes) -> str:
     """A payload, inflated and read in the charset that the response or the page declares, or else as UTF-8."""
     coding = (response.get("Content-Encoding") or "identity").lower()
     if coding in ("gzip", "x-gzip", "deflate"):
-        inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
+        # Many servers send "deflate" without the zlib header that the standard asks for.
+        bare = coding == "deflate" and not _has_zlib_header(content) and not content.startswith(_GZIP_MAGIC)
+        inflater = zlib.decompressobj(-zlib.MAX_WBITS if bare else zlib.MAX_WBITS | 32)
         content = inflater.decompress(content, _MAX_INFLATED_BYTES)
         if inflater.unconsumed_tail:
             raise ValueError(f"the payload inflates beyond {_MAX_INFLATED_BYTES} bytes")
@@ -117,6 +140,11 @@ def decode_text(response: Message, content: bytes) -> str:
         return content.decode("utf-8-sig", "replace")
 
 
+def _has_zlib_header(content: bytes) -> bool:
+    header = int.from_bytes(content[:2], "big")
+    return header >> 8 & 0x0F == zlib.DEFLATED and header % 31 == 0
+
+
 def _declared_length(record: Message) -> int:
     if not re.fullmatch("[0-9]{1,10}", length := record.get("Content-Length") or ""):
         raise ValueError("no valid Content-Length")

@@ -12,11 +12,17 @@ from gainwood.llm.kernels.texts import text_udf
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Each ``record`` of a folder of plain or gzipped WARC files as bytes, with its file's ``path``.
 
-    A task holds one file as it is stored, which Spark limits to 2 GB, and inflates it piece by piece.
-    A damaged file gives the records before the damage and then one null record.
+    A file named ``*.gz``, as crawls are published, streams through its task, so it may have any size. Any
+    other is held whole, up to Spark's 2 GB, since a reader of text would split it in the middle of a record.
+
+    A file with a malformed or cut-off record gives the records before it and then one null record. If a
+    ``*.gz`` file cannot be inflated, the job fails unless ``spark.sql.files.ignoreCorruptFiles`` is set.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(split_archives, "path STRING, record BINARY")
+    streamed = spark.read.text(path, lineSep=RECORD_END.decode(), pathGlobFilter="*.gz")
+    whole = spark.read.format("binaryFile").load(path).where("NOT endswith(_metadata.file_name, '.gz')")
+    parts = streamed.selectExpr("_metadata.file_path AS path", "CAST(value AS BINARY) AS part")
+    parts = parts.union(whole.select("_metadata.file_path", "content"))
+    return parts.mapInArrow(split_archives, "path STRING, record BINARY")
 
 
 def build_derivatives(records: DataFrame) -> DataFrame:

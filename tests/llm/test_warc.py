@@ -4,6 +4,9 @@ import base64
 import gzip
 import hashlib
 import json
+import random
+import zlib
+from itertools import cycle, islice
 
 import pyarrow as pa
 import pytest
@@ -12,6 +15,7 @@ from hypothesis import strategies as st
 
 from gainwood.llm.kernels.derivatives import derive
 from gainwood.llm.kernels.html import read_page
+from gainwood.llm.kernels.records import split_archive
 from gainwood.llm.warc import build_derivatives, read_warc, write_derivatives
 
 PAGE = (
@@ -80,6 +84,8 @@ def test_both_records_refer_to_the_response_and_keep_its_headers_and_digests():
         ("Content-Type: text/html\r\nTransfer-Encoding: chunked", b"3\r\n<p>\r\n2;x\r\nhi\r\n0\r\n\r\n", "hi"),
         ("Content-Type: text/html\r\nTransfer-Encoding: chunked", b"<p>joined already", "joined already"),
         ("Content-Type: text/html\r\nContent-Encoding: gzip", gzip.compress(b"<p>hi", mtime=0), "hi"),
+        ("Content-Type: text/html\r\nContent-Encoding: deflate", zlib.compress(b"<p>hi"), "hi"),
+        ("Content-Type: text/html\r\nContent-Encoding: deflate", zlib.compress(b"<p>hi")[2:-4], "hi"),
         ("Content-Type: text/html", b"", ""),
         ("Content-Type: image/png", b"\x89PNG", None),
     ],
@@ -136,6 +142,40 @@ def test_files_make_the_round_trip(spark, tmp_path):
         assert sorted(found.record for found in stored) == sorted(expected)
 
 
+def test_records_come_out_before_their_file_ends():
+    raw = record(response(b"again"))
+    assert list(islice(split_archive(cycle(raw.split(b"\r\n\r\n")[:-1])), 3)) == [raw] * 3
+
+
+def test_any_bytes_survive_however_the_file_is_stored(spark, tmp_path, session_setting):
+    session_setting("spark.sql.files.maxPartitionBytes", "1000")
+    session_setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    chance = random.Random(1)
+    fragments = [b"\r", b"\n", b"\r\n", b"\r\n\r\n", b"\xff\x00", b"\xef\xbb\xbf", b"WARC/1.0"]
+    records = [record(b"".join(chance.choices(fragments, k=length))) for length in (*range(200), 100_000, 0)]
+    files = {
+        "plain.warc": b"".join(records),
+        "members.warc.gz": b"".join(map(gzip.compress, records)),
+        "misnamed.warc": gzip.compress(b"".join(records)),
+        "cut.warc.gz": gzip.compress(b"".join(records) + record(b"one byte short")[:-5]),
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    found = read_warc(spark, str(tmp_path)).collect()
+    for name in files:
+        expected = [*records, None] if name == "cut.warc.gz" else records
+        assert [stored.record for stored in found if stored.path.endswith(name)] == expected
+
+
+def test_a_broken_gzip_stream_fails_unless_it_may_be_passed_over(spark, tmp_path, session_setting):
+    first, second = record(b"whole"), record(random.Random(2).randbytes(10_000))
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(first) + gzip.compress(second)[:5000])
+    with pytest.raises(Exception, match="a.warc.gz"):
+        read_warc(spark, str(tmp_path)).collect()
+    session_setting("spark.sql.files.ignoreCorruptFiles", "true")
+    assert [stored.record for stored in read_warc(spark, str(tmp_path)).collect()] == [first, None]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     raw = record(response(PAGE.encode()))
     columns = {"a.b": [1, 1, None, 3], "Problem": [0] * 4, "record": [raw, raw, None, b""]}
