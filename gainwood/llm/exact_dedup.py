@@ -13,6 +13,9 @@ from gainwood.sources.scratch import Scratch
 from gainwood.sources.versioned import VersionedTable
 from gainwood.streaming.job import LARGE_STATE, StreamJob
 
+# Files are hashed into this many groups, which bounds the list of those that a batch has to open.
+FILE_GROUPS = 2**16
+
 _DOCUMENTS = "doc_id BIGINT, text STRING"
 _LOCATOR = "STRUCT<file: BIGINT, index: BIGINT>"
 _LEDGER = f"row_id {_LOCATOR}, doc_id BIGINT, digest BINARY, anchor {_LOCATOR}, first_id BIGINT, variant STRING"
@@ -105,7 +108,8 @@ class ExactDedup(StreamJob):
             self._ledger.publish(rows.join(collisions, "row_id", "left"), batch_id)
 
     def _fetch(self, locators: DataFrame) -> DataFrame:
-        """The texts at these locators. Only the files that hold one are opened."""
-        files = [row.file for row in locators.select("row_id.file").distinct().collect()]
+        """The texts at these locators. Only the groups of files that hold one are opened."""
+        groups = [group for (group,) in locators.select(F.pmod("row_id.file", FILE_GROUPS)).distinct().collect()]
         table = locators.sparkSession.read.schema(_DOCUMENTS).parquet(self._source)
-        return Corpus.of(table.where(locate(table)["file"].isin(files))).only(locators).select(f"{_TEXT} AS text")
+        opened = table.where(F.pmod(locate(table)["file"], FILE_GROUPS).isin(groups))
+        return Corpus.of(opened).only(locators).select(f"{_TEXT} AS text")

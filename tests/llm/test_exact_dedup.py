@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from gainwood.llm import exact_dedup
 from gainwood.llm.exact_dedup import ExactDedup
 from tests.compare import assert_rows
 from tests.llm.documents import collect, frame, odd_rows, prose, row, write_documents
@@ -61,6 +62,26 @@ def test_a_hit_that_cannot_be_checked_fails_its_batch(spark, tmp_path):
         job.start().awaitTermination()
 
 
+def test_a_batch_opens_no_earlier_file_that_it_does_not_hit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "FILE_GROUPS", 2**62)
+    rows = [row(1, "same"), row(2, "other"), row(3, "same")]
+    job = ExactDedup(spark, write_documents(tmp_path, rows[:2]), tmp_path / "work")
+    job.start().awaitTermination()
+    # Damage made up for the test: reading the file of "other" again would fail.
+    (tmp_path / "documents.parquet/part-1.parquet").write_bytes(b"no longer a Parquet file")
+    write_documents(tmp_path, rows[2:], n_files=1, prefix="late")
+    job.start().awaitTermination()
+    assert_groups(job, rows)
+
+
+def test_files_that_share_a_group_are_told_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "FILE_GROUPS", 1)
+    rows = [row(1, "same"), row(2, "other"), row(3, "same")]
+    job = ExactDedup(spark, write_documents(tmp_path, rows, n_files=3), tmp_path / "work")
+    job.start().awaitTermination()
+    assert_groups(job, rows)
+
+
 def test_further_columns_of_any_name_come_through(spark, tmp_path):
     frame(spark, [row(1, "same"), row(2, "same")], clashing=["kept", "anchor"]).write.parquet(f"{tmp_path}/docs")
     job = ExactDedup(spark, tmp_path / "docs", tmp_path / "work")
