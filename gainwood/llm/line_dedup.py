@@ -16,13 +16,16 @@ _LINES = r"split(text, '\n')"
 _NO_RUNS = "CAST(array() AS ARRAY<STRUCT<start: INT, stop: INT>>)"
 
 
-def dedup_lines(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_chars: int = 50, min_lines: int = 1, boilerplate_copies: int = 10) -> DataFrame:
     """Every row with the runs of lines deleted from its ``text`` that occur earlier in the corpus.
 
     A run is deleted if it has at least ``min_lines`` lines and ``min_chars`` characters, counting one
-    for the end of each line. So a short line such as ``Yes.`` stays unless it is part of a longer
-    repeat, and the first copy of every line stays. ``removed_runs`` lists the maximal such runs, which
-    may overlap, as ranges ``[start, stop)`` of the old line numbers from 0.
+    for the end of each line. ``min_chars`` only protects chance repeats, so it does not apply to a run
+    that holds boilerplate: a line that has a word and occurs at least ``boilerplate_copies`` times in
+    the corpus. So a common footer goes however short it is, while a blank line or a rare short one
+    stays unless it is part of a longer repeat. The first copy of every line stays. ``removed_runs``
+    lists the maximal deleted runs, which may overlap, as ranges ``[start, stop)`` of the old line
+    numbers from 0.
 
     Lines end at ``\\n`` and are compared unchanged, by 128 bits of their SHA-256; blank ones count.
     Earlier means in the same document or in one of smaller ``doc_id``, null last. Ties are ordered by
@@ -30,11 +33,11 @@ def dedup_lines(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> Dat
     never spans documents and may be of any length. Null and empty texts stay as they are, a text
     that loses all lines becomes empty, and an empty table gives an empty result.
     """
-    if min(min_chars, min_lines) < 1:
-        raise ValueError("min_chars and min_lines must be at least 1")
+    if min(min_chars, min_lines, boilerplate_copies) < 1:
+        raise ValueError("min_chars, min_lines and boilerplate_copies must be at least 1")
     corpus = Corpus.of(docs)
     with Scratch(docs.sparkSession) as scratch:
-        lines = scratch.store(_stretches(_repeated_lines(corpus, scratch), min_chars))
+        lines = scratch.store(_stretches(_repeated_lines(corpus, scratch), min_chars, boilerplate_copies))
         matches = extend(SuffixArray(lines, scratch).earlier_matches(), end="position + length")
         maximal = summarize(matches, ["end"], position="min(position)").join(lines, "position")
         run = struct(start="line", stop="CAST(line + end - position AS INT)")
@@ -47,8 +50,9 @@ def dedup_lines(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> Dat
 
 
 def _repeated_lines(corpus: Corpus, scratch: Scratch) -> DataFrame:
-    """The lines that occur more than once, each with its ``position`` in the corpus and its ID, ``symbol``."""
-    line = struct(digest="substring(unhex(sha2(line, 256)), 1, 16)", chars="length(line) + 1")
+    """The lines that occur ``n`` > 1 times, each with its ``position`` in the corpus and its ID, ``symbol``."""
+    digest = "substring(unhex(sha2(line, 256)), 1, 16)"
+    line = struct(digest=digest, chars="length(line) + 1", has_word=r"line RLIKE '\\S'")
     texts = corpus.select("doc_id", "text").where("text IS NOT NULL")
     digested = extend(texts, content="xxhash64(text)", lines=f"transform({_LINES}, line -> {line})")
     digested = scratch.store(extend(digested.drop("text"), n_lines="size(lines)"))
@@ -60,16 +64,18 @@ def _repeated_lines(corpus: Corpus, scratch: Scratch) -> DataFrame:
 
     counts = summarize(digested.selectExpr("inline(lines)"), ["digest"], n="count(*)")
     symbols = prefix_sum(scratch.store(counts.where("n > 1")), "symbol", F.col("n"), ["digest"])
-    return salted_lookup(lines, symbols.drop("n"), "digest", "position").where("symbol IS NOT NULL").drop("digest")
+    return salted_lookup(lines, symbols, "digest", "position").where("symbol IS NOT NULL").drop("digest")
 
 
-def _stretches(lines: DataFrame, min_chars: int) -> DataFrame:
+def _stretches(lines: DataFrame, min_chars: int, boilerplate_copies: int) -> DataFrame:
     """Cut documents into sequences at their unique lines, which no repeat can hold.
 
     ``lines_needed`` is the length at which a run from this line has ``min_chars``, null if it never has.
+    A line of boilerplate counts as ``min_chars`` by itself.
     """
     stretch = "PARTITION BY row_id, stretch"
     ahead = f"{stretch} ORDER BY chars_before RANGE BETWEEN CURRENT ROW AND {min_chars - 1} FOLLOWING"
+    lines = extend(lines, chars=f"IF(has_word AND n >= {boilerplate_copies}, {min_chars}, chars)").drop("has_word", "n")
     lines = extend(
         lines,
         stretch="line - row_number() OVER (PARTITION BY row_id ORDER BY line)",

@@ -3,27 +3,31 @@ import random
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 
 from gainwood.llm import suffix_array
 from gainwood.llm.line_dedup import dedup_lines
 from gainwood.sources.scratch import Scratch
 from tests.compare import assert_rows
-from tests.llm.documents import collect, frame, odd_rows, prose, row
+from tests.llm.documents import collect, frame, odd_rows, prose, row, words_of
 
 
 def longest_earlier_match(suffix: list, earlier: list[list]) -> int:
     return max((len(os.path.commonprefix([suffix, other])) for other in earlier), default=0)
 
 
-def dedup_by_hand(texts: list[str], min_chars: int, min_lines: int) -> list[tuple[str, list]]:
+def dedup_by_hand(texts: list[str], min_chars: int, min_lines: int, boilerplate_copies: int) -> list[tuple[str, list]]:
+    times = Counter(line for text in texts for line in text.split("\n"))
+    boilerplate = {line for line, n in times.items() if n >= boilerplate_copies and words_of(line)}
     results, earlier = [], []
     for lines in (text.split("\n") for text in texts):
         runs = []
         for start in range(len(lines)):
             stop = start + longest_earlier_match(lines[start:], earlier)
             earlier.append(lines[start:])
-            long_enough = stop - start >= min_lines and sum(len(line) + 1 for line in lines[start:stop]) >= min_chars
-            if long_enough and not (runs and runs[-1][1] == stop):
+            run = lines[start:stop]
+            no_chance = sum(len(line) + 1 for line in run) >= min_chars or boilerplate.intersection(run)
+            if len(run) >= min_lines and no_chance and not (runs and runs[-1][1] == stop):
                 runs.append((start, stop))
         kept = (line for at, line in enumerate(lines) if not any(start <= at < stop for start, stop in runs))
         results.append(("\n".join(kept), runs))
@@ -52,13 +56,15 @@ def test_suffixes_are_sorted_and_matched_across_block_borders(spark, monkeypatch
         assert_rows(built.earlier_matches(), [match for match in matches if match[1]])
 
 
-def test_deleted_runs_equal_those_found_by_hand(spark):
+@pytest.mark.parametrize("copies", [1000, 55, 10], ids=["no boilerplate", "some boilerplate", "much boilerplate"])
+def test_deleted_runs_equal_those_found_by_hand(spark, copies):
     chance = random.Random(2)
     pool = ["", "Yes.", "né", "x" * 12, "y" * 25]
     texts = ["\n".join(chance.choices([*pool, f"own {n}"], k=chance.randint(1, 8))) for n in range(80)]
     rows = [row(doc_id, text) for doc_id, text in enumerate(texts)]
-    found = sorted(collect(dedup_lines(frame(spark, chance.sample(rows, len(rows))), min_chars=20, min_lines=2)))
-    assert [(doc.text, list(map(tuple, doc.removed_runs))) for doc in found] == dedup_by_hand(texts, 20, 2)
+    docs = frame(spark, chance.sample(rows, len(rows)))
+    found = sorted(collect(dedup_lines(docs, min_chars=20, min_lines=2, boilerplate_copies=copies)))
+    assert [(doc.text, list(map(tuple, doc.removed_runs))) for doc in found] == dedup_by_hand(texts, 20, 2, copies)
 
 
 def test_odd_rows_pass_and_only_later_copies_go(spark):
@@ -68,3 +74,20 @@ def test_odd_rows_pass_and_only_later_copies_go(spark):
     expected = Counter(values[:2] for values in rows)
     expected.subtract({rows[2][:2]: 1, (9005, prose(9005)): 2})
     assert Counter(doc[:2] for doc in found) == expected + Counter({(None, "three"): 1, (9005, ""): 2})
+
+
+def test_a_short_footer_of_many_documents_stays_only_in_the_first(spark):
+    footer = "Thanks for visiting!"
+    rows = [row(n, f"head {n}\n{footer}\ntail {n}" if n % 3 == 0 else f"body {n}") for n in range(60)]
+    expected = [(n, f"head {n}\ntail {n}", [(1, 2)]) if n and n % 3 == 0 else (n, text, []) for n, text, *_ in rows]
+    found = sorted(collect(dedup_lines(frame(spark, rows[::-1]))))
+    assert [(doc.doc_id, doc.text, list(map(tuple, doc.removed_runs))) for doc in found] == expected
+
+
+def test_a_short_run_goes_only_with_a_frequent_line_that_has_a_word(spark):
+    times = {"Often.": 10, "Home\n\n語": 10, "Seldom.": 9, "": 20, " \t\r": 20}
+    copies = [(run, copy) for run, n in times.items() for copy in range(n)]
+    texts = [f"head {n}\n{run}\ntail {n}" for n, (run, _) in enumerate(copies)]
+    gone = {n for n, (run, copy) in enumerate(copies) if copy and run in ("Often.", "Home\n\n語")}
+    found = sorted(collect(dedup_lines(frame(spark, [row(n, text) for n, text in enumerate(texts)]))))
+    assert [doc.text for doc in found] == [f"head {n}\ntail {n}" if n in gone else text for n, text in enumerate(texts)]
