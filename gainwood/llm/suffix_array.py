@@ -1,17 +1,24 @@
-"""A distributed suffix array over many sequences, built by prefix doubling (Manber and Myers, 1993)."""
+"""A distributed suffix array over many sequences, built by prefix doubling (Manber and Myers, 1993).
+
+One pass does several doublings at once (Dementiev, Kärkkäinen, Mehnert and Sanders, 2008).
+"""
 
-import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gainwood.llm.kernels import intervals
 from gainwood.operators.frames import extend, summarize
 from gainwood.operators.joins import DEFAULT_SALTS, salted_lookup
+from gainwood.operators.prefix_sums import prefix_sum
 from gainwood.sources.scratch import Scratch
 
 # How many ranks make a block when intervals are merged, and how many blocks make one of the next pass.
 BLOCK_SIZE = 2048
+# How many times longer the prefixes get in a pass. Each pass adds a dozen jobs, and two joins to the plan that compares
+# neighbours, and the application needs memory for planning and tracking them however small the input is.
+FAN_OUT = 16
 
 
 class SuffixArray:
@@ -22,20 +29,23 @@ class SuffixArray:
     elements with a smaller value. An unused position must separate any two sequences.
 
     A suffix's *rank* is the number of smaller suffixes. Level ``k`` ranks suffixes by their first
-    ``2 ** k`` symbols, from pairs of ranks of the level below. A sequence leaves the loop once it is
-    shorter than the prefixes, so the few long ones do not cost a pass over all the rest.
+    ``FAN_OUT ** k`` symbols, from ``FAN_OUT`` ranks of the level below. A sequence leaves the loop once
+    it is shorter than the prefixes, so the few long ones do not cost a pass over all the rest.
     """
 
     def __init__(self, symbols: DataFrame, scratch: Scratch):
         self._scratch = scratch
         self._size, longest = symbols.selectExpr("count(*)", "coalesce(max(stop - start), 1)").first()
-        self._levels = [symbols.selectExpr("position", "start", "stop", "symbol", "symbol AS rank")]
-        while (width := 2 ** (len(self._levels) - 1)) < longest:
-            self._levels.append(self._double(self._levels[-1], width))
+        self._levels = []
+        level = symbols.selectExpr("position", "start", "stop", "symbol", "symbol AS rank")
+        while (width := FAN_OUT ** len(self._levels)) < longest:
+            self._levels.append(scratch.store(_with_parts(level, width)))
+            level = _lengthen(self._levels[-1], width)
+        self._levels.append(scratch.store(level) if self._levels else level)
 
     def suffixes(self) -> DataFrame:
         """The array: the ``position``, ``length``, first ``symbol`` and ``rank`` of each suffix. Equal ones tie."""
-        finished = (level.where(f"stop - start < {2**k}") for k, level in enumerate(self._levels[:-1]))
+        finished = (level.where(f"stop - start < {FAN_OUT**k}") for k, level in enumerate(self._levels[1:-1], 1))
         parts = (part.selectExpr("position", "stop - position AS length", "symbol", "rank") for part in finished)
         last = self._levels[-1].selectExpr("position", "stop - position AS length", "symbol", "rank")
         return reduce(DataFrame.union, parts, last)
@@ -59,43 +69,40 @@ class SuffixArray:
             unsettled = merged.where("length IS NULL")
         return matches
 
-    def _double(self, level: DataFrame, width: int) -> DataFrame:
-        """The level whose prefixes are twice as long: a rank rises by its suffixes that have a smaller second half.
-
-        That count is taken in two windows, over blocks of second halves and within a block, so that
-        neither sees all that can follow a very frequent symbol. Frequent pairs are salted.
-        """
-        if "next" not in level.columns:
-            level = _with_next(level, width)
-        suffixes = extend(level.where(f"stop - start >= {width}"), salt=f"pmod(hash(stop), {DEFAULT_SALTS})")
-        pairs = summarize(suffixes, ["rank", "next", "salt"], n="count(*)")
-        pairs = extend(pairs, block=f"next div {math.isqrt(self._size)}")
-        blocks = summarize(pairs, ["rank", "block"], n="sum(n)").selectExpr(
-            "rank", "block", "rank + sum(n) OVER (PARTITION BY rank ORDER BY block) - n AS base"
-        )
-        smaller = "PARTITION BY rank, block ORDER BY next RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        ranks = pairs.join(blocks, ["rank", "block"]).selectExpr(
-            "rank", "next", "salt", f"base + coalesce(sum(n) OVER ({smaller}), 0) AS doubled"
-        )
-        ranked = suffixes.join(ranks, ["rank", "next", "salt"])
-        ranked = ranked.selectExpr("position", "start", "stop", "symbol", "doubled AS rank")
-        return self._scratch.store(_with_next(ranked, 2 * width))
-
     def _common_prefixes(self, entries: DataFrame) -> DataFrame:
         """How many symbols are ``shared`` by neighbouring distinct suffixes that begin alike.
 
-        The length is found bit by bit from the top: equal ranks at level ``k`` match ``2 ** k`` more symbols.
+        The length is found digit by digit from the top: each equal part at level ``k`` is ``FAN_OUT ** k`` symbols.
         """
         lower = entries.selectExpr("symbol", "rank AS rank_a", "first AS a", "rank + n AS rank_b", "0L AS shared")
         pairs = lower.join(entries.selectExpr("symbol", "rank AS rank_b", "first AS b"), ["symbol", "rank_b"])
+        n_equal = "coalesce(array_position(array_append(zip_with(x, y, (p, q) -> p <=> q), false), false) - 1, 0)"
         for k, level in reversed(list(enumerate(self._levels[:-1]))):
-            ranks = level.where(f"stop - position >= {2**k}").select("position", "rank")
+            width = FAN_OUT**k
+            whole_parts = f"slice(parts, 1, CAST(least((stop - position) div {width}, {FAN_OUT}) AS INT))"
+            ranks = level.where(f"stop - position >= {width}").selectExpr("position", whole_parts)
             probed = extend(pairs, at_a="a + shared", at_b="b + shared")
             probed = probed.join(ranks.toDF("at_a", "x"), "at_a", "left").join(ranks.toDF("at_b", "y"), "at_b", "left")
-            pairs = probed.selectExpr("rank_a", "a", "rank_b", "b", f"shared + IF(x = y, {2**k}, 0) AS shared")
+            pairs = probed.selectExpr("rank_a", "a", "rank_b", "b", f"shared + {width} * {n_equal} AS shared")
         return pairs
 
 
-def _with_next(level: DataFrame, width: int) -> DataFrame:
-    """Add the rank that follows each prefix. The end of a sequence sorts before everything."""
-    return extend(level, next=f"lead(rank, {width}, -1L) OVER (PARTITION BY stop ORDER BY position)")
+def _with_parts(level: DataFrame, width: int) -> DataFrame:
+    """Add the ranks of the ``parts`` of each longer prefix. A list cut short by the end of its sequence sorts first."""
+    ahead = f"PARTITION BY stop, position % {width} ORDER BY position"
+    frame = f"ROWS BETWEEN CURRENT ROW AND {FAN_OUT - 1} FOLLOWING"
+    return extend(level, parts=f"collect_list(rank) OVER ({ahead} {frame})")
+
+
+def _lengthen(level: DataFrame, width: int) -> DataFrame:
+    """The next level: a rank rises by the number of its suffixes that have smaller parts.
+
+    That count is taken by ranges, so that no task sees all that can follow a very frequent symbol.
+    Frequent prefixes are salted.
+    """
+    suffixes = extend(level.where(f"stop - start >= {width}"), salt=f"pmod(hash(stop), {DEFAULT_SALTS})")
+    prefixes = summarize(suffixes, ["rank", "parts", "salt"], n="count(*)")
+    ranks = prefix_sum(prefixes, "before", F.col("n"), ["parts", "salt"], by=["rank"]).selectExpr(
+        "parts", "salt", "rank + min(before) OVER (PARTITION BY parts) AS rank"
+    )
+    return suffixes.drop("rank").join(ranks, ["parts", "salt"]).select("position", "start", "stop", "symbol", "rank")

@@ -67,6 +67,28 @@ def test_deleted_runs_equal_those_found_by_hand(spark, copies):
     assert [(doc.text, list(map(tuple, doc.removed_runs))) for doc in found] == dedup_by_hand(texts, 20, 2, copies)
 
 
+def test_long_repeats_are_matched_in_few_passes(spark, monkeypatch):
+    chance = random.Random(3)
+    first = chance.choices(range(3), k=300)
+    sequences = [first, *([*first[:length], 3] for length in (15, 16, 17, 255, 256, 257)), first[:256], first[40:56]]
+    values = sorted(value for sequence in sequences for value in sequence)
+    symbols, expected, text = [], [], "|".join("".join(map(str, sequence)) for sequence in sequences)
+    for sequence in sequences:
+        start = symbols[-1]["stop"] + 1 if symbols else 0
+        stop = start + len(sequence)
+        for position, value in enumerate(sequence, start):
+            symbols.append(dict(position=position, start=start, stop=stop, symbol=values.index(value)))
+            if length := sum(text.index(text[position : end + 1]) < position for end in range(position, stop)):
+                expected.append((position, length))
+
+    with Scratch(spark) as scratch:
+        table, stored, store = scratch.store(spark.createDataFrame(pa.Table.from_pylist(symbols))), [], scratch.store
+        monkeypatch.setattr(scratch, "store", lambda level: stored.append(level) or store(level))
+        built = suffix_array.SuffixArray(table, scratch)
+        assert len(stored) <= 4
+        assert_rows(built.earlier_matches().where("length > 0"), expected)
+
+
 def test_odd_rows_pass_and_only_later_copies_go(spark):
     footer = prose(1, 20)
     rows = [row(1, f"one\nYes.\n{footer}"), row(2, "Yes.\ntwo"), row(None, f"Yes.\n{footer}\nthree"), *odd_rows()]
