@@ -27,7 +27,8 @@ class TreeModel:
 
     ``columns`` names further node columns to hand on to the rows. A small node table becomes
     constant lookups. A larger one stays distributed and is joined level by level: by broadcast for a
-    level of up to ``max_broadcast_nodes``, and salted beyond.
+    level of up to ``max_broadcast_nodes``, and salted beyond. In a table of more nodes than that,
+    small trees are joined whole instead.
     """
 
     def __init__(

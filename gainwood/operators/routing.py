@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gainwood.functions.sql import array, as_text, constant, literal, quote, struct
+from gainwood.functions.sql import array, as_text, constant, let, literal, quote, struct
 from gainwood.operators.frames import extend, local_frame, summarize
 from gainwood.operators.joins import group_key, salted_lookup
 from gainwood.operators.tree import Tree
@@ -18,6 +18,12 @@ from gainwood.sources.workspace import materialize_rows
 
 Level = list[tuple[Tree, dict]]
 
+# A tree is packed into one row only up to so many nodes, and only for so many rows, as they all meet it in one task.
+MAX_PACKED_NODES = 256
+MAX_ROWS_PER_PACKED_TREE = 100_000
+# A task packs about so many nodes at most, which it can sort in memory.
+NODES_PER_TASK = 500_000
+
 
 def route_by_lookups(
     rows: DataFrame,
@@ -61,19 +67,69 @@ def route_by_joins(
     by: Sequence[str],
     max_broadcast_nodes: int,
 ) -> DataFrame:
-    """Route through a node table of any size, by joining the rows to one of its levels after another.
+    """Route through a node table of any size.
 
-    The key is a *branch*: a tree, a parent and a value. A row that is at no node yet has neither a
-    parent nor a value, and so matches its root. A level is broadcast if it is small, else salted.
+    In a table too large to broadcast, each small tree is packed into one row, so that its nodes and
+    rows are shuffled once, however deep it is. Large trees and very busy ones are joined level by level.
     """
     tree = group_key(by) if by else "0"
     arrival = struct(outcome=group_key(outcome), tests="IF(kind = 'split', split_attribute, NULL)")
     nodes = materialize_rows(nodes.selectExpr(f"{tree} AS _tree", "parent_id", "branch_value", f"{arrival} AS _next"))
+    sizes = summarize(nodes, ["_tree"], fits=f"count(*) <= {MAX_PACKED_NODES}")
+    if not by or nodes.count() <= max_broadcast_nodes or sizes.where("fits").isEmpty():
+        return _join_levels(rows, keep, nodes, tree, max_broadcast_nodes)
+
+    rows = materialize_rows(rows)
+    loads = summarize(rows.selectExpr(f"{tree} AS _tree"), ["_tree"], fits=f"count(*) <= {MAX_ROWS_PER_PACKED_TREE}")
+    heavy = materialize_rows(sizes.union(loads).where("NOT fits").selectExpr("_tree AS _heavy"))
+    if not (n_heavy := heavy.count()):
+        return _join_packed(rows, keep, nodes, tree)
+    if n_heavy <= max_broadcast_nodes:
+        heavy = F.broadcast(heavy)
+    heavy_rows, light_rows = (rows.join(heavy, F.expr(f"{tree} = _heavy"), how) for how in ("semi", "anti"))
+    heavy_nodes, light_nodes = (nodes.join(heavy, F.expr("_tree = _heavy"), how) for how in ("semi", "anti"))
+    by_levels = _join_levels(heavy_rows, keep, materialize_rows(heavy_nodes), tree, max_broadcast_nodes)
+    return _join_packed(light_rows, keep, light_nodes, tree).union(by_levels)
+
+
+def _join_packed(rows: DataFrame, keep: Sequence[str], nodes: DataFrame, tree: str) -> DataFrame:
+    """Join each row to all nodes of its tree, and move it down them in at most as many steps as there are splits."""
+    n_tasks = max(nodes.count() // NODES_PER_TASK + 1, int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    packed = summarize(
+        nodes.repartition(n_tasks, "_tree"),
+        ["_tree"],
+        _root="min_by(_next, _next.outcome.node_id)",
+        _nodes="collect_list(struct(parent_id, branch_value, _next))",
+        _n_splits="int(count(_next.tests))",
+    ).withColumnRenamed("_tree", "_packed_tree")
+
+    is_child = "_node.parent_id = _stop.node.outcome.node_id"
+    matches = f"{is_child} AND _node.branch_value = {_tested_value(rows, '_stop.node')} AND _node._next != _root"
+    arrival = struct(node="_node._next", depth="_step + 1")
+    moves = f"transform(filter(_nodes, _node -> {matches}), _node -> {arrival})"
+    moved = f"flatten(transform(_stops, _stop -> {let('IF(size(_moves) > 0, _moves, array(_stop))', _moves=moves)}))"
+    can_move = "exists(_stops, _stop -> _stop.depth = _step AND _stop.node.tests IS NOT NULL)"
+    start = struct(node="_root", depth="IF(_root IS NULL, NULL, 0)")
+    steps = "sequence(0, coalesce(_n_splits, 0))"
+    stops = f"aggregate({steps}, array({start}), (_stops, _step) -> IF({can_move}, {moved}, _stops))"
+
+    joined = rows.join(packed, F.expr(f"{tree} = _packed_tree"), "left")
+    routed = joined.selectExpr(*map(quote, keep), f"inline_outer({stops}) AS (_at, depth)")
+    return routed.selectExpr(*map(quote, keep), "_at.outcome.*", "depth")
+
+
+def _join_levels(
+    rows: DataFrame, keep: Sequence[str], nodes: DataFrame, tree: str, max_broadcast_nodes: int
+) -> DataFrame:
+    """Join the rows to one level of the trees after another.
+
+    The key is a *branch*: a tree, a parent and a value. A row that is at no node yet has neither a
+    parent nor a value, and so matches its root. A level is broadcast if it is small, else salted.
+    """
     roots = summarize(nodes, ["_tree"], _next="min_by(_next, _next.outcome.node_id)")
     below_roots = nodes.where("branch_value IS NOT NULL").join(roots, ["_tree", "_next"], "left_anti")
 
-    tested_value = " ".join(f"WHEN {literal(name)} THEN {as_text(name)}" for name in rows.columns)
-    row_branch = struct(tree=tree, parent="_at.outcome.node_id", value=f"CASE _at.tests {tested_value} END")
+    row_branch = struct(tree=tree, parent="_at.outcome.node_id", value=_tested_value(rows, "_at"))
     node_branch = struct(tree="_tree", parent="parent_id", value="branch_value")
 
     level = materialize_rows(extend(roots, parent_id="CAST(NULL AS BIGINT)", branch_value="CAST(NULL AS STRING)"))
@@ -93,6 +149,12 @@ def route_by_joins(
     return routed.selectExpr(*map(quote, keep), "_at.outcome.*", "nullif(_n_passed, 0) - 1 AS depth")
 
 
+def _tested_value(rows: DataFrame, node: str) -> str:
+    """A row's value, as text, of the attribute that a node tests."""
+    cases = " ".join(f"WHEN {literal(name)} THEN {as_text(name)}" for name in rows.columns)
+    return f"CASE {node}.tests {cases} END"
+
+
 def _levels(trees: Mapping[tuple, Tree]) -> list[Level]:
     levels = []
     level = [(tree, tree.root) for tree in trees.values()]

@@ -40,7 +40,8 @@ def score_with_product_trees(
     trees = TreeModel(read_table(spark, data_dir, "product_trees"), by=["product_id"])
     answers = trees.predict(reviews.select(*place).distinct(), HELPFUL).where("node_id IS NOT NULL")
     answers = answers.selectExpr(f"{group_key(place)} AS cell", "struct(node_id, prediction) AS own")
-    answered = salted_lookup(extend(reviews, cell=group_key(place)), answers, "cell", "review_id")
+    in_cells = reviews.selectExpr("review_id", "helpful", f"{group_key(place)} AS cell")
+    answered = salted_lookup(in_cells, answers, "cell", "review_id").select("review_id", "helpful", "cell.*", "own")
     chosen = extend(
         saved_model(spark, data_dir, model_name).predict(answered, HELPFUL),
         answer="coalesce(own, struct(node_id, prediction))",

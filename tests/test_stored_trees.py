@@ -3,15 +3,16 @@
 import pyarrow.parquet as pq
 import pytest
 
+from gainwood.operators import routing
 from gainwood.operators.domains import clean_rows
 from gainwood.operators.evaluation import accuracy
-from gainwood.operators.frames import for_each
+from gainwood.operators.frames import for_each, local_frame
 from gainwood.operators.inspection import node_traffic
 from gainwood.operators.model import TreeModel
 from gainwood.plans import traits_sql
 from gainwood.plans.common import review_features, saved_model, verdict_task
 from gainwood.plans.traits import prune_saved_tree
-from gainwood.sources.tables import read_table, table_path
+from gainwood.sources.tables import SCHEMAS, read_table, table_path
 from gainwood.sources.versioned import VersionedTable
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows
@@ -47,6 +48,50 @@ def test_a_single_tree_too_large_to_broadcast_is_joined(spark, data_dirs):
     assert_matches_sql(node_traffic(rows, model), traits_sql.NODE_ROW_COUNTS, data_dir)
 
 
+def chain(product_id: int | None, depth: int) -> list[dict]:
+    """A tree that takes a row with "yes" down ``depth`` splits. Below the root, ids fall on the way down."""
+    ids = [0, *range(depth, 0, -1)]
+    return [
+        dict(
+            node_id=node_id,
+            product_id=product_id,
+            parent_id=ids[level - 1],
+            branch_value="yes",
+            kind="split" if level < depth else "leaf",
+            split_attribute="ab"[level % 2],
+            prediction=f"end of {product_id}",
+        )
+        for level, node_id in enumerate(ids)
+    ]
+
+
+def route_through_forest(spark, trees: dict) -> tuple:
+    """Rows of each tree and of none, routed through a table too large to broadcast, and where they should stop."""
+    values = ("yes", "no", None)
+    rows = [dict(product_id=product_id, a=a, b=b) for product_id in (*trees, 1, -1) for a in values for b in values]
+    nodes = local_frame(spark, [node for tree in trees.values() for node in tree], SCHEMAS["product_trees"])
+    model = TreeModel(nodes, by=["product_id"], max_broadcast_nodes=4)
+    routed = model.route(local_frame(spark, rows, "product_id BIGINT, a STRING, b STRING"))
+    return routed, [(*row.values(), *expected_stop(trees.get(row["product_id"]), row)) for row in rows]
+
+
+def test_small_trees_take_no_more_passes_for_being_deep(spark, monkeypatch):
+    stored, store = [], routing.materialize_rows
+    monkeypatch.setattr(routing, "materialize_rows", lambda frame: stored.append(depth) or store(frame))
+    for depth in (1, 6):
+        assert_rows(*route_through_forest(spark, {key: chain(key, depth) for key in (None, 1, 2)} | {3: chain(3, 0)}))
+    assert stored.count(6) == stored.count(1)
+
+
+def test_large_and_busy_trees_are_joined_by_levels_beside_the_packed_ones(spark, monkeypatch):
+    monkeypatch.setattr(routing, "MAX_PACKED_NODES", 3)
+    monkeypatch.setattr(routing, "MAX_ROWS_PER_PACKED_TREE", 9)
+    packed, join = [], routing._join_packed
+    monkeypatch.setattr(routing, "_join_packed", lambda rows, *rest: packed.extend(rows.collect()) or join(rows, *rest))
+    assert_rows(*route_through_forest(spark, {None: chain(None, 3), 1: chain(1, 2), 2: chain(2, 2)}))
+    assert {row.product_id for row in packed} == {2, -1}
+
+
 def test_scoring_scored_rows_replaces_their_outcome(spark, data_dirs):
     rows = review_features(spark, data_dirs["awkward"])
     old, new = (saved_model(spark, data_dirs["awkward"], name) for name in ("helpful_v1", "helpful_v6"))
