Skip the row count of the join state (stream_feedback_accuracy)

Symptom: stream_feedback_accuracy took 3,431 CPU seconds per GB of its two feeds.
Evidence: The three stream join stages took 64 of 70 JVM CPU seconds. Every write to RocksDB first looked its key up, only to keep a row count for progress reports.
Fix: Turn that count off for this job. State layout, salting and results are unchanged; the query's progress no longer counts numRowsTotal.
Effect: at 1 GB of input CPU 1331 -> 1378 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 5072 -> 4015 s, shuffle 3.23 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 1597 -> 1151 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -15,8 +15,12 @@ from gainwood.operators.upkeep import VOTE_TYPE, as_votes
 from gainwood.sources.versioned import MergedTable
 from gainwood.streaming.job import LARGE_STATE, StreamJob
 
-# Keeps both sides of a join in one RocksDB instance per partition instead of four.
-_JOIN_STATE = LARGE_STATE | {"spark.sql.streaming.join.stateFormatVersion": "3"}
+_JOIN_STATE = LARGE_STATE | {
+    # Keeps both sides of a join in one RocksDB instance per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # Otherwise every write first looks its key up, only to report ``numRowsTotal`` in the query's progress.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class LatestLabels(StreamJob):

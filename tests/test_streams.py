@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -178,5 +178,45 @@ def test_a_late_batch_of_feedback_costs_the_same_after_a_long_history(spark, dat
     assert job.read().select("n_reviews", "n_judged").first() == (2012, 1102)
 
 
+def test_feedback_looks_up_no_more_keys_than_it_writes(spark, data_dirs, tmp_path):
+    moment = datetime(2024, 1, 1)
+    feeds = {
+        "new_reviews": [{"review_id": number, "submitted_at": moment} for number in range(50)],
+        "vote_updates": [{"update_id": number, "review_id": number, "updated_at": moment} for number in range(50, 99)],
+    }
+    for name, rows in feeds.items():
+        (tmp_path / name).mkdir()
+        made_up_tables.write_rows(tmp_path / name / "0.parquet", name, rows)
+    sources = (spark.readStream.schema(SCHEMAS[name]).parquet(str(tmp_path / name)) for name in feeds)
+    job = FeedbackAccuracy(spark, tmp_path / "work")
+    running = job.start(*sources, saved_model(spark, data_dirs["awkward"], "helpful_v6"))
+    running.awaitTermination()
+
+    states = [state.customMetrics for state in running.lastProgress.stateOperators]
+    assert states and all(0 < state["rocksdbGetCount"] <= state["rocksdbPutCount"] for state in states)
+
+
+def test_feedback_counts_repeats_once_and_matches_nothing_to_a_null(spark, tmp_path):
+    moment, fortnight = datetime(2024, 1, 1), timedelta(days=14)
+    submitted = [(1, moment), (1, moment), (2, moment), (3, moment), (None, moment), (4, None)]
+    updates = [
+        *[(1, 1, moment + fortnight, "1")] * 2,
+        (2, 1, moment + fortnight + timedelta(microseconds=1), "0"),
+        (3, 2, moment, "1"),
+        (4, 2, moment, None),
+        (5, 3, None, "1"),
+        (6, None, moment, "1"),
+        (7, 4, moment, "1"),
+    ]
+    fields = ("update_id", "review_id", "updated_at", "helpful_votes")
+    tables = {
+        "new_reviews": [{"review_id": review_id, "submitted_at": at} for review_id, at in submitted],
+        "vote_updates": [dict(zip(fields, update), total_votes="1") for update in updates],
+        "saved_trees": [{"node_id": 1, "model_name": "helpful_v6", "kind": "leaf", "prediction": "true"}],
+    }
+    days = streams.stream_feedback_accuracy(spark, made_up_tables.write(tmp_path, tables), tmp_path / "work")
+    assert_rows(days, [(moment.date(), 4, 2, 1, 50.0), (None, 1, 0, 0, None)])
+
+
 def test_online_tree_without_rows_is_an_empty_root(spark, data_dirs):
     assert_rows(streams.stream_online_tree(spark, data_dirs["empty"]).select("path", "kind"), [("", "empty")])
