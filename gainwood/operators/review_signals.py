Drop copies and count days in one shuffle (history_attribute_gain)

Symptom: history_attribute_gain wrote and read 144 MB of shuffle for 0.11 GB of reviews, 1.30 times its input.
Evidence: Dropping copies (43 MB), counting by owner and day (50 MB) and the running totals (51 MB) each had a shuffle; the middle one reduced 4.6 million rows only to 4.3 million.
Fix: Partition the reviews once by day and a hash of the product, which serves both to drop copies and to count. Running totals cover strictly earlier dates, as a customer's day can now come in parts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 506 -> 420 s, shuffle 1.56 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 604 -> 336 MB; at 6 GB of input CPU 1803 -> 1571 s, shuffle 9.74 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 1007 -> 369 MB; with hot keys, at 1 GB of input CPU 439 -> 475 s, shuffle 1.37 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gainwood.functions.reviews import vote_share
 from gainwood.functions.sql import constant, literal
@@ -13,6 +14,8 @@ from gainwood.operators.gain import gain_from_cells, with_attribute_gain
 
 # A review is early for its product if fewer than this many came before it.
 EARLY_REVIEWS = 10
+# The reviews of a day are counted in this many parts, so that a busy day is not the work of one task.
+DAY_PARTS = 32
 
 _HISTORY_COLUMNS = ("review_id", "review_date", "customer_id", "product_id")
 
@@ -37,15 +40,13 @@ def rate_history(reviews: DataFrame) -> DataFrame:
     ``author_record`` says whether most of the customer's earlier reviews were helpful, and
     ``product_position`` how many reviews the product had. Each distinct dated review counts once.
     Reviews are first counted by day, so the running totals of even the busiest product cover no
-    more rows than the calendar has days.
+    more rows than the calendar has days, and those of a customer at most ``DAY_PARTS`` times as many.
     """
     labelled = featurize(reviews.where("review_date IS NOT NULL"), _HISTORY_COLUMNS)
-    distinct = labelled.select(*_HISTORY_COLUMNS, "helpful").distinct()
-    owned = distinct.selectExpr("review_date", "helpful", "posexplode(array(customer_id, product_id)) AS (role, owner)")
-    days = summarize(owned, ["owner", "role", "review_date"], n_day="count(*)", n_helpful="count_if(helpful)")
+    days = _count_by_day(labelled.select(*_HISTORY_COLUMNS, "helpful"))
 
-    so_far = "OVER (PARTITION BY owner, role ORDER BY review_date ROWS UNBOUNDED PRECEDING)"
-    days = extend(days, n_before=f"sum(n_day) {so_far} - n_day", helpful_before=f"sum(n_helpful) {so_far} - n_helpful")
+    earlier = "OVER (PARTITION BY owner, role ORDER BY review_date RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    days = extend(days, n_before=f"coalesce(sum(n_day) {earlier}, 0)", helpful_before=f"sum(n_helpful) {earlier}")
     record = "CASE WHEN n_before = 0 THEN 'none' WHEN 2 * helpful_before > n_before THEN 'good' ELSE 'poor' END"
     position = f"CASE WHEN n_before = 0 THEN 'first' WHEN n_before < {EARLY_REVIEWS} THEN 'early' ELSE 'late' END"
     described = days.selectExpr(
@@ -54,3 +55,16 @@ def rate_history(reviews: DataFrame) -> DataFrame:
         "array(n_helpful, n_day - n_helpful) AS class_counts",
     )
     return with_attribute_gain(merge_counts(described, HELPFUL, ["attribute", "value"]), HELPFUL)
+
+
+def _count_by_day(labelled: DataFrame) -> DataFrame:
+    """The distinct reviews, ``n_day`` and ``n_helpful``, of every customer and product in each part of a day.
+
+    A day is split by product. Copies of a review share both, so one shuffle serves to drop them and to count.
+    """
+    part = f"pmod(xxhash64(product_id), {DAY_PARTS})"
+    # Each review turns into two rows after the shuffle, so twice the tasks keep a task's counts as small as usual.
+    n_tasks = 2 * int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = extend(labelled.repartition(n_tasks, "review_date", F.expr(part)), part=part).distinct()
+    owned = distinct.selectExpr("*", "posexplode(array(customer_id, product_id)) AS (role, owner)")
+    return summarize(owned, ["owner", "role", "review_date", "part"], n_day="count(*)", n_helpful="count_if(helpful)")

@@ -53,6 +53,11 @@ def test_statistics_and_experiments_scan_once_without_joins_or_python(plan_of, j
     assert not [name for name in found if re.search("Join|Cartesian|Python|Arrow", name)]
 
 
+def test_review_history_shuffles_its_reviews_once_and_their_daily_counts_once(plan_of):
+    first_keys = re.findall(r"Arguments: hashpartitioning\((\w+)", plan_of(screening.history_attribute_gain))
+    assert [key for key in first_keys if key != "attribute"] == ["review_date", "owner"]
+
+
 def test_a_job_on_labels_alone_reads_no_text(plan_of):
     assert "ReadSchema: struct<product_id:bigint,helpful_votes:string,total_votes:string>" in plan_of(
         statistics.entropy_by_product

@@ -99,6 +99,21 @@ def test_reviews_of_one_day_are_no_part_of_each_others_history(run):
     assert_rows(run(screening.history_attribute_gain, reviews=rows), records + positions)
 
 
+def test_history_adds_up_a_busy_day_without_copies_and_undated_reviews(run):
+    first, second = ({"customer_id": 7, "review_date": date(2020, 1, day)} for day in (1, 2))
+    rows = [
+        *(row for n in range(101) for row in reviews(1, 0, review_id=n, product_id=7, **first)),
+        *(row for n in range(101, 201) for row in reviews(0, 3, review_id=n, product_id=n, **first)),
+        *reviews(0, 1, review_id=300, customer_id=7, product_id=7, review_date=None),
+        # Rows that share an id, or have none, are copies only if they agree otherwise.
+        *reviews(2, 2, review_id=None, product_id=7, **second),
+        *reviews(1, 0, review_id=1, review_date=date(2020, 1, 2)),
+    ]
+    records = [("author_record", *counts) for counts in (("none", 201, 101), ("good", 2, 1), ("unknown", 1, 1))]
+    positions = [("product_position", *counts) for counts in (("first", 201, 101), ("late", 2, 1), ("unknown", 1, 1))]
+    assert_rows(run(screening.history_attribute_gain, reviews=rows).drop("gain"), records + positions)
+
+
 def test_a_backtest_does_not_know_reviews_that_arrived_late(run):
     rows = [
         *reviews(2, 1, review_date=date(2020, 6, 1), exported_at=datetime(2020, 12, 31, 23, 59, 59)),
