@@ -34,7 +34,7 @@ class ExactDedup(StreamJob):
     locator (file and row) of the first text that had it, the *anchor*, but no text. When a later row
     hits a digest, both texts are fetched by their locators and compared in full. A text that differs
     from its anchor is a collision, and is grouped by its own bytes. Copies combine on the map side
-    before they reach the state, and their comparisons are salted, so a large group is no hot key.
+    before they reach the state and before their texts are shuffled, so a large group is no hot key.
 
     A null text counts as empty, and nothing else is normalised. Of equal texts the largest
     ``doc_id`` stays; null is the smallest. Of repeated rows, exactly one stays. Long texts are
@@ -100,12 +100,25 @@ class ExactDedup(StreamJob):
             )
             arrived = batch.where("first IS NULL").select("row_id", "doc_id", "digest")
             rows = scratch.store(salted_lookup(arrived, anchors, "digest", "row_id"))
-            hits = rows.where("row_id != anchor").select("row_id", "anchor")
-            texts = scratch.store(self._fetch(hits.selectExpr("explode(array(row_id, anchor)) AS row_id")))
-            pairs = salted_lookup(hits.join(texts, "row_id"), texts.toDF("anchor", "known"), "anchor", "row_id")
-            known = "coalesce(known, raise_error('a file that the state refers to has left the source'))"
-            collisions = pairs.where(f"text != {known}").selectExpr("row_id", "text AS variant")
-            self._ledger.publish(rows.join(collisions, "row_id", "left"), batch_id)
+            self._ledger.publish(self._compare(rows, scratch), batch_id)
+
+    def _compare(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
+        """Add ``variant``: the text of each row that differs from its anchor's.
+
+        Equal texts share a digest, so a text can equal no anchor's but its own. Hits thus meet their
+        anchors in a join on the whole text, which shuffles each text once.
+        """
+        hits = rows.where("row_id != anchor")
+        anchors = hits.selectExpr("anchor AS row_id")
+        texts = scratch.store(self._fetch(hits.selectExpr("explode(array(row_id, anchor)) AS row_id")))
+        anchor_texts, hit_texts = (part.rows for part in Corpus(texts, "row_id").split(anchors))
+        if anchor_texts.count() < anchors.distinct().count():
+            raise FileNotFoundError("a file that the state refers to has left the source")
+        variants = scratch.store(hit_texts.select("text").distinct().join(anchor_texts, "text", "anti"))
+        if variants.isEmpty():
+            return extend(rows, variant="CAST(NULL AS STRING)")
+        marked = salted_lookup(hit_texts, extend(variants, variant="text"), "text", "row_id")
+        return rows.join(marked.select("row_id", "variant"), "row_id", "left")
 
     def _fetch(self, locators: DataFrame) -> DataFrame:
         """The texts at these locators. Only the groups of files that hold one are opened."""

@@ -1,4 +1,5 @@
 import hashlib
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from gainwood.llm import exact_dedup
 from gainwood.llm.exact_dedup import ExactDedup
+from gainwood.sources.scratch import Scratch
+from gainwood.sources.versioned import VersionedTable
 from tests.compare import assert_rows
 from tests.llm.documents import collect, frame, odd_rows, prose, row, write_documents
 
@@ -53,6 +56,35 @@ def test_texts_with_the_same_digest_are_told_apart_by_their_bytes(spark, tmp_pat
     assert_groups(job, EARLY + LATE)
 
 
+def test_only_texts_that_differ_from_their_anchor_are_variants(spark, tmp_path):
+    rows = [row(1, "ab"), row(2, "ab"), *[row(3, "cd")] * 2, row(3, "x"), row(4, None), row(5, ""), row(None, "y")]
+    source = write_documents(tmp_path, rows)
+    job = ExactDedup(spark, source, tmp_path / "work", digest=lambda text: F.unhex(F.hex(F.length(text) % 2)))
+    job.start().awaitTermination()
+    expected = [(1, None), (2, None), (3, "cd"), (3, "cd"), (3, "x"), (4, ""), (5, ""), (None, None)]
+    assert_rows(job.ledger().select("doc_id", "variant"), expected)
+
+
+def test_the_texts_of_hits_and_of_anchors_are_each_shuffled_once(spark, tmp_path, monkeypatch, capsys, session_setting):
+    def explaining(write):
+        def explain_and_write(table, rows, *arguments):
+            rows.explain("formatted")
+            return write(table, rows, *arguments)
+
+        return explain_and_write
+
+    monkeypatch.setattr(Scratch, "store", explaining(Scratch.store))
+    monkeypatch.setattr(VersionedTable, "publish", explaining(VersionedTable.publish))
+    session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    job = ExactDedup(spark, write_documents(tmp_path, EARLY + LATE), tmp_path / "work")
+    job.start().awaitTermination()
+
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    with_text = [columns for columns in shuffled if re.search("text#|variant#", columns)]
+    assert len(with_text) == 2 and not any("row_id#" in columns for columns in with_text)
+    assert_groups(job, EARLY + LATE)
+
+
 def test_a_hit_that_cannot_be_checked_fails_its_batch(spark, tmp_path):
     job = ExactDedup(spark, write_documents(tmp_path, [row(1, "same")], n_files=1), tmp_path / "work")
     job.start().awaitTermination()
